@@ -12,15 +12,18 @@ from daybars.sources.scratch import materialize
 FIELDS = ("amt", "chg", "trade_status", "limit_flag")
 FEATURES = ("limit_rate", "up_rate", "log_amt")
 
+# Differences beyond this many decimals are summation noise, which must not tell equal symbols apart.
+DECIMALS = 9
+
 
 def behavior_clusters(bars: DataFrame, kinds: int = 5, seed: int = 0) -> DataFrame:
     """Each symbol's ``FEATURES`` and its ``cluster_no``, from 0. Features are standardised to weigh alike."""
     symbols = materialize(behavior_features(bars), "behavior")
-    scales = symbols.agg(
-        *(F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in FEATURES)
-    ).first()
+    scales = symbols.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     standardised = [
-        (F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, scales, strict=True) if spread
+        F.round((F.col(name) - mean) / spread, DECIMALS)
+        for name, (mean, spread) in zip(FEATURES, scales, strict=True)
+        if round(spread or 0, DECIMALS)
     ]
     if not standardised:
         return symbols.withColumn("cluster_no", F.lit(0))

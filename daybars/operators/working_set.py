@@ -34,7 +34,10 @@ def current_bars(
     and shuffled. With ``only_when``, a bar that fails that condition keeps its row but has null
     fields, which spares reports on rare bars from shuffling the values of all the others.
     """
-    deliveries = quotes.withColumns({name: clean_field(name) for name in fields})
+    # Keys are never null, but joins infer these filters. Stating them keeps all uses of the result
+    # alike, so that a query that needs it twice still scans and shuffles once.
+    keyed = quotes.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
+    deliveries = keyed.withColumns({name: clean_field(name) for name in fields})
     bar = F.struct(*fields) if only_when is None else F.when(only_when, F.struct(*fields))
     deliveries = deliveries.select(*BAR_KEY, *DELIVERY_ORDER, bar.alias("bar"))
     return latest_per_key(deliveries, BAR_KEY, DELIVERY_ORDER).select(*BAR_KEY, "bar.*")

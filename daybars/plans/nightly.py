@@ -21,12 +21,20 @@ from daybars.sources.workspace import Workspace
 
 
 def export_reports(
-    spark: SparkSession, data_dir: str, window: DateWindow = STUDY_WINDOW, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    window: DateWindow = STUDY_WINDOW,
+    workspace: str | None = None,
+    merged: bool = False,
 ) -> DataFrame:
-    """Write the seven breadth and limit-up reports as CSV, and return their main columns, stacked."""
-    market = Market(spark, data_dir, window)
-    bars = materialize(market.working_set(), "working-set")
-    target = Workspace.open(spark, workspace).reports("export", window)
+    """Write the seven breadth and limit-up reports as CSV, and return their main columns, stacked.
+
+    With ``merged``, the bars are those that a download or merge left in the workspace.
+    """
+    market, space = Market(spark, data_dir, window), Workspace.open(spark, workspace)
+    current = space.read_quotes(window) if merged else market.bars()
+    bars = materialize(working_set.without_special_treatment(current, market.industry), "working-set")
+    target = space.reports("export", window)
     written = publish_reports(standard_reports(bars, market.industry, market.index), target)
     stacked = union_all(rows.withColumn("report", F.lit(name)) for name, rows in written.items())
     return stacked.select("report", "trade_date", "sector", "symbol", *breadth.MEASURES)
@@ -52,8 +60,7 @@ def refresh_and_report(
     ingest.download(space, market.table("feed_bars"), lists.read("universe"), existing, window)
     ingest.merge(space, existing.unionByName(space.shards.files()))
 
-    bars = working_set.in_window(space.read_quotes(window), window)
-    sector_bars = working_set.by_sector(bars, lists.read("industry"))
+    sector_bars = working_set.by_sector(space.read_quotes(window), lists.read("industry"))
     report = breadth.breadth_by(sector_bars, "sector", "trade_date", limit_ups=F.count_if(is_limit_up()))
     reports = {"sector_days": report.orderBy("sector", "trade_date")}
     return publish_reports(reports, space.reports("refresh", window))["sector_days"]

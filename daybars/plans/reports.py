@@ -48,9 +48,11 @@ def bar_sequence(spark: SparkSession, data_dir: str, window: DateWindow = STUDY_
     return ordering.bar_sequence(bars).select(*BAR_KEY, "row_no", "bar_seq", "limit_flag")
 
 
-def market_breadth(spark: SparkSession, data_dir: str, window: DateWindow = STUDY_WINDOW) -> DataFrame:
-    """Per day, how many shares rose, fell and stayed flat, and their turnover."""
-    return breadth.market_breadth(Market(spark, data_dir, window).working_set(breadth.FIELDS))
+def market_breadth(
+    spark: SparkSession, data_dir: str, window: DateWindow = STUDY_WINDOW, symbols: DataFrame | None = None
+) -> DataFrame:
+    """Per day, how many shares, of all or of a symbol set, rose, fell and stayed flat, and their turnover."""
+    return breadth.market_breadth(Market(spark, data_dir, window).working_set(breadth.FIELDS), symbols)
 
 
 def index_breadth(spark: SparkSession, data_dir: str, window: DateWindow = STUDY_WINDOW) -> DataFrame:

@@ -7,6 +7,7 @@ Running one again on the same ``workspace`` reads only the input files that have
 from pyspark.sql import DataFrame, SparkSession
 
 from daybars.market import Market
+from daybars.sources.file_stores import FileFolder
 from daybars.sources.filesystem import Location
 from daybars.sources.tables import stream_table
 from daybars.sources.workspace import Workspace
@@ -17,11 +18,18 @@ from daybars.streaming.quotes import CurrentBars, MergedShards
 
 
 def stream_shard_ingest(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    files_per_batch: int | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
-    """The merged quote table, kept up to date as shards land."""
-    table = MergedShards(_home(spark, workspace, "merged_shards"))
-    return table.catch_up(stream_table(spark, data_dir, "shard_files", files_per_batch))
+    """The merged quote table, kept up to date as shards land in their table or in ``folder``."""
+    if folder is None:
+        files = stream_table(spark, data_dir, "shard_files", files_per_batch)
+    else:
+        files = FileFolder(Location(spark, folder)).stream(files_per_batch)
+    return MergedShards(_home(spark, workspace, "merged_shards")).catch_up(files)
 
 
 def stream_current_bars(

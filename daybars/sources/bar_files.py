@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from daybars.functions.dates import iso_date, parse_date
 from daybars.functions.series import dated_series
-from daybars.schemas import BAR_FIELDS, BAR_KEY
+from daybars.schemas import BAR_FIELDS, BAR_KEY, COLUMN_TYPES
 from daybars.sources import formats
 
 LINE_FAULTS = ("bad_width", "bad_date", "no_symbol")
@@ -52,8 +52,8 @@ class BarFiles:
     def bars(self, *origin: str, fields: Sequence[str] = BAR_FIELDS) -> DataFrame:
         """The good lines as typed bars, after the ``origin`` columns: ``line_no`` or any of the file's."""
         values = [formats.parse_cell(F.col(name), name).alias(name) for name in fields]
-        good = self.lines.where(F.col("status") == "good")
-        return good.withColumns({name: _cell(name) for name in fields}).select(*origin, *BAR_KEY, *values)
+        texts = {"file_name": _plain(F.col("file_name")), **{name: _cell(name) for name in fields}}
+        return self.lines.where(F.col("status") == "good").withColumns(texts).select(*origin, *BAR_KEY, *values)
 
     def rejects(self) -> DataFrame:
         """Each unreadable file and each bad line, with its raw text and the reason."""
@@ -93,7 +93,7 @@ def render_shards(bars: DataFrame) -> DataFrame:
     single row with a null date, and becomes a shard that is only a header.
     """
     symbol, status = F.col("symbol"), F.col("trade_status")
-    unsafe = (symbol == "") | F.concat_ws("", symbol, status).rlike("[,\r\n]")
+    unsafe = ~symbol.rlike(formats.PLAIN_SYMBOL_PATTERN) | status.rlike("[,\r\n]").eqNullSafe(True)
     shards = bars.groupBy("symbol", "shard_start", "shard_end").agg(
         F.filter(dated_series(*BAR_FIELDS), lambda bar: bar["trade_date"].isNotNull()).alias("bars"),
         F.bool_or(unsafe).alias("escaped"),
@@ -148,7 +148,7 @@ def _split_lines(files: DataFrame, has_good_name: Column, required: Sequence[str
     )
     if "symbol" in required:
         lines = lines.withColumn("symbol", _cell("symbol"))
-        status = status.when(F.coalesce("symbol", F.lit("")) == "", "no_symbol")
+        status = status.when(F.get("cells", F.col("position.symbol")) == "", "no_symbol")
     return lines.withColumn("status", status.otherwise("good"))
 
 
@@ -174,9 +174,11 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 def _cell(name: str) -> Column:
     text = F.get("cells", F.col("position")[name])
-    if name in ("symbol", "trade_status"):
-        return F.when(F.col("escaped"), formats.unescape(text)).otherwise(text)
-    return text
+    return _plain(text) if COLUMN_TYPES[name] == "string" else text
+
+
+def _plain(text: Column) -> Column:
+    return F.when(F.col("escaped"), formats.unescape(text)).otherwise(text)
 
 
 def _with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:

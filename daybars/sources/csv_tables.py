@@ -12,16 +12,22 @@ from daybars.sources import formats
 from daybars.sources.filesystem import Location
 from daybars.sources.tables import missing_input
 
-# RFC 4180 quoting, with padding left alone.
+# RFC 4180 quoting, with padding left alone. A file with line breaks inside cells is read by one task,
+# so written files are kept short.
 DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+WRITING = {**DIALECT, "lineSep": "\n", "maxRecordsPerFile": 1_000_000}
 
-# A file with line breaks inside cells is read by one task, so written files are kept this short.
-ROWS_PER_FILE = 1_000_000
+# An empty cell is null, and a quoted empty cell is empty text. The reader keeps the two apart only if
+# its spelling of null is something else, so it gets a noncharacter.
+READING = {**DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\uffff"}
+
+# The files that other tools exchange know only one kind of empty cell.
+BARE_EMPTY_CELLS = {"emptyValue": "", "nullValue": ""}
 
 # Accepted header cells per column. The first is the one written, and "" is the unnamed first column.
 MERGED_QUOTE_HEADERS = {
@@ -32,15 +38,14 @@ MERGED_QUOTE_HEADERS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, **options: object) -> None:
     """Write a new folder of CSV parts in row order. Even without rows there is one, with the header."""
-    rows.write.options(**DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    rows.write.options(**(WRITING | options)).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
     """Read CSV files whose header is that of ``schema``. Another header or a malformed line is an error."""
-    options = {**DIALECT, "multiLine": line_breaks, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.options(**options).schema(schema).csv(path)
+    return spark.read.options(**(READING | options)).schema(schema).csv(path)
 
 
 def read_by_header(
@@ -61,7 +66,7 @@ def read_by_header(
             raise ValueError(f"{path} has no column for {name}: expected one of {spellings} in {found}")
         columns.append(formats.parse_cell(F.col(f"cell_{position}"), name).alias(name))
     as_text = StructType([StructField(cell, StringType()) for cell in found])
-    cells = read_csv(spark, path, as_text, line_breaks)
+    cells = read_csv(spark, path, as_text, multiLine=line_breaks, **BARE_EMPTY_CELLS)
     return cells.toDF(*(f"cell_{index}" for index in range(len(found)))).select(columns)
 
 
@@ -70,7 +75,8 @@ def write_merged_quotes(quotes: DataFrame, path: str) -> None:
     rows = quotes.withColumn("limit_flag", F.col("limit_flag").cast("double"))
     if "quote_id" not in rows.columns:
         rows = rows.withColumn("quote_id", F.monotonically_increasing_id())
-    write_csv(rows.select([F.col(name).alias(cells[0]) for name, cells in MERGED_QUOTE_HEADERS.items()]), path)
+    named = (F.col(name).alias(cells[0]) for name, cells in MERGED_QUOTE_HEADERS.items())
+    write_csv(rows.select(*named), path, **BARE_EMPTY_CELLS)
 
 
 def read_merged_quotes(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
@@ -82,7 +88,7 @@ def read_merged_quotes(spark: SparkSession, path: str, line_breaks: bool = False
 def write_member_list(members: DataFrame, path: str) -> None:
     """Write a membership list as CSV, after an unnamed column of unique row numbers."""
     named = (F.col(name).alias(cell) for name, cell in formats.MEMBER_HEADERS.items())
-    write_csv(members.select(F.monotonically_increasing_id().alias(""), *named), path)
+    write_csv(members.select(F.monotonically_increasing_id().alias(""), *named), path, **BARE_EMPTY_CELLS)
 
 
 def read_member_list(spark: SparkSession, path: str) -> DataFrame:

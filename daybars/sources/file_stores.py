@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from daybars.schemas import FILE_COLUMNS, schema_of
 from daybars.sources.filesystem import Location
-from daybars.sources.tables import missing_input
+from daybars.sources.tables import file_stream, missing_input
 from daybars.sources.versioned import KeyedTable
 
 FILE_SCHEMA = schema_of(FILE_COLUMNS)
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Spark does not list names that start like this, so unfinished files can hide behind them.
 HIDDEN_PREFIXES = ("_", ".")
@@ -38,15 +39,15 @@ class FileFolder:
         """The files that are there now. They are opened only if ``csv_text`` is used."""
         if not self.location.exists():
             raise missing_input(self.location.path)
-        scanned = self.location.spark.read.format("binaryFile").load(self.location.path)
-        files = scanned.select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").alias("landed_at"),
-            F.col("content").cast("string").alias("csv_text"),
-        )
+        files = _as_file_rows(self.location.spark.read.format("binaryFile").load(self.location.path))
         empty = self._empty_files()
         return files.union(self.location.spark.createDataFrame(empty, FILE_SCHEMA)) if len(empty) else files
 
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """Each file that is not empty, once, when it appears. Writers must rename files into place."""
+        reader = file_stream(self.location.spark, BINARY_FILE_SCHEMA, files_per_batch)
+        return _as_file_rows(reader.format("binaryFile").load(self.location.path))
+
     def add(self, files: DataFrame) -> None:
         """Write each ``csv_text`` under its ``file_name``, in parallel, unless that name is taken.
 
@@ -107,3 +108,11 @@ class FileArchive:
 
 
 FileStore = FileFolder | FileArchive
+
+
+def _as_file_rows(binary_files: DataFrame) -> DataFrame:
+    return binary_files.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").cast("string").alias("csv_text"),
+    )

@@ -27,10 +27,10 @@ MERGED_DATE_HEADER = "DATE_TIME"
 MEMBER_HEADERS = {"symbol": "wind_code", "sec_name": "sec_name", "sector": "wind_type1"}
 
 CSV_SUFFIX = ".csv"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# Bar files have no quoting. A shard whose text would not survive that has its text cells escaped,
-# and says so with this extra header cell.
+# Bar files have no quoting. A shard whose text would not survive in a cell or a file name has it
+# escaped, and says so with this extra header cell.
 ESCAPED_HEADER = "PERCENT_ESCAPED"
 ESCAPE_PREFIX = "~"
 
@@ -71,5 +71,5 @@ def escape(text: Column) -> Column:
 
 
 def unescape(text: Column) -> Column:
-    """Undo ``escape``. Text without its prefix is returned as it is."""
-    return F.when(text.startswith(ESCAPE_PREFIX), F.try_url_decode(F.substr(text, F.lit(2)))).otherwise(text)
+    """Undo ``escape``. Text that it cannot have made is returned as it is."""
+    return F.coalesce(F.when(text.startswith(ESCAPE_PREFIX), F.try_url_decode(F.substr(text, F.lit(2)))), text)

@@ -2,6 +2,7 @@
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from daybars.schemas import TABLE_COLUMNS, schema_of
 from daybars.sources.filesystem import Location
@@ -25,13 +26,17 @@ def stream_table(
     table = Location(spark, data_dir) / f"{name}.parquet"
     if not table.exists():
         raise missing_input(table.path)
-    reader = spark.readStream.schema(schema_of(TABLE_COLUMNS[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, schema_of(TABLE_COLUMNS[name]), files_per_batch)
     # A stream refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(table.path if table.is_folder() else f"{data_dir}/{{{name}}}.parquet")
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files. Unlike Spark's default, it also takes those with an old timestamp."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def missing_input(path: str) -> FileNotFoundError:
     """The error for input that is not there."""
     return FileNotFoundError(f"{path} does not exist; download or import the data first")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybars.functions.dates import month_start
+from daybars.operators.working_set import in_window
 from daybars.period import DateWindow
 from daybars.schemas import BAR_FIELDS, BAR_KEY, schema_of
 from daybars.sources.bar_files import REJECT_SCHEMA
@@ -55,10 +56,10 @@ class Workspace:
         self._quotes().replace(dated.sortWithinPartitions("month", "trade_date"))
 
     def read_quotes(self, window: DateWindow | None = None) -> DataFrame:
-        """The merged quote table, or only its months that overlap ``window``."""
+        """The merged quote table, or its bars in ``window``, for which other months are not read."""
         bars = self._quotes().read()
         if window:
-            bars = bars.where(F.col("month").between(window.start.replace(day=1), window.end))
+            bars = in_window(bars, window).where(F.col("month").between(window.start.replace(day=1), window.end))
         return bars.drop("month")
 
     def _quotes(self) -> SnapshotTable:

@@ -35,8 +35,8 @@ def assert_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected) -> Non
     found, wanted = rows_of(actual), rows_of(expected)
     for row, wanted_row in zip(found, wanted, strict=False):
         if row != wanted_row:
-            assert row == tuple(_tolerant(value) for value in wanted_row)
-    assert len(found) == len(wanted)
+            assert row == tuple(_tolerant(value) for value in wanted_row), f"{row} is not {wanted_row}"
+    assert len(found) == len(wanted), f"extra: {found[len(wanted) :][:3]}, missing: {wanted[len(found) :][:3]}"
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
