@@ -12,7 +12,8 @@ EXACT_DOUBLE_LIMIT = 2.0**53
 
 def finite(number: Column) -> Column:
     """Null in place of NaN and the infinities. Spark sorts NaN above all numbers, so it would "rise"."""
-    return F.when(F.abs(number) < float("inf"), number)
+    # An infinity less itself is NaN. Unlike a condition, this form has a costly number computed once.
+    return F.nanvl(number - (number - number), F.lit(None))
 
 
 def non_empty(text: Column) -> Column:
@@ -22,16 +23,22 @@ def non_empty(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """The finite decimal in text, with or without an exponent."""
-    return F.when(text.rlike(DECIMAL_PATTERN), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(DECIMAL_PATTERN), text.cast("double")))
 
 
 def parse_whole(text: Column, data_type: str) -> Column:
     """The whole number in text, such as ``1`` or ``1.0``, if it fits the integer type."""
-    number = text.try_cast("double")
-    wide = text.try_cast("decimal(38,18)")
-    whole = (
-        F.when(number != F.rint(number), None)
-        .when(F.abs(number) < EXACT_DOUBLE_LIMIT, number.try_cast(data_type))
-        .when(wide == F.floor(wide), wide.try_cast(data_type))
+    number, wide = parse_double(text), text.try_cast("decimal(38,18)")
+    whole = F.when(F.abs(number) < EXACT_DOUBLE_LIMIT, number.try_cast(data_type)).when(
+        wide == F.floor(wide), wide.try_cast(data_type)
     )
-    return F.when(text.rlike(DECIMAL_PATTERN), whole)
+    return F.when(number == F.rint(number), whole)
+
+
+def once_per_row(**columns: Column) -> Column:
+    """Costly columns, to be selected through a one-row generator.
+
+    The optimizer copies a projected expression into every filter that mentions it, but cannot look
+    through a generator, so each value is computed only once.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

@@ -5,10 +5,13 @@ The model is a histogram of each signal per industry, and a bar scores the more
 are (Goldstein and Dengel, "Histogram-based Outlier Score", 2012). It needs no examples of faults.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from math import log
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybars.functions.bars import is_trading, symbol_history
+from daybars.functions.values import once_per_row
 from daybars.operators.ordering import number_rows
 from daybars.schemas import BAR_KEY
 from daybars.sources.scratch import materialize
@@ -23,26 +26,32 @@ RESOLUTIONS = {
     "gap_to_limit": 1e-9,
 }
 
-# Bins are cut off at this distance from the middle, which bounds the model's size.
+# Bins reach this far to either side of the middle one, which bounds the model's size.
 OUTER_BIN = 30
 
+# A bar is unusual if it scores like one with a single signal 1,000 times rarer than the commonest value.
+MIN_SCORE = log(1000)
+
+
+def unusual_bar_scores(bars: DataFrame, industry: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The trading bars with a ``score`` of ``min_score`` or more, ranked for review from 1.
 
-def unusual_bar_scores(bars: DataFrame, industry: DataFrame) -> DataFrame:
-    """Every trading bar's ``score``, the ``main_signal`` behind it, and a ``review_rank`` from 1."""
+    ``main_signal`` names what is oddest about a bar. A ``min_score`` of 0 ranks all trading bars.
+    """
     peers = industry.groupBy("symbol").agg(F.min("sector").alias("peers"))
     binned = _binned_signals(bars).join(peers, "symbol", "left").fillna({"peers": ""})
     binned = materialize(binned, "bar-signals")
     # Stored, so that the planner knows its true size when it chooses how to join it.
     model = materialize(_fit_histograms(binned), "bar-histograms")
 
-    rarities = {name: F.coalesce(F.col(f"{name}_rarity")[F.col(name)], F.lit(0.0)) for name in RESOLUTIONS}
-    rarest = F.greatest(*(F.struct(rarity, F.lit(name).alias("name")) for name, rarity in rarities.items()))
-    scored = binned.join(model, "peers").select(
-        *BAR_KEY,
-        F.sqrt(sum(rarity * rarity for rarity in rarities.values())).alias("score"),
-        rarest["name"].alias("main_signal"),
+    rarities = {name: F.coalesce(F.get(f"{name}_rarity", name), F.lit(0.0)) for name in RESOLUTIONS}
+    score = F.sqrt(sum(F.col(name) * F.col(name) for name in rarities))
+    rarest = F.greatest(*(F.struct(F.col(name).alias("rarity"), F.lit(name).alias("name")) for name in rarities))
+    scored = binned.join(model, "peers").select(*BAR_KEY, once_per_row(**rarities))
+    unusual = scored.where(score >= min_score).select(
+        *BAR_KEY, score.alias("score"), rarest["name"].alias("main_signal")
     )
-    ranked = number_rows(scored.orderBy(F.desc("score"), *BAR_KEY))
+    ranked = number_rows(unusual.orderBy(F.desc("score"), *BAR_KEY))
     return ranked.withColumn("review_rank", F.col("row_no") + 1).drop("row_no")
 
 
@@ -58,10 +67,11 @@ def _binned_signals(bars: DataFrame) -> DataFrame:
     }
 
     def bin_of(name: str) -> Column:
-        position = F.rint(F.asinh(F.col(name) / RESOLUTIONS[name]))
-        return (F.signum(position) * F.least(F.abs(position), F.lit(OUTER_BIN))).try_cast("int").alias(name)
+        position = F.asinh(F.col(name) / RESOLUTIONS[name])
+        return F.width_bucket(position, F.lit(0.5 - OUTER_BIN), F.lit(OUTER_BIN - 0.5), 2 * OUTER_BIN - 1)
 
-    return bars.where(is_trading()).withColumns(signals).select(*BAR_KEY, *map(bin_of, signals))
+    bins = (bin_of(name).cast("int").alias(name) for name in signals)
+    return bars.where(is_trading()).withColumns(signals).select(*BAR_KEY, *bins)
 
 
 def _relative_gap(value: Column, other: Column) -> Column:
@@ -76,13 +86,14 @@ def _spike(value: Column) -> Column:
 
 
 def _fit_histograms(binned: DataFrame) -> DataFrame:
-    """One row per peer group, with a map per signal from bin to the log of how much emptier it is."""
-    counts = binned.unpivot("peers", [*RESOLUTIONS], "signal", "bin").groupBy("peers", "signal", "bin").count()
-    fullest = F.max("count").over(Window.partitionBy("peers", "signal"))
-    rarities = counts.withColumn("rarity", F.log(fullest / F.col("count")))
+    """One row per peer group, with an array per signal: the log of how much emptier each bin is."""
+    values = binned.unpivot("peers", [*RESOLUTIONS], "signal", "bin").where(F.col("bin").isNotNull())
+    counts = values.groupBy("peers", "signal", "bin").count()
 
     def histogram(name: str) -> Column:
-        entry = F.when((F.col("signal") == name) & F.col("bin").isNotNull(), F.struct("bin", "rarity"))
-        return F.map_from_entries(F.collect_list(entry)).alias(f"{name}_rarity")
+        filled = F.map_from_entries(F.collect_list(F.when(F.col("signal") == name, F.struct("bin", "count"))))
+        fullest = F.array_max(F.map_values(filled))
+        bins = F.sequence(F.lit(0), F.lit(2 * OUTER_BIN))
+        return F.transform(bins, lambda index: F.log(fullest / filled[index])).alias(f"{name}_rarity")
 
-    return rarities.groupBy("peers").agg(*map(histogram, RESOLUTIONS))
+    return counts.groupBy("peers").agg(*map(histogram, RESOLUTIONS))

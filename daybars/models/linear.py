@@ -1,12 +1,9 @@
-"""The part that the linear models share: their training vectors and their fitted formula."""
+"""What the models share: training vectors and fitted linear formulas."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Self
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,9 +20,5 @@ class LinearFormula:
     intercept: float = 0.0
     weights: Mapping[str, float] = field(default_factory=dict)
 
-    @classmethod
-    def of(cls, model: LogisticRegressionModel | LinearRegressionModel, names: Sequence[str]) -> Self:
-        return cls(model.intercept, dict(zip(names, model.coefficients.toArray().tolist(), strict=True)))
-
     def score(self) -> Column:
         return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))

@@ -67,4 +67,5 @@ def fit(examples: DataFrame) -> LinearFormula:
         return LinearFormula(log((outcomes.get(True, 0) + 1) / (outcomes.get(False, 0) + PRIOR_BARS - 1)))
     label = F.col("next_limit_up").cast("double").alias("label")
     regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4)
-    return LinearFormula.of(regression.fit(patterns.select(feature_vector(FEATURES), label, "count")), FEATURES)
+    model = regression.fit(patterns.select(feature_vector(FEATURES), label, "count"))
+    return LinearFormula(model.intercept, dict(zip(FEATURES, map(float, model.coefficients), strict=True)))

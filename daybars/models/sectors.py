@@ -5,7 +5,7 @@ A labelled symbol is compared with its own industry's centroid less its own move
 never sways its prediction, and the agreement with the labels is a held-out accuracy.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybars.operators.returns import MIN_OBSERVATIONS, daily_returns
@@ -24,25 +24,38 @@ def infer_sectors(bars: DataFrame, industry: DataFrame) -> DataFrame:
 
     The prediction is null only if no other such symbol has a label.
     """
-    moves = materialize(_moves_against_market(bars), "sector-moves")
     labels = industry.groupBy("symbol").agg(
         F.when(F.min("sector") == F.max("sector"), F.min("sector")).alias("listed_sector")
     )
-    observed = moves.groupBy("symbol").count().where(F.col("count") >= MIN_OBSERVATIONS)
-    symbols = observed.drop("count").join(labels, "symbol", "left")
-    moves = moves.join(symbols, "symbol")
+    # Stored with each symbol's moves side by side, so that scoring adds them up before it shuffles.
+    observations = F.count("*").over(Window.partitionBy("symbol"))
+    counted = _moves_against_market(bars).withColumn("observations", observations)
+    observed = counted.where(F.col("observations") >= MIN_OBSERVATIONS).drop("observations")
+    moves = materialize(observed.join(labels, "symbol", "left"), "sector-moves")
 
-    labelled = moves.where(F.col("listed_sector").isNotNull())
-    sums = labelled.groupBy(F.col("listed_sector").alias("sector"), "trade_date").agg(
-        F.sum("move").alias("centroid"), F.min("symbol").alias("first"), F.max("symbol").alias("last")
+    # A symbol that shares no move with any industry gets the first label that another symbol has.
+    symbols, own_label = moves.select("symbol", "listed_sector").distinct(), F.col("listed_sector")
+    holders = symbols.where(own_label.isNotNull()).groupBy(own_label.alias("sector")).count()
+    choices = holders.agg(F.sort_array(F.collect_list(F.struct("sector", "count")))).scalar()
+    of_others = F.filter("choices", lambda label: (label["count"] > 1) | ~own_label.eqNullSafe(label["sector"]))
+    predicted = F.coalesce("nearest", F.get(of_others, 0)["sector"])
+    return (
+        symbols.join(_nearest_centroids(moves), "symbol", "left")
+        .withColumn("choices", choices)
+        .select("symbol", own_label, predicted.alias("predicted_sector"))
     )
+
+
+def _nearest_centroids(moves: DataFrame) -> DataFrame:
+    """Per symbol, the ``nearest`` industry: that whose other members' summed moves point most its way."""
+    own_label = F.col("listed_sector")
+    sums = moves.where(own_label.isNotNull()).groupBy(own_label.alias("sector"), "trade_date")
     # Stored, so that the planner knows its true size when it chooses how to join it.
-    centroids = materialize(sums, "sector-centroids")
+    centroids = materialize(sums.agg(F.sum("move").alias("centroid")), "sector-centroids")
 
-    own_part = F.when(F.col("sector") == F.col("listed_sector"), F.col("move")).otherwise(0.0)
-    others = F.col("centroid") - own_part
+    others = F.col("centroid") - F.when(F.col("sector") == own_label, F.col("move")).otherwise(0.0)
     likeness = F.try_divide(F.sum(F.col("move") * others), F.sqrt(F.sum(others * others)))
-    nearest = (
+    return (
         moves.join(centroids, "trade_date")
         .groupBy("symbol", "sector")
         .agg(likeness.alias("likeness"))
@@ -51,18 +64,6 @@ def infer_sectors(bars: DataFrame, industry: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("likeness", "sector"))["sector"].alias("nearest"))
     )
 
-    # A symbol that shares no move with any industry gets the first label that another symbol has.
-    holders = centroids.groupBy("sector").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    choices = holders.agg(F.sort_array(F.collect_list(F.struct("sector", "first", "last")))).scalar()
-    symbol = F.col("symbol")
-    of_others = F.filter("choices", lambda label: (label["first"] != symbol) | (label["last"] != symbol))
-    predicted = F.coalesce("nearest", F.get(of_others, 0)["sector"])
-    return (
-        symbols.join(nearest, "symbol", "left")
-        .withColumn("choices", choices)
-        .select("symbol", "listed_sector", predicted.alias("predicted_sector"))
-    )
-
 
 def _moves_against_market(bars: DataFrame) -> DataFrame:
     squashed = F.rint(F.tanh(F.col("daily_return") / TYPICAL_RETURN) * STEPS)

@@ -6,12 +6,12 @@ learns how fast, from the gaps between the last value and its averages over seve
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybars.functions.bars import has_turnover, is_limit_up, symbol_history
-from daybars.models.linear import LinearFormula, feature_vector
+from daybars.models.linear import LinearFormula
 from daybars.schemas import BAR_KEY
 from daybars.sources.scratch import materialize
 
@@ -58,9 +58,12 @@ def turnover_features(bars: DataFrame) -> DataFrame:
 
 
 def fit(examples: DataFrame) -> LinearFormula:
-    """The step in log turnover, by least squares on normal equations that one pass accumulates."""
-    if examples.count() < MIN_EXAMPLES:
+    """The step in log turnover, by least squares. One pass sums the few terms of the normal equations."""
+    inputs = [F.lit(1.0), *map(F.col, FEATURES)]
+    step = F.log("amt") - F.log("previous_amt")
+    sums = examples.agg(*(F.array(*(F.sum(x * y) for y in (*inputs, step))) for x in inputs)).first()
+    if (sums[0][0] or 0) < MIN_EXAMPLES:
         return LinearFormula()
-    label = (F.log("amt") - F.log("previous_amt")).alias("label")
-    regression = LinearRegression(solver="normal", regParam=1e-4)
-    return LinearFormula.of(regression.fit(examples.select(feature_vector(FEATURES), label)), FEATURES)
+    equations = np.array(sums)
+    intercept, *weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0].tolist()
+    return LinearFormula(intercept, dict(zip(FEATURES, weights, strict=True)))

@@ -6,9 +6,10 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybars.functions.bars import has_close, has_turnover, is_limit_up, is_trading, symbol_history
+from daybars.functions.bars import has_close, has_turnover, is_limit_up, is_trading
 from daybars.functions.dates import week_start
 from daybars.functions.series import dated_series, running_fold
+from daybars.functions.values import once_per_row
 from daybars.schemas import BAR_KEY
 
 
@@ -29,27 +30,29 @@ def weekly_bars(bars: DataFrame) -> DataFrame:
 def moving_average_breadth(bars: DataFrame, span: int = 20) -> DataFrame:
     """Per day, how many shares closed above their ``span``-bar average, or at a new high or low of it."""
     # Whole cents add and compare exactly.
-    closes = bars.where(has_close()).select(*BAR_KEY, F.round(F.col("close_price") * 100).alias("cents"))
-    framed, earlier = _with_earlier_values(closes, "cents", span - 1)
     cents = F.col("cents")
-    return framed.groupBy("trade_date").agg(
-        F.count("*").alias("eligible"),
-        F.count_if(cents * len(earlier) > reduce(add, earlier)).alias("above_average"),
-        F.count_if(cents > F.array_max(F.array(*earlier))).alias("new_highs"),
-        F.count_if(cents < F.array_min(F.array(*earlier))).alias("new_lows"),
+    closes = bars.where(has_close()).select(*BAR_KEY, F.round(F.col("close_price") * 100).alias("cents"))
+    earlier_total = reduce(add, (F.get("earlier", index) for index in range(span - 1)))
+    return (
+        _with_earlier_values(closes, "cents", span - 1)
+        .groupBy("trade_date")
+        .agg(
+            F.count("*").alias("eligible"),
+            F.count_if(cents * (span - 1) > earlier_total).alias("above_average"),
+            F.count_if(cents > F.array_max("earlier")).alias("new_highs"),
+            F.count_if(cents < F.array_min("earlier")).alias("new_lows"),
+        )
     )
 
 
 def turnover_surges(bars: DataFrame, span: int = 20, factor: float = 3.0) -> DataFrame:
     """The bars whose turnover is at least ``factor`` times the median of the ``span`` bars before."""
     traded = bars.where(has_turnover()).select(*BAR_KEY, "amt", is_limit_up().alias("limit_up"))
-    framed, earlier = _with_earlier_values(traded, "amt", span)
     amt, ranked = F.col("amt"), F.col("ranked")
-    # A surge exceeds half of the earlier values by the factor. Counting these spares most bars the sort.
-    exceeded = reduce(add, ((amt >= factor * value).cast("int") for value in earlier))
+    # No median is below the minimum, which spares most bars the sort.
+    possible = _with_earlier_values(traded, "amt", span).where(amt >= factor * F.array_min("earlier"))
     return (
-        framed.where(exceeded >= span / 2)
-        .withColumn("ranked", F.sort_array(F.array(*earlier)))
+        possible.select("*", once_per_row(ranked=F.sort_array("earlier")))
         .withColumn("usual_amt", (ranked[(span - 1) // 2] + ranked[span // 2]) / 2)
         .where(amt >= factor * F.col("usual_amt"))
         .select(*BAR_KEY, amt, "usual_amt", (amt / F.col("usual_amt")).alias("surge"), "limit_up")
@@ -81,14 +84,13 @@ def symbol_strength_index(bars: DataFrame, span: int = 14) -> DataFrame:
     return averages.withColumn("strength", F.try_divide(100 * gain, gain + loss))
 
 
-def _with_earlier_values(bars: DataFrame, value: str, count: int) -> tuple[DataFrame, list[Column]]:
-    """The bars that have ``count`` earlier ones, and expressions for the ``value`` of each of those.
+def _with_earlier_values(bars: DataFrame, value: str, count: int) -> DataFrame:
+    """The bars that have ``count`` earlier ones, with the ``value`` of those as the array ``earlier``.
 
-    A sliding window frame is aggregated anew for every row. Indexing the symbol's series is cheaper,
-    and stays in generated code.
+    A sliding window frame is aggregated anew for every row. Slicing the symbol's series is cheaper.
     """
     others = [name for name in bars.columns if name not in BAR_KEY]
     series = bars.groupBy("symbol").agg(dated_series(*others).alias("series"))
-    later = F.posexplode(F.slice("series", count + 1, F.size("series"))).alias("first", "bar")
-    framed = series.select("symbol", "series", later).select("symbol", "series", "first", "bar.*")
-    return framed, [F.get("series", F.col("first") + offset)[value] for offset in range(count)]
+    later = F.posexplode(F.slice("series", count + 1, F.size("series"))).alias("skipped", "bar")
+    framed = series.withColumn("values", F.col("series")[value]).select("symbol", "values", later)
+    return framed.select("symbol", "bar.*", F.slice("values", F.col("skipped") + 1, count).alias("earlier"))

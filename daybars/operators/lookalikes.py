@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybars.functions.series import dated_series
+from daybars.functions.values import once_per_row
 from daybars.operators.returns import MIN_OBSERVATIONS, daily_returns
 from daybars.operators.skew import salted_join, spread
 from daybars.operators.twins import Profiles, suffixed
@@ -73,7 +74,7 @@ def similar_symbols(
     by_day = (F.map_from_arrays(f"days_{side}", f"weights_{side}") for side in "ab")
     products = F.map_values(F.map_zip_with(*by_day, lambda _, a, b: F.coalesce(a * b, F.lit(0.0))))
     cosine = F.least(F.aggregate(products, F.lit(0.0), lambda total, product: total + product), F.lit(1.0))
-    pairs = profiles.side_by_side(candidates).withColumn("similarity", cosine)
+    pairs = profiles.side_by_side(candidates).select("*", once_per_row(similarity=cosine))
     return profiles.symbol_pairs(pairs.where(F.col("similarity") >= min_cosine), "similarity")
 
 
@@ -88,7 +89,7 @@ def _unit_vectors(bars: DataFrame) -> DataFrame:
         lambda squares: F.transform(returns, lambda value: F.try_divide(value, F.sqrt(squares))),
     )
     usable = (F.size("series") >= MIN_OBSERVATIONS) & F.exists(returns, lambda value: value != 0)
-    return series.where(usable).select("symbol", F.col("series.trade_date").alias("days"), weights.alias("weights"))
+    return series.where(usable).select("symbol", once_per_row(days=F.col("series.trade_date"), weights=weights))
 
 
 def _hash_vectors(vectors: DataFrame, banding: Banding, seed: int) -> DataFrame:

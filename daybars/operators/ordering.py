@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybars.functions.bars import symbol_history
 from daybars.schemas import BAR_KEY
-from daybars.sources.scratch import materialize
+from daybars.sources.scratch import checkpoint
 
 # monotonically_increasing_id has the partition in its upper bits and the row in these lower ones.
 ROW_BITS = 33
@@ -18,9 +18,9 @@ def number_rows(ordered: DataFrame) -> DataFrame:
     """Add ``row_no``, the position from 0, to rows that are sorted across their partitions.
 
     Each partition numbers its own rows and is then shifted by the sizes of those before it. Only
-    these sizes, one number per partition, are collected.
+    these sizes, one number per partition, are collected. The rows keep their order.
     """
-    placed = materialize(ordered.withColumn("row_no", F.monotonically_increasing_id()), "numbered")
+    placed = checkpoint(ordered.withColumn("row_no", F.monotonically_increasing_id()))
     partition = F.shiftright("row_no", ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
@@ -44,7 +44,7 @@ def bar_sequence(bars: DataFrame) -> DataFrame:
     within_symbol = bars.repartitionByRange("symbol").withColumn(
         "bar_seq", F.row_number().over(symbol_history())
     )
-    return sort_bars(number_rows(within_symbol.sortWithinPartitions(*BAR_KEY)))
+    return number_rows(within_symbol.sortWithinPartitions(*BAR_KEY))
 
 
 def exact_medians(

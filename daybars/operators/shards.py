@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybars.operators.skew import spread_by
 from daybars.operators.working_set import distinct_feed_bars, latest_per_key
 from daybars.period import DateWindow
 from daybars.schemas import BAR_FIELDS, BAR_KEY, SHARD_ORDER
@@ -65,9 +66,11 @@ def quote_history(ranges: DataFrame, feed: DataFrame) -> DataFrame:
 
     A range without bars keeps one row, with a null date.
     """
-    bars = distinct_feed_bars(feed).withColumnRenamed("symbol", "feed_symbol")
+    earliest = ranges.agg(F.min("shard_start")).scalar()
+    bars = distinct_feed_bars(feed.where(F.col("trade_date") >= earliest))
+    bars = spread_by(bars, "symbol").withColumnRenamed("symbol", "feed_symbol")
     in_range = F.col("trade_date").between(F.col("shard_start"), F.col("shard_end"))
-    fetched = ranges.join(bars, (F.col("symbol") == F.col("feed_symbol")) & in_range, "left")
+    fetched = spread_by(ranges, "symbol").join(bars, (F.col("symbol") == F.col("feed_symbol")) & in_range, "left")
     return fetched.select(*RANGE, "trade_date", *BAR_FIELDS)
 
 

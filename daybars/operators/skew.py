@@ -23,6 +23,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by keys for work that is heavy per byte, which adaptive execution would merge into few tasks."""
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(partitions, *keys)
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
     """The keys with more than ``rows_per_part`` rows, and how many ``parts`` each needs.
 
@@ -35,21 +42,20 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> Da
 
 
 def salted_join(
-    many: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, rows_per_part: int
+    many: DataFrame, other: DataFrame, keys: Sequence[str], salt: str, rows_per_part: int
 ) -> DataFrame:
-    """Inner join that deals the rows of a crowded key of ``many`` out to several tasks.
+    """Inner join that deals the rows of a crowded key of ``many`` out to several tasks, by ``salt``.
 
     Adaptive execution judges skew by input bytes, so it misses a key whose rows are few but whose
     matches are many. Here each part of ``many`` meets its own copy of that key's ``other`` rows.
     """
     crowded = crowded_keys(many, keys, rows_per_part)
     parts = F.coalesce("parts", F.lit(1))
-    dealt = many.join(crowded, [*keys], "left").withColumn("part", F.pmod(F.xxhash64(spread_by), parts))
+    dealt = many.join(crowded, [*keys], "left").withColumn("part", F.pmod(F.xxhash64(salt), parts))
     copied = other.join(crowded, [*keys], "left").withColumn(
         "part", F.explode(F.sequence(F.lit(0), parts - 1))
     )
-    # The planner does not see how much an explode adds, and could otherwise broadcast a huge side.
-    return dealt.drop("parts").join(copied.drop("parts").hint("merge"), [*keys, "part"]).drop("part")
+    return dealt.drop("parts").join(copied.drop("parts"), [*keys, "part"]).drop("part")
 
 
 def with_previous(

@@ -11,6 +11,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybars.operators.skew import spread_by
 from daybars.sources.scratch import materialize
 
 # Twins are listed against a partner in blocks of about this many, each block by its own join key.
@@ -43,9 +44,8 @@ class Profiles:
         """
         own = self.distinct.where(F.col("twins") > 1).select("profile", "profile")
         pairs = candidates.select("profile_a", "profile_b").union(own).distinct()
-        return pairs.join(suffixed(self.distinct, "a"), "profile_a").join(
-            suffixed(self.distinct, "b"), "profile_b"
-        )
+        with_first = spread_by(pairs, "profile_a").join(suffixed(self.distinct, "a"), "profile_a")
+        return with_first.join(suffixed(self.distinct, "b"), "profile_b")
 
     def symbol_pairs(self, pairs: DataFrame, *values: str) -> DataFrame:
         """The pairs ``symbol_a < symbol_b`` that verified pairs of profiles stand for, with ``values``."""

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from daybars.conventions import DEFAULT_WINDOW_DAYS
 from daybars.functions.bars import is_trading
 from daybars.functions.dates import compact_date, parse_date, utc_date
+from daybars.functions.values import once_per_row
 from daybars.operators import breadth
 from daybars.operators.skew import salted_join
-from daybars.operators.working_set import distinct_feed_bars, restrict_to_symbols
+from daybars.operators.working_set import distinct_feed_bars
 from daybars.schemas import BAR_KEY
 
 # A symbol on more watchlists than this is joined by several tasks.
@@ -42,7 +43,7 @@ def watchlist_breadth(
     listed = breadth.breadth_by(watched.where(in_window), "request_id", "trade_date")
 
     # Requests for all symbols share one market series, which has one row per day.
-    market = breadth.breadth_by(bars, "trade_date").withColumn("year", F.year(day))
+    market = breadth.breadth_by(bars, "trade_date").select("*", once_per_row(year=F.year(day)))
     unlisted = (
         usable.where(F.col("symbol_list").isNull())
         .withColumn("year", F.explode(F.sequence(F.year(start), F.year(end))))
@@ -63,7 +64,7 @@ def watchlist_snapshots(requests: DataFrame, feed: DataFrame, universe: DataFram
     listed = dated.where(has_list).join(per_request, "request_id", "left")
 
     # Requests for the universe share one series, which has one row per day.
-    per_day = breadth.volume_breadth_by(restrict_to_symbols(bars, universe), "trade_date")
+    per_day = breadth.volume_breadth_by(bars.join(universe.select("symbol").distinct(), "symbol"), "trade_date")
     unlisted = dated.where(~has_list).join(F.broadcast(per_day), "trade_date", "left")
     return listed.unionByName(unlisted).drop("symbol_list").fillna(0, [*breadth.COUNTS, "volume"])
 
@@ -74,9 +75,9 @@ def _with_dates(requests: DataFrame) -> DataFrame:
     def typed_or(text: Column, default: Column) -> Column:
         return F.when(text != "", parse_date(text)).otherwise(default)
 
-    ended = requests.withColumn("end_date", typed_or(F.col("end_text"), utc_date(F.col("requested_at"))))
-    default_start = F.date_sub("end_date", DEFAULT_WINDOW_DAYS)
-    return ended.withColumn("start_date", typed_or(F.col("start_text"), default_start))
+    end = typed_or(F.col("end_text"), utc_date(F.col("requested_at")))
+    start = typed_or(F.col("start_text"), F.date_sub("end_date", DEFAULT_WINDOW_DAYS))
+    return requests.select("*", once_per_row(end_date=end)).select("*", once_per_row(start_date=start))
 
 
 def _entries() -> Column:

@@ -34,10 +34,7 @@ def current_bars(
     and shuffled. With ``only_when``, a bar that fails that condition keeps its row but has null
     fields, which spares reports on rare bars from shuffling the values of all the others.
     """
-    # Keys are never null, but joins infer these filters. Stating them keeps all uses of the result
-    # alike, so that a query that needs it twice still scans and shuffles once.
-    keyed = quotes.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
-    deliveries = keyed.withColumns({name: clean_field(name) for name in fields})
+    deliveries = _keyed(quotes).withColumns({name: clean_field(name) for name in fields})
     bar = F.struct(*fields) if only_when is None else F.when(only_when, F.struct(*fields))
     deliveries = deliveries.select(*BAR_KEY, *DELIVERY_ORDER, bar.alias("bar"))
     return latest_per_key(deliveries, BAR_KEY, DELIVERY_ORDER).select(*BAR_KEY, "bar.*")
@@ -45,7 +42,7 @@ def current_bars(
 
 def distinct_feed_bars(feed: DataFrame, fields: Sequence[str] = BAR_FIELDS) -> DataFrame:
     """The feed's bars without the copies that retries leave, and with non-finite numbers as null."""
-    return feed.select(*BAR_KEY, *map(clean_field, fields)).distinct()
+    return _keyed(feed).select(*BAR_KEY, *map(clean_field, fields)).distinct()
 
 
 def in_window(bars: DataFrame, window: DateWindow) -> DataFrame:
@@ -89,3 +86,11 @@ def by_non_st_sector(bars: DataFrame, industry: DataFrame) -> DataFrame:
 def scale_turnover(bars: DataFrame) -> DataFrame:
     """Put ``amount``, in hundred millions, in the place of ``amt``, in yuan."""
     return bars.withColumn("amt", amount()).withColumnRenamed("amt", "amount")
+
+
+def _keyed(bars: DataFrame) -> DataFrame:
+    """State the filters that joins would infer, although keys are never null.
+
+    All uses of the result then look alike, so a query that needs it twice scans and shuffles once.
+    """
+    return bars.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from daybars.functions.bars import clean_field
 from daybars.market import Market
 from daybars.operators import shards
+from daybars.operators.membership import union_all
+from daybars.operators.skew import spread
 from daybars.operators.working_set import latest_per_key
 from daybars.period import STUDY_WINDOW, DateWindow
 from daybars.plans.together import run_together
@@ -57,7 +59,7 @@ def quote_history(
 
 def stack_shards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every readable line of every CSV file, by column name, with all versions of a bar kept."""
-    files = BarFiles.any_csv(Market(spark, data_dir).files("shard_files", folder))
+    files = BarFiles.any_csv(spread(Market(spark, data_dir).files("shard_files", folder)))
     return files.bars("file_name", "line_no", fields=(*BAR_FIELDS, "volume"))
 
 
@@ -65,7 +67,7 @@ def validate_shards(
     spark: SparkSession, data_dir: str, folder: str | None = None, workspace: str | None = None
 ) -> DataFrame:
     """Give every file a verdict, and quarantine what cannot be merged so that it can be fetched again."""
-    files = BarFiles.shards(Market(spark, data_dir).files("shard_files", folder))
+    files = BarFiles.shards(spread(Market(spark, data_dir).files("shard_files", folder)))
     Workspace.open(spark, workspace).quarantine("validate").replace(files.rejects())
     return files.verdicts()
 
@@ -106,7 +108,7 @@ def download_and_merge(
     market, space = Market(spark, data_dir), Workspace.open(spark, workspace, packed)
     existing = market.files("shard_files", folder)
     download(space, market.table("feed_bars"), market.universe, existing, window)
-    merge(space, existing.unionByName(space.shards.files()))
+    merge(space, existing, space.shards.files())
     return space.read_quotes().drop("file_name")
 
 
@@ -133,7 +135,7 @@ def upsert_quotes(
             store(latest_per_key(deliveries, BAR_KEY, DELIVERY_ORDER).withColumn("outcome", F.lit("kept")))
         store(shards.newer_bars(shards.latest_lines(files.bars(*SHARD_ORDER, "landed_at")), table.read()))
 
-    files = BarFiles.shards(market.files("shard_files", folder))
+    files = BarFiles.shards(spread(market.files("shard_files", folder)))
     run_together(spark, store_changes, lambda: space.quarantine("upsert").replace(files.rejects()))
     outcome = F.when(F.col("run_no") == table.latest(), F.col("outcome")).otherwise("kept")
     return table.read().select(*UPSERTED_COLUMNS, outcome.alias("outcome"))
@@ -149,11 +151,11 @@ def download(
     space.shards.add(render_shards(shards.quote_history(pending, feed)))
 
 
-def merge(space: Workspace, files: DataFrame) -> None:
+def merge(space: Workspace, *file_sets: DataFrame) -> None:
     """Replace the workspace's quote table with the merged shards, and quarantine what was left out."""
-    parsed = BarFiles.shards(files)
+    parsed = BarFiles.shards(union_all(map(spread, file_sets)))
     run_together(
-        files.sparkSession,
+        space.root.spark,
         lambda: space.replace_quotes(shards.latest_lines(parsed.bars(*SHARD_ORDER))),
         lambda: space.quarantine("merge").replace(parsed.rejects()),
     )

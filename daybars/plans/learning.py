@@ -33,6 +33,6 @@ def infer_missing_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All trading bars ranked for review, from the most unusual down."""
+    """The trading bars that look least like their industry's ordinary ones, ranked for review."""
     market = Market(spark, data_dir)
     return anomalies.unusual_bar_scores(market.bars(), market.industry)

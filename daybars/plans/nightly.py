@@ -58,7 +58,7 @@ def refresh_and_report(
 
     existing = market.files("shard_files", folder)
     ingest.download(space, market.table("feed_bars"), lists.read("universe"), existing, window)
-    ingest.merge(space, existing.unionByName(space.shards.files()))
+    ingest.merge(space, existing, space.shards.files())
 
     sector_bars = working_set.by_sector(space.read_quotes(window), lists.read("industry"))
     report = breadth.breadth_by(sector_bars, "sector", "trade_date", limit_ups=F.count_if(is_limit_up()))

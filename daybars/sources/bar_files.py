@@ -7,8 +7,6 @@ resolved to cell positions that travel with its lines. One pass then reads any m
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +14,11 @@ from pyspark.sql import functions as F
 
 from daybars.functions.dates import iso_date, parse_date
 from daybars.functions.series import dated_series
+from daybars.functions.values import once_per_row
 from daybars.schemas import BAR_FIELDS, BAR_KEY, COLUMN_TYPES
 from daybars.sources import formats
 
+COLUMN_HEADERS = {"symbol": formats.SHARD_SYMBOL_HEADER, **formats.FIELD_HEADERS}
 LINE_FAULTS = ("bad_width", "bad_date", "no_symbol")
 REJECT_SCHEMA = "file_name string, line_no int, raw_text string, reason string"
 
@@ -52,8 +52,9 @@ class BarFiles:
     def bars(self, *origin: str, fields: Sequence[str] = BAR_FIELDS) -> DataFrame:
         """The good lines as typed bars, after the ``origin`` columns: ``line_no`` or any of the file's."""
         values = [formats.parse_cell(F.col(name), name).alias(name) for name in fields]
-        texts = {"file_name": _plain(F.col("file_name")), **{name: _cell(name) for name in fields}}
-        return self.lines.where(F.col("status") == "good").withColumns(texts).select(*origin, *BAR_KEY, *values)
+        good = self.lines.where(F.col("status") == "good")
+        texts = good.select(*origin, *BAR_KEY, once_per_row(**{name: _cell(name) for name in fields}))
+        return texts.select(*origin, *BAR_KEY, *values)
 
     def rejects(self) -> DataFrame:
         """Each unreadable file and each bad line, with its raw text and the reason."""
@@ -76,7 +77,7 @@ class BarFiles:
 def with_shard_range(files: DataFrame) -> DataFrame:
     """Add the ``symbol``, ``shard_start`` and ``shard_end`` of each name. Bad names get null dates."""
     symbol, first, second = formats.shard_name_parts(F.col("file_name"))
-    dated = _with_columns_once(files, symbol=symbol, first=first, second=second)
+    dated = files.select("*", once_per_row(symbol=symbol, first=first, second=second))
     is_good = F.col("first").isNotNull() & F.col("second").isNotNull()
     return dated.withColumns(
         {
@@ -108,7 +109,7 @@ def render_shards(bars: DataFrame) -> DataFrame:
         cells = (F.coalesce(value.cast("string"), F.lit("")) for value in values)
         return F.concat_ws(",", iso_date(bar["trade_date"]), text_cell(symbol), *cells, F.when(escaped, ""))
 
-    names = ["", formats.SHARD_SYMBOL_HEADER, *(formats.FIELD_HEADERS[name] for name in BAR_FIELDS)]
+    names = ["", *(COLUMN_HEADERS[name] for name in ("symbol", *BAR_FIELDS))]
     header = F.concat_ws(",", F.lit(",".join(names)), F.when(escaped, formats.ESCAPED_HEADER))
     return shards.select(
         formats.shard_name(symbol, F.col("shard_start"), F.col("shard_end")).alias("file_name"),
@@ -118,26 +119,23 @@ def render_shards(bars: DataFrame) -> DataFrame:
 
 def _split_lines(files: DataFrame, has_good_name: Column, required: Sequence[str]) -> DataFrame:
     """One row per non-empty line of a readable file, and one row per unreadable file."""
-    has_good_header = reduce(
-        and_, (F.col("position")[name].isNotNull() for name in required), F.col("header")[0] == ""
-    )
+    lacks_column = F.array_min(F.array(*map(_position, required))) < 0
     file_fault = (
         F.when(~has_good_name, "bad_name")
         .when(F.col("csv_text") == "", "empty")
-        .when(~has_good_header, "bad_header")
+        .when(lacks_column | (F.col("header")[0] != ""), "bad_header")
     )
-    checked = _with_header(files).withColumn("file_fault", file_fault).drop("header")
+    checked = _with_header(files).withColumns({"file_fault": file_fault, "file_name": _plain(F.col("file_name"))})
 
     readable = F.col("file_fault").isNull()
     pieces = F.when(readable, F.split("text", "\n")).otherwise(F.array("csv_text"))
+    day = parse_date(F.substring_index("line", ",", 1))
     lines = (
         checked.select("*", F.posexplode(pieces).alias("index", "line"))
         .where(~readable | (F.col("line") != ""))
         .withColumn("line_no", F.when(readable, F.col("index") + 1))
-        .drop("index", "text", "csv_text")
-    )
-    lines = _with_columns_once(
-        lines, cells=F.split("line", ","), trade_date=parse_date(F.substring_index("line", ",", 1))
+        .drop("index", "header", "text", "csv_text")
+        .select("*", once_per_row(cells=F.split("line", ","), trade_date=day))
     )
 
     status = (
@@ -148,44 +146,36 @@ def _split_lines(files: DataFrame, has_good_name: Column, required: Sequence[str
     )
     if "symbol" in required:
         lines = lines.withColumn("symbol", _cell("symbol"))
-        status = status.when(F.get("cells", F.col("position.symbol")) == "", "no_symbol")
+        status = status.when(F.get("cells", _position("symbol")) == "", "no_symbol")
     return lines.withColumn("status", status.otherwise("good"))
 
 
 def _with_header(files: DataFrame) -> DataFrame:
     """Add each file's ``text`` with LF line ends, its ``header`` cells, and what follows from them."""
     first_line = F.regexp_replace(F.substring_index("text", "\n", 1), rf"\A{formats.BYTE_ORDER_MARK}", "")
-    files = files.withColumn("text", F.replace("csv_text", F.lit("\r\n"), F.lit("\n")))
-    files = files.withColumn("header", F.split(first_line, ","))
+    header = F.transform(
+        F.split(first_line, ","),
+        lambda cell: F.when(cell == formats.MERGED_SYMBOL_HEADER, COLUMN_HEADERS["symbol"]).otherwise(cell),
+    )
+    positions = F.transform(
+        F.lit([*COLUMN_HEADERS.values()]), lambda cell: F.array_position("header", cell).cast("int") - 1
+    )
+    layout = once_per_row(
+        width=F.size("header"), positions=positions, escaped=F.array_contains("header", formats.ESCAPED_HEADER)
+    )
+    with_text = files.withColumn("text", F.replace("csv_text", F.lit("\r\n"), F.lit("\n")))
+    return with_text.withColumn("header", header).select("*", layout)
 
-    def index_of(cell: str) -> Column:
-        return (F.nullifzero(F.array_position("header", cell)) - 1).cast("int")
 
-    symbol = F.least(index_of(formats.SHARD_SYMBOL_HEADER), index_of(formats.MERGED_SYMBOL_HEADER))
-    fields = (index_of(cell).alias(name) for name, cell in formats.FIELD_HEADERS.items())
-    return files.withColumns(
-        {
-            "width": F.size("header"),
-            "position": F.struct(symbol.alias("symbol"), *fields),
-            "escaped": F.array_contains("header", formats.ESCAPED_HEADER),
-        }
-    )
+def _position(column: str) -> Column:
+    """The index of the first cell that holds a column, or -1."""
+    return F.get("positions", [*COLUMN_HEADERS].index(column))
 
 
-def _cell(name: str) -> Column:
-    text = F.get("cells", F.col("position")[name])
-    return _plain(text) if COLUMN_TYPES[name] == "string" else text
+def _cell(column: str) -> Column:
+    text = F.get("cells", _position(column))
+    return _plain(text) if COLUMN_TYPES[column] == "string" else text
 
 
 def _plain(text: Column) -> Column:
     return F.when(F.col("escaped"), formats.unescape(text)).otherwise(text)
-
-
-def _with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator.
-
-    The optimizer copies a projected expression into every filter that mentions it, but cannot look
-    through a generator, so each value is computed once per row.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))

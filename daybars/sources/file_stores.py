@@ -8,7 +8,6 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -24,6 +23,9 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 # Spark does not list names that start like this, so unfinished files can hide behind them.
 HIDDEN_PREFIXES = ("_", ".")
 
+FILES_PER_TASK = 1_000
+BYTES_PER_TASK = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class FileFolder:
@@ -39,9 +41,14 @@ class FileFolder:
         """The files that are there now. They are opened only if ``csv_text`` is used."""
         if not self.location.exists():
             raise missing_input(self.location.path)
-        files = _as_file_rows(self.location.spark.read.format("binaryFile").load(self.location.path))
-        empty = self._empty_files()
-        return files.union(self.location.spark.createDataFrame(empty, FILE_SCHEMA)) if len(empty) else files
+        spark, entries = self.location.spark, self._entries()
+        # Left alone, Spark starts a task for every few dozen small files.
+        tasks = max(len(entries) // FILES_PER_TASK, sum(entry.size for entry in entries) // BYTES_PER_TASK)
+        scan = _as_file_rows(spark.read.format("binaryFile").load(self.location.path))
+        files = scan.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+        # The scan skips files of no bytes, but those are failed downloads that must be seen.
+        empty = [(entry.base_name, entry.mtime, "") for entry in entries if entry.size == 0]
+        return files.union(spark.createDataFrame(empty, FILE_SCHEMA)) if empty else files
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Each file that is not empty, once, when it appears. Writers must rename files into place."""
@@ -68,16 +75,10 @@ class FileFolder:
         self.create()
         files.select("file_name", "csv_text").foreachPartition(write_partition)
 
-    def _empty_files(self) -> pa.Table:
-        """Spark's scans skip files of no bytes, but those are failed downloads that must be seen."""
+    def _entries(self) -> list[arrow_fs.FileInfo]:
         system, folder = arrow_fs.FileSystem.from_uri(self._arrow_uri())
-        return pa.Table.from_pylist(
-            [
-                {"file_name": entry.base_name, "landed_at": entry.mtime, "csv_text": ""}
-                for entry in system.get_file_info(arrow_fs.FileSelector(folder))
-                if entry.is_file and entry.size == 0 and not entry.base_name.startswith(HIDDEN_PREFIXES)
-            ]
-        )
+        listing = system.get_file_info(arrow_fs.FileSelector(folder))
+        return [entry for entry in listing if entry.is_file and not entry.base_name.startswith(HIDDEN_PREFIXES)]
 
     def _arrow_uri(self) -> str:
         scheme, _, rest = self.location.uri().partition(":")

@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,17 +13,20 @@ def is_local(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
-def new_folder(spark: SparkSession, label: str) -> Location:
-    """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder that ``spark.checkpoint.dir`` names.
 
     Only a local session may leave that setting out, and then gets the temporary folder.
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    return Location(spark, shared) / f"daybars-{label}-{uuid.uuid4().hex}"
+    if not shared and not is_local(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return Location(spark, shared or tempfile.gettempdir())
+
+
+def new_folder(spark: SparkSession, label: str) -> Location:
+    """An unused path in the shared folder."""
+    return shared_folder(spark) / f"daybars-{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -39,11 +40,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several writes use them. Lost blocks are computed again."""
-    rows = rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows whose partitions and order must stay exactly as they are."""
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark).path)
+    return rows.checkpoint()

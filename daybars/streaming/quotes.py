@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybars.functions.bars import clean_field
 from daybars.operators.shards import latest_lines
+from daybars.operators.skew import spread
 from daybars.operators.working_set import latest_per_key
 from daybars.schemas import BAR_FIELDS, BAR_KEY, DELIVERY_ORDER, SHARD_ORDER, schema_of
 from daybars.sources.bar_files import REJECT_SCHEMA, BarFiles
@@ -44,7 +45,7 @@ class MergedShards(LiveTable):
         self._rejects = KeyedTable(location / "quarantine", REJECT_SCHEMA, sort_by="file_name")
 
     def update(self, batch: DataFrame, number: int) -> None:
-        files = BarFiles.shards(batch)
+        files = BarFiles.shards(spread(batch))
         self._rejects.upsert(files.rejects(), number)
         self._bars.upsert(files.bars(*SHARD_ORDER), number)
 
