@@ -7,7 +7,7 @@ from daybars.conventions import SPECIAL_TREATMENT_MARKER
 from daybars.functions.bars import clean_field, is_limit_up, is_trading, symbol_history
 from daybars.functions.values import non_empty
 from daybars.operators.calendar import numbered_market_days
-from daybars.operators.skew import with_previous
+from daybars.operators.skew import changes
 from daybars.operators.working_set import current_bars, has_ordinary_name
 from daybars.schemas import BAR_FIELDS, BAR_KEY, DELIVERY_ORDER
 
@@ -33,8 +33,7 @@ def audit_bars(bars: DataFrame) -> DataFrame:
 def quote_revisions(quotes: DataFrame, deliveries_per_task: int = DELIVERIES_PER_TASK) -> DataFrame:
     """Every delivery that differs from the one before it for the same bar, and in which fields."""
     deliveries = quotes.select(*BAR_KEY, *DELIVERY_ORDER, _comparable_bar().alias("bar"))
-    paired = with_previous(deliveries, BAR_KEY, DELIVERY_ORDER, ["quote_id", "bar"], deliveries_per_task)
-    return paired.where(F.col("bar") != F.col("previous.bar")).select(
+    return changes(deliveries, BAR_KEY, DELIVERY_ORDER, "bar", deliveries_per_task).select(
         "quote_id",
         *BAR_KEY,
         "landed_at",

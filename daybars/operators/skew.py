@@ -24,10 +24,8 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by keys for work that is heavy per byte, which adaptive execution would merge into few tasks."""
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    """Partition by keys for work that is heavy per byte, which adaptive execution would give few tasks."""
+    return rows.repartition(_full_width(rows), *keys)
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
@@ -58,28 +56,37 @@ def salted_join(
     return dealt.drop("parts").join(copied.drop("parts"), [*keys, "part"]).drop("part")
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], rows_per_part: int
+def changes(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, rows_per_part: int
 ) -> DataFrame:
-    """Add ``previous``: ``columns`` of the key's row just before, in an ``order`` that has no ties.
+    """The rows whose non-null ``value`` differs from that of their key's row just before.
+
+    ``order`` has no ties. The struct ``previous`` holds that earlier row's order and value.
 
-    An ordinary key takes one window. A crowded key is cut into ranges of ``order`` that are handled
+    An ordinary key takes one window. A crowded key is cut into ranges of ``order`` that are compared
     apart; only the first and last row of each range then meet, to bridge the cuts.
     """
     crowded = crowded_keys(rows, keys, rows_per_part)
-    previous = F.lag(F.struct(*columns))
+    previous = F.lag(F.struct(*order, value))
+    is_change = F.col(value) != F.col("previous")[value]
     whole_key = Window.partitionBy(*keys).orderBy(*order)
     ordinary = rows.join(crowded, [*keys], "left_anti").withColumn("previous", previous.over(whole_key))
 
     one_range = Window.partitionBy(*keys, "part").orderBy(*order)
-    is_inside = F.col("previous").isNotNull() & F.col("has_next")
-    range_edges = Window.partitionBy(*keys, F.when(is_inside, F.col("part"))).orderBy(*order)
+    is_edge = F.col("previous").isNull() | F.col("is_last")
+    range_edges = Window.partitionBy(*keys, F.when(~is_edge, F.col("part"))).orderBy(*order)
     bridged = (
         rows.join(crowded, [*keys], "left_semi")
-        .repartitionByRange(*keys, *order)
+        .repartitionByRange(_full_width(rows), *keys, *order)
         .withColumn("part", F.spark_partition_id())
         .withColumn("previous", previous.over(one_range))
-        .withColumn("has_next", F.lead(F.lit(True), 1, False).over(one_range))
+        .withColumn("is_last", F.lead(F.lit(False), 1, True).over(one_range))
+        .where(is_edge | is_change)
         .withColumn("previous", F.coalesce("previous", previous.over(range_edges)))
     )
-    return ordinary.unionByName(bridged.drop("part", "has_next"))
+    return ordinary.unionByName(bridged.drop("part", "is_last")).where(is_change)
+
+
+def _full_width(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -1,4 +1,4 @@
-"""Paths on whatever storage the session's Hadoop configuration reaches. Nothing here deletes."""
+"""Paths on whatever storage the session's Hadoop configuration reaches."""
 
 from dataclasses import dataclass
 from typing import Any, Self
@@ -37,6 +37,11 @@ class Location:
         system, path = self._resolve()
         system.create(path, False).close()
 
+    def remove_at_exit(self) -> None:
+        """Have a folder that this application made removed when it ends."""
+        system, path = self._resolve()
+        system.deleteOnExit(path)
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
         system, path = (self / pattern)._resolve()

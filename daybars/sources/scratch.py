@@ -30,14 +30,15 @@ def new_folder(spark: SparkSession, label: str) -> Location:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+    """Write rows to a new shared folder, which lasts as long as the application, and read them back.
 
     That cuts their lineage, fixes their values for every later reader, and tells the planner their
     true size.
     """
-    path = new_folder(rows.sparkSession, label).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The operators that split crowded keys and global orders give what a single task would."""
 
-from itertools import groupby, pairwise
+from itertools import pairwise
 from random import Random
 from statistics import median
 
@@ -21,24 +21,32 @@ def table(spark, rows, names):
     return spark.createDataFrame(pa.table(dict(zip(names.split(), zip(*rows, strict=True), strict=True))))
 
 
-def test_a_crowded_key_is_bridged_across_its_ranges(spark):
-    rows = [("hot" if step % 3 else f"cold{step % 40}", step) for step in Random(0).sample(range(600), 600)]
-    paired = skew.with_previous(table(spark, rows, "key step"), ["key"], ["step"], ["step"], rows_per_part=50)
+def tasks_with_hot_key(rows):
+    return len({row.task for row in rows.withColumn("task", F.spark_partition_id()).collect() if row.key == "hot"})
+
+
+@pytest.mark.parametrize("values", [2, 1000])
+def test_a_crowded_key_is_bridged_across_its_ranges(spark, values):
+    draw = Random(0)
+    steps = draw.sample(range(600), 600)
+    rows = [("hot" if step % 3 else f"cold{step % 40}", step, draw.randrange(values)) for step in steps]
+    found = skew.changes(table(spark, rows, "key step value"), ["key"], ["step"], "value", rows_per_part=50)
     expected = [
-        (key, step, before)
-        for key, group in groupby(sorted(rows), lambda row: row[0])
-        for before, step in pairwise([None, *(step for _, step in group)])
+        (*row, *before[1:])
+        for before, row in pairwise(sorted(rows))
+        if row[0] == before[0] and row[2] != before[2]
     ]
-    assert_rows(paired.select("key", "step", "previous.step"), expected)
-    assert paired.withColumn("task", F.spark_partition_id()).where("key = 'hot'").groupBy("task").count().count() > 1
+    assert_rows(found.select("key", "step", "value", "previous.*"), expected)
+    assert tasks_with_hot_key(found) > 1
 
 
 def test_a_salted_join_spreads_a_crowded_key_and_misses_no_match(spark):
     many = [("hot" if number % 2 else f"cold{number % 9}", number) for number in range(400)]
     other = [(key, copy) for key in ("hot", "cold0", "absent") for copy in range(3)]
-    joined = skew.salted_join(table(spark, many, "key number"), table(spark, other, "key copy"), ["key"], "number", 25)
+    sides = table(spark, many, "key number"), table(spark, other, "key copy")
+    joined = skew.salted_join(*sides, ["key"], salt="number", rows_per_part=25)
     assert_rows(joined, [(key, number, copy) for key, number in many for same, copy in other if same == key])
-    assert joined.withColumn("task", F.spark_partition_id()).where("key = 'hot'").groupBy("task").count().count() > 1
+    assert tasks_with_hot_key(joined) > 1
 
 
 def test_keys_beyond_the_broadcast_bound_are_still_joined(spark, monkeypatch):
