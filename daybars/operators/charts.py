@@ -9,7 +9,7 @@ from daybars.functions.bars import is_trading
 from daybars.functions.dates import iso_date
 from daybars.functions.series import dated_series
 from daybars.operators.breadth import COUNTS, MEASURES, breadth_by
-from daybars.operators.working_set import without_special_treatment
+from daybars.operators.working_set import admitted_symbols, restrict_to_symbols
 
 SERIES_KEY = ("scope_kind", "sector", "measure")
 
@@ -40,13 +40,13 @@ def scope_points(bars: DataFrame, industry: DataFrame, index: DataFrame) -> Data
     One pass over the bars serves all scopes. As in the reports, a count of none is 0 for an industry
     and null for the other scopes.
     """
-    no_sector = F.lit(None).cast("string").alias("sector")
+    admitted, no_sector = admitted_symbols(industry), F.lit(None)
     scopes = (
-        industry.select("symbol", F.lit("sector").alias("scope_kind"), "sector")
-        .union(industry.select("symbol", F.lit("market"), no_sector))
-        .union(index.select("symbol", F.lit("index"), no_sector))
+        admitted.select("symbol", F.lit("sector").alias("scope_kind"), F.explode("sectors").alias("sector"))
+        .union(admitted.select("symbol", F.lit("market"), no_sector))
+        .union(restrict_to_symbols(admitted, index).select("symbol", F.lit("index"), no_sector))
     )
-    scoped = bars.join(without_special_treatment(scopes, industry).distinct(), "symbol")
+    scoped = bars.join(scopes, "symbol")
     keys = ("scope_kind", "sector", "trade_date")
     points = _one_row_per_measure(breadth_by(scoped, *keys), *keys)
     blanks_zero = (F.col("scope_kind") != "sector") & F.col("measure").isin(*COUNTS)

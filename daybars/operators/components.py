@@ -7,7 +7,7 @@ from daybars.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the two-column ``edges`` with its ``component``, named after the least node in it.
+    """Each ``node`` of the two-column ``edges`` with its ``component``, named after some node in it.
 
     Every node takes the name of the first, in a shuffled order, among itself and its neighbours, and
     nodes with one name fuse. Each such pass shrinks the graph by a constant factor on average, so
@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     edges = edges.toDF("node", "neighbour")
     while not renamings or not edges.isEmpty():
-        names = _first_neighbours(edges, shuffle=len(renamings))
+        names = materialize(_first_neighbours(edges, shuffle=len(renamings)), "node-names")
         renamings.append(names)
         edges = materialize(_contract(edges, names), "edges")
 
@@ -25,8 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for names in reversed(renamings):
         later = roots.toDF("name", "root")
         roots = names.join(later, "name", "left").select("node", F.coalesce("root", "name").alias("name"))
-    least = roots.groupBy("name").agg(F.min("node").alias("component"))
-    return materialize(roots.join(least, "name").select("node", "component"), "components")
+    return roots.toDF("node", "component")
 
 
 def _first_neighbours(edges: DataFrame, shuffle: int) -> DataFrame:

@@ -19,7 +19,7 @@ def shard_manifest(files: DataFrame) -> DataFrame:
 
 def missing_symbols(manifest: DataFrame, universe: DataFrame) -> DataFrame:
     """The listed symbols that have no shard."""
-    return universe.select("symbol").distinct().join(manifest, "symbol", "left_anti")
+    return universe.select("symbol").distinct().join(manifest.select("symbol").distinct(), "symbol", "left_anti")
 
 
 def backfill_plan(manifest: DataFrame, universe: DataFrame, window: DateWindow) -> DataFrame:

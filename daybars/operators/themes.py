@@ -32,6 +32,9 @@ MAX_SIGNATURE_DAYS = 5
 # A signature with more sets than this is compared by several tasks.
 SETS_PER_TASK = 1_000
 
+# A theme with more profiles than this is labelled by several tasks.
+PROFILES_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class LinkRule:
@@ -66,16 +69,18 @@ def limit_up_theme_groups(bars: DataFrame, industry: DataFrame, rule: LinkRule =
     """
     profiles = _limit_up_profiles(bars, industry, rule)
     links = materialize(_links(profiles, rule), "links")
-    themes = connected_components(links.select("profile_a", "profile_b")).toDF("profile", "theme")
+    components = connected_components(links.select("profile_a", "profile_b")).toDF("profile", "component")
 
     is_own = F.col("profile_a") == F.col("profile_b")
     forward = links.select("profile_a", "twins_a", F.col("twins_b") - is_own.cast("int"))
     backward = links.where(~is_own).select("profile_b", "twins_b", "twins_a")
     ends = forward.union(backward).toDF("profile", "twins", "links")
-    nodes = ends.groupBy("profile", "twins").agg(F.sum("links").alias("links")).join(themes, "profile")
-    sizes = nodes.groupBy("theme").agg(F.sum("twins").alias("theme_size"))
-    symbols = profiles.members.join(nodes.join(sizes, "theme"), "profile")
-    return symbols.select("symbol", "theme", "theme_size", "links")
+    degrees = ends.groupBy("profile", "twins").agg(F.sum("links").alias("links"))
+    nodes = materialize(degrees.join(components, "profile"), "theme-nodes")
+
+    themes = nodes.groupBy("component").agg(F.min("profile").alias("theme"), F.sum("twins").alias("theme_size"))
+    themed = salted_join(nodes, themes, ["component"], "profile", PROFILES_PER_TASK)
+    return profiles.for_each_symbol(themed).select("symbol", "theme", "theme_size", "links")
 
 
 def _limit_up_profiles(bars: DataFrame, industry: DataFrame, rule: LinkRule) -> Profiles:

@@ -7,7 +7,7 @@ from daybars.functions.bars import has_turnover, is_trading, total_amount
 from daybars.functions.dates import month_start, week_start
 from daybars.functions.series import dated_series, running_fold
 from daybars.operators.breadth import MEASURES, breadth_by, summed_measures
-from daybars.operators.working_set import by_sector
+from daybars.operators.working_set import admitted_symbols
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -39,10 +39,11 @@ def breadth_oscillator(sector_bars: DataFrame, fast: float = 0.1, slow: float =
 def breadth_rollup(bars: DataFrame, industry: DataFrame) -> DataFrame:
     """Breadth by industry and month, with totals over either and both in which a bar counts once."""
     monthly = breadth_by(bars, "symbol", month_start(F.col("trade_date")).alias("month_start"))
-    # Each symbol is also the member, once, of a null sector that stands for all industries together.
-    with_total = industry.unionByName(industry.withColumn("sector", F.lit(None).cast("string")))
-    scoped = by_sector(monthly, with_total).withColumn(
-        "month_start", F.explode(F.array("month_start", F.lit(None)))
+    # Each row also counts, once, under a null that stands for all industries or for all months.
+    scoped = (
+        monthly.join(admitted_symbols(industry), "symbol")
+        .withColumn("sector", F.explode(F.array_append("sectors", F.lit(None))))
+        .withColumn("month_start", F.explode(F.array("month_start", F.lit(None))))
     )
     has_sector, has_month = F.col("sector").isNotNull(), F.col("month_start").isNotNull()
     grain = (
@@ -91,7 +92,8 @@ def sector_turnover_leaders(sector_bars: DataFrame, places: int = 10) -> DataFra
     place = F.row_number().over(Window.partitionBy(keys).orderBy(F.desc("amt"), "symbol"))
     leaders = traded.select(*keys, place.alias("place"), "symbol", "amt").where(F.col("place") <= places)
     totals = traded.groupBy(keys).agg(F.sum("amt").alias("total"))
-    return leaders.join(totals, keys).withColumn("turnover_share", F.col("amt") / F.col("total")).drop("total")
+    share = F.col("amt") / F.col("total")
+    return leaders.join(totals, keys).withColumn("turnover_share", share).drop("total")
 
 
 def approx_turnover_quantiles(sector_bars: DataFrame) -> DataFrame:

@@ -31,11 +31,11 @@ class Profiles:
     @classmethod
     def of(cls, symbols: DataFrame, data: Sequence[str]) -> Self:
         """Group rows, one per symbol, by their ``data`` columns."""
+        symbols = materialize(symbols, "symbol-data")
         groups = symbols.groupBy(*data).agg(F.min("symbol").alias("profile"), F.count("*").alias("twins"))
-        names_profile = F.col("symbol") == F.col("profile")
-        stored_once = {name: F.when(names_profile, F.col(name)) for name in data}
-        stored = materialize(symbols.join(groups, [*data]).withColumns(stored_once), "profiles")
-        return cls(stored.drop(*data), stored.where(names_profile).drop("symbol"))
+        # Adaptive execution splits a crowded key in a join of two tables, but not in one with an aggregate.
+        distinct = materialize(groups, "profiles")
+        return cls(symbols.join(distinct, [*data]).drop(*data), distinct)
 
     def side_by_side(self, candidates: DataFrame) -> DataFrame:
         """Both profiles' data, as ``<column>_a`` and ``<column>_b``, for distinct candidate pairs.
@@ -44,19 +44,24 @@ class Profiles:
         """
         own = self.distinct.where(F.col("twins") > 1).select("profile", "profile")
         pairs = candidates.select("profile_a", "profile_b").union(own).distinct()
-        with_first = spread_by(pairs, "profile_a").join(suffixed(self.distinct, "a"), "profile_a")
-        return with_first.join(suffixed(self.distinct, "b"), "profile_b")
+        return (
+            spread_by(pairs, "profile_a", "profile_b")
+            .join(suffixed(self.distinct, "a"), "profile_a")
+            .join(suffixed(self.distinct, "b"), "profile_b")
+        )
+
+    def for_each_symbol(self, rows: DataFrame, suffix: str = "") -> DataFrame:
+        """Repeat rows for every ``symbol`` of their ``profile``, given its ``twins``; all with ``suffix``."""
+        profile, twins, symbol, block = (f"{name}{suffix}" for name in ("profile", "twins", "symbol", "block"))
+        members = self.members.select("profile", "symbol", F.pmod(F.xxhash64("symbol"), _blocks("twins")))
+        per_block = rows.withColumn(block, F.explode(F.sequence(F.lit(0), _blocks(twins) - 1)))
+        return per_block.join(members.toDF(profile, symbol, block), [profile, block]).drop(block)
 
     def symbol_pairs(self, pairs: DataFrame, *values: str) -> DataFrame:
         """The pairs ``symbol_a < symbol_b`` that verified pairs of profiles stand for, with ``values``."""
-        members = self.members.select("profile", "symbol", F.pmod(F.xxhash64("symbol"), _blocks("twins")))
-        for side in "ab":
-            block = F.explode(F.sequence(F.lit(0), _blocks(f"twins_{side}") - 1))
-            pairs = pairs.withColumn(f"block_{side}", block).join(
-                suffixed(members.toDF("profile", "symbol", "block"), side), [f"profile_{side}", f"block_{side}"]
-            )
         first, second = F.col("symbol_a"), F.col("symbol_b")
-        return pairs.where((F.col("profile_a") != F.col("profile_b")) | (first < second)).select(
+        listed = self.for_each_symbol(self.for_each_symbol(pairs, "_a"), "_b")
+        return listed.where((F.col("profile_a") != F.col("profile_b")) | (first < second)).select(
             F.least(first, second).alias("symbol_a"), F.greatest(first, second).alias("symbol_b"), *values
         )
 

@@ -9,7 +9,7 @@ from daybars.functions.dates import compact_date, parse_date, utc_date
 from daybars.functions.values import once_per_row
 from daybars.operators import breadth
 from daybars.operators.skew import salted_join
-from daybars.operators.working_set import distinct_feed_bars
+from daybars.operators.working_set import distinct_feed_bars, restrict_to_symbols
 from daybars.schemas import BAR_KEY
 
 # A symbol on more watchlists than this is joined by several tasks.
@@ -60,11 +60,12 @@ def watchlist_snapshots(requests: DataFrame, feed: DataFrame, universe: DataFram
     bars = distinct_feed_bars(feed.where(is_trading()), breadth.SNAPSHOT_FIELDS)
     has_list = F.coalesce("symbol_list", F.lit("")) != ""
 
-    per_request = breadth.volume_breadth_by(_one_row_per_symbol(dated).join(bars, [*BAR_KEY]), "request_id")
+    watched = salted_join(_one_row_per_symbol(dated), bars, BAR_KEY, "request_id", REQUESTS_PER_TASK)
+    per_request = breadth.volume_breadth_by(watched, "request_id")
     listed = dated.where(has_list).join(per_request, "request_id", "left")
 
     # Requests for the universe share one series, which has one row per day.
-    per_day = breadth.volume_breadth_by(bars.join(universe.select("symbol").distinct(), "symbol"), "trade_date")
+    per_day = breadth.volume_breadth_by(restrict_to_symbols(bars, universe), "trade_date")
     unlisted = dated.where(~has_list).join(F.broadcast(per_day), "trade_date", "left")
     return listed.unionByName(unlisted).drop("symbol_list").fillna(0, [*breadth.COUNTS, "volume"])
 

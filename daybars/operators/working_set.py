@@ -47,13 +47,12 @@ def distinct_feed_bars(feed: DataFrame, fields: Sequence[str] = BAR_FIELDS) -> D
 
 def in_window(bars: DataFrame, window: DateWindow) -> DataFrame:
     """Rows dated after the window's start and up to its end."""
-    day = F.col("trade_date")
-    return bars.where((day > window.start) & (day <= window.end))
+    return bars.where(window.holds(F.col("trade_date")))
 
 
 def restrict_to_symbols(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Rows whose symbol is listed, once each however often it is listed."""
-    return rows.join(members.select("symbol"), "symbol", "left_semi")
+    return rows.join(members.select("symbol").distinct(), "symbol")
 
 
 def has_ordinary_name() -> Column:
@@ -72,10 +71,17 @@ def without_special_treatment(bars: DataFrame, industry: DataFrame) -> DataFrame
     return restrict_to_symbols(bars, industry.where(has_ordinary_name()))
 
 
+def admitted_symbols(industry: DataFrame) -> DataFrame:
+    """The symbols with an ordinary name, each with the ``sectors`` that list it under any name."""
+    listings = industry.groupBy("symbol").agg(
+        F.collect_set("sector").alias("sectors"), F.bool_or(has_ordinary_name()).alias("admitted")
+    )
+    return listings.where("admitted").drop("admitted")
+
+
 def by_sector(bars: DataFrame, industry: DataFrame) -> DataFrame:
     """Rows of symbols with an ordinary name, once for every industry that lists them under any name."""
-    sectors = without_special_treatment(industry, industry).select("symbol", "sector").distinct()
-    return bars.join(sectors, "symbol")
+    return bars.join(admitted_symbols(industry).select("symbol", F.explode("sectors").alias("sector")), "symbol")
 
 
 def by_non_st_sector(bars: DataFrame, industry: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Self
 
+from pyspark.sql import Column
+
 from daybars.conventions import DEFAULT_WINDOW_DAYS
 
 # A date is written as yyyyMMdd or yyyy-MM-dd. There is no year 0.
@@ -37,6 +39,10 @@ class DateWindow:
         last = parse_day(end)
         return cls(parse_day(start) if start else last - timedelta(DEFAULT_WINDOW_DAYS), last)
 
+    def holds(self, day: Column) -> Column:
+        """Whether a date lies after the start and not after the end."""
+        return (day > self.start) & (day <= self.end)
+
 
 # The autumn 2020 period that the named queries describe unless they are given a window.
 STUDY_WINDOW = DateWindow.parse("2020-10-19", "2020-11-17")

@@ -2,13 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybars.operators.membership import stack_lists
 from daybars.sources import csv_tables
 from daybars.sources.workspace import Workspace
 
 
+def read_member_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Several membership CSVs, given by scheme, stacked with a ``scheme`` column."""
+    return stack_lists({scheme: csv_tables.read_member_list(spark, path) for scheme, path in paths.items()})
+
+
 def import_csv(spark: SparkSession, paths: Mapping[str, str], target_dir: str) -> None:
     """Turn CSV files into input tables. ``paths`` is keyed by ``quotes`` or by the scheme of a list.
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from daybars.operators.membership import stack_lists
 from daybars.schemas import BAR_FIELDS
 from daybars.sources import formats
 from daybars.sources.filesystem import Location
@@ -97,11 +96,6 @@ def read_member_list(spark: SparkSession, path: str) -> DataFrame:
     return read_by_header(spark, path, headers, line_breaks=True)
 
 
-def read_member_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Several membership CSVs, given by scheme, stacked with a ``scheme`` column."""
-    return stack_lists({scheme: read_member_list(spark, path) for scheme, path in paths.items()})
-
-
 def _header_cells(spark: SparkSession, path: str) -> list[str]:
     # Spark calls an unnamed column _c<position>, but checks each file against the cell as written.
     names = spark.read.options(**DIALECT).csv(path).columns

@@ -94,11 +94,15 @@ class KeyedTable(Versions):
         with self.new_version() as folder:
             self.combine(changes).sortWithinPartitions(self.sort_by).write.parquet(folder.path)
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The table as of version ``number``, by default the newest. Version 0 is empty."""
+    def read(self, number: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of version ``number``, by default the newest. Version 0 is empty.
+
+        ``keys`` holds some of the key columns. Rows that match none are dropped before combining.
+        """
         numbers = live_versions(self.latest() if number is None else number)
-        rows = self._scan(numbers)
-        return self.combine(rows).select(rows.columns) if len(numbers) > 1 else rows
+        stored = self._scan(numbers)
+        rows = stored if keys is None else stored.join(keys.distinct(), keys.columns)
+        return (self.combine(rows) if len(numbers) > 1 else rows).select(stored.columns)
 
     def _scan(self, numbers: list[int]) -> DataFrame:
         paths = [self.folder(number).path for number in numbers]

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybars.functions.dates import month_start
-from daybars.operators.working_set import in_window
 from daybars.period import DateWindow
 from daybars.schemas import BAR_FIELDS, BAR_KEY, schema_of
 from daybars.sources.bar_files import REJECT_SCHEMA
@@ -53,13 +52,15 @@ class Workspace:
     def replace_quotes(self, bars: DataFrame) -> None:
         """Store the merged quote table, partitioned by month and sorted by date within its files."""
         dated = bars.select(*MERGED_COLUMNS, month_start(F.col("trade_date")).alias("month"))
-        self._quotes().replace(dated.sortWithinPartitions("month", "trade_date"))
+        # Rebalancing splits a large month between tasks, and keeps each task from writing to every month.
+        self._quotes().replace(dated.hint("rebalance", "month").sortWithinPartitions("month", "trade_date"))
 
     def read_quotes(self, window: DateWindow | None = None) -> DataFrame:
         """The merged quote table, or its bars in ``window``, for which other months are not read."""
         bars = self._quotes().read()
         if window:
-            bars = in_window(bars, window).where(F.col("month").between(window.start.replace(day=1), window.end))
+            in_months = F.col("month").between(window.start.replace(day=1), window.end)
+            bars = bars.where(in_months & window.holds(F.col("trade_date")))
         return bars.drop("month")
 
     def _quotes(self) -> SnapshotTable:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybars.functions.bars import is_limit_up
 from daybars.operators.runs import streak_standings
-from daybars.operators.working_set import latest_per_key, restrict_to_symbols, without_special_treatment
+from daybars.operators.working_set import latest_per_key, without_special_treatment
 from daybars.schemas import BAR_KEY, DELIVERY_ORDER, schema_of
 from daybars.sources.filesystem import Location
 from daybars.sources.versioned import KeyedTable
@@ -69,8 +69,7 @@ class OpenStreaks(LiveTable):
 
     def update(self, batch: DataFrame, number: int) -> None:
         self._bars.update(batch, number)
-        touched = restrict_to_symbols(self._bars.read(), batch.select("symbol").distinct())
-        self._standings.replace_rows(streak_standings(touched), number)
+        self._standings.replace_rows(streak_standings(self._bars.of_symbols_in(batch)), number)
 
     def read(self) -> DataFrame:
         return without_special_treatment(self._standings.read(), self._industry)

@@ -33,6 +33,10 @@ class CurrentBars(LiveTable):
     def read(self) -> DataFrame:
         return self._bars.read()
 
+    def of_symbols_in(self, batch: DataFrame) -> DataFrame:
+        """The whole history of the symbols that occur in a batch."""
+        return self._bars.read(keys=batch.select("symbol"))
+
 
 class MergedShards(LiveTable):
     """One bar per symbol and day from all shards so far. Shard names decide, not the order of arrival."""

@@ -9,7 +9,7 @@ import pytest
 from daybars import cli
 from daybars.sources.database import BarDatabase
 from tests.compare import assert_rows
-from tests.tables import member, october, quote, shard, shard_line, write_files, write_tables
+from tests.tables import member, quote, shard, shard_line, write_files, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 

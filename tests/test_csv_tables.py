@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daybars import Market
 from daybars.functions.bars import clean_field
 from daybars.functions.values import non_empty
+from daybars.plans import exchange
 from daybars.sources import csv_tables
 from tests.compare import assert_rows
 from tests.tables import frame, october, quote
@@ -28,7 +29,7 @@ def test_lists_survive_a_round_trip(spark, awkward_dir, tmp_path):
     members, path = Market(spark, awkward_dir).industry, str(tmp_path / "industry")
     csv_tables.write_member_list(members, path)
     expected = without_empty_text(members).select(F.lit("industry"), "*")
-    assert_rows(csv_tables.read_member_lists(spark, {"industry": path}), expected)
+    assert_rows(exchange.read_member_lists(spark, {"industry": path}), expected)
 
 
 def test_the_merged_file_has_the_agreed_layout(spark, tmp_path):

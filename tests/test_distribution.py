@@ -89,5 +89,5 @@ def test_components_follow_long_chains_and_stars(spark):
     chain = list(pairwise(range(100, 250)))
     star = [(999, leaf) for leaf in range(500, 700)]
     found = connected_components(table(spark, [*chain, *star, *star[:5], (7, 7), (2, 1)], "a b"))
-    expected = {node: 100 for node in range(100, 250)} | {node: 500 for node in [*range(500, 700), 999]}
-    assert_rows(found, [*expected.items(), (7, 7), (1, 1), (2, 1)])
+    groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
+    assert_rows(groups, [([*range(100, 250)],), ([*range(500, 700), 999],), ([7],), ([1, 2],)])

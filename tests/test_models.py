@@ -14,18 +14,12 @@ from tests.tables import TRADING, frame, member, october, quote
 
 TRAIN_UNTIL = october(19)
 
-# query, its learnt columns, what each of their rows must satisfy, SQL for the other columns
+# query, its learnt column, what each value of that must satisfy, SQL for the other columns
 MODELS = [
-    (learning.next_limit_up_model, ["probability"], "probability BETWEEN 0 AND 1", learning_sql.NEXT_OUTCOMES),
-    (learning.turnover_forecast, ["forecast_amt"], "forecast_amt BETWEEN 1 AND 1e15", learning_sql.TURNOVER_STEPS),
-    (learning.symbol_behavior_clusters, ["cluster_no"], "cluster_no BETWEEN 0 AND 4", learning_sql.BEHAVIOR),
-    (learning.infer_missing_sector, ["predicted_sector"], "predicted_sector <> ''", learning_sql.LISTED_SECTORS),
-    (
-        learning.unusual_bar_scores,
-        ["score", "main_signal", "review_rank"],
-        "score BETWEEN 0 AND 100",
-        learning_sql.TRADING_BARS,
-    ),
+    (learning.next_limit_up_model, "probability", "BETWEEN 0 AND 1", learning_sql.NEXT_OUTCOMES),
+    (learning.turnover_forecast, "forecast_amt", "BETWEEN 1 AND 1e15", learning_sql.TURNOVER_STEPS),
+    (learning.symbol_behavior_clusters, "cluster_no", "BETWEEN 0 AND 4", learning_sql.BEHAVIOR),
+    (learning.infer_missing_sector, "predicted_sector", "<> ''", learning_sql.LISTED_SECTORS),
 ]
 
 
@@ -39,8 +33,16 @@ def market(spark, sample_dir):
 def test_every_row_gets_a_usable_answer(spark, request, tables, query, learnt, check, sql):
     data_dir = request.getfixturevalue(tables)
     result = query(spark, data_dir)
-    assert_matches_sql(result.drop(*learnt), data_dir, sql)
-    assert result.where(f"({check}) IS NOT TRUE").isEmpty()
+    assert_matches_sql(result.drop(learnt), data_dir, sql)
+    assert result.where(f"({learnt} {check}) IS NOT TRUE").isEmpty()
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_every_trading_bar_can_be_scored(spark, request, tables):
+    market = Market(spark, request.getfixturevalue(tables))
+    scored = anomalies.unusual_bar_scores(market.bars(), market.industry, min_score=0)
+    assert_matches_sql(scored.select("symbol", "trade_date"), market.data_dir, learning_sql.TRADING_BARS)
+    assert scored.where("(score BETWEEN 0 AND 100) IS NOT TRUE").isEmpty()
 
 
 def test_limit_up_probabilities_beat_the_base_rate(spark, market):
@@ -135,8 +137,9 @@ def test_without_shared_dates_a_symbol_gets_another_symbols_label(spark):
 
 def test_planted_faults_that_break_no_rule_rank_near_the_top(spark, market):
     rows = sorted(market.bars().toArrow().to_pylist(), key=lambda row: (row["symbol"], row["trade_date"]))
-    sound = [row for row in rows if row["trade_status"] == TRADING and all(row[name] for name in row if name != "limit_flag")]
-    planted = Random(0).sample([row for row in sound if row["limit_flag"] == 0], 30)
+    numbers = ("amt", "chg", "high_price", "low_price", "close_price", "limit_price")
+    plain = [row for row in rows if row["trade_status"] == TRADING and row["limit_flag"] == 0]
+    planted = Random(0).sample([row for row in plain if all(row[name] for name in numbers)], 30)
     # These faults are made up for the test: wrong units for prices and turnover, and a high just off the limit.
     for row in planted[:10]:
         row.update({name: row[name] * 10 for name in row if name.endswith("price") or name == "chg"})
@@ -145,7 +148,7 @@ def test_planted_faults_that_break_no_rule_rank_near_the_top(spark, market):
     for row in planted[20:]:
         row["high_price"] = row["limit_price"] - 1e-6
 
-    scored = anomalies.unusual_bar_scores(frame(spark, "quotes", rows), market.industry).collect()
+    scored = anomalies.unusual_bar_scores(frame(spark, "quotes", rows), market.industry, min_score=0).collect()
     ranks = {(row.symbol, row.trade_date): row.review_rank for row in scored}
     assert sorted(ranks.values()) == list(range(1, len(scored) + 1))
     assert np.mean([ranks[row["symbol"], row["trade_date"]] <= 0.02 * len(scored) for row in planted]) >= 0.9
