@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybars.conventions import INDEX_LABEL
 from daybars.functions.bars import direction, is_trading, total_amount
-from daybars.operators.working_set import distinct_feed_bars, restrict_to_symbols, scale_turnover
+from daybars.operators.working_set import admitted_symbols, distinct_feed_bars, restrict_to_symbols, scale_turnover
 
 FIELDS = ("amt", "chg", "trade_status")
 SNAPSHOT_FIELDS = ("chg", "volume", "trade_status")
@@ -81,6 +81,20 @@ def sector_totals(sector_bars: DataFrame) -> DataFrame:
     return breadth_by(sector_bars, "sector")
 
 
+def scope_breadth(bars: DataFrame, industry: DataFrame, index: DataFrame) -> DataFrame:
+    """Daily breadth of the working set for all scopes in one pass. A class without shares is 0.
+
+    ``scope_kind`` is ``market``, ``index`` or ``sector``, and only the last has a ``sector``.
+    """
+    admitted, no_sector = admitted_symbols(industry), F.lit(None)
+    scopes = (
+        admitted.select("symbol", F.lit("sector").alias("scope_kind"), F.explode("sectors").alias("sector"))
+        .union(admitted.select("symbol", F.lit("market"), no_sector))
+        .union(restrict_to_symbols(admitted, index).select("symbol", F.lit("index"), no_sector))
+    )
+    return breadth_by(bars.join(scopes, "symbol"), "scope_kind", "sector", "trade_date")
+
+
 def sector_turnover_share(sector_bars: DataFrame) -> DataFrame:
     """Each industry's turnover and its share of all industries' turnover; null if that is 0."""
     totals = sector_totals(sector_bars).select("sector", "amount")

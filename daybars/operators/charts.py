@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from daybars.functions.bars import is_trading
 from daybars.functions.dates import iso_date
 from daybars.functions.series import dated_series
-from daybars.operators.breadth import COUNTS, MEASURES, breadth_by
-from daybars.operators.working_set import admitted_symbols, restrict_to_symbols
+from daybars.operators.breadth import COUNTS, MEASURES
 
 SERIES_KEY = ("scope_kind", "sector", "measure")
 
@@ -34,21 +33,12 @@ def sector_pivot(sector_breadth: DataFrame, sectors: Sequence[str]) -> DataFrame
     return cells.groupBy("trade_date", "measure").agg(*columns)
 
 
-def scope_points(bars: DataFrame, industry: DataFrame, index: DataFrame) -> DataFrame:
+def scope_points(scope_breadth: DataFrame) -> DataFrame:
     """The daily ``value`` of each measure for the market, the indices and every industry.
 
-    One pass over the bars serves all scopes. As in the reports, a count of none is 0 for an industry
-    and null for the other scopes.
+    As in the reports, a count of none is 0 for an industry and null for the other scopes.
     """
-    admitted, no_sector = admitted_symbols(industry), F.lit(None)
-    scopes = (
-        admitted.select("symbol", F.lit("sector").alias("scope_kind"), F.explode("sectors").alias("sector"))
-        .union(admitted.select("symbol", F.lit("market"), no_sector))
-        .union(restrict_to_symbols(admitted, index).select("symbol", F.lit("index"), no_sector))
-    )
-    scoped = bars.join(scopes, "symbol")
-    keys = ("scope_kind", "sector", "trade_date")
-    points = _one_row_per_measure(breadth_by(scoped, *keys), *keys)
+    points = _one_row_per_measure(scope_breadth, "scope_kind", "sector", "trade_date")
     blanks_zero = (F.col("scope_kind") != "sector") & F.col("measure").isin(*COUNTS)
     return points.withColumn("value", F.when(blanks_zero, F.nullifzero("value")).otherwise(F.col("value")))
 

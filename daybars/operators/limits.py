@@ -29,7 +29,7 @@ def repeat_limit_ups(bars: DataFrame, industry: DataFrame) -> DataFrame:
 
 def consecutive_limit_ups(bars: DataFrame, industry: DataFrame) -> DataFrame:
     """The limit-ups next to another one. An absent date does not part two bars; any other bar does."""
-    return _listing(_limit_ups_with_streak_flag(bars).where("in_streak"), industry)
+    return _listing(limit_ups_with_streak_flag(bars).where("in_streak"), industry)
 
 
 def broken_limit_ups(bars: DataFrame) -> DataFrame:
@@ -44,10 +44,17 @@ def limit_ups_per_symbol(bars: DataFrame) -> DataFrame:
 
 def sector_limit_up_counts(bars: DataFrame, industry: DataFrame) -> DataFrame:
     """Per industry: all limit-ups, those that are their share's only one, and those inside streaks."""
-    marked = _with_total(_limit_ups_with_streak_flag(bars)).withColumn("is_only", F.col("total") == 1)
+    marked = _with_total(limit_ups_with_streak_flag(bars)).withColumn("is_only", F.col("total") == 1)
     return count_limit_ups(by_non_st_sector(marked, industry), "sector")
 
 
+def limit_ups_with_streak_flag(bars: DataFrame) -> DataFrame:
+    """The limit-ups among ``bars``, with ``in_streak``: whether the bar before or after is one too."""
+    before = F.lag(is_limit_up(), 1, False).over(symbol_history())
+    after = F.lead(is_limit_up(), 1, False).over(symbol_history())
+    return bars.withColumn("in_streak", before | after).where(is_limit_up())
+
+
 def count_limit_ups(limit_ups: DataFrame, *keys: str) -> DataFrame:
     """The three limit-up counts per key, from limit-ups marked ``is_only`` and ``in_streak``."""
     return limit_ups.groupBy(*keys).agg(
@@ -61,12 +68,6 @@ def _with_total(limit_ups: DataFrame) -> DataFrame:
     return limit_ups.withColumn("total", F.count("*").over(Window.partitionBy("symbol")))
 
 
-def _limit_ups_with_streak_flag(bars: DataFrame) -> DataFrame:
-    before = F.lag(is_limit_up(), 1, False).over(symbol_history())
-    after = F.lead(is_limit_up(), 1, False).over(symbol_history())
-    return bars.withColumn("in_streak", before | after).where(is_limit_up())
-
-
 def _listing(limit_ups: DataFrame, industry: DataFrame) -> DataFrame:
     named = limit_ups.join(non_st_members(industry), "symbol")
     return scale_turnover(named.select(*BAR_KEY, "sector", "sec_name", *BAR_FIELDS))

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybars.conventions import INDEX_LABEL
 from daybars.functions.bars import is_limit_up
 from daybars.market import Market
 from daybars.operators import breadth, limits, working_set
@@ -15,7 +16,7 @@ from daybars.plans import ingest
 from daybars.plans.lists import ListStore
 from daybars.plans.together import run_together
 from daybars.sources.csv_tables import read_csv, write_csv
-from daybars.sources.scratch import materialize
+from daybars.sources.scratch import cached, materialize
 from daybars.sources.versioned import Versions
 from daybars.sources.workspace import Workspace
 
@@ -32,10 +33,8 @@ def export_reports(
     With ``merged``, the bars are those that a download or merge left in the workspace.
     """
     market, space = Market(spark, data_dir, window), Workspace.open(spark, workspace)
-    current = space.read_quotes(window) if merged else market.bars()
-    bars = materialize(working_set.without_special_treatment(current, market.industry), "working-set")
-    target = space.reports("export", window)
-    written = publish_reports(standard_reports(bars, market.industry, market.index), target)
+    reports = standard_reports(space.read_quotes(window) if merged else market.bars(), market.industry, market.index)
+    written = publish_reports(reports, space.reports("export", window))
     stacked = union_all(rows.withColumn("report", F.lit(name)) for name, rows in written.items())
     return stacked.select("report", "trade_date", "sector", "symbol", *breadth.MEASURES)
 
@@ -67,17 +66,31 @@ def refresh_and_report(
 
 
 def standard_reports(bars: DataFrame, industry: DataFrame, index: DataFrame) -> dict[str, DataFrame]:
-    """The seven reports on one working set, by name, each in the order of its key."""
-    sector_bars = working_set.by_sector(bars, industry)
-    by_limit_up = ("symbol", "trade_date", "sector")
+    """The seven reports on one working set, by name, each in the order of its key.
+
+    The working set is cached by symbol, so that neither the join nor the window shuffles it again.
+    Two passes reduce it to the daily breadth and the limit-ups, from which all seven follow.
+    """
+    with cached(working_set.without_special_treatment(bars.repartition("symbol"), industry)) as working:
+        daily, limit_ups = run_together(
+            bars.sparkSession,
+            lambda: materialize(breadth.scope_breadth(working, industry, index), "daily-breadth"),
+            lambda: materialize(limits.limit_ups_with_streak_flag(working).hint("rebalance"), "limit-ups"),
+        )
+
+    def days_of(scope_kind: str) -> DataFrame:
+        return daily.where(F.col("scope_kind") == scope_kind).drop("scope_kind")
+
+    labelled = days_of("index").select("trade_date", F.lit(INDEX_LABEL).alias("sector"), *breadth.MEASURES)
+    in_streaks, listing_key = limit_ups.where("in_streak"), ("symbol", "trade_date", "sector")
     return {
-        "market_breadth": breadth.market_breadth(bars).orderBy("trade_date"),
-        "index_breadth": breadth.index_breadth(bars, index).orderBy("trade_date"),
-        "sector_breadth": breadth.sector_breadth(sector_bars).orderBy("sector", "trade_date"),
-        "sector_totals": breadth.sector_totals(sector_bars).orderBy("sector"),
-        "limit_up_stocks": limits.limit_up_stocks(bars, industry).orderBy(*by_limit_up),
-        "first_limit_ups": limits.first_limit_ups(bars, industry).orderBy("symbol", "sector"),
-        "consecutive_limit_ups": limits.consecutive_limit_ups(bars, industry).orderBy(*by_limit_up),
+        "market_breadth": breadth.blank_zero_counts(days_of("market").drop("sector")).orderBy("trade_date"),
+        "index_breadth": breadth.blank_zero_counts(labelled).orderBy("trade_date"),
+        "sector_breadth": days_of("sector").orderBy("sector", "trade_date"),
+        "sector_totals": days_of("sector").groupBy("sector").agg(*breadth.summed_measures()).orderBy("sector"),
+        "limit_up_stocks": limits.limit_up_stocks(limit_ups, industry).orderBy(*listing_key),
+        "first_limit_ups": limits.first_limit_ups(limit_ups, industry).orderBy(*listing_key),
+        "consecutive_limit_ups": limits.limit_up_stocks(in_streaks, industry).orderBy(*listing_key),
     }
 
 

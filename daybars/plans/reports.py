@@ -177,4 +177,4 @@ def series_markers(spark: SparkSession, data_dir: str, window: DateWindow = STUD
 
 
 def _scope_points(market: Market) -> DataFrame:
-    return charts.scope_points(market.bars(breadth.FIELDS), market.industry, market.index)
+    return charts.scope_points(breadth.scope_breadth(market.bars(breadth.FIELDS), market.industry, market.index))

@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from daybars.schemas import TABLE_COLUMNS
 
@@ -40,9 +41,9 @@ def assert_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected) -> Non
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
-    """The same column names and rows as the SQL gives."""
+    """The same column names, types and rows as the SQL gives."""
     expected = run_sql(data_dir, sql)
-    assert actual.columns == expected.column_names
+    assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString(), expected.schema
     assert_rows(actual, expected)
 
 

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from daybars.plans import history, ingest, limit_history, quality, reports, requests
+from daybars import Market
+from daybars.plans import history, ingest, limit_history, nightly, quality, reports, requests
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -54,6 +55,22 @@ def test_one_shuffle_by_symbol_serves_the_windows_and_the_join(plan_of):
     assert keys == ["sector", "symbol", "symbol, trade_date"]
 
 
+def test_the_export_reads_the_working_set_twice_and_never_shuffles_it(spark, awkward_dir, capsys, monkeypatch):
+    plans = {}
+
+    def record_plan(rows, label):
+        rows.explain()
+        plans[label] = capsys.readouterr().out.partition("InMemoryTableScan")
+        return rows
+
+    monkeypatch.setattr(nightly, "materialize", record_plan)
+    monkeypatch.setattr(nightly, "run_together", lambda _, *actions: [action() for action in actions])
+    market = Market(spark, awkward_dir)
+    nightly.standard_reports(market.bars(), market.industry, market.index)
+    assert len(plans) == 2
+    assert all(cache and "hashpartitioning(symbol" not in above for above, cache, _ in plans.values())
+
+
 def test_leaders_are_cut_to_ten_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit.*10, Partial", plan_of(history.sector_turnover_leaders))
 

@@ -1,5 +1,7 @@
 """Every query whose result can be stated exactly gives the same rows as its DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from daybars.plans import (
@@ -109,8 +111,21 @@ QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request, awkward_dir, empty_dir):
+    """The selected comparisons, started side by side: on tables this small, each one mostly waits."""
+    folders = {"awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(tables, query, sql):
+        assert_matches_sql(query(spark, folders[tables]), folders[tables], sql)
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, query, sql):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_query_matches_its_sql(request, comparisons, tables, query, sql):
+    comparisons[request.node].result()
