@@ -34,7 +34,7 @@ def summed_measures() -> list[Column]:
     return [*(F.sum(name).alias(name) for name in COUNTS), amount.alias("amount")]
 
 
-def breadth_by(bars: DataFrame, *keys: Column | str, **extras: Column) -> DataFrame:
+def breadth_by(bars: DataFrame, /, *keys: Column | str, **extras: Column) -> DataFrame:
     """The three counts, the turnover and any ``extras`` of every group that has a trading bar."""
     measures = {"amount": total_amount(), **extras}
     groups = bars.where(is_trading()).groupBy(*keys)

@@ -29,3 +29,11 @@ def into_trailing_windows(rows: DataFrame, quotes: DataFrame, days: int) -> Data
     reach = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
     repeated = rows.withColumn("ahead", reach).withColumn("end_date", F.date_add("trade_date", "ahead"))
     return repeated.join(market_days(quotes).toDF("end_date"), "end_date", "left_semi").drop("ahead")
+
+
+def within_span(rows: DataFrame, other: DataFrame, first: str = "trade_date", last: str = "trade_date") -> DataFrame:
+    """The rows dated from the least ``first`` to the greatest ``last`` of ``other``; none if that is empty.
+
+    The two dates are fetched at once, so that as literals they reach the scan behind ``rows``.
+    """
+    return rows.where(F.col("trade_date").between(*other.agg(F.min(first), F.max(last)).first()))

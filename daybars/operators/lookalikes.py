@@ -5,6 +5,7 @@ two return vectors, the more often they lie on the same side of a random plane.
 on a whole band of planes meet in a join, and each candidate's exact cosine then decides.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import acos, ceil, log, log2, pi, sqrt
 from typing import Self
@@ -99,7 +100,7 @@ def _hash_vectors(vectors: DataFrame, banding: Banding, seed: int) -> DataFrame:
     """
     bands, planes_per_band = banding.bands, banding.planes_per_band
 
-    def hash_batches(batches):
+    def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draw = np.random.default_rng(seed)
         band_planes = [draw.choice(PLANES, planes_per_band, replace=False) for _ in range(bands)]
         place_values = 1 << np.arange(planes_per_band, dtype=np.int64)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybars.conventions import SPECIAL_TREATMENT_MARKER
 from daybars.functions.bars import clean_field, is_limit_up, is_trading, symbol_history
 from daybars.functions.values import non_empty
-from daybars.operators.calendar import numbered_market_days
+from daybars.operators.calendar import numbered_market_days, within_span
 from daybars.operators.skew import changes
 from daybars.operators.working_set import current_bars, has_ordinary_name
 from daybars.schemas import BAR_FIELDS, BAR_KEY, DELIVERY_ORDER
@@ -44,10 +44,7 @@ def quote_revisions(quotes: DataFrame, deliveries_per_task: int = DELIVERIES_PER
 
 def reconcile_with_feed(quotes: DataFrame, feed: DataFrame) -> DataFrame:
     """The bars, within the dates that the feed covers, on which it and the stored history disagree."""
-    # As literals, the two dates reach the scan of the history.
-    first, last = feed.agg(F.min("trade_date"), F.max("trade_date")).first()
-    stored = current_bars(quotes.where(F.col("trade_date").between(first, last)))
-    stored = stored.select(*BAR_KEY, _comparable_bar().alias("stored"))
+    stored = current_bars(within_span(quotes, feed)).select(*BAR_KEY, _comparable_bar().alias("stored"))
     fed = feed.select(*BAR_KEY, _comparable_bar().alias("fed")).dropDuplicates([*BAR_KEY])
     finding = (
         F.when(F.col("stored").isNull(), "not_stored")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybars.operators.calendar import within_span
 from daybars.operators.skew import spread_by
 from daybars.operators.working_set import distinct_feed_bars, latest_per_key
 from daybars.period import DateWindow
@@ -81,7 +82,7 @@ def latest_lines(shard_bars: DataFrame) -> DataFrame:
 
 def newer_bars(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming bars that a merge takes: ``inserted`` if new, ``replaced`` if they landed later."""
-    held = stored.select(*BAR_KEY, F.col("landed_at").alias("stored_at"))
+    held = within_span(stored, incoming).select(*BAR_KEY, F.col("landed_at").alias("stored_at"))
     stored_at = F.col("stored_at")
     outcome = F.when(stored_at.isNull(), "inserted").when(F.col("landed_at") > stored_at, "replaced")
     compared = incoming.join(held, [*BAR_KEY], "left").withColumn("outcome", outcome)

@@ -8,6 +8,7 @@ from daybars.functions.bars import is_trading
 from daybars.functions.dates import compact_date, parse_date, utc_date
 from daybars.functions.values import once_per_row
 from daybars.operators import breadth
+from daybars.operators.calendar import within_span
 from daybars.operators.skew import salted_join
 from daybars.operators.working_set import distinct_feed_bars, restrict_to_symbols
 from daybars.schemas import BAR_KEY
@@ -36,14 +37,14 @@ def watchlist_breadth(
     start, end, day = F.col("start_date"), F.col("end_date"), F.col("trade_date")
     usable = _with_dates(requests).where(start < end).select("request_id", start, end, "symbol_list")
     in_window = (day > start) & (day <= end)
+    traded = within_span(bars, usable, "start_date", "end_date").where(is_trading())
 
-    watched = salted_join(
-        _one_row_per_symbol(usable), bars.where(is_trading()), ["symbol"], "request_id", requests_per_task
-    )
+    watched = salted_join(_one_row_per_symbol(usable), traded, ["symbol"], "request_id", requests_per_task)
     listed = breadth.breadth_by(watched.where(in_window), "request_id", "trade_date")
 
-    # Requests for all symbols share one market series, which has one row per day.
-    market = breadth.breadth_by(bars, "trade_date").select("*", once_per_row(year=F.year(day)))
+    # Requests for all symbols share one market series, which has one row per day. Joining on the year
+    # keeps a request from being compared with the whole of it.
+    market = breadth.breadth_by(traded, "trade_date").select("*", once_per_row(year=F.year(day)))
     unlisted = (
         usable.where(F.col("symbol_list").isNull())
         .withColumn("year", F.explode(F.sequence(F.year(start), F.year(end))))
@@ -57,7 +58,7 @@ def watchlist_snapshots(requests: DataFrame, feed: DataFrame, universe: DataFram
     """Breadth and share volume on each request's end date. No list, or an empty one, means the universe."""
     dated = _with_dates(requests).select("request_id", F.col("end_date").alias("trade_date"), "symbol_list")
     dated = dated.where(F.col("trade_date").isNotNull())
-    bars = distinct_feed_bars(feed.where(is_trading()), breadth.SNAPSHOT_FIELDS)
+    bars = distinct_feed_bars(within_span(feed, dated).where(is_trading()), breadth.SNAPSHOT_FIELDS)
     has_list = F.coalesce("symbol_list", F.lit("")) != ""
 
     watched = salted_join(_one_row_per_symbol(dated), bars, BAR_KEY, "request_id", REQUESTS_PER_TASK)

@@ -8,7 +8,6 @@ workspace resumes it, and without one it starts in a new folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybars.functions.bars import clean_field
 from daybars.market import Market
 from daybars.operators import shards
 from daybars.operators.membership import union_all
@@ -16,9 +15,10 @@ from daybars.operators.skew import spread
 from daybars.operators.working_set import latest_per_key
 from daybars.period import STUDY_WINDOW, DateWindow
 from daybars.plans.together import run_together
-from daybars.schemas import BAR_FIELDS, BAR_KEY, DELIVERY_ORDER, SHARD_ORDER, schema_of
+from daybars.schemas import BAR_FIELDS, BAR_KEY, SHARD_ORDER, schema_of
 from daybars.sources.bar_files import BarFiles, render_shards
 from daybars.sources.formats import unescape
+from daybars.sources.scratch import materialize
 from daybars.sources.versioned import KeyedTable
 from daybars.sources.workspace import Workspace
 
@@ -120,6 +120,7 @@ def upsert_quotes(
     ``outcome`` says whether this run ``inserted``, ``replaced`` or ``kept`` a bar.
     """
     market, space = Market(spark, data_dir), Workspace.open(spark, workspace)
+    files = BarFiles.shards(spread(market.files("shard_files", folder)))
     table = KeyedTable(
         space.root / "upserted_quotes",
         f"{schema_of(UPSERTED_COLUMNS)}, outcome string, run_no int",
@@ -129,14 +130,17 @@ def upsert_quotes(
     def store(bars: DataFrame) -> None:
         table.upsert(bars.select(*UPSERTED_COLUMNS, "outcome", F.lit(table.latest() + 1).alias("run_no")))
 
-    def store_changes() -> None:
+    def start_table() -> None:
         if not table.exists():
-            deliveries = market.quotes.select([clean_field(name) for name in (*UPSERTED_COLUMNS, "quote_id")])
-            store(latest_per_key(deliveries, BAR_KEY, DELIVERY_ORDER).withColumn("outcome", F.lit("kept")))
-        store(shards.newer_bars(shards.latest_lines(files.bars(*SHARD_ORDER, "landed_at")), table.read()))
+            store(market.bars((*BAR_FIELDS, "landed_at")).withColumn("outcome", F.lit("kept")))
 
-    files = BarFiles.shards(spread(market.files("shard_files", folder)))
-    run_together(spark, store_changes, lambda: space.quarantine("upsert").replace(files.rejects()))
+    incoming, *_ = run_together(
+        spark,
+        lambda: materialize(shards.latest_lines(files.bars(*SHARD_ORDER, "landed_at")), "incoming-bars"),
+        lambda: space.quarantine("upsert").replace(files.rejects()),
+        start_table,
+    )
+    store(shards.newer_bars(incoming, table.read()))
     outcome = F.when(F.col("run_no") == table.latest(), F.col("outcome")).otherwise("kept")
     return table.read().select(*UPSERTED_COLUMNS, outcome.alias("outcome"))
 

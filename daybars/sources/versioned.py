@@ -104,6 +104,10 @@ class KeyedTable(Versions):
         rows = stored if keys is None else stored.join(keys.distinct(), keys.columns)
         return (self.combine(rows) if len(numbers) > 1 else rows).select(stored.columns)
 
+    def written_by(self, number: int) -> DataFrame:
+        """The rows in one version: those of its upsert, combined with any versions that it absorbed."""
+        return self._scan([number])
+
     def _scan(self, numbers: list[int]) -> DataFrame:
         paths = [self.folder(number).path for number in numbers]
         return self.location.spark.read.schema(self.schema).parquet(*paths)

@@ -3,35 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybars.functions.bars import is_trading, total_amount
 from daybars.operators import breadth
 from daybars.operators.working_set import by_sector
+from daybars.schemas import MEMBER_COLUMNS, schema_of
 from daybars.sources.filesystem import Location
-from daybars.streaming.live_table import LiveTable, ResultTable, on_dates_of
+from daybars.sources.versioned import KeyedTable, SnapshotTable
+from daybars.streaming.live_table import LiveTable
 from daybars.streaming.quotes import CurrentBars
 
-SCHEMA = "sector string, trade_date date, up bigint, down bigint, flat bigint, amount double, traded boolean"
+KEY = ("sector", "trade_date")
+SCHEMA = "sector string, trade_date date, up bigint, down bigint, flat bigint, amount double, bars bigint"
 
 
 class SectorBreadth(LiveTable):
-    """Daily breadth per industry. The days that a batch touches are counted anew from the current bars."""
+    """Daily breadth per industry.
+
+    A batch takes back what its bars counted for before and adds what they count for now, so a late
+    bar does not have its whole day counted again. For the two to match, the industry list is stored
+    with the first batch and stays in force; a new list needs a new table.
+    """
 
     def __init__(self, location: Location, industry: DataFrame) -> None:
         super().__init__(location)
-        self._industry = industry
+        self._first_industry = industry
+        self._industry = SnapshotTable(location / "industry", schema_of(MEMBER_COLUMNS))
         self._bars = CurrentBars(location, breadth.FIELDS)
-        self._days = ResultTable(location / "breadth", SCHEMA, keys=("trade_date", "sector"))
+        self._days = KeyedTable(
+            location / "breadth",
+            SCHEMA,
+            lambda rows: rows.groupBy(*KEY).agg(*breadth.summed_measures(), F.sum("bars").alias("bars")),
+        )
         self.reads = self._bars.reads
 
     def update(self, batch: DataFrame, number: int) -> None:
+        if not self._industry.exists():
+            self._industry.replace(self._first_industry)
         self._bars.update(batch, number)
-        touched = by_sector(on_dates_of(self._bars.read(), batch), self._industry)
-        # Suspended bars stay in, blanked, so that a day whose last trade was withdrawn is overwritten too.
-        blanked = touched.withColumns({name: F.when(is_trading(), F.col(name)) for name in ("amt", "chg")})
-        days = blanked.groupBy("trade_date", "sector").agg(
-            *breadth.move_counts(), total_amount().alias("amount"), F.bool_or(is_trading()).alias("traded")
-        )
-        self._days.replace_rows(days, number)
+        before, after = map(self._count, self._bars.before_and_after(number))
+        taken_back = before.withColumns({name: -F.col(name) for name in (*breadth.MEASURES, "bars")})
+        self._days.upsert(after.unionByName(taken_back), number)
 
     def read(self) -> DataFrame:
-        return self._days.read().where("traded").drop("traded")
+        return self._days.read().where(F.col("bars") > 0).drop("bars")
+
+    def _count(self, bars: DataFrame) -> DataFrame:
+        return breadth.breadth_by(by_sector(bars, self._industry.read()), *KEY, bars=F.count("*"))

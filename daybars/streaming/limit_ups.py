@@ -69,7 +69,7 @@ class OpenStreaks(LiveTable):
 
     def update(self, batch: DataFrame, number: int) -> None:
         self._bars.update(batch, number)
-        self._standings.replace_rows(streak_standings(self._bars.of_symbols_in(batch)), number)
+        self._standings.replace_rows(streak_standings(self._bars.histories_touched_by(number)), number)
 
     def read(self) -> DataFrame:
         return without_special_treatment(self._standings.read(), self._industry)

@@ -11,7 +11,7 @@ from daybars.schemas import BAR_FIELDS, BAR_KEY, DELIVERY_ORDER, SHARD_ORDER, sc
 from daybars.sources.bar_files import REJECT_SCHEMA, BarFiles
 from daybars.sources.filesystem import Location
 from daybars.sources.versioned import KeyedTable
-from daybars.streaming.live_table import LiveTable
+from daybars.streaming.live_table import LiveTable, on_dates_of
 
 
 class CurrentBars(LiveTable):
@@ -33,9 +33,18 @@ class CurrentBars(LiveTable):
     def read(self) -> DataFrame:
         return self._bars.read()
 
-    def of_symbols_in(self, batch: DataFrame) -> DataFrame:
-        """The whole history of the symbols that occur in a batch."""
-        return self._bars.read(keys=batch.select("symbol"))
+    def before_and_after(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """The bars that a batch may have changed: as they were, if they existed, and as they are."""
+        written = self._bars.written_by(number).drop("deliveries")
+        if number == 1:
+            return written.limit(0), written
+        earlier = self._bars.read(number - 1, keys=written.select(*BAR_KEY)).drop("deliveries")
+        before = on_dates_of(earlier, written)
+        return before, latest_per_key(before.unionByName(written), BAR_KEY, DELIVERY_ORDER)
+
+    def histories_touched_by(self, number: int) -> DataFrame:
+        """All bars of the symbols that a batch may have changed."""
+        return self._bars.read(number, keys=self._bars.written_by(number).select("symbol") if number > 1 else None)
 
 
 class MergedShards(LiveTable):

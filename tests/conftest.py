@@ -26,7 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         ),
         "spark.log.level": "ERROR",
     }
-    session = build_session("local[4]", settings)
+    # Four threads, and a second attempt for a task that fails.
+    session = build_session("local[4,2]", settings)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(scratch))
     yield session

@@ -44,6 +44,11 @@ def test_the_window_and_the_needed_columns_reach_the_scan(plan_of):
     assert "price" not in scan
 
 
+@pytest.mark.parametrize("query", [requests.watchlist_breadth, quality.reconcile_with_feed])
+def test_the_dates_of_the_other_input_reach_the_scan(plan_of, query):
+    assert all("GreaterThanOrEqual(trade_date,2020" in scan for scan in scans(plan_of(query), "quotes"))
+
+
 def test_deliveries_are_reduced_before_their_first_shuffle(plan_of):
     down_to_scan = plan_of(reports.consecutive_limit_ups).split("quotes.parquet")[0]
     assert "partial_max" in down_to_scan.rpartition("Exchange")[2]

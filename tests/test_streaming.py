@@ -94,6 +94,15 @@ def test_a_correction_moves_a_share_and_a_withdrawn_day_disappears(spark, tmp_pa
     assert_rows(live.read(), [("metals", october(1), 0, 1, 0, 1.0), ("metals", october(3), 1, 0, 0, 1.0)])
 
 
+def test_breadth_stays_right_through_compaction_and_a_changed_list(spark, tmp_path, industry):
+    for number in range(1, 10):
+        listed = industry if number == 1 else frame(spark, "industry_members", [member("A", "fuels")])
+        live = SectorBreadth(Location(spark, str(tmp_path)), listed)
+        batch = [quote("A", 1, chg=(-1.0) ** number, amt=number * 1e7), quote("B", 1 + number % 2, chg=0.0)]
+        live.update(frame(spark, "quotes", batch), number)
+    assert_rows(live.read(), [("metals", october(1), 0, 1, 1, 1.9), ("metals", october(2), 0, 0, 1, 1.0)])
+
+
 def test_an_alert_is_logged_once_in_the_batch_that_first_shows_it(spark, tmp_path, industry):
     live = LimitUpAlerts(Location(spark, str(tmp_path)), industry)
     first = [quote("A", 1, limit_flag=1), quote("B", 1, landed_at=at(5)), quote("S", 1, limit_flag=1)]
