@@ -102,6 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, **settings)
         command.add_argument("--output", help="new folder for the whole result; default: show its first rows")
         command.add_argument("--format", choices=WRITERS, default="csv")
+        command.add_argument("--sorted", action="store_true", help="sort the output by its columns in turn")
         command.set_defaults(run=partial(_run_query, query))
 
     command = commands.add_parser("import_csv", help="Turn merged-quote and list CSV files into input tables.")
@@ -133,6 +134,8 @@ def _parameters(query: Query) -> list[str]:
 def _run_query(query: Query, spark: SparkSession, args: argparse.Namespace) -> None:
     given = {name: _argument(name, spark, args) for name in _parameters(query)}
     result = query(spark, args.data_dir, **{name: value for name, value in given.items() if value is not None})
+    if args.sorted or not args.output:
+        result = result.orderBy(result.columns)
     if args.output:
         WRITERS[args.format](result, args.output)
     else:

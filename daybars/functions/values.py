@@ -36,9 +36,9 @@ def parse_whole(text: Column, data_type: str) -> Column:
 
 
 def once_per_row(**columns: Column) -> Column:
-    """Costly columns, to be selected through a one-row generator.
+    """Columns to be selected through a one-row generator, which the optimizer cannot look through.
 
-    The optimizer copies a projected expression into every filter that mentions it, but cannot look
-    through a generator, so each value is computed only once.
+    It copies a projected expression into every filter that mentions it, and pushes that filter down.
+    A costly value would be computed many times, and branches that could share a scan would differ.
     """
     return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

@@ -51,7 +51,10 @@ class Profiles:
         )
 
     def for_each_symbol(self, rows: DataFrame, suffix: str = "") -> DataFrame:
-        """Repeat rows for every ``symbol`` of their ``profile``, given its ``twins``; all with ``suffix``."""
+        """Repeat rows that have a ``profile`` and its ``twins`` for each ``symbol`` of that profile.
+
+        ``suffix`` ends all three column names.
+        """
         profile, twins, symbol, block = (f"{name}{suffix}" for name in ("profile", "twins", "symbol", "block"))
         members = self.members.select("profile", "symbol", F.pmod(F.xxhash64("symbol"), _blocks("twins")))
         per_block = rows.withColumn(block, F.explode(F.sequence(F.lit(0), _blocks(twins) - 1)))

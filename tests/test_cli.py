@@ -38,8 +38,8 @@ def test_the_window_defaults_to_the_thirty_days_up_to_today(run, tmp_path):
     days = [date.today() - timedelta(back) for back in (30, 29, 0, -1)]
     quotes = [quote(symbol, 0, trade_date=day) for symbol in "AB" for day in days]
     data_dir = write_tables(tmp_path, quotes=quotes, industry_members=map(member, "AB"))
-    result = run("market_breadth", data_dir, "--symbols", "A")
-    assert_rows(result.select(["trade_date", "up"]), [(days[1], 1), (days[2], 1)])
+    result = run("market_breadth", data_dir, "--symbols", "A", "--sorted")
+    assert result.select(["trade_date", "up"]).to_pydict() == {"trade_date": days[1:3], "up": [1, 1]}
 
 
 @pytest.mark.parametrize(("option", "message"), [("2020-11-17", "download"), ("17.11.2020", "yyyyMMdd")])
