@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybars.conventions import SCHEMES
 from daybars.period import DateWindow, parse_day
 from daybars.plans import (
+    bucketing,
     database_load,
     exchange,
     history,
@@ -115,6 +116,14 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("workspace")
     command.add_argument("output", help="new folder for the CSV parts")
     command.set_defaults(run=lambda spark, args: exchange.export_merged_csv(spark, args.workspace, args.output))
+
+    command = commands.add_parser("store_current_bars", help="Save the current bars, bucketed by symbol.")
+    command.add_argument("data_dir", help="folder of the input tables")
+    command.add_argument("table", help="name of the new catalog table")
+    command.add_argument("--buckets", type=int, required=True)
+    command.set_defaults(
+        run=lambda spark, args: bucketing.store_current_bars(spark, args.data_dir, args.table, args.buckets)
+    )
     return parser
 
 

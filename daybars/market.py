@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from daybars.operators import working_set
 from daybars.period import DateWindow
-from daybars.schemas import BAR_FIELDS
+from daybars.schemas import BAR_FIELDS, BAR_KEY
 from daybars.sources.file_stores import FileFolder
 from daybars.sources.filesystem import Location
 from daybars.sources.tables import read_table
 
+# A session may name here a table from ``plans.bucketing``, to be read in place of picking bars from quotes.
+BARS_TABLE_SETTING = "spark.daybars.barsTable"
+
 
 @dataclass(frozen=True)
 class Market:
@@ -47,11 +50,12 @@ class Market:
     @property
     def quotes(self) -> DataFrame:
         """Every delivery of every bar in the window."""
-        quotes = self.table("quotes")
-        return working_set.in_window(quotes, self.window) if self.window else quotes
+        return self._in_window(self.table("quotes"))
 
     def bars(self, fields: Sequence[str] = BAR_FIELDS, only_when: Column | None = None) -> DataFrame:
         """The current bars of all symbols. See ``working_set.current_bars``."""
+        if stored := self.spark.conf.get(BARS_TABLE_SETTING, None):
+            return self._in_window(self.spark.table(stored)).select(*BAR_KEY, *fields)
         return working_set.current_bars(self.quotes, fields, only_when)
 
     def working_set(self, fields: Sequence[str] = BAR_FIELDS, only_when: Column | None = None) -> DataFrame:
@@ -61,3 +65,6 @@ class Market:
     def sector_bars(self, fields: Sequence[str] = BAR_FIELDS) -> DataFrame:
         """The working set with a ``sector`` column, each bar once per industry of its symbol."""
         return working_set.by_sector(self.bars(fields), self.industry)
+
+    def _in_window(self, rows: DataFrame) -> DataFrame:
+        return working_set.in_window(rows, self.window) if self.window else rows

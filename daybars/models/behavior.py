@@ -15,6 +15,9 @@ FEATURES = ("limit_rate", "up_rate", "log_amt")
 # Differences beyond this many decimals are summation noise, which must not tell equal symbols apart.
 DECIMALS = 9
 
+# The search ends when no centre moves by more than this many standard deviations.
+SETTLED_SHIFT = 0.03
+
 
 def behavior_clusters(bars: DataFrame, kinds: int = 5, seed: int = 0) -> DataFrame:
     """Each symbol's ``FEATURES`` and its ``cluster_no``, from 0. Features are standardised to weigh alike."""
@@ -28,7 +31,7 @@ def behavior_clusters(bars: DataFrame, kinds: int = 5, seed: int = 0) -> DataFra
     if not standardised:
         return symbols.withColumn("cluster_no", F.lit(0))
     points = symbols.select("*", feature_vector(standardised))
-    model = KMeans(k=kinds, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_no").fit(points)
+    model = KMeans(k=kinds, seed=seed, maxIter=100, tol=SETTLED_SHIFT, predictionCol="cluster_no").fit(points)
     return model.transform(points).drop("features")
 
 

@@ -50,10 +50,10 @@ class Workspace:
         return Versions(self.root / "reports" / job / f"{window.start:%Y%m%d}-{window.end:%Y%m%d}")
 
     def replace_quotes(self, bars: DataFrame) -> None:
-        """Store the merged quote table, partitioned by month and sorted by date within its files."""
+        """Store the merged quote table, partitioned by month and sorted by date."""
         dated = bars.select(*MERGED_COLUMNS, month_start(F.col("trade_date")).alias("month"))
-        # Rebalancing splits a large month between tasks, and keeps each task from writing to every month.
-        self._quotes().replace(dated.hint("rebalance", "month").sortWithinPartitions("month", "trade_date"))
+        # Sorting splits a large month or day between tasks, and keeps each task from writing to every month.
+        self._quotes().replace(dated.orderBy("month", "trade_date", "symbol"))
 
     def read_quotes(self, window: DateWindow | None = None) -> DataFrame:
         """The merged quote table, or its bars in ``window``, for which other months are not read."""

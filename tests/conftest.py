@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         # Not UTC and not a whole hour from it, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kolkata",
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": (
             f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
