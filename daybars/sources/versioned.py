@@ -38,7 +38,7 @@ class Versions:
         prefix = "*" if number is None else f"{number:010d}"
         marker = self.location.last_match(f"{prefix}-*{MARKER_SUFFIX}")
         if marker is None:
-            raise FileNotFoundError(f"{self.location.path} holds no finished version {prefix}")
+            raise FileNotFoundError(f"{self.location.path} holds no finished version {number or 'at all'}")
         return self.location / marker.removesuffix(MARKER_SUFFIX)
 
     @contextmanager
@@ -74,7 +74,7 @@ class KeyedTable(Versions):
     it, every 64th the 63 before it, and so on, so the number of folders to read grows with the
     logarithm of the number of upserts.
 
-    Files are sorted by ``sort_by``, which lets filters on that column skip most of them.
+    Files are sorted by ``sort_by``, which lets filters on that column skip most of each file.
     """
 
     schema: str
@@ -114,7 +114,10 @@ class KeyedTable(Versions):
 
 
 def live_versions(number: int) -> list[int]:
-    """The versions that together make up a keyed table as of ``number``. Older ones may be retired."""
+    """The versions that together make up a keyed table as of ``number``.
+
+    Keep those of the last two numbers, because a restarted stream may look one back. The rest may go.
+    """
     live, span = [], 1
     while number > 0:
         while number % (span * COMPACTION_FAN_IN) == 0:

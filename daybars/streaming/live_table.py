@@ -30,11 +30,14 @@ class LiveTable(ABC):
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow ``source`` every ``interval``, such as "1 minute", or else until nothing is left."""
+        progress = self.location / "progress"
+        if self.location.last_match("*") and not progress.exists():
+            raise ValueError(f"{self.location.path} holds data but no progress; start in an empty folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             source.select(*self.reads)
             .writeStream.foreachBatch(lambda batch, batch_id: self.update(batch, batch_id + 1))
-            .option("checkpointLocation", (self.location / "progress").path)
+            .option("checkpointLocation", progress.path)
             .trigger(**trigger)
             .start()
         )

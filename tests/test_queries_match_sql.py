@@ -26,7 +26,7 @@ from daybars.plans import (
     streams,
     streams_sql,
 )
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, run_sql
 
 QUERIES = [
     (reports.clean_quotes, reports_sql.CLEAN_QUOTES),
@@ -129,3 +129,7 @@ def comparisons(spark, request, awkward_dir, empty_dir):
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_query_matches_its_sql(request, comparisons, tables, query, sql):
     comparisons[request.node].result()
+
+
+def test_the_awkward_tables_give_every_query_some_rows(awkward_dir):
+    assert [query.__name__ for query, sql in QUERIES if not run_sql(awkward_dir, sql)] == []

@@ -87,6 +87,14 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     assert_rows(bars.read().drop("quote_id", "landed_at", "deliveries"), Market(spark, data_dir).bars())
 
 
+def test_tables_without_their_progress_are_not_resumed(spark, tmp_path):
+    data_dir = write_tables(tmp_path, quotes=[quote("A", 2)])
+    bars = CurrentBars(Location(spark, str(tmp_path / "live")))
+    bars.update(frame(spark, "quotes", [quote("A", 1)]), 1)
+    with pytest.raises(ValueError, match="no progress"):
+        bars.catch_up(stream_table(spark, data_dir, "quotes"))
+
+
 def test_a_correction_moves_a_share_and_a_withdrawn_day_disappears(spark, tmp_path, industry):
     live = SectorBreadth(Location(spark, str(tmp_path)), industry)
     live.update(frame(spark, "quotes", [quote("A", 1), quote("A", 2), quote("A", 3)]), 1)
