@@ -16,6 +16,9 @@ from daybars.schemas import BAR_KEY
 # A symbol on more watchlists than this is joined by several tasks.
 REQUESTS_PER_TASK = 5_000
 
+# Equal requests are folded within blocks of 2^14 ids.
+ID_BLOCK_BITS = 14
+
 
 def request_windows(requests: DataFrame) -> DataFrame:
     """Each request's dates with defaults applied, whether they make a window, and its tidied symbols."""
@@ -39,8 +42,14 @@ def watchlist_breadth(
     in_window = (day > start) & (day <= end)
     traded = within_span(bars, usable, "start_date", "end_date").where(is_trading())
 
-    watched = salted_join(_one_row_per_symbol(usable), traded, ["symbol"], "request_id", requests_per_task)
-    listed = breadth.breadth_by(watched.where(in_window), "request_id", "trade_date")
+    questions = _fold_copies(usable.where(F.col("symbol_list") != ""))
+    entries = _one_row_per_symbol(questions.drop("request_ids"))
+    watched = salted_join(entries, traded, ["symbol"], "question", requests_per_task)
+    listed = (
+        breadth.breadth_by(watched.where(in_window), "question", "trade_date")
+        .join(questions, "question")
+        .select(F.explode("request_ids").alias("request_id"), day, *breadth.MEASURES)
+    )
 
     # Requests for all symbols share one market series, which has one row per day. Joining on the year
     # keeps a request from being compared with the whole of it.
@@ -82,6 +91,17 @@ def _with_dates(requests: DataFrame) -> DataFrame:
     return requests.select("*", once_per_row(end_date=end)).select("*", once_per_row(start_date=start))
 
 
+def _fold_copies(requests: DataFrame) -> DataFrame:
+    """One ``question`` for the ``request_ids`` that ask the same, so that a retry storm is answered once.
+
+    Only ids in one block fold together. They are unique, so that bounds the array.
+    """
+    block = F.shiftright("request_id", ID_BLOCK_BITS).alias("block")
+    copies = requests.groupBy("start_date", "end_date", "symbol_list", block)
+    folded = copies.agg(F.collect_list("request_id").alias("request_ids"))
+    return folded.withColumn("question", F.array_min("request_ids")).drop("block")
+
+
 def _entries() -> Column:
     return F.array_distinct(F.split("symbol_list", ","))
 

@@ -46,7 +46,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "industry_members": _members(draw, INDUSTRIES, 0.35),
         "index_members": _members(draw, ["east", "south"], 0.4),
         "universe_members": _members(draw, ["all", "growth"], 0.8),
-        "analysis_requests": [_request(draw, number) for number in range(60)],
+        "analysis_requests": [
+            {**request, "request_id": (number - 10) * 1000}
+            for number, request in enumerate(_with_copies(draw, [_request(draw) for _ in range(60)]))
+        ],
     }
 
 
@@ -139,13 +142,12 @@ def _csv(draw: Random, symbol: str) -> str:
     return draw.choice([text] * 20 + ["", ending])
 
 
-def _request(draw: Random, number: int) -> dict:
+def _request(draw: Random) -> dict:
     def bound(day: int) -> str | None:
         return draw.choice([None, "", *[_date_text(draw, october(day), 0.15)] * 4])
 
     entries = ",".join(draw.choices([*SYMBOLS, "unknown", " 007"], k=draw.choice([1, 5, 40])))
     return {
-        "request_id": number,
         "requested_at": at(-draw.uniform(200, 900)),
         "start_text": bound(draw.randrange(-20, 30)),
         "end_text": bound(draw.randrange(15, 60)),

@@ -13,6 +13,7 @@ from daybars.operators import breadth, ordering, quality, skew, watchlists
 from daybars.operators.components import connected_components
 from daybars.plans import quality_sql, reports, reports_sql, requests_sql
 from tests.compare import assert_matches_sql, assert_rows, run_sql
+from tests.tables import at, frame, october, quote
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -67,6 +68,14 @@ def test_watchlists_are_the_same_when_symbols_are_split(spark, awkward_dir):
     assert_matches_sql(answers, awkward_dir, requests_sql.WATCHLIST_BREADTH)
 
 
+def test_every_copy_of_a_request_gets_the_answer(spark):
+    request = {"requested_at": at(0), "end_text": "20201021", "symbol_list": "A,B,A"}
+    ids = range(-20_000, 40_000, 100)
+    requests = frame(spark, "analysis_requests", [{**request, "request_id": number} for number in ids])
+    answers = watchlists.watchlist_breadth(requests, frame(spark, "quotes", [quote(symbol, 20) for symbol in "ABC"]))
+    assert_rows(answers, [(number, october(20), 2, None, None, 2.0) for number in ids])
+
+
 def test_bars_are_numbered_and_delivered_in_order_across_partitions(spark, awkward_dir):
     found = reports.bar_sequence(spark, awkward_dir).toArrow()
     assert found.to_pylist() == run_sql(awkward_dir, reports_sql.BAR_SEQUENCE).to_pylist()
