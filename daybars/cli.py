@@ -90,6 +90,7 @@ def named_queries() -> dict[str, Query]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A command for each named query, and for the three jobs that return no rows."""
     parser = argparse.ArgumentParser(prog="daybars", description="Daily share analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -128,6 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Missing input or a bad argument ends with a one-line message and status 1."""
     parser = build_parser()
     args = parser.parse_args(argv)
     try:

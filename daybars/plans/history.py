@@ -1,4 +1,8 @@
-"""Breadth, turnover and returns over the whole history, per industry and per share."""
+"""Breadth, turnover and returns over the whole history, per industry and per share.
+
+Only trading bars count. Unless a query says otherwise, shares under special treatment are left out,
+and a share in two industries counts in both.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,7 @@
-"""Limit-ups over the whole history: streaks, sentiment, what follows them and which shares share them."""
+"""Limit-ups over the whole history: streaks, sentiment, what follows them and which shares have them together.
+
+Shares under special treatment are left out, because their narrower limits are far easier to reach.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

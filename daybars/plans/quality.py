@@ -1,4 +1,4 @@
-"""Data-quality reports on the stored history."""
+"""Data-quality reports on the stored history. They cover all symbols, special treatment included."""
 
 from pyspark.sql import DataFrame, SparkSession
 

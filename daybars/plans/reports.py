@@ -1,4 +1,8 @@
-"""The breadth and limit-up reports of one date window, and the data behind their charts."""
+"""The breadth and limit-up reports of one date window, and the data behind their charts.
+
+Apart from the two snapshots of the feed, they describe the working set: the current version of each
+bar dated after the window's start and up to its end, for the shares not under special treatment.
+"""
 
 from collections.abc import Sequence
 from datetime import date
