@@ -1,5 +1,6 @@
 """Paths on whatever storage the session's Hadoop configuration reaches."""
 
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -37,11 +38,23 @@ class Location:
         system, path = self._resolve()
         system.create(path, False).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file; fail if one is there."""
+        system, path = self._resolve()
+        with closing(system.create(path, False)) as stream:
+            stream.write(content)
+
     def remove_at_exit(self) -> None:
         """Have a folder that this application made removed when it ends."""
         system, path = self._resolve()
         system.deleteOnExit(path)
 
+    def remove_early(self) -> None:
+        """Carry out ``remove_at_exit`` now. A path that was not marked by it is left alone."""
+        system, path = self._resolve()
+        if system.cancelDeleteOnExit(path):
+            system.delete(path, True)
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
         system, path = (self / pattern)._resolve()
@@ -53,6 +66,11 @@ class Location:
         system, path = self._resolve()
         return system.makeQualified(path).toUri().toASCIIString()
 
+    def arrow_uri(self) -> str:
+        """The URI by which PyArrow reaches the same place from inside a task."""
+        scheme, _, rest = self.uri().partition(":")
+        return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+
     def _resolve(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

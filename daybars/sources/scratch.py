@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybars.sources.filesystem import Location
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -43,6 +47,31 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Yield a function like ``materialize`` whose tables last only as long as the block.
+
+    Shuffle files go as soon as the step that made them ends, so a long job holds the disk space of
+    its largest step and not that of all steps together.
+    """
+    folder = new_folder(spark, label)
+    folder.make_folder()
+    folder.remove_at_exit()
+
+    def store(rows: DataFrame) -> DataFrame:
+        table = folder / uuid.uuid4().hex
+        rows.write.parquet(table.path)
+        return spark.read.schema(rows.schema).parquet(table.path)
+
+    cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield store
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
+        folder.remove_early()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for rows whose partitions and order must stay exactly as they are."""
     spark = rows.sparkSession
