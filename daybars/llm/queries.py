@@ -8,8 +8,20 @@ The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, q
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybars.llm import decontamination, exact_dedup, mixing, quality, secret_scan, token_files, warc
+from daybars.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    language,
+    mixing,
+    quality,
+    secret_scan,
+    token_files,
+    toxicity,
+    warc,
+)
 from daybars.llm.labelled import is_held_out, training_labels
+from daybars.llm.language_text import fit_text_model
 from daybars.sources.scratch import new_folder
 
 TRAINING_MIX = mixing.Recipe(weights=(5, 2, 1), volume=1.5, max_copies=2)
@@ -46,6 +58,13 @@ def tokenize_and_verify(docs: DataFrame, output: str | None = None) -> DataFrame
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the chance that it is toxic, from a model that never saw the held-out labels."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.fit_toxicity(docs, training_labels(labels, "toxic"))
+    return _predictions(docs, toxicity.toxicity_score("text", model), toxicity.THRESHOLD)
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive all pages, and read back each record's type, payload size and digest, and what it revisits."""
     folder = output or new_folder(spark, "archive").path
@@ -72,6 +91,11 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its class, where a similarity of 0.85 in four-word shingles links two documents."""
+    return jaccard_join.similarity_classes(read_corpus_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that ``TRAINING_MIX`` takes."""
     plan = mixing.plan_mix(read_corpus_table(spark, data_dir, "documents"), TRAINING_MIX)
@@ -91,6 +115,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(docs, quality.quality_score("text", model), quality.MIN_SCORE)
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its language from text, markup and address, with a text model learnt from ``documents``."""
+    pages, docs = (read_corpus_table(spark, data_dir, name) for name in ("pages", "documents"))
+    return language.identify_languages(pages, fit_text_model(docs))
+
+
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
