@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybars.llm.tasks import Batches, map_batches, text_chunks, whole_text
-from daybars.llm.words import segment_sums, text_bytes
+from daybars.llm.words import segment_sums, text_bytes, translate
 
 GRAM_BYTES = (3, 4)
 BUCKET_BITS = 16
@@ -95,7 +95,7 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram length: the buckets of all texts in one array, and the offsets at which the texts start."""
     padded = pc.binary_join_element_wise("   ", pc.utf8_lower(texts.cast(pa.string())), " ", "")
     content, offsets = text_bytes(padded)
-    letters = np.concatenate([np.full(3, BLANK, np.uint8), LETTERS[content]])
+    letters = np.concatenate([np.full(3, BLANK, np.uint8), translate(content, LETTERS)])
     # A gram that ends in two blanks says nothing, and any gram that reaches into the text before is one.
     ends = np.flatnonzero((letters[3:] != BLANK) | (letters[2:-1] != BLANK))
     last_four = np.ndarray(len(content), "<u4", letters, strides=1)[ends]

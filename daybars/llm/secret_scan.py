@@ -84,8 +84,9 @@ def frequent_words(docs: DataFrame, limit: int) -> list[str]:
     def count(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             terms = split_terms(chunk["text"]).distinct()
-            uses = np.bincount(terms.codes, minlength=len(terms.vocabulary))
-            yield pa.record_batch({"word": terms.vocabulary, "uses": uses}).filter(pc.utf8_is_alpha(terms.vocabulary))
+            words = terms.vocabulary.cast(pa.string())
+            uses = np.bincount(terms.codes, minlength=len(words))
+            yield pa.record_batch({"word": words, "uses": uses}).filter(pc.utf8_is_alpha(words))
 
     counted = map_batches(docs.select(whole_text("text").alias("text")), count, "word string, uses long")
     totals = counted.where(F.length("word") <= LONGEST_PATTERN).groupBy("word").agg(F.sum("uses").alias("uses"))

@@ -12,6 +12,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # What parts two terms: anything but letters, digits and marks, or a character of a script without spaces.
 TERM_BREAK_PATTERN = r"[^\pL\pN\pM]+|([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
+# The same for ASCII alone, which can be done byte by byte: letters in lower case, and spaces for breaks.
+ASCII_TERMS = np.frombuffer(bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower(), "u1")
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,8 @@ def split_words(texts: pa.Array) -> Words:
 
 def split_terms(texts: pa.Array) -> Words:
     """Lower-case runs of letters and digits. In a script without spaces, each character is a term."""
-    words = split_words(texts)
+    content, offsets = text_bytes(texts)
+    words = split_words(from_bytes(translate(content, ASCII_TERMS), offsets).view(pa.large_string()))
     parts = split_words(pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), TERM_BREAK_PATTERN, r" \1 "))
     terms = pa.LargeListArray.from_arrays(parts.offsets, parts.codes).take(words.codes)
     return Words(parts.vocabulary, terms.values.to_numpy(), terms.offsets.to_numpy()[words.offsets])
@@ -80,6 +83,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content, np.uint8)[first : first + offsets[-1]], offsets
 
 
+def from_bytes(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Undo ``text_bytes``, again without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, content))])
+
+
+def translate(content: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``table[content]`` for bytes, without widening each of them to an index."""
+    return np.frombuffer(bytearray(content).translate(table), np.uint8)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string's UTF-8."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
