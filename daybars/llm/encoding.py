@@ -1,31 +1,44 @@
 """Texts to token ids with a ``tokenizers`` vocabulary, without encoding the same word again and again."""
 
+import codecs
 import json
+import re
+import string
+from array import array
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from daybars.llm.words import offsets_of, text_bytes
+from daybars.llm.words import from_bytes, text_bytes, translate
 
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 LONGEST_REMEMBERED_PIECE = 48
 
 # Classes of bytes. A piece may start at a byte whose class, shifted by two bits, the byte before it has.
 SPACE, STOP, VISIBLE, LETTER = 1, 2, 4, 8
 BYTE_CLASSES = np.zeros(256, np.uint8)
 BYTE_CLASSES[0x21:0x7F] = VISIBLE
-BYTE_CLASSES[list(b" \t\r\n")] = SPACE
-BYTE_CLASSES[list(b",.")] |= STOP
-BYTE_CLASSES[ord("a") : ord("z") + 1] |= LETTER
+BYTE_CLASSES[[*b" \t\r\n"]] = SPACE
+BYTE_CLASSES[[*string.ascii_letters.encode()]] |= LETTER
+# Not the punctuation that special tokens are written with.
+BYTE_CLASSES[[ord(mark) for mark in string.punctuation if mark not in "<|>[]_"]] |= STOP
+
+# A word of Latin-1 letters, which the tokenizer's own splitting would leave in one piece.
+PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])+")
+
+# A byte-level vocabulary writes a visible Latin-1 byte as itself, and the others as U+0100 onwards.
+_stand_ins = count(0x100)
+BYTE_SYMBOLS = "".join(chr(byte if chr(byte).isprintable() and byte != 0x20 else next(_stand_ins)) for byte in range(256))
 
 
 class Encoder:
     """Gives exactly the ids that the tokenizer gives for each whole text, with no special ids added.
 
     A byte-level BPE tokenizer never merges a visible character with the white space after it, or a
-    letter with a comma or full stop after it. Texts are cut at such places, and each distinct piece
+    letter with the punctuation after it. Texts are cut at such places, and each distinct piece
     goes through the tokenizer once. Any other kind of tokenizer gets the texts uncut.
     """
 
@@ -34,6 +47,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.may_cut = _is_plain_byte_level(json.loads(definition))
+        self.merge = self.tokenizer.model.tokenize
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,8 +58,7 @@ class Encoder:
             is_cut[1:-1] = _starts_piece(content)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        pieces = from_bytes(content, cuts).dictionary_encode()
         ids, piece_offsets = text_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
         return ids.view(np.uint32), piece_offsets[np.searchsorted(cuts, text_offsets)] // 4
 
@@ -57,7 +70,11 @@ class Encoder:
         return pa.array([recall(piece) or self._encode_piece(piece) for piece in pieces], pa.large_binary())
 
     def _encode_piece(self, piece: bytes) -> bytes:
-        packed = np.array(self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
+        if self.may_cut and PLAIN_WORD.fullmatch(piece):
+            ids = [token.id for token in self.merge(codecs.charmap_decode(piece, "strict", BYTE_SYMBOLS)[0])]
+        else:
+            ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
         if len(piece) <= LONGEST_REMEMBERED_PIECE:
             self.known[piece] = packed
         return packed
@@ -71,9 +88,11 @@ def shared_encoder(definition: str) -> Encoder:
 
 def _starts_piece(content: np.ndarray) -> np.ndarray:
     """For each byte but the first, whether no token can span it and the byte before."""
-    classes = BYTE_CLASSES[content]
-    # No two-byte character from U+00C0 on is white space.
-    classes[1:][(content[:-1] >= 0xC3) & (content[:-1] <= 0xDF)] = VISIBLE
+    classes = translate(content, BYTE_CLASSES)
+    # No two-byte character from U+00C0 on is white space, and up to U+00FF all but two are letters.
+    leads = np.flatnonzero((content[:-1] >= 0xC3) & (content[:-1] <= 0xDF))
+    is_letter = (content[leads] == 0xC3) & ~np.isin(content[leads + 1], (0x97, 0xB7))
+    classes[leads + 1] = VISIBLE | LETTER * is_letter
     return (classes[:-1] >> 2) & classes[1:] != 0
 
 
@@ -85,6 +104,6 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(token["rstrip"] or token["single_word"] for token in added)
+        and not any(token["rstrip"] or token["single_word"] or "<" not in token["content"] for token in added)
         and not any(_starts_piece(np.frombuffer(token["content"].encode(), np.uint8)).any() for token in added)
     )
