@@ -3,10 +3,11 @@
 Every record is a frame of its own, so it can be read without those before it. Small frames compress
 badly by themselves; a dictionary trained on the records makes up for that, and each file carries it
 in a leading skippable frame. Each task attempt writes a file under a new name, and the manifest lists
-only finished ones, so a lost executor leaves nothing that a reader sees.
+only finished ones, each with its number of pages, so a lost executor leaves nothing that a reader sees.
 """
 
 import io
+import json
 import uuid
 from datetime import UTC, datetime
 from itertools import chain
@@ -27,7 +28,7 @@ from daybars.operators.skew import broadcast_if_small
 from daybars.sources.filesystem import Location
 from daybars.sources.scratch import Store, temporary_tables
 
-MANIFEST = "manifest.txt"
+MANIFEST = "manifest.json"
 RECORD_SCHEMA = (
     "page_id long, url string, record_type string, refers_to long, "
     "payload_bytes long, payload_digest string, payload binary"
@@ -67,14 +68,14 @@ def write_warc(
     def write_partition(batches: Batches) -> Batches:
         if (first := next(batches, None)) is not None:
             name = f"part-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex[:12]}.warc.zst"
-            _write_file(chain([first], batches), uri, name, dictionary, level, date)
-            yield pa.record_batch({"name": [name]})
+            count = _write_file(chain([first], batches), uri, name, dictionary, level, date)
+            yield pa.record_batch({"name": [name], "pages": [count]})
 
     with temporary_tables(spark, "warc") as store:
         marked = _with_originals(captures, min_revisit_bytes, store)
-        names = sorted(row.name for row in map_batches(marked, write_partition, "name string").collect())
-    (target / MANIFEST).write_bytes("".join(f"{name}\n" for name in names).encode())
-    return names
+        files = dict(sorted(map_batches(marked, write_partition, "name string, pages long").collect()))
+    (target / MANIFEST).write_bytes(json.dumps(files, indent=1).encode())
+    return [*files]
 
 
 def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
@@ -84,13 +85,13 @@ def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> D
     """
     uri, schema = Location(spark, folder).arrow_uri(), to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
     with _open(uri, MANIFEST) as manifest:
-        names = manifest.read().decode().split()
+        files = [*json.loads(manifest.read()).items()]
 
     def read_files(batches: Batches) -> Batches:
         for number in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
-            yield from _read_file(uri, names[number], schema, with_payloads)
+            yield from _read_file(uri, *files[number], schema, with_payloads)
 
-    return map_batches(spark.range(0, len(names), 1, max(len(names), 1)), read_files, RECORD_SCHEMA)
+    return map_batches(spark.range(0, len(files), 1, max(len(files), 1)), read_files, RECORD_SCHEMA)
 
 
 def _with_originals(captures: DataFrame, min_bytes: int, store: Store) -> DataFrame:
@@ -116,9 +117,10 @@ def _train_dictionary(captures: DataFrame, records: int, date: str) -> bytes:
         return b""
 
 
-def _write_file(batches: Batches, uri: str, name: str, dictionary: bytes, level: int, date: str) -> None:
+def _write_file(batches: Batches, uri: str, name: str, dictionary: bytes, level: int, date: str) -> int:
     system, folder = arrow_fs.FileSystem.from_uri(uri)
     compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
+    pages = 0
     with system.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=CHUNK_BYTES) as file:
         file.write(warc_records.dictionary_frame(dictionary))
         file.write(compressor.compress(warc_records.info_record(name, date)))
@@ -126,18 +128,23 @@ def _write_file(batches: Batches, uri: str, name: str, dictionary: bytes, level:
             for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
                 for page in batch.slice(start, ROWS_AT_A_TIME).to_pylist():
                     file.write(compressor.compress(warc_records.page_record(page, date)))
+            pages += batch.num_rows
+    return pages
 
 
-def _read_file(uri: str, name: str, schema: pa.Schema, with_payloads: bool) -> Batches:
+def _read_file(uri: str, name: str, pages: int, schema: pa.Schema, with_payloads: bool) -> Batches:
     with _open(uri, name) as file:
         dictionary = zstandard.ZstdCompressionDict(warc_records.read_dictionary(file))
         frames = zstandard.ZstdDecompressor(dictionary).stream_reader(file, read_across_frames=True)
         rows, flushed_at = [], 0
         for record in warc_records.parse_records(io.BufferedReader(frames, 2**16)):
             rows.append(record if with_payloads else record | {"payload": None})
+            pages -= 1
             if frames.tell() - flushed_at >= CHUNK_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, flushed_at = [], frames.tell()
+        if pages:
+            raise ValueError(f"{name} is damaged or cut short: the manifest counts {pages} pages more")
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
