@@ -17,8 +17,8 @@ from daybars.sources.scratch import materialize
 UNEVEN_SPACE_PATTERN = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 # The filter is blocked: a hash sets one bit in each of the four 16-bit lanes of one 64-bit word.
+# It is built with a word for every row, of which only those that show a repeat are kept.
 LANES = 4
-ROWS_PER_WORD = 2
 MAX_FILTER_WORDS = 2**22
 
 
@@ -48,7 +48,7 @@ def mark_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> Da
 
 def probe_repeats(digests: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
     """Add ``maybe_repeated``, which holds for every row whose ``text_sha256`` repeats and for few others."""
-    word = _hex_digits(LANES, 15) % (digests.count() // ROWS_PER_WORD + 1)
+    word = _hex_digits(LANES, 15) % (digests.count() + 1)
     lane_bits = (F.lit(16 * lane) + _hex_digits(lane, 1).cast("int") for lane in range(LANES))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), bit) for bit in lane_bits))
 
