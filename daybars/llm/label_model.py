@@ -15,7 +15,8 @@ from daybars.llm.additive_model import logistic
 # Before any data: how often a voter votes when it would be right and when it would be wrong.
 PRIOR_RATES = {"right": 0.3, "wrong": 0.01}
 PRIOR_BALANCE = 0.1
-STEPS = 30
+MAX_STEPS = 500
+TOLERANCE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,12 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, s
     weights = counts * np.where(known, 1, share)
     priors = np.where(sides[:, None] == [0, 1], PRIOR_RATES["right"], PRIOR_RATES["wrong"])
     model = _estimate(votes[known], weights[known], labels[known], priors, sides)
-    for _ in range(STEPS):
-        model = _estimate(votes, weights, np.where(known, labels, model.posterior(votes)), priors, sides)
+    chances = model.posterior(votes)
+    for _ in range(MAX_STEPS):
+        model = _estimate(votes, weights, np.where(known, labels, chances), priors, sides)
+        earlier, chances = chances, model.posterior(votes)
+        if np.allclose(chances, earlier, rtol=0, atol=TOLERANCE):
+            break
     return model
 
 
