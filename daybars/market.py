@@ -4,21 +4,28 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybars.operators import working_set
 from daybars.period import DateWindow
-from daybars.schemas import BAR_FIELDS, BAR_KEY
-from daybars.sources.file_stores import FileFolder
+from daybars.schemas import BAR_FIELDS, BAR_KEY, MEMBER_COLUMNS, TABLE_COLUMNS
+from daybars.sources.file_stores import folder_files
 from daybars.sources.filesystem import Location
 from daybars.sources.tables import read_table
+from daybars.sources.workspace import Workspace
 
 # A session may name here a table from ``plans.bucketing``, to be read in place of picking bars from quotes.
 BARS_TABLE_SETTING = "spark.daybars.barsTable"
+# The property in which such a table records the folder that it was built from.
+SOURCE_PROPERTY = "daybars.source"
 
 
 @dataclass(frozen=True)
 class Market:
-    """The tables in ``data_dir``, with quotes limited to ``window`` or, without one, of any date."""
+    """The tables in ``data_dir``, with quotes limited to ``window`` or, without one, of any date.
+
+    ``data_dir`` may also be a workspace. Its merged quotes and stored lists then stand in for those tables.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -26,11 +33,11 @@ class Market:
 
     def table(self, name: str) -> DataFrame:
         """One input table, whole."""
-        return read_table(self.spark, self.data_dir, name)
+        return self._table(name, window=None)
 
     def files(self, table: str, folder: str | None = None) -> DataFrame:
         """CSV files as rows: those of a table of files or, if given, those in ``folder``."""
-        return self.table(table) if folder is None else FileFolder(Location(self.spark, folder)).files()
+        return self.table(table) if folder is None else folder_files(Location(self.spark, folder))
 
     @property
     def industry(self) -> DataFrame:
@@ -50,12 +57,12 @@ class Market:
     @property
     def quotes(self) -> DataFrame:
         """Every delivery of every bar in the window."""
-        return self._in_window(self.table("quotes"))
+        return self._in_window(self._table("quotes", self.window))
 
     def bars(self, fields: Sequence[str] = BAR_FIELDS, only_when: Column | None = None) -> DataFrame:
         """The current bars of all symbols. See ``working_set.current_bars``."""
         if stored := self.spark.conf.get(BARS_TABLE_SETTING, None):
-            return self._in_window(self.spark.table(stored)).select(*BAR_KEY, *fields)
+            return self._in_window(self._bucketed_bars(stored)).select(*BAR_KEY, *fields)
         return working_set.current_bars(self.quotes, fields, only_when)
 
     def working_set(self, fields: Sequence[str] = BAR_FIELDS, only_when: Column | None = None) -> DataFrame:
@@ -66,5 +73,24 @@ class Market:
         """The working set with a ``sector`` column, each bar once per industry of its symbol."""
         return working_set.by_sector(self.bars(fields), self.industry)
 
+    def _table(self, name: str, window: DateWindow | None) -> DataFrame:
+        try:
+            return read_table(self.spark, self.data_dir, name)
+        except FileNotFoundError:
+            space, (scheme, _, kind) = Workspace.open(self.spark, self.data_dir), name.rpartition("_")
+            if name == "quotes" and space.has_quotes():
+                # A merged bar is its only delivery, so there is nothing for these two columns to tell apart.
+                delivery = {"quote_id": F.lit(0).cast("bigint"), "landed_at": F.timestamp_seconds(F.lit(0))}
+                return space.read_quotes(window).withColumns(delivery).select(*TABLE_COLUMNS[name])
+            if kind == "members" and (stored := space.list_for(scheme, self.window)).exists():
+                return stored.read().select(*MEMBER_COLUMNS)
+            raise
+
+    def _bucketed_bars(self, table: str) -> DataFrame:
+        properties = dict(self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": table}).collect())
+        if (source := properties.get(SOURCE_PROPERTY)) != Location(self.spark, self.data_dir).uri():
+            raise ValueError(f"{BARS_TABLE_SETTING} names {table}, which holds the bars of {source}, not {self.data_dir}")
+        return self.spark.table(table)
+
     def _in_window(self, rows: DataFrame) -> DataFrame:
         return working_set.in_window(rows, self.window) if self.window else rows

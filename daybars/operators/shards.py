@@ -7,15 +7,13 @@ from daybars.operators.calendar import within_span
 from daybars.operators.skew import spread_by
 from daybars.operators.working_set import distinct_feed_bars, latest_per_key
 from daybars.period import DateWindow
-from daybars.schemas import BAR_FIELDS, BAR_KEY, SHARD_ORDER
+from daybars.schemas import BAR_FIELDS, BAR_KEY, SHARD_ORDER, SHARD_RANGE
 from daybars.sources.bar_files import with_shard_range
 
-RANGE = ("symbol", "shard_start", "shard_end")
-
 
 def shard_manifest(files: DataFrame) -> DataFrame:
     """The symbol and date range of every well-named shard. Contents are not read."""
-    return with_shard_range(files.select("file_name")).where(F.col("shard_end").isNotNull())
+    return with_shard_range(files).where(F.col("shard_end").isNotNull()).select("file_name", *SHARD_RANGE)
 
 
 def missing_symbols(manifest: DataFrame, universe: DataFrame) -> DataFrame:
@@ -41,25 +39,12 @@ def backfill_plan(manifest: DataFrame, universe: DataFrame, window: DateWindow)
 
 def listed_ranges(plan: DataFrame) -> DataFrame:
     """The shard that a backfill plan asks for per listed symbol."""
-    return plan.where("in_universe").select("symbol", "fetch_start", "fetch_end").toDF(*RANGE)
-
+    return plan.where("in_universe").select("symbol", "fetch_start", "fetch_end").toDF(*SHARD_RANGE)
 
-def pending_ranges(
-    existing: DataFrame, landed: DataFrame, universe: DataFrame, window: DateWindow
-) -> DataFrame:
-    """The listed symbols' planned ranges that still have to be fetched, given two manifests.
 
-    An ``existing`` shard spares only exactly its own range. One that this job has ``landed`` is known
-    to be whole and spares any range inside it, which is what lets a restart fetch nothing twice.
-    """
-    ranges = listed_ranges(backfill_plan(existing.unionByName(landed), universe, window))
-    done = landed.select(*RANGE).toDF("done_symbol", "done_start", "done_end")
-    is_done = (
-        (F.col("symbol") == F.col("done_symbol"))
-        & (F.col("shard_start") >= F.col("done_start"))
-        & (F.col("shard_end") <= F.col("done_end"))
-    )
-    return ranges.join(done, is_done, "left_anti").join(existing, [*RANGE], "left_anti")
+def unfetched_ranges(manifest: DataFrame, universe: DataFrame, window: DateWindow) -> DataFrame:
+    """The listed symbols' planned ranges, except where a shard has exactly that range already."""
+    return listed_ranges(backfill_plan(manifest, universe, window)).join(manifest, [*SHARD_RANGE], "left_anti")
 
 
 def quote_history(ranges: DataFrame, feed: DataFrame) -> DataFrame:
@@ -72,7 +57,7 @@ def quote_history(ranges: DataFrame, feed: DataFrame) -> DataFrame:
     bars = spread_by(bars, "symbol").withColumnRenamed("symbol", "feed_symbol")
     in_range = F.col("trade_date").between(F.col("shard_start"), F.col("shard_end"))
     fetched = spread_by(ranges, "symbol").join(bars, (F.col("symbol") == F.col("feed_symbol")) & in_range, "left")
-    return fetched.select(*RANGE, "trade_date", *BAR_FIELDS)
+    return fetched.select(*SHARD_RANGE, "trade_date", *BAR_FIELDS)
 
 
 def latest_lines(shard_bars: DataFrame) -> DataFrame:

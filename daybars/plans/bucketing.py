@@ -2,9 +2,10 @@
 
 from pyspark.sql import SparkSession
 
-from daybars.market import Market
+from daybars.market import SOURCE_PROPERTY, Market
 from daybars.operators.working_set import current_bars
 from daybars.schemas import BAR_FIELDS, BAR_KEY, DELIVERY_ORDER
+from daybars.sources.filesystem import Location
 
 
 def store_current_bars(spark: SparkSession, data_dir: str, table: str, buckets: int) -> None:
@@ -12,7 +13,9 @@ def store_current_bars(spark: SparkSession, data_dir: str, table: str, buckets:
 
     Most of a query's work is to pick the current bars and to shuffle them by symbol. A session that
     names this table in ``market.BARS_TABLE_SETTING`` does neither. It also does not see quotes that
-    land later, so store a new table after each download.
+    land later, so store a new table after each download. Queries on any other folder refuse the table.
     """
     bars = current_bars(Market(spark, data_dir).quotes, (*BAR_FIELDS, *DELIVERY_ORDER))
     bars.repartition(buckets, "symbol").write.bucketBy(buckets, "symbol").sortBy(*BAR_KEY).saveAsTable(table)
+    source = Location(spark, data_dir).uri().replace("'", r"\'")
+    spark.sql(f"ALTER TABLE IDENTIFIER(:table) SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{source}')", {"table": table})

@@ -1,24 +1,24 @@
 """Getting quotes in: plan each symbol's download, land CSV shards, check them and merge them.
 
 The jobs take their shards from the ``shard_files`` table or, given ``folder``, from a folder of CSV
-files; neither is ever changed. Results go to ``workspace``. Running a job again on the same
-workspace resumes it, and without one it starts in a new folder.
+files, which may be the ``shards`` of a workspace; neither is ever changed. Results go to ``workspace``.
+Running a job again on the same workspace resumes it, and without one it starts in a new folder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybars.market import Market
 from daybars.operators import shards
-from daybars.operators.membership import union_all
 from daybars.operators.skew import spread
 from daybars.operators.working_set import latest_per_key
 from daybars.period import STUDY_WINDOW, DateWindow
 from daybars.plans.together import run_together
-from daybars.schemas import BAR_FIELDS, BAR_KEY, SHARD_ORDER, schema_of
+from daybars.schemas import BAR_FIELDS, BAR_KEY, SHARD_ORDER, SHARD_RANGE, schema_of
 from daybars.sources.bar_files import BarFiles, render_shards
-from daybars.sources.formats import unescape
-from daybars.sources.scratch import materialize
+from daybars.sources.scratch import materialize, temporary_tables
 from daybars.sources.versioned import KeyedTable
 from daybars.sources.workspace import Workspace
 
@@ -59,7 +59,7 @@ def quote_history(
 
 def stack_shards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every readable line of every CSV file, by column name, with all versions of a bar kept."""
-    files = BarFiles.any_csv(spread(Market(spark, data_dir).files("shard_files", folder)))
+    files = BarFiles.any_csv(_shards_to_parse(Market(spark, data_dir), folder))
     return files.bars("file_name", "line_no", fields=(*BAR_FIELDS, "volume"))
 
 
@@ -67,7 +67,8 @@ def validate_shards(
     spark: SparkSession, data_dir: str, folder: str | None = None, workspace: str | None = None
 ) -> DataFrame:
     """Give every file a verdict, and quarantine what cannot be merged so that it can be fetched again."""
-    files = BarFiles.shards(spread(Market(spark, data_dir).files("shard_files", folder)))
+    files = BarFiles.shards(_shards_to_parse(Market(spark, data_dir), folder))
+    files = files.parse_once(partial(materialize, label="line-verdicts"))
     Workspace.open(spark, workspace).quarantine("validate").replace(files.rejects())
     return files.verdicts()
 
@@ -77,7 +78,7 @@ def merge_shards(
 ) -> DataFrame:
     """Merge overlapping shards into the stored quote table, with one bar per symbol and day."""
     space = Workspace.open(spark, workspace)
-    merge(space, Market(spark, data_dir).files("shard_files", folder))
+    merge(space, _shards_to_parse(Market(spark, data_dir), folder))
     return space.read_quotes()
 
 
@@ -89,11 +90,11 @@ def write_shards(
     workspace: str | None = None,
     packed: bool = False,
 ) -> DataFrame:
-    """Land a CSV shard for each listed symbol's planned range, and return the landed shards' bars."""
+    """Land a CSV shard for each listed symbol's planned range, and return the bars of this window's shards."""
     market, space = Market(spark, data_dir), Workspace.open(spark, workspace, packed)
     download(space, market.table("feed_bars"), market.universe, market.files("shard_files", folder), window)
-    bars = BarFiles.shards(space.shards.files()).bars("shard_start", "shard_end")
-    return bars.select(*shards.RANGE, "trade_date", *BAR_FIELDS)
+    bars = BarFiles.shards(space.shards.files(space.download_plan(window).read())).bars("shard_start", "shard_end")
+    return bars.select(*SHARD_RANGE, "trade_date", *BAR_FIELDS)
 
 
 def download_and_merge(
@@ -106,9 +107,7 @@ def download_and_merge(
 ) -> DataFrame:
     """The whole download: plan, fetch and land new shards, then merge them with the old ones."""
     market, space = Market(spark, data_dir), Workspace.open(spark, workspace, packed)
-    existing = market.files("shard_files", folder)
-    download(space, market.table("feed_bars"), market.universe, existing, window)
-    merge(space, existing, space.shards.files())
+    refresh_quotes(space, market, market.universe, window, folder)
     return space.read_quotes().drop("file_name")
 
 
@@ -120,7 +119,7 @@ def upsert_quotes(
     ``outcome`` says whether this run ``inserted``, ``replaced`` or ``kept`` a bar.
     """
     market, space = Market(spark, data_dir), Workspace.open(spark, workspace)
-    files = BarFiles.shards(spread(market.files("shard_files", folder)))
+    files = BarFiles.shards(_shards_to_parse(market, folder))
     table = KeyedTable(
         space.root / "upserted_quotes",
         f"{schema_of(UPSERTED_COLUMNS)}, outcome string, run_no int",
@@ -134,32 +133,52 @@ def upsert_quotes(
         if not table.exists():
             store(market.bars((*BAR_FIELDS, "landed_at")).withColumn("outcome", F.lit("kept")))
 
-    incoming, *_ = run_together(
-        spark,
-        lambda: materialize(shards.latest_lines(files.bars(*SHARD_ORDER, "landed_at")), "incoming-bars"),
-        lambda: space.quarantine("upsert").replace(files.rejects()),
-        start_table,
-    )
-    store(shards.newer_bars(incoming, table.read()))
+    with temporary_tables(spark, "upsert") as keep:
+        files, _ = run_together(spark, lambda: files.parse_once(keep, *UPSERTED_COLUMNS, *SHARD_ORDER), start_table)
+        incoming = shards.latest_lines(files.bars(*SHARD_ORDER, "landed_at"))
+        run_together(
+            spark,
+            lambda: store(shards.newer_bars(incoming, table.read())),
+            lambda: space.quarantine("upsert").replace(files.rejects()),
+        )
     outcome = F.when(F.col("run_no") == table.latest(), F.col("outcome")).otherwise("kept")
     return table.read().select(*UPSERTED_COLUMNS, outcome.alias("outcome"))
 
 
-def download(
-    space: Workspace, feed: DataFrame, universe: DataFrame, existing: DataFrame, window: DateWindow
-) -> None:
-    """Land the shards that are neither among the ``existing`` files nor in the workspace yet."""
-    space.shards.create()
-    landed = shards.shard_manifest(space.shards.files()).withColumn("symbol", unescape(F.col("symbol")))
-    pending = shards.pending_ranges(shards.shard_manifest(existing), landed, universe, window)
-    space.shards.add(render_shards(shards.quote_history(pending, feed)))
+def refresh_quotes(space: Workspace, market: Market, universe: DataFrame, window: DateWindow, folder: str | None) -> None:
+    """Download a window for a universe, and merge all of the workspace's shards with the existing files."""
+    download(space, market.table("feed_bars"), universe, market.files("shard_files", folder), window)
+    merge(space, _shards_to_parse(market, folder), space.shards.files())
+
+
+def download(space: Workspace, feed: DataFrame, universe: DataFrame, existing: DataFrame, window: DateWindow) -> None:
+    """Land each listed symbol's range, unless an ``existing`` file or an earlier shard has exactly that range.
+
+    A range depends on the shards that are there, so it would change as soon as its own shard has landed.
+    The plan is therefore stored before anything is fetched. Another run for the same window keeps to
+    it, and plans only for symbols that it lacks.
+    """
+    plan, manifest = space.download_plan(window), shards.shard_manifest(existing).select(*SHARD_RANGE)
+    if space.shards.exists():
+        manifest = manifest.union(space.shards.ranges())
+    if plan.exists():
+        universe = universe.join(plan.read(), "symbol", "left_anti")
+    plan.upsert(shards.unfetched_ranges(manifest, universe, window))
+    space.shards.add(render_shards(shards.quote_history(space.shards.lacking(plan.read()), feed)))
 
 
 def merge(space: Workspace, *file_sets: DataFrame) -> None:
     """Replace the workspace's quote table with the merged shards, and quarantine what was left out."""
-    parsed = BarFiles.shards(union_all(map(spread, file_sets)))
-    run_together(
-        space.root.spark,
-        lambda: space.replace_quotes(shards.latest_lines(parsed.bars(*SHARD_ORDER))),
-        lambda: space.quarantine("merge").replace(parsed.rejects()),
-    )
+    with temporary_tables(space.root.spark, "merge") as store:
+        parsed = BarFiles.shards(*file_sets).parse_once(store, *BAR_KEY, *BAR_FIELDS, *SHARD_ORDER)
+        run_together(
+            space.root.spark,
+            lambda: space.replace_quotes(shards.latest_lines(parsed.bars(*SHARD_ORDER))),
+            lambda: space.quarantine("merge").replace(parsed.rejects()),
+        )
+
+
+def _shards_to_parse(market: Market, folder: str | None) -> DataFrame:
+    """The files, on all cores. Those of a folder come that way."""
+    files = market.files("shard_files", folder)
+    return spread(files) if folder is None else files

@@ -54,10 +54,7 @@ def refresh_and_report(
     market, space = Market(spark, data_dir), Workspace.open(spark, workspace, packed)
     lists = ListStore(space, edition=window.end.isoformat())
     lists.initialise(market.table("constituents"), market.table("sector_catalogue"), window.end)
-
-    existing = market.files("shard_files", folder)
-    ingest.download(space, market.table("feed_bars"), lists.read("universe"), existing, window)
-    ingest.merge(space, existing, space.shards.files())
+    ingest.refresh_quotes(space, market, lists.read("universe"), window, folder)
 
     sector_bars = working_set.by_sector(space.read_quotes(window), lists.read("industry"))
     report = breadth.breadth_by(sector_bars, "sector", "trade_date", limit_ups=F.count_if(is_limit_up()))

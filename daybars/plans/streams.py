@@ -28,7 +28,7 @@ def stream_shard_ingest(
     if folder is None:
         files = stream_table(spark, data_dir, "shard_files", files_per_batch)
     else:
-        files = FileFolder(Location(spark, folder)).stream(files_per_batch)
+        files = FileFolder(Location(spark, folder)).stream(_home(spark, workspace, "shard_arrivals"), files_per_batch)
     return MergedShards(_home(spark, workspace, "merged_shards")).catch_up(files)
 
 

@@ -17,6 +17,8 @@ BAR_FIELDS = (
 # Of several deliveries of one bar, the greatest in this order is current.
 DELIVERY_ORDER = ("landed_at", "quote_id")
 
+SHARD_RANGE = ("symbol", "shard_start", "shard_end")
+
 # Of several shard lines for one bar, the greatest in this order is current.
 SHARD_ORDER = ("shard_end", "file_name", "line_no")
 
@@ -37,6 +39,7 @@ COLUMN_TYPES = {
     "file_name": "string",
     "csv_text": "string",
     "line_no": "int",
+    "shard_start": "date",
     "shard_end": "date",
     "scheme": "string",
     "sector": "string",

@@ -7,6 +7,7 @@ resolved to cell positions that travel with its lines. One pass then reads any m
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from daybars.functions.dates import iso_date, parse_date
 from daybars.functions.series import dated_series
 from daybars.functions.values import once_per_row
-from daybars.schemas import BAR_FIELDS, BAR_KEY, COLUMN_TYPES
+from daybars.schemas import BAR_FIELDS, BAR_KEY, COLUMN_TYPES, SHARD_RANGE
 from daybars.sources import formats
+from daybars.sources.scratch import Store
 
 COLUMN_HEADERS = {"symbol": formats.SHARD_SYMBOL_HEADER, **formats.FIELD_HEADERS}
 LINE_FAULTS = ("bad_width", "bad_date", "no_symbol")
@@ -29,14 +31,15 @@ class BarFiles:
 
     A line's status is ``header``, ``good`` or one of ``LINE_FAULTS``. A file that cannot be read at
     all is a single row without a line number, with the status ``bad_name``, ``empty`` or ``bad_header``.
+    Good lines have typed fields, and rejected lines and files their ``raw_text``.
     """
 
     lines: DataFrame
 
     @classmethod
-    def shards(cls, files: DataFrame) -> Self:
+    def shards(cls, *file_sets: DataFrame) -> Self:
         """Downloads named ``symbol_date_date.csv``, with a symbol column and all bar fields."""
-        named = with_shard_range(files).drop("symbol")
+        named = reduce(DataFrame.unionByName, map(with_shard_range, file_sets)).drop("symbol")
         return cls(_split_lines(named, F.col("shard_end").isNotNull(), ("symbol", *BAR_FIELDS)))
 
     @classmethod
@@ -49,18 +52,21 @@ class BarFiles:
         """Any ``.csv`` file with a symbol column. Absent fields are null."""
         return cls(_split_lines(files, F.col("file_name").endswith(formats.CSV_SUFFIX), ("symbol",)))
 
+    def parse_once(self, store: Store, *columns: str) -> Self:
+        """Store the lines, so that their several uses do not each split the files again.
+
+        What ``rejects`` and ``verdicts`` need is always kept, and beyond that only ``columns``.
+        """
+        kept = dict.fromkeys(("file_name", "line_no", "status", "raw_text", *columns))
+        return type(self)(store(self.lines.select(*kept)))
+
     def bars(self, *origin: str, fields: Sequence[str] = BAR_FIELDS) -> DataFrame:
         """The good lines as typed bars, after the ``origin`` columns: ``line_no`` or any of the file's."""
-        values = [formats.parse_cell(F.col(name), name).alias(name) for name in fields]
-        good = self.lines.where(F.col("status") == "good")
-        texts = good.select(*origin, *BAR_KEY, once_per_row(**{name: _cell(name) for name in fields}))
-        return texts.select(*origin, *BAR_KEY, *values)
+        return self.lines.where(F.col("status") == "good").select(*origin, *BAR_KEY, *fields)
 
     def rejects(self) -> DataFrame:
         """Each unreadable file and each bad line, with its raw text and the reason."""
-        return self.lines.where(~F.col("status").isin("header", "good")).select(
-            "file_name", "line_no", F.col("line").alias("raw_text"), F.col("status").alias("reason")
-        )
+        return self.lines.where(_is_rejected()).select("file_name", "line_no", "raw_text", F.col("status").alias("reason"))
 
     def verdicts(self, by: str = "file_name") -> DataFrame:
         """Per file, ``ok`` or why it is unreadable, and for readable ones their lines counted by status."""
@@ -75,7 +81,12 @@ class BarFiles:
 
 
 def with_shard_range(files: DataFrame) -> DataFrame:
-    """Add the ``symbol``, ``shard_start`` and ``shard_end`` of each name. Bad names get null dates."""
+    """Add the ``symbol``, ``shard_start`` and ``shard_end`` of each name. Bad names get null dates.
+
+    Files from a shard store have these already, also for symbols that cannot be read from a name.
+    """
+    if {*SHARD_RANGE} <= {*files.columns}:
+        return files
     symbol, first, second = formats.shard_name_parts(F.col("file_name"))
     dated = files.select("*", once_per_row(symbol=symbol, first=first, second=second))
     is_good = F.col("first").isNotNull() & F.col("second").isNotNull()
@@ -94,8 +105,8 @@ def render_shards(bars: DataFrame) -> DataFrame:
     single row with a null date, and becomes a shard that is only a header.
     """
     symbol, status = F.col("symbol"), F.col("trade_status")
-    unsafe = ~symbol.rlike(formats.PLAIN_SYMBOL_PATTERN) | status.rlike("[,\r\n]").eqNullSafe(True)
-    shards = bars.groupBy("symbol", "shard_start", "shard_end").agg(
+    unsafe = (symbol == "") | F.concat_ws("", symbol, status).rlike(formats.CELL_BREAK_PATTERN)
+    shards = bars.groupBy(*SHARD_RANGE).agg(
         F.filter(dated_series(*BAR_FIELDS), lambda bar: bar["trade_date"].isNotNull()).alias("bars"),
         F.bool_or(unsafe).alias("escaped"),
     )
@@ -112,6 +123,7 @@ def render_shards(bars: DataFrame) -> DataFrame:
     names = ["", *(COLUMN_HEADERS[name] for name in ("symbol", *BAR_FIELDS))]
     header = F.concat_ws(",", F.lit(",".join(names)), F.when(escaped, formats.ESCAPED_HEADER))
     return shards.select(
+        *SHARD_RANGE,
         formats.shard_name(symbol, F.col("shard_start"), F.col("shard_end")).alias("file_name"),
         F.concat_ws("\n", header, F.transform("bars", line), F.lit("")).alias("csv_text"),
     )
@@ -125,7 +137,7 @@ def _split_lines(files: DataFrame, has_good_name: Column, required: Sequence[str
         .when(F.col("csv_text") == "", "empty")
         .when(lacks_column | (F.col("header")[0] != ""), "bad_header")
     )
-    checked = _with_header(files).withColumns({"file_fault": file_fault, "file_name": _plain(F.col("file_name"))})
+    checked = _with_header(files).withColumn("file_fault", file_fault)
 
     readable = F.col("file_fault").isNull()
     pieces = F.when(readable, F.split("text", "\n")).otherwise(F.array("csv_text"))
@@ -147,7 +159,14 @@ def _split_lines(files: DataFrame, has_good_name: Column, required: Sequence[str
     if "symbol" in required:
         lines = lines.withColumn("symbol", _cell("symbol"))
         status = status.when(F.get("cells", _position("symbol")) == "", "no_symbol")
-    return lines.withColumn("status", status.otherwise("good"))
+    judged = lines.select("*", once_per_row(status=status.otherwise("good")))
+    texts = judged.select("*", once_per_row(**{name: _cell(name) for name in formats.FIELD_HEADERS}))
+    values = {name: formats.parse_cell(F.col(name), name) for name in formats.FIELD_HEADERS}
+    return texts.withColumns({**values, "raw_text": F.when(_is_rejected(), F.col("line"))})
+
+
+def _is_rejected() -> Column:
+    return ~F.col("status").isin("header", "good")
 
 
 def _with_header(files: DataFrame) -> DataFrame:

@@ -1,119 +1,169 @@
-"""Where bar files are kept: loose in a folder, or packed as rows of a Parquet archive.
+"""Where bar files are kept: in somebody's flat folder, or in the store that downloads fill.
 
-Both present their files as rows of ``file_name``, ``landed_at`` and ``csv_text``, and both add new
-files without touching old ones or ever showing a half-written one.
+Both present their files as rows with ``file_name``, ``landed_at`` and ``csv_text``. Names are listed and
+contents are read in tasks, and a file is opened only if its ``csv_text`` is used.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybars.schemas import FILE_COLUMNS, schema_of
+from daybars.operators.skew import spread
+from daybars.schemas import SHARD_RANGE, schema_of
 from daybars.sources.filesystem import Location
+from daybars.sources.formats import shard_path
+from daybars.sources.scratch import materialize
 from daybars.sources.tables import file_stream, missing_input
 from daybars.sources.versioned import KeyedTable
 
-FILE_SCHEMA = schema_of(FILE_COLUMNS)
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING_SCHEMA = schema_of(("file_name", "landed_at"))
+MANIFEST_SCHEMA = f"{schema_of((*SHARD_RANGE, 'file_name', 'csv_text', 'landed_at'))}, path string"
 
-# Spark does not list names that start like this, so unfinished files can hide behind them.
-HIDDEN_PREFIXES = ("_", ".")
+# Unfinished writes, and the checksums and markers that Hadoop leaves. Any other name is a file like all others.
+SIDE_FILE_PATTERN = r"\..*\.(part|crc)|_SUCCESS|.*\._COPYING_"
 
 FILES_PER_TASK = 1_000
-BYTES_PER_TASK = 64 * 2**20
 
 
 @dataclass(frozen=True)
 class FileFolder:
-    """A flat folder of CSV files, which any other tool can read too."""
+    """A flat folder of CSV files. Spark's own file source would skip empty files and some names."""
 
     location: Location
 
-    def create(self) -> None:
-        """Make the folder if it is not there."""
-        self.location.make_folder()
-
     def files(self) -> DataFrame:
-        """The files that are there now. They are opened only if ``csv_text`` is used."""
+        """The files that are there now."""
+        names = materialize(self._listing(), "file-names")
+        tasks = max(names.count() // FILES_PER_TASK, self.location.spark.sparkContext.defaultParallelism)
+        return names.repartition(tasks).withColumn("csv_text", _content(self.location, F.col("file_name")))
+
+    def stream(self, log: Location, files_per_batch: int | None = None) -> DataFrame:
+        """Each file that is there now, once. A stream that keeps running gets more through ``note_arrivals``."""
+        self.note_arrivals(log, files_per_batch)
+        spark = self.location.spark
+        names = file_stream(spark, LISTING_SCHEMA, files_per_batch and 1).parquet(log.path)
+        spread_out = names.repartition(spark.sparkContext.defaultParallelism)
+        return spread_out.withColumn("csv_text", _content(self.location, F.col("file_name")))
+
+    def note_arrivals(self, log: Location, files_per_batch: int | None = None) -> None:
+        """Add the names that are new to the Parquet table ``log``. Writers must rename files into place."""
+        log.make_folder()
+        known = self.location.spark.read.schema(LISTING_SCHEMA).parquet(log.path)
+        arrivals = self._listing().join(known, "file_name", "left_anti")
+        arrivals.write.option("maxRecordsPerFile", files_per_batch or 0).parquet(log.path, mode="append")
+
+    def _listing(self) -> DataFrame:
         if not self.location.exists():
             raise missing_input(self.location.path)
-        spark, entries = self.location.spark, self._entries()
-        # Left alone, Spark starts a task for every few dozen small files.
-        tasks = max(len(entries) // FILES_PER_TASK, sum(entry.size for entry in entries) // BYTES_PER_TASK)
-        scan = _as_file_rows(spark.read.format("binaryFile").load(self.location.path))
-        files = scan.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
-        # The scan skips files of no bytes, but those are failed downloads that must be seen.
-        empty = [(entry.base_name, entry.mtime, "") for entry in entries if entry.size == 0]
-        return files.union(spark.createDataFrame(empty, FILE_SCHEMA)) if empty else files
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Each file that is not empty, once, when it appears. Writers must rename files into place."""
-        reader = file_stream(self.location.spark, BINARY_FILE_SCHEMA, files_per_batch)
-        return _as_file_rows(reader.format("binaryFile").load(self.location.path))
-
-    def add(self, files: DataFrame) -> None:
-        """Write each ``csv_text`` under its ``file_name``, in parallel, unless that name is taken.
-
-        A file gets its name by a rename after its last byte, so a repeated task does no harm.
-        """
-        uri = self._arrow_uri()
+        uri = self.location.arrow_uri()
 
-        def write_partition(rows: Iterator[Row]) -> None:
+        def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, folder = arrow_fs.FileSystem.from_uri(uri)
-            for file_name, csv_text in rows:
-                target = f"{folder}/{file_name}"
-                if system.get_file_info(target).type == arrow_fs.FileType.NotFound:
-                    unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
-                    with system.open_output_stream(unfinished) as stream:
-                        stream.write(csv_text.encode())
-                    system.move(unfinished, target)
-
-        self.create()
-        files.select("file_name", "csv_text").foreachPartition(write_partition)
-
-    def _entries(self) -> list[arrow_fs.FileInfo]:
-        system, folder = arrow_fs.FileSystem.from_uri(self._arrow_uri())
-        listing = system.get_file_info(arrow_fs.FileSelector(folder))
-        return [entry for entry in listing if entry.is_file and not entry.base_name.startswith(HIDDEN_PREFIXES)]
+            entries = system.get_file_info(arrow_fs.FileSelector(folder))
+            files = [file for file in entries if file.is_file and not re.fullmatch(SIDE_FILE_PATTERN, file.base_name)]
+            names = pa.array((file.base_name for file in files), pa.string())
+            times = pa.array((file.mtime for file in files), pa.timestamp("us", "UTC"))
+            yield from pa.table({"file_name": names, "landed_at": times}).to_batches(FILES_PER_TASK)
 
-    def _arrow_uri(self) -> str:
-        scheme, _, rest = self.location.uri().partition(":")
-        return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+        return self.location.spark.range(1, numPartitions=1).mapInArrow(list_folder, LISTING_SCHEMA)
 
 
 @dataclass(frozen=True)
-class FileArchive:
-    """CSV files packed into Parquet, for markets with too many symbols to list one file for each."""
+class ShardStore:
+    """Downloaded shards and a manifest of them, so that no folder ever has to be listed.
+
+    A shard lies at ``formats.shard_path``, which spreads the files over many subfolders. With ``packed``,
+    new shards are kept in the manifest itself, for storage on which small files are dear. A shard counts
+    once the manifest has it, and is never changed after that.
+    """
 
     location: Location
+    packed: bool = False
+
+    def exists(self) -> bool:
+        """Whether a download has finished here."""
+        return self._manifest().exists()
+
+    def ranges(self) -> DataFrame:
+        """The symbol and date range of every shard."""
+        return self._manifest().read().select(*SHARD_RANGE)
+
+    def lacking(self, ranges: DataFrame) -> DataFrame:
+        """The rows whose symbol and range no shard has."""
+        return ranges.join(self.ranges(), [*SHARD_RANGE], "left_anti") if self.exists() else ranges
+
+    def files(self, ranges: DataFrame | None = None) -> DataFrame:
+        """All shards, or those of these ``ranges``, each with its own symbol and range."""
+        entries = self._manifest().read()
+        if ranges is None:
+            entries = spread(entries)
+        else:
+            cores = self.location.spark.sparkContext.defaultParallelism
+            entries = entries.join(ranges, [*SHARD_RANGE], "left_semi").repartition(cores)
+        return entries.withColumn("csv_text", F.coalesce("csv_text", _content(self.location, F.col("path")))).drop("path")
+
+    def add(self, shards: DataFrame) -> None:
+        """Add the rows of ``render_shards`` whose ranges are new.
+
+        A file gets its name by a rename after its last byte. A repeated task or a restarted job
+        therefore keeps the files that it finds, and only enters them in the manifest.
+        """
+        new, nothing = self.lacking(shards), F.lit(None).cast("string")
+        if self.packed:
+            entries = new.withColumn("path", nothing)
+        else:
+            placed = new.withColumn("path", shard_path(*map(F.col, SHARD_RANGE)))
+            entries = _write_files(placed, self.location).withColumn("csv_text", nothing)
+        self._manifest().upsert(entries.withColumn("landed_at", F.current_timestamp()))
 
-    def create(self) -> None:
-        """Make the archive if it is not there."""
-        self.location.make_folder()
+    def _manifest(self) -> KeyedTable:
+        return KeyedTable(self.location / "manifest", MANIFEST_SCHEMA, sort_by="symbol")
 
-    def files(self) -> DataFrame:
-        """The files that are there now."""
-        return self._table().read()
 
-    def add(self, files: DataFrame) -> None:
-        """Add, all at once or not at all, the files whose names are not taken."""
-        new = files.join(self.files().select("file_name"), "file_name", "left_anti")
-        self._table().upsert(new.withColumn("landed_at", F.current_timestamp()).select(*FILE_COLUMNS))
+def folder_files(location: Location) -> DataFrame:
+    """The files in a folder, be it a flat one or a shard store."""
+    store = ShardStore(location)
+    return store.files() if store.exists() else FileFolder(location).files()
+
+
+def _content(location: Location, path: Column) -> Column:
+    """The text of the file at each relative path, and null for a null path."""
+    uri = location.arrow_uri()
+
+    def read(paths: pa.Array) -> pa.Array:
+        system, folder = arrow_fs.FileSystem.from_uri(uri)
+
+        def read_file(name: str) -> bytes:
+            with system.open_input_stream(f"{folder}/{name}", compression=None) as stream:
+                return stream.read()
 
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.location, FILE_SCHEMA, sort_by="file_name")
+        return pa.array([name and read_file(name) for name in paths.to_pylist()], pa.binary())
 
+    return F.arrow_udf(read, "binary")(path).cast("string")
 
-FileStore = FileFolder | FileArchive
 
+def _write_files(files: DataFrame, location: Location) -> DataFrame:
+    """The rows without their ``csv_text``, which is written to ``path`` as they are computed."""
+    uri = location.arrow_uri()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = arrow_fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for path, csv_text in zip(batch["path"].to_pylist(), batch["csv_text"], strict=True):
+                target = f"{root}/{path}"
+                if system.get_file_info(target).type == arrow_fs.FileType.NotFound:
+                    folder = target.rpartition("/")[0]
+                    system.create_dir(folder)
+                    unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
+                    with system.open_output_stream(unfinished) as stream:
+                        stream.write(csv_text.as_buffer())
+                    system.move(unfinished, target)
+            yield batch.drop_columns("csv_text")
 
-def _as_file_rows(binary_files: DataFrame) -> DataFrame:
-    return binary_files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
+    return files.mapInArrow(write, files.drop("csv_text").schema)

@@ -29,13 +29,16 @@ MEMBER_HEADERS = {"symbol": "wind_code", "sec_name": "sec_name", "sector": "wind
 CSV_SUFFIX = ".csv"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# Bar files have no quoting. A shard whose text would not survive in a cell or a file name has it
-# escaped, and says so with this extra header cell.
+# Bar files have no quoting. A shard with text that would not survive in a cell has its text escaped,
+# and says so with this extra header cell.
 ESCAPED_HEADER = "PERCENT_ESCAPED"
 ESCAPE_PREFIX = "~"
+CELL_BREAK_PATTERN = r"[,\r\n]"
 
-# Symbols that can stand in a shard's name as they are, on any file system.
-PLAIN_SYMBOL_PATTERN = r"\A[A-Za-z0-9][A-Za-z0-9.-]*\z"
+# Symbols that can stand in a shard's name as they are, and the longest name that file systems take.
+NAMEABLE_SYMBOL_PATTERN = r"\A[^_/\x00]+\z"
+MAX_NAME_BYTES = 255
+SUBFOLDER_DIGITS = 2
 SHARD_NAME_PATTERN = r"\A([^_]+)_([^_]+)_([^_]+)\.csv\z"
 
 
@@ -53,9 +56,19 @@ def parse_cell(text: Column, column: str) -> Column:
 
 
 def shard_name(symbol: Column, start: Column, end: Column) -> Column:
-    """``symbol_yyyyMMdd_yyyyMMdd.csv``, with the symbol escaped unless it is plain."""
-    stem = F.when(symbol.rlike(PLAIN_SYMBOL_PATTERN), symbol).otherwise(escape(symbol))
-    return F.concat(F.concat_ws("_", stem, compact_date(start), compact_date(end)), F.lit(CSV_SUFFIX))
+    """``symbol_yyyyMMdd_yyyyMMdd.csv``."""
+    return F.concat(F.concat_ws("_", symbol, compact_date(start), compact_date(end)), F.lit(CSV_SUFFIX))
+
+
+def shard_path(symbol: Column, start: Column, end: Column) -> Column:
+    """Where a store keeps a shard: under its name, in the folder of the first hex digits of the symbol's SHA-256.
+
+    A symbol that no name can hold goes by that whole digest instead, below the folder ``hashed``.
+    """
+    name, digest = shard_name(symbol, start, end), F.sha2(symbol, 256)
+    fits = symbol.rlike(NAMEABLE_SYMBOL_PATTERN) & (F.octet_length(name) <= MAX_NAME_BYTES)
+    stored_name = F.when(fits, name).otherwise(shard_name(digest, start, end))
+    return F.concat_ws("/", F.when(~fits, "hashed"), digest.substr(1, SUBFOLDER_DIGITS), stored_name)
 
 
 def shard_name_parts(file_name: Column) -> tuple[Column, Column, Column]:
@@ -65,9 +78,8 @@ def shard_name_parts(file_name: Column) -> tuple[Column, Column, Column]:
 
 
 def escape(text: Column) -> Column:
-    """Any text, the empty one included, in a form that is safe in a cell and in a shard name."""
-    encoded = F.replace(F.replace(F.url_encode(text), F.lit("_"), F.lit("%5F")), F.lit("*"), F.lit("%2A"))
-    return F.concat(F.lit(ESCAPE_PREFIX), encoded)
+    """Any text, the empty one included, in a form that is safe in a cell."""
+    return F.concat(F.lit(ESCAPE_PREFIX), F.url_encode(text))
 
 
 def unescape(text: Column) -> Column:

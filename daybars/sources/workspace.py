@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from daybars.functions.dates import month_start
 from daybars.period import DateWindow
-from daybars.schemas import BAR_FIELDS, BAR_KEY, schema_of
+from daybars.schemas import BAR_FIELDS, BAR_KEY, SHARD_RANGE, schema_of
 from daybars.sources.bar_files import REJECT_SCHEMA
-from daybars.sources.file_stores import FileArchive, FileFolder, FileStore
+from daybars.sources.file_stores import ShardStore
 from daybars.sources.filesystem import Location
 from daybars.sources.scratch import new_folder
-from daybars.sources.versioned import SnapshotTable, Versions
+from daybars.sources.versioned import KeyedTable, SnapshotTable, Versions
 
 MERGED_COLUMNS = (*BAR_KEY, *BAR_FIELDS, "file_name")
 LIST_COLUMNS = ("sector", "snapshot_date", "symbol", "sec_name")
@@ -22,7 +22,7 @@ LIST_COLUMNS = ("sector", "snapshot_date", "symbol", "sec_name")
 
 @dataclass(frozen=True)
 class Workspace:
-    """The layout of a workspace. With ``packed``, new shards go to an archive instead of loose files."""
+    """The layout of a workspace. With ``packed``, new shards are kept in Parquet instead of as loose files."""
 
     root: Location
     packed: bool = False
@@ -33,9 +33,13 @@ class Workspace:
         return cls(new_folder(spark, "workspace") if path is None else Location(spark, path), packed)
 
     @property
-    def shards(self) -> FileStore:
+    def shards(self) -> ShardStore:
         """The shards that downloads have landed."""
-        return FileArchive(self.root / "packed_shards") if self.packed else FileFolder(self.root / "shards")
+        return ShardStore(self.root / "shards", self.packed)
+
+    def download_plan(self, window: DateWindow) -> KeyedTable:
+        """The shard that the download of one window has set out to fetch for each symbol."""
+        return KeyedTable(self.root / "plans" / _label(window), schema_of(SHARD_RANGE), sort_by="symbol")
 
     def quarantine(self, job: str) -> SnapshotTable:
         """The files and lines that the last run of a job set aside."""
@@ -45,9 +49,15 @@ class Workspace:
         """One stored membership list."""
         return SnapshotTable(self.root / "lists" / edition / quote(scheme, safe=""), schema_of(LIST_COLUMNS))
 
+    def list_for(self, scheme: str, window: DateWindow | None) -> SnapshotTable:
+        """The list that was built for this window, or else the current one, or else that of the latest window."""
+        editions = [window and window.end.isoformat(), "current", (self.root / "lists").last_match("[0-9]*")]
+        stored = (self.member_list(scheme, edition) for edition in editions if edition)
+        return next(filter(SnapshotTable.exists, stored), self.member_list(scheme))
+
     def reports(self, job: str, window: DateWindow) -> Versions:
         """A job's CSV reports for one window."""
-        return Versions(self.root / "reports" / job / f"{window.start:%Y%m%d}-{window.end:%Y%m%d}")
+        return Versions(self.root / "reports" / job / _label(window))
 
     def replace_quotes(self, bars: DataFrame) -> None:
         """Store the merged quote table, partitioned by month and sorted by date."""
@@ -55,6 +65,10 @@ class Workspace:
         # Sorting splits a large month or day between tasks, and keeps each task from writing to every month.
         self._quotes().replace(dated.orderBy("month", "trade_date", "symbol"))
 
+    def has_quotes(self) -> bool:
+        """Whether a merge has finished here."""
+        return self._quotes().exists()
+
     def read_quotes(self, window: DateWindow | None = None) -> DataFrame:
         """The merged quote table, or its bars in ``window``, for which other months are not read."""
         bars = self._quotes().read()
@@ -65,3 +79,7 @@ class Workspace:
 
     def _quotes(self) -> SnapshotTable:
         return SnapshotTable(self.root / "quotes", f"{schema_of(MERGED_COLUMNS)}, month date", ("month",))
+
+
+def _label(window: DateWindow) -> str:
+    return f"{window.start:%Y%m%d}-{window.end:%Y%m%d}"

@@ -4,9 +4,10 @@ from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import SparkSession
 
-from daybars import build_session
+from daybars import Market, build_session
 from daybars.schemas import TABLE_COLUMNS
 from daybars.sources.filesystem import Location
 from tests.awkward_market import awkward_tables
@@ -38,6 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic market of some 200 symbols."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -72,6 +75,20 @@ def stop_before_publishing(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], A
     return stop
 
 
+@pytest.fixture
+def text_reads(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Accumulator:
+    """Counts how often a job reads a row of a table of files."""
+    reads, files = spark.sparkContext.accumulator(0), Market.files
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(Market, "files", lambda *source: files(*source).mapInArrow(count, files(*source).schema))
+    return reads
+
+
 @pytest.fixture
 def like_a_cluster(spark: SparkSession) -> Iterator[None]:
     """Plan as for large data: nothing is small enough to broadcast, and partitions are not merged."""

@@ -92,6 +92,7 @@ def write_files(folder: Path, files: Iterable[dict]) -> str:
     """Write rows of a file table as real files, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
     for file in files:
+        (folder / file["file_name"]).parent.mkdir(exist_ok=True)
         (folder / file["file_name"]).write_bytes(file["csv_text"].encode())
     return str(folder)
 

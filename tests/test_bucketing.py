@@ -33,3 +33,9 @@ def test_a_query_is_unchanged_and_does_not_shuffle_the_bars(spark, awkward_dir,
     assert scan
     assert "Exchange" not in above_scan
     assert_matches_sql(result, awkward_dir, sql)
+
+
+@pytest.mark.usefixtures("stored_bars")
+def test_a_query_on_another_folder_refuses_the_table(spark, empty_dir):
+    with pytest.raises(ValueError, match="holds the bars of"):
+        reports.clean_quotes(spark, empty_dir)

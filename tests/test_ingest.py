@@ -1,10 +1,14 @@
 """Planning, landing, checking and merging shards. The damaged files are made up for these tests."""
 
+import hashlib
+
 import pytest
+from pyspark.sql import functions as F
 
 from daybars import DateWindow
 from daybars.plans import ingest
-from daybars.sources.file_stores import FileArchive, FileFolder
+from daybars.sources.bar_files import render_shards
+from daybars.sources.file_stores import ShardStore
 from daybars.sources.filesystem import Location
 from daybars.sources.workspace import Workspace
 from tests.compare import assert_rows, rows_of
@@ -36,6 +40,8 @@ DIRTY_FILES = [
     shard("B %+_20201001_20201021.csv", "0,refused", header=",ERROR_TEXT"),
     {**shard("C_20201001_20201021.csv"), "csv_text": ""},
     shard("notes.txt", header="hello"),
+    shard(".D_20201001_20201021.csv"),
+    shard("_notes", header="hello"),
 ]
 
 
@@ -66,7 +72,8 @@ def test_the_plan_covers_the_window_and_reaches_the_stored_data(spark, tmp_path)
 @pytest.mark.parametrize("job", [ingest.shard_manifest, ingest.validate_shards, ingest.merge_shards])
 def test_a_folder_gives_the_same_result_as_the_table_and_stays_unchanged(spark, tmp_path, job):
     data_dir = write_tables(tmp_path / "tables", shard_files=DIRTY_FILES)
-    folder = write_files(tmp_path / "my files", DIRTY_FILES)
+    side_files = map(shard, ["_SUCCESS", ".notes.txt.crc", ".5f1c.part"])
+    folder = write_files(tmp_path / "my files", [*DIRTY_FILES, *side_files])
     before = snapshot_of(tmp_path)
     assert_rows(job(spark, data_dir, folder=folder), job(spark, data_dir))
     assert snapshot_of(tmp_path) == before
@@ -83,6 +90,7 @@ def test_a_merge_takes_the_last_line_of_the_latest_shard_and_quarantines_the_res
         ("B %+_20201001_20201021.csv", None, ",ERROR_TEXT\n0,refused\n", "bad_header"),
         ("C_20201001_20201021.csv", None, "", "empty"),
         ("notes.txt", None, "hello\n", "bad_name"),
+        ("_notes", None, "hello\n", "bad_name"),
     ]
     assert_rows(Workspace.open(spark, workspace).quarantine("merge").read(), expected)
 
@@ -91,18 +99,72 @@ def test_a_restart_writes_only_the_shards_that_were_not_finished(spark, feed_dir
     landing = tmp_path / "work" / "shards"
     first = rows_of(ingest.download_and_merge(spark, feed_dir, workspace=str(landing.parent)))
     names = ["A_20201010_20201117.csv", "B_20201019_20201117.csv", "D_20201019_20201117.csv"]
-    assert sorted(path.name for path in landing.iterdir()) == names
+    names = [f"{hashlib.sha256(name[:1].encode()).hexdigest()[:2]}/{name}" for name in names]
+    assert {path.relative_to(landing).as_posix() for path in landing.rglob("*.csv")} == {*names}
     assert (landing / names[2]).read_text() == f"{SHARD_HEADER}\n"
     days = [("A", 2), ("A", 10), ("A", 19), ("A", 48), ("B", 19), ("B", 48)]
     assert [row[:2] for row in first] == [(symbol, october(day)) for symbol, day in days]
 
     # What a run leaves that was stopped in the middle of B's shard.
     stopped = tmp_path / "stopped" / "shards"
-    left = {names[0]: (landing / names[0]).read_text("utf-8"), ".b.part": f"{SHARD_HEADER}\n2020-10-19,B,1"}
+    left = {names[0]: (landing / names[0]).read_text("utf-8"), f"{names[1][:3]}.b.part": f"{SHARD_HEADER}\n2020-10-19,B"}
     write_files(stopped, [{"file_name": name, "csv_text": text} for name, text in left.items()])
     before = snapshot_of(stopped)
     assert_rows(ingest.download_and_merge(spark, feed_dir, workspace=str(stopped.parent)), first)
-    assert {path.name for path, _ in snapshot_of(stopped).items() - before.items()} == set(names[1:])
+    written = {path for path, _ in snapshot_of(stopped).items() - before.items() if path.suffix == ".csv"}
+    assert written == {stopped / name for name in names[1:]}
+
+
+def test_another_run_for_one_window_keeps_to_its_plan(spark, feed_dir, tmp_path, stop_before_publishing):
+    work = tmp_path / "work"
+
+    def csv_files():
+        return {path: changed for path, changed in snapshot_of(work).items() if path.suffix == ".csv"}
+
+    with stop_before_publishing("shards/manifest"):
+        ingest.write_shards(spark, feed_dir, workspace=str(work))
+    before, expected = csv_files(), rows_of(ingest.write_shards(spark, feed_dir))
+    for _ in range(2):
+        assert_rows(ingest.write_shards(spark, feed_dir, workspace=str(work)), expected)
+    assert len(before) == 3 and csv_files() == before
+
+    write_tables(tmp_path / "tables", universe_members=[member("E")])
+    ingest.write_shards(spark, feed_dir, workspace=str(work))
+    assert [path.name for path in csv_files().keys() - before.keys()] == ["E_20201019_20201117.csv"]
+
+
+def test_a_narrower_window_picks_up_corrected_and_new_bars(spark, tmp_path):
+    def download(name, first_day, *feed):
+        data_dir = write_tables(tmp_path / name, universe_members=[member("A")], feed_bars=feed, shard_files=[])
+        window = DateWindow(october(first_day), october(48))
+        return ingest.download_and_merge(spark, data_dir, window, workspace=str(tmp_path / "work"))
+
+    download("before", 19, quote("A", 20), quote("A", 22))
+    merged = download("after", 21, quote("A", 20), quote("A", 22, close_price=7.0), quote("A", 23))
+    assert_rows(merged.select("trade_date", "close_price"), zip(map(october, (20, 22, 23)), (10.0, 7.0, 10.0)))
+
+
+def test_symbols_land_under_their_own_names_where_a_name_can_hold_them(spark, tmp_path):
+    nameable, others = ["^HSI", "A B", "浦" * 27, ".A", "~%5E", "A,B:C"], ["A_B", "A/B", "", "浦" * 90]
+    symbols, landing = nameable + others, tmp_path / "work" / "shards"
+    feed = [quote(symbol, 20) for symbol in symbols]
+    data_dir = write_tables(tmp_path / "tables", universe_members=map(member, symbols), feed_bars=feed, shard_files=[])
+    landed = ingest.write_shards(spark, data_dir, workspace=str(landing.parent))
+    assert {path.name for path in landing.glob("??/*")} == {f"{symbol}_20201019_20201117.csv" for symbol in nameable}
+    for rows in (landed, ingest.backfill_plan(spark, data_dir, folder=str(landing))):
+        assert_rows(rows.select("symbol"), zip(symbols))
+    assert ingest.missing_symbols(spark, data_dir, folder=str(landing)).isEmpty()
+
+
+@pytest.mark.parametrize("job", [ingest.validate_shards, ingest.merge_shards, ingest.upsert_quotes])
+def test_a_job_reads_each_file_once(spark, tmp_path, text_reads, job):
+    job(spark, write_tables(tmp_path, shard_files=DIRTY_FILES, quotes=[])).collect()
+    assert text_reads.value == len(DIRTY_FILES)
+
+
+def test_a_folders_manifest_opens_no_file(spark, tmp_path, capsys):
+    ingest.shard_manifest(spark, str(tmp_path), folder=write_files(tmp_path, DIRTY_FILES)).explain()
+    assert "Python" not in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("packed", [False, True])
@@ -110,17 +172,18 @@ def test_a_later_download_starts_where_the_last_one_ended(spark, feed_dir, tmp_p
     settings = {"workspace": str(tmp_path / "work"), "packed": packed}
     ingest.write_shards(spark, feed_dir, **settings)
     landed = ingest.write_shards(spark, feed_dir, DateWindow(october(60), october(75)), **settings)
-    expected = [(19, 48, 19), (19, 48, 48), (48, 75, 48), (48, 75, 49), (48, 75, 70)]
+    expected = [(48, 75, 48), (48, 75, 49), (48, 75, 70)]
     found = landed.where("symbol = 'B'").select("shard_start", "shard_end", "trade_date")
     assert_rows(found, [tuple(map(october, days)) for days in expected])
 
 
-@pytest.mark.parametrize("store_type", [FileFolder, FileArchive])
-def test_a_store_never_replaces_a_file(spark, tmp_path, store_type):
-    store = store_type(Location(spark, str(tmp_path / "store")))
-    store.add(frame(spark, "shard_files", [shard("a.csv", header="old")]))
-    store.add(frame(spark, "shard_files", [shard("a.csv", header="new"), shard("b.csv", header="new")]))
-    assert_rows(store.files().drop("landed_at"), [("a.csv", "old\n"), ("b.csv", "new\n")])
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_store_never_replaces_a_shard(spark, tmp_path, packed):
+    store = ShardStore(Location(spark, str(tmp_path / "store")), packed)
+    for symbols, status in (("A", "old"), ("AB", "new")):
+        bars = frame(spark, "feed_bars", [quote(symbol, 1, trade_status=status) for symbol in symbols])
+        store.add(render_shards(bars.withColumns(dict.fromkeys(("shard_start", "shard_end"), F.col("trade_date")))))
+    assert_rows(store.files().select("symbol", F.col("csv_text").contains("old")), [("A", True), ("B", False)])
 
 
 def test_an_upsert_that_was_stopped_completes_and_then_changes_nothing(spark, tmp_path, stop_before_publishing):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybars.sources.database import BarDatabase
 from daybars.sources.filesystem import Location
-from daybars.sources.scratch import new_folder
+from daybars.sources.scratch import SHUFFLE_CLEANUP_SETTING, new_folder, temporary_tables
 from daybars.sources.versioned import KeyedTable, SnapshotTable, live_versions
 from tests.compare import assert_rows
 
@@ -61,6 +61,16 @@ def test_live_versions_hold_every_upsert_once_and_stay_few():
         assert len(live) <= 21
 
 
+def test_temporary_tables_go_with_their_block_and_other_folders_stay(spark, tmp_path):
+    cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    with temporary_tables(spark, "trial") as store:
+        [file] = store(spark.range(3, numPartitions=1)).inputFiles()
+        assert Location(spark, file).exists()
+    assert not Location(spark, file).exists() and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == cleanup
+    Location(spark, str(tmp_path)).remove_early()
+    assert tmp_path.exists()
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder():
     cluster = session_with({"spark.master": "yarn", "spark.checkpoint.dir": "hdfs:///shared/"})
     assert new_folder(cluster, "trial").path.startswith("hdfs:///shared/daybars-trial-")

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from daybars.operators.ordering import number_rows
 from daybars.sources.database import BarDatabase
-from daybars.sources.file_stores import FileFolder
+from daybars.sources.file_stores import ShardStore
 from daybars.sources.filesystem import Location
 from tests.compare import assert_rows
-from tests.tables import frame, quote
+from tests.tables import frame, october, quote
 
 
 @pytest.fixture
@@ -31,12 +31,15 @@ def dying_once(tmp_path_factory):
 
 
 def test_every_file_is_written_whole_and_once(spark, tmp_path, dying_once):
-    files = spark.range(400).select(
-        F.format_string("%d.csv", "id").alias("file_name"), F.repeat(F.lit("line\n"), 500).alias("csv_text")
+    shards = spark.range(400).select(
+        F.col("id").cast("string").alias("symbol"),
+        *(F.lit(october(1)).alias(name) for name in ("shard_start", "shard_end")),
+        F.format_string("%d_20201001_20201001.csv", "id").alias("file_name"),
+        F.repeat(F.lit("line\n"), 500).alias("csv_text"),
     )
-    folder = FileFolder(Location(spark, str(tmp_path)))
-    folder.add(dying_once(files))
-    assert_rows(folder.files().drop("landed_at"), files)
+    store = ShardStore(Location(spark, str(tmp_path)))
+    store.add(dying_once(shards))
+    assert_rows(store.files().drop("landed_at"), shards)
 
 
 def test_every_bar_reaches_the_database_once(spark, dying_once):
