@@ -3,19 +3,22 @@
 A run is broken by a stored bar that does not belong in it, never by an absent date.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybars.functions.bars import is_broken_limit_up, is_limit_up, is_trading, symbol_history
+from daybars.functions.dates import month_start
 
 
-def with_heights(bars: DataFrame, belongs: Column) -> DataFrame:
+def with_heights(bars: DataFrame, belongs: Column, history: WindowSpec | None = None) -> DataFrame:
     """Place each bar in the runs of bars for which ``belongs`` holds.
 
     ``height`` is its position in its run, from 1, or 0 outside any. ``run`` tells a symbol's runs apart.
+    Runs are sought within ``history``, by default all of a symbol's bars.
     """
-    numbered = bars.withColumn("bar_seq", F.row_number().over(symbol_history()))
-    last_break = F.max(F.when(belongs, 0).otherwise(F.col("bar_seq"))).over(symbol_history())
+    history = history or symbol_history()
+    numbered = bars.withColumn("bar_seq", F.row_number().over(history))
+    last_break = F.max(F.when(belongs, 0).otherwise(F.col("bar_seq"))).over(history)
     return numbered.withColumn("run", last_break).withColumn("height", F.col("bar_seq") - F.col("run"))
 
 
@@ -25,17 +28,33 @@ def run_members(bars: DataFrame, belongs: Column, describe: Column) -> DataFrame
     return with_heights(described, belongs).where(F.col("height") > 0)
 
 
-def streak_standings(bars: DataFrame) -> DataFrame:
-    """Per symbol: its last date, the limit-up streak open on it, its longest streak and its limit-ups."""
-    return (
-        with_heights(bars, is_limit_up())
-        .groupBy("symbol")
-        .agg(
-            F.max("trade_date").alias("last_date"),
-            F.max_by("height", "trade_date").alias("open_run"),
-            F.max("height").alias("longest_run"),
-            F.count_if(is_limit_up()).cast("int").alias("limit_ups"),
-        )
+def monthly_runs(bars: DataFrame) -> DataFrame:
+    """Per symbol and month: its bars and limit-ups, and its ``leading``, ``trailing`` and ``longest`` run of those."""
+    dated = bars.withColumn("month", month_start(F.col("trade_date")))
+    placed = with_heights(dated, is_limit_up(), Window.partitionBy("symbol", "month").orderBy("trade_date"))
+    return placed.groupBy("symbol", "month").agg(
+        F.max("trade_date").alias("last_date"),
+        F.max("bar_seq").alias("bars"),
+        F.count_if(F.col("run") == 0).cast("int").alias("leading"),
+        F.max_by("height", "trade_date").alias("trailing"),
+        F.max("height").alias("longest"),
+        F.count_if(is_limit_up()).cast("int").alias("limit_ups"),
+    )
+
+
+def streak_standings(months: DataFrame) -> DataFrame:
+    """From ``monthly_runs``, per symbol: its last date, the streak open on it, its longest and its limit-ups."""
+    in_order = Window.partitionBy("symbol").orderBy("month")
+    bars_so_far = F.sum("bars").over(in_order)
+    last_break = F.when(F.col("trailing") < F.col("bars"), bars_so_far - F.col("trailing")).otherwise(0)
+    placed = months.withColumns({"bars_before": bars_so_far - F.col("bars"), "last_break": last_break})
+    break_before = F.max("last_break").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    chained = placed.withColumn("carried_in", F.col("bars_before") - F.coalesce(break_before, F.lit(0)))
+    return chained.groupBy("symbol").agg(
+        F.max("last_date").alias("last_date"),
+        (F.sum("bars") - F.max("last_break")).cast("int").alias("open_run"),
+        F.max(F.greatest("longest", F.col("carried_in") + F.col("leading"))).cast("int").alias("longest_run"),
+        F.sum("limit_ups").cast("int").alias("limit_ups"),
     )
 
 

@@ -6,12 +6,16 @@ so the same holds on object stores. One job at a time may write to a location.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from daybars.functions.dates import month_start
 from daybars.sources.filesystem import Location
 
 MARKER_SUFFIX = ".done"
@@ -74,12 +78,14 @@ class KeyedTable(Versions):
     it, every 64th the 63 before it, and so on, so the number of folders to read grows with the
     logarithm of the number of upserts.
 
-    Files are sorted by ``sort_by``, which lets filters on that column skip most of each file.
+    Files are sorted by ``sort_by``, which lets filters on that column skip most of each file. With
+    ``by_month`` that column is a date, and each version has a folder for each of its months.
     """
 
     schema: str
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
     sort_by: str = "trade_date"
+    by_month: bool = False
 
     def upsert(self, changes: DataFrame, number: int | None = None) -> None:
         """Store ``changes`` as version ``number``, by default the next. Repeating the last is a no-op."""
@@ -91,16 +97,21 @@ class KeyedTable(Versions):
         still_live = live_versions(latest + 1)
         if absorbed := [older for older in live_versions(latest) if older not in still_live]:
             changes = changes.unionByName(self._scan(absorbed))
+        folders = {"month": month_start(F.col(self.sort_by))} if self.by_month else {}
+        rows = self.combine(changes).withColumns(folders).sortWithinPartitions(*folders, self.sort_by)
         with self.new_version() as folder:
-            self.combine(changes).sortWithinPartitions(self.sort_by).write.parquet(folder.path)
+            rows.write.partitionBy(*folders).parquet(folder.path)
 
-    def read(self, number: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, number: int | None = None, keys: DataFrame | None = None, months_of: Iterable[date] | None = None
+    ) -> DataFrame:
         """The table as of version ``number``, by default the newest. Version 0 is empty.
 
         ``keys`` holds some of the key columns. Rows that match none are dropped before combining.
+        Of a table ``by_month``, only the months of the days in ``months_of`` are opened.
         """
         numbers = live_versions(self.latest() if number is None else number)
-        stored = self._scan(numbers)
+        stored = self._scan(numbers, months_of)
         rows = stored if keys is None else stored.join(keys.distinct(), keys.columns)
         return (self.combine(rows) if len(numbers) > 1 else rows).select(stored.columns)
 
@@ -108,9 +119,14 @@ class KeyedTable(Versions):
         """The rows in one version: those of its upsert, combined with any versions that it absorbed."""
         return self._scan([number])
 
-    def _scan(self, numbers: list[int]) -> DataFrame:
-        paths = [self.folder(number).path for number in numbers]
-        return self.location.spark.read.schema(self.schema).parquet(*paths)
+    def _scan(self, numbers: list[int], months_of: Iterable[date] | None = None) -> DataFrame:
+        spark, paths = self.location.spark, [self.folder(number).path for number in numbers]
+        if not (self.by_month and paths):
+            return spark.read.schema(self.schema).parquet(*paths)
+        rows = reduce(DataFrame.union, map(spark.read.schema(f"{self.schema}, month date").parquet, paths))
+        if months_of is not None:
+            rows = rows.where(F.col("month").isin(sorted({day.replace(day=1) for day in months_of})))
+        return rows.drop("month")
 
 
 def live_versions(number: int) -> list[int]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybars.functions.bars import is_limit_up
-from daybars.operators.runs import streak_standings
+from daybars.operators.runs import monthly_runs, streak_standings
 from daybars.operators.working_set import latest_per_key, without_special_treatment
 from daybars.schemas import BAR_KEY, DELIVERY_ORDER, schema_of
 from daybars.sources.filesystem import Location
@@ -14,6 +14,7 @@ from daybars.streaming.quotes import CurrentBars
 
 SIGHTING_SCHEMA = "held boolean, first_seen_at timestamp, last_seen_at timestamp, sightings bigint"
 ALERT_SCHEMA = "symbol string, trade_date date, seen_at timestamp, batch_no int"
+MONTH_SCHEMA = "symbol string, month date, last_date date, bars int, leading int, trailing int, longest int, limit_ups int"
 STANDING_SCHEMA = "symbol string, last_date date, open_run int, longest_run int, limit_ups int"
 
 
@@ -58,18 +59,23 @@ class LimitUpAlerts(LiveTable):
 
 
 class OpenStreaks(LiveTable):
-    """Each share's open and longest streak. The symbols that a batch touches are measured anew."""
+    """Each share's open and longest streak.
+
+    A batch sums up anew only the months that it touches, and then chains its symbols' monthly summaries.
+    """
 
     def __init__(self, location: Location, industry: DataFrame) -> None:
         super().__init__(location)
         self._industry = industry
         self._bars = CurrentBars(location, ("limit_flag",))
+        self._months = ResultTable(location / "months", MONTH_SCHEMA, keys=("symbol", "month"))
         self._standings = ResultTable(location / "streaks", STANDING_SCHEMA, keys=("symbol",))
         self.reads = self._bars.reads
 
     def update(self, batch: DataFrame, number: int) -> None:
         self._bars.update(batch, number)
-        self._standings.replace_rows(streak_standings(self._bars.histories_touched_by(number)), number)
+        self._months.replace_rows(monthly_runs(self._bars.months_touched_by(number)), number)
+        self._standings.replace_rows(streak_standings(self._months.touched_by(number, "symbol")), number)
 
     def read(self) -> DataFrame:
         return without_special_treatment(self._standings.read(), self._industry)

@@ -1,6 +1,7 @@
 """Running a stream into stored tables."""
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,10 +63,17 @@ class ResultTable:
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_no")
 
+    def touched_by(self, number: int, key: str) -> DataFrame:
+        """All rows that share their ``key`` column with a row that a batch may have replaced."""
+        keys = self._table.written_by(number).select(key) if number > 1 else None
+        return self._table.read(number, keys).drop("batch_no")
 
-def on_dates_of(rows: DataFrame, batch: DataFrame, column: str = "trade_date") -> DataFrame:
-    """The rows whose date occurs in the batch.
 
-    The calendar bounds these dates. They are collected because only literals let a scan skip data.
-    """
-    return rows.where(F.col(column).isin([day for (day,) in batch.select(column).distinct().collect()]))
+def dates_of(batch: DataFrame, column: str = "trade_date") -> list[date]:
+    """The calendar bounds a batch's dates. They are collected because only literals let a scan skip data."""
+    return [day for (day,) in batch.select(column).distinct().collect()]
+
+
+def on_dates_of(rows: DataFrame, batch: DataFrame, column: str = "trade_date") -> DataFrame:
+    """The rows whose date occurs in the batch."""
+    return rows.where(F.col(column).isin(dates_of(batch, column)))

@@ -7,11 +7,13 @@ from daybars.functions.bars import clean_field
 from daybars.operators.shards import latest_lines
 from daybars.operators.skew import spread
 from daybars.operators.working_set import latest_per_key
+from daybars.plans.together import run_together
 from daybars.schemas import BAR_FIELDS, BAR_KEY, DELIVERY_ORDER, SHARD_ORDER, schema_of
 from daybars.sources.bar_files import REJECT_SCHEMA, BarFiles
 from daybars.sources.filesystem import Location
+from daybars.sources.scratch import temporary_tables
 from daybars.sources.versioned import KeyedTable
-from daybars.streaming.live_table import LiveTable, on_dates_of
+from daybars.streaming.live_table import LiveTable, dates_of
 
 
 class CurrentBars(LiveTable):
@@ -24,6 +26,7 @@ class CurrentBars(LiveTable):
             location / "bars",
             f"{schema_of(self.reads)}, deliveries bigint",
             lambda rows: latest_per_key(rows, BAR_KEY, DELIVERY_ORDER, deliveries=F.sum("deliveries")),
+            by_month=True,
         )
 
     def update(self, batch: DataFrame, number: int) -> None:
@@ -38,13 +41,15 @@ class CurrentBars(LiveTable):
         written = self._bars.written_by(number).drop("deliveries")
         if number == 1:
             return written.limit(0), written
-        earlier = self._bars.read(number - 1, keys=written.select(*BAR_KEY)).drop("deliveries")
-        before = on_dates_of(earlier, written)
+        days = dates_of(written)
+        earlier = self._bars.read(number - 1, written.select(*BAR_KEY), months_of=days)
+        before = earlier.where(F.col("trade_date").isin(days)).drop("deliveries")
         return before, latest_per_key(before.unionByName(written), BAR_KEY, DELIVERY_ORDER)
 
-    def histories_touched_by(self, number: int) -> DataFrame:
-        """All bars of the symbols that a batch may have changed."""
-        return self._bars.read(number, keys=self._bars.written_by(number).select("symbol") if number > 1 else None)
+    def months_touched_by(self, number: int) -> DataFrame:
+        """All bars of the symbols that a batch may have changed, in the months in which it may have."""
+        written = self._bars.written_by(number)
+        return self._bars.read(number, written.select("symbol"), dates_of(written)) if number > 1 else written
 
 
 class MergedShards(LiveTable):
@@ -58,9 +63,13 @@ class MergedShards(LiveTable):
         self._rejects = KeyedTable(location / "quarantine", REJECT_SCHEMA, sort_by="file_name")
 
     def update(self, batch: DataFrame, number: int) -> None:
-        files = BarFiles.shards(spread(batch))
-        self._rejects.upsert(files.rejects(), number)
-        self._bars.upsert(files.bars(*SHARD_ORDER), number)
+        with temporary_tables(batch.sparkSession, "shard-batch") as store:
+            files = BarFiles.shards(spread(batch)).parse_once(store, *BAR_KEY, *BAR_FIELDS, *SHARD_ORDER)
+            run_together(
+                batch.sparkSession,
+                lambda: self._rejects.upsert(files.rejects(), number),
+                lambda: self._bars.upsert(files.bars(*SHARD_ORDER), number),
+            )
 
     def read(self) -> DataFrame:
         return self._bars.read().drop("shard_end", "line_no")

@@ -67,11 +67,16 @@ def test_shards_in_a_folder_are_read_once_however_old(spark, tmp_path):
     write_files(folder, [shard("A_20201001_20201030.csv", shard_line("A", 20, close=2.0), "cut")])
     assert_rows(ingest(), [(october(20), 2.0)])
     older = shard("A_20201001_20201020.csv", shard_line("A", 19, close=1.0), shard_line("A", 20, close=1.0))
-    write_files(folder, [older])
+    write_files(folder, [older, {"file_name": "B_20201001_20201020.csv", "csv_text": ""}, shard("_stray", header="x")])
     os.utime(folder / older["file_name"], (1e9, 1e9))
     assert_rows(ingest(), [(october(19), 1.0), (october(20), 2.0)])
     rejects = MergedShards(Location(spark, str(work / "live" / "merged_shards"))).rejects()
-    assert_rows(rejects, [("A_20201001_20201030.csv", 3, "cut", "bad_width")])
+    expected = [
+        ("A_20201001_20201030.csv", 3, "cut", "bad_width"),
+        ("B_20201001_20201020.csv", None, "", "empty"),
+        ("_stray", None, "x\n", "bad_name"),
+    ]
+    assert_rows(rejects, expected)
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
@@ -131,3 +136,32 @@ def test_a_late_bar_splits_a_streak_and_its_correction_joins_it(spark, tmp_path,
     for number, (batch, standing) in enumerate(batches, start=1):
         live.update(frame(spark, "quotes", batch), number)
         assert_rows(live.read(), [("A", october(4), *standing)])
+
+
+def test_late_bars_split_and_join_a_streak_across_months(spark, tmp_path, industry):
+    live = OpenStreaks(Location(spark, str(tmp_path)), industry)
+    batches = [
+        ([quote("A", -2), *(quote("A", day, limit_flag=1) for day in (-1, 0, 32, 33, 34))], (5, 5, 5)),
+        ([quote("A", 15)], (3, 3, 5)),
+        ([quote("A", 15, limit_flag=1), quote("A", 33)], (1, 4, 5)),
+    ]
+    for number, (batch, standing) in enumerate(batches, start=1):
+        live.update(frame(spark, "quotes", batch), number)
+        assert_rows(live.read(), [("A", october(34), *standing)])
+
+
+@pytest.mark.parametrize(
+    ("table", "expected"),
+    [
+        (OpenStreaks, [("A", october(32), 2, 2, 2)]),
+        (SectorBreadth, [("metals", october(31), 1, 0, 0, 1.0), ("metals", october(32), 0, 0, 1, 1.0)]),
+    ],
+)
+def test_a_batch_opens_no_bars_of_other_months(spark, tmp_path, industry, table, expected):
+    live = table(Location(spark, str(tmp_path)), industry)
+    live.update(frame(spark, "quotes", [quote("A", 31, limit_flag=1), quote("A", 32)]), 1)
+    # Deliberately damaged, so that any attempt to read it fails.
+    [october_bars] = tmp_path.glob("bars/*/month=2020-10-01/*.parquet")
+    october_bars.write_bytes(b"not Parquet")
+    live.update(frame(spark, "quotes", [quote("A", 32, limit_flag=1, chg=0.0)]), 2)
+    assert_rows(live.read(), expected)
