@@ -3,49 +3,20 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybars.analysis import Analysis, named_queries, parameters_of
 from daybars.conventions import SCHEMES
-from daybars.period import DateWindow, parse_day
-from daybars.plans import (
-    bucketing,
-    database_load,
-    exchange,
-    history,
-    ingest,
-    learning,
-    limit_history,
-    lists,
-    nightly,
-    quality,
-    reports,
-    requests,
-    streams,
-)
+from daybars.period import parse_day
+from daybars.plans import bucketing, exchange
 from daybars.session import build_session
 from daybars.sources.csv_tables import write_csv
 from daybars.sources.database import BarDatabase
 
-Query = Callable[..., DataFrame]
-
-QUERY_MODULES = (
-    reports,
-    nightly,
-    ingest,
-    database_load,
-    lists,
-    quality,
-    requests,
-    history,
-    limit_history,
-    streams,
-    learning,
-)
-
 # The options that stand for each parameter of a query.
 OPTIONS = {
     "window": {
@@ -55,7 +26,7 @@ OPTIONS = {
     "day": {"--day": {"type": parse_day, "default": "", "help": "yyyyMMdd or yyyy-MM-dd; default: today"}},
     "train_until": {"--train-until": {"type": parse_day, "required": True, "help": "last day to learn from"}},
     "sector": {"--sector": {"required": True, "help": "a sector's label"}},
-    "sectors": {"--sectors": {"nargs": "+", "help": "the industries to show as columns"}},
+    "sectors": {"--sectors": {"nargs": "+", "help": "the industries to show as columns; default: all"}},
     "symbols": {"--symbols": {"nargs": "*", "help": "the symbols to cover; default: all"}},
     "folder": {"--folder": {"help": "read CSV files from this folder instead of their table"}},
     "workspace": {"--workspace": {"required": True, "help": "where results are stored and resumed from"}},
@@ -63,10 +34,12 @@ OPTIONS = {
     "merged": {"--merged": {"action": "store_true", "help": "report on the workspace's merged quotes"}},
     "files_per_batch": {"--files-per-batch": {"type": int, "help": "input files per micro-batch"}},
     "group_size": {"--group-size": {"type": int, "help": "symbols per group"}},
+    "min_score": {"--min-score": {"type": float, "help": "least score to report; 0 ranks all bars"}},
     "database": {
         "--jdbc-url": {"help": "default: an in-memory database that ends with the run"},
         "--jdbc-table": {"default": BarDatabase.table, "help": "default: %(default)s"},
         "--jdbc-properties": {"type": Path, "help": "JSON file of connection properties, such as the login"},
+        "--jdbc-text-width": {"type": int, "default": BarDatabase.text_width, "help": "longest text; default: %(default)s"},
     },
 }
 
@@ -77,18 +50,6 @@ WRITERS = {
 }
 
 
-def named_queries() -> dict[str, Query]:
-    """The functions of the plan modules that take a session and a folder of tables."""
-    return {
-        name: function
-        for module in QUERY_MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
-
-
 def build_parser() -> argparse.ArgumentParser:
     """A command for each named query, and for the three jobs that return no rows."""
     parser = argparse.ArgumentParser(prog="daybars", description="Daily share analytics on Apache Spark.")
@@ -99,13 +60,13 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(query)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder of the input tables")
-        for parameter in _parameters(query):
+        for parameter in parameters_of(query):
             for flag, settings in OPTIONS[parameter].items():
                 command.add_argument(flag, **settings)
         command.add_argument("--output", help="new folder for the whole result; default: show its first rows")
         command.add_argument("--format", choices=WRITERS, default="csv")
         command.add_argument("--sorted", action="store_true", help="sort the output by its columns in turn")
-        command.set_defaults(run=partial(_run_query, query))
+        command.set_defaults(run=partial(_run_query, name))
 
     command = commands.add_parser("import_csv", help="Turn merged-quote and list CSV files into input tables.")
     command.add_argument("data_dir", help="folder for the new tables")
@@ -138,13 +99,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"daybars: {error}\n")
 
 
-def _parameters(query: Query) -> list[str]:
-    return list(inspect.signature(query).parameters)[2:]
-
-
-def _run_query(query: Query, spark: SparkSession, args: argparse.Namespace) -> None:
-    given = {name: _argument(name, spark, args) for name in _parameters(query)}
-    result = query(spark, args.data_dir, **{name: value for name, value in given.items() if value is not None})
+def _run_query(name: str, spark: SparkSession, args: argparse.Namespace) -> None:
+    analysis = Analysis(spark, args.data_dir, getattr(args, "start", None), getattr(args, "end", None))
+    given = {key: _argument(key, spark, args) for key in parameters_of(named_queries()[name]) if key != "window"}
+    result = analysis.run(name, **{key: value for key, value in given.items() if value is not None})
     if args.sorted or not args.output:
         result = result.orderBy(result.columns)
     if args.output:
@@ -155,11 +113,10 @@ def _run_query(query: Query, spark: SparkSession, args: argparse.Namespace) -> N
 
 def _argument(name: str, spark: SparkSession, args: argparse.Namespace) -> object:
     """A parameter's value from the options, or None to leave it at the query's default."""
-    if name == "window":
-        return DateWindow.parse(args.start, args.end)
     if name == "database":
         properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
-        return BarDatabase(spark, args.jdbc_url, args.jdbc_table, properties) if args.jdbc_url else None
+        database = BarDatabase(spark, args.jdbc_url, args.jdbc_table, properties, text_width=args.jdbc_text_width)
+        return database if args.jdbc_url else None
     if name == "symbols" and args.symbols is not None:
         return spark.createDataFrame([(symbol,) for symbol in args.symbols], "symbol string")
     return getattr(args, name)

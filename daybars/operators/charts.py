@@ -12,6 +12,9 @@ from daybars.operators.breadth import COUNTS, MEASURES
 
 SERIES_KEY = ("scope_kind", "sector", "measure")
 
+# Spark's own limit for a pivot.
+MAX_COLUMNS = 10_000
+
 
 def trading_dates(bars: DataFrame) -> DataFrame:
     """The dates that have a trading bar, with their axis labels."""
@@ -26,11 +29,20 @@ def distinct_sectors(sector_bars: DataFrame, industry: DataFrame) -> DataFrame:
     return listed.unionByName(traded).groupBy("sector").agg(F.bool_or("in_report").alias("in_report"))
 
 
+def sector_labels(industry: DataFrame) -> list[str]:
+    """The industries of a list, in order, to become columns."""
+    labels = sorted(row.sector for row in industry.select("sector").dropna().distinct().take(MAX_COLUMNS + 1))
+    if len(labels) > MAX_COLUMNS:
+        raise ValueError(f"the list has more than {MAX_COLUMNS} industries; name those that are to be compared")
+    return labels
+
+
 def sector_pivot(sector_breadth: DataFrame, sectors: Sequence[str]) -> DataFrame:
     """One row per date and measure, one column per named industry; null where it did not trade."""
     cells = _one_row_per_measure(sector_breadth, "trade_date", "sector")
     columns = [F.max(F.when(F.col("sector") == name, F.col("value"))).alias(name) for name in sectors]
-    return cells.groupBy("trade_date", "measure").agg(*columns)
+    keys = "trade_date", "measure"
+    return cells.groupBy(*keys).agg(*columns) if columns else cells.select(*keys).distinct()
 
 
 def scope_points(scope_breadth: DataFrame) -> DataFrame:

@@ -166,7 +166,11 @@ def trading_dates(spark: SparkSession, data_dir: str, window: DateWindow = STUDY
 def sector_pivot(
     spark: SparkSession, data_dir: str, window: DateWindow = STUDY_WINDOW, sectors: Sequence[str] = INDUSTRIES
 ) -> DataFrame:
-    """Date-by-industry matrices of turnover and of rising, falling and flat counts."""
+    """Date-by-industry matrices of turnover and of rising, falling and flat counts.
+
+    With no ``sectors``, every industry of the list gets a column, in the order of the labels.
+    """
+    sectors = sectors or charts.sector_labels(Market(spark, data_dir, window).industry)
     return charts.sector_pivot(sector_breadth(spark, data_dir, window), sectors)
 
 

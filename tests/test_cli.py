@@ -9,7 +9,7 @@ import pytest
 from daybars import cli
 from daybars.sources.database import BarDatabase
 from tests.compare import assert_rows
-from tests.tables import member, quote, shard, shard_line, write_files, write_tables
+from tests.tables import TRADING, member, quote, shard, shard_line, write_files, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -67,10 +67,10 @@ def test_from_loose_csv_files_to_reports(run, tmp_path):
 
 
 def test_the_caller_supplies_the_database(spark, run, tmp_path):
-    files = [shard("A.csv", shard_line("A", 1))]
+    files = [shard("A.csv", shard_line("A", 1).replace(TRADING, "x" * 5000))]
     data_dir = write_tables(tmp_path, universe_members=[member("A")], symbol_files=files)
     url, properties = "jdbc:derby:memory:command_line", tmp_path / "connection.json"
     properties.write_text(json.dumps({"create": "true"}))
     connection = ("--jdbc-url", url, "--jdbc-table", "history", "--jdbc-properties", properties)
-    run("load_universe_in_groups", data_dir, *connection, "--workspace", tmp_path / "work")
+    run("load_universe_in_groups", data_dir, *connection, "--jdbc-text-width=5000", "--workspace", tmp_path / "work")
     assert BarDatabase(spark, url, "history").read().count() == 1
