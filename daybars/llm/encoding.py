@@ -2,20 +2,20 @@
 
 import codecs
 import json
-import re
 import string
-from array import array
 from functools import lru_cache
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from daybars.llm.words import from_bytes, text_bytes, translate
+from daybars.llm.words import from_bytes, hash_strings, offsets_of, text_bytes, translate
 
-REMEMBERED_PIECES = 1_000_000
-LONGEST_REMEMBERED_PIECE = 48
+# Known pieces are found through a table of this many slots, and forgotten when they fill this many bytes.
+SLOTS = 2**22
+MEMORY_BYTES = 32 * 2**20
 
 # Classes of bytes. A piece may start at a byte whose class, shifted by two bits, the byte before it has.
 SPACE, STOP, VISIBLE, LETTER = 1, 2, 4, 8
@@ -27,11 +27,13 @@ BYTE_CLASSES[[*string.ascii_letters.encode()]] |= LETTER
 BYTE_CLASSES[[ord(mark) for mark in string.punctuation if mark not in "<|>[]_"]] |= STOP
 
 # A word of Latin-1 letters, which the tokenizer's own splitting would leave in one piece.
-PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])+")
+PLAIN_WORD_PATTERN = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # A byte-level vocabulary writes a visible Latin-1 byte as itself, and the others as U+0100 onwards.
 _stand_ins = count(0x100)
-BYTE_SYMBOLS = "".join(chr(byte if chr(byte).isprintable() and byte != 0x20 else next(_stand_ins)) for byte in range(256))
+BYTE_SYMBOLS = "".join(
+    symbol if symbol.isprintable() and symbol != " " else chr(next(_stand_ins)) for symbol in map(chr, range(256))
+)
 
 
 class Encoder:
@@ -47,8 +49,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.may_cut = _is_plain_byte_level(json.loads(definition))
-        self.merge = self.tokenizer.model.tokenize
-        self.known: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets at which the texts start."""
@@ -62,22 +63,35 @@ class Encoder:
         ids, piece_offsets = text_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
         return ids.view(np.uint32), piece_offsets[np.searchsorted(cuts, text_offsets)] // 4
 
-    def _packed_ids(self, distinct_pieces: pa.Array) -> pa.Array:
-        pieces = distinct_pieces.to_numpy(zero_copy_only=False)
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        recall = self.known.get
-        return pa.array([recall(piece) or self._encode_piece(piece) for piece in pieces], pa.large_binary())
-
-    def _encode_piece(self, piece: bytes) -> bytes:
-        if self.may_cut and PLAIN_WORD.fullmatch(piece):
-            ids = [token.id for token in self.merge(codecs.charmap_decode(piece, "strict", BYTE_SYMBOLS)[0])]
-        else:
-            ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
-        if len(piece) <= LONGEST_REMEMBERED_PIECE:
-            self.known[piece] = packed
-        return packed
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, as bytes. A slot only suggests a known piece; the bytes must agree."""
+        if self.known_pieces.nbytes + self.known_ids.nbytes > MEMORY_BYTES:
+            self._forget()
+        slots = (hash_strings(pieces) % SLOTS).view(np.int64)
+        entries = self.slots[slots]
+        unknown = np.flatnonzero(pc.not_equal(self.known_pieces.take(entries), pieces))
+        entries[unknown] = len(self.known_pieces) + np.arange(len(unknown))
+        new_pieces = pieces.take(unknown).cast(pa.binary())
+        self.known_ids = pa.concat_arrays([self.known_ids, self._tokenize(new_pieces)])
+        self.known_pieces = pa.concat_arrays([self.known_pieces, new_pieces])
+        self.slots[slots] = entries
+        return self.known_ids.take(entries).cast(pa.large_binary())
+
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        is_plain = np.asarray(pc.match_substring_regex(pieces.view(pa.string()), PLAIN_WORD_PATTERN)) & self.may_cut
+        merge, encode = self.tokenizer.model.tokenize, self.tokenizer.encode
+        ids = [
+            [token.id for token in merge(codecs.charmap_decode(piece, "strict", BYTE_SYMBOLS)[0])]
+            if plain
+            else encode(piece.decode(), add_special_tokens=False).ids
+            for piece, plain in zip(pieces.to_numpy(zero_copy_only=False), is_plain.tolist(), strict=True)
+        ]
+        packed = np.fromiter(chain.from_iterable(ids), np.uint32)
+        return from_bytes(packed, offsets_of([*map(len, ids)]) * packed.itemsize).cast(pa.binary())
+
+    def _forget(self) -> None:
+        self.slots = np.zeros(SLOTS, np.int32)
+        self.known_pieces = self.known_ids = pa.array([b""])
 
 
 @lru_cache(maxsize=1)
