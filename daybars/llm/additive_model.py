@@ -16,8 +16,8 @@ PAIR_BINS = 16
 LEARNING_RATE = 0.1
 # Added to each leaf's curvature, this keeps a leaf with few rows near zero.
 LEAF_PENALTY = 1.0
-# A tree must gain this much chi-square per cut. Boosting ends once none does.
-MIN_GAIN = 5.0
+# A tree, and a second cut in it, must each gain this much chi-square. Boosting ends once none does.
+MIN_GAIN = 1.0
 
 # From histograms of gradient and curvature to the tree's gain over its cost, and its value in each bin.
 Grower = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray]]
@@ -114,7 +114,7 @@ def _quadrants(gradient: np.ndarray, curvature: np.ndarray) -> tuple[float, np.n
     gains = _fit(corner) + _fit(top - corner) + _fit(left - corner) + _fit(whole - top - left + corner) - _fit(whole)
     row, column = np.unravel_index(gains.argmax(), gains.shape)
     rows, columns = np.indices(gains.shape)
-    return float(gains.max()) - 3 * MIN_GAIN, _leaf_values(2 * (rows > row) + (columns > column), gradient, curvature)
+    return float(gains.max()) - MIN_GAIN, _leaf_values(2 * (rows > row) + (columns > column), gradient, curvature)
 
 
 def _fit(sums: np.ndarray) -> np.ndarray:
