@@ -41,8 +41,8 @@ MIN_SUPPORT = 4
 # Each voter, and the label that it votes for.
 SIDES = {
     **{f"{amount}_{name}": 1 for name in (*GRADES, "insult", "profanity") for amount in ("some", "more")},
-    **dict.fromkeys((*PATTERNS, "many_cues", "dense_cues"), 1),
-    **dict.fromkeys(("some_courtesy", "more_courtesy", "sparse_cues"), 0),
+    **dict.fromkeys((*PATTERNS, "two_cues", "three_cues", "dense_cues"), 1),
+    **dict.fromkeys(("some_courtesy", "more_courtesy", "no_cues"), 0),
 }
 
 
@@ -76,9 +76,10 @@ class Voters:
             **{f"some_{name}": count >= 1 for name, count in hits.items()},
             **{f"more_{name}": count >= 2 for name, count in hits.items()},
             **{name: np.asarray(pc.match_substring_regex(texts, pattern)) for name, pattern in PATTERNS.items()},
-            "many_cues": cues >= 4,
-            "dense_cues": 50 * cues > terms.counts,
-            "sparse_cues": 200 * cues < terms.counts,
+            "no_cues": cues == 0,
+            "two_cues": cues >= 2,
+            "three_cues": cues >= 3,
+            "dense_cues": 200 * (cues - 1) > terms.counts,
         }
         return np.column_stack([votes[name] for name in SIDES]).astype(np.int8)
 

@@ -47,7 +47,7 @@ def test_the_label_model_finds_accuracies_and_echoes_without_labels():
 def test_the_fixed_voters():
     texts = pa.array(["You IDIOT, you moron. Shut up!", "Thanks, and please come again.", "the idiom", ""])
     votes = Voters(pa.array([], pa.string()), np.zeros(0, int)).vote(texts, split_terms(texts).distinct())
-    cast = [{name for name, vote in zip(SIDES, row, strict=True) if vote} - {"sparse_cues"} for row in votes]
+    cast = [{name for name, vote in zip(SIDES, row, strict=True) if vote} - {"no_cues"} for row in votes]
     assert cast == [{"some_insult", "more_insult", "attack"}, {"some_courtesy", "more_courtesy"}, set(), set()]
 
 
