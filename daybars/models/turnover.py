@@ -19,19 +19,19 @@ FIELDS = ("amt", "trade_status", "limit_flag")
 SPANS = (2, 5, 20)
 FEATURES = (*(f"gap_to_mean_{span}" for span in SPANS), "after_limit_up")
 
-# With fewer examples than this, the forecast is the previous turnover.
-MIN_EXAMPLES = 30
+# Pulls every coefficient towards 0, that is, towards repeating the last value. It fades as examples grow.
+RIDGE_PENALTY = 5.0
 
-# A forecast stays within this many factors of e of the previous turnover.
-MAX_LOG_STEP = 10.0
+# Beyond e to this power, or its inverse, a double is no longer finite and positive.
+MAX_LOG_AMOUNT = 709.0
 
 
 def turnover_forecasts(bars: DataFrame, train_until: date) -> DataFrame:
     """Learn from the bars up to ``train_until``, and forecast each later bar from those before it."""
     examples = materialize(turnover_features(bars), "turnover-features")
     formula = fit(examples.where(F.col("trade_date") <= train_until))
-    step = F.least(F.greatest(formula.score(), F.lit(-MAX_LOG_STEP)), F.lit(MAX_LOG_STEP))
-    forecast = F.col("previous_amt") * F.exp(step)
+    level = F.log("previous_amt") + formula.score()
+    forecast = F.exp(F.least(F.greatest(level, F.lit(-MAX_LOG_AMOUNT)), F.lit(MAX_LOG_AMOUNT)))
     later = examples.where(F.col("trade_date") > train_until)
     return later.select(*BAR_KEY, "amt", "previous_amt", forecast.alias("forecast_amt"))
 
@@ -58,12 +58,11 @@ def turnover_features(bars: DataFrame) -> DataFrame:
 
 
 def fit(examples: DataFrame) -> LinearFormula:
-    """The step in log turnover, by least squares. One pass sums the few terms of the normal equations."""
+    """The step in log turnover, by ridge regression. One pass sums the few terms of the normal equations."""
     inputs = [F.lit(1.0), *map(F.col, FEATURES)]
     step = F.log("amt") - F.log("previous_amt")
     sums = examples.agg(*(F.array(*(F.sum(x * y) for y in (*inputs, step))) for x in inputs)).first()
-    if (sums[0][0] or 0) < MIN_EXAMPLES:
-        return LinearFormula()
-    equations = np.array(sums)
-    intercept, *weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0].tolist()
+    equations = np.nan_to_num(np.array(sums, float))
+    penalised = equations[:, :-1] + RIDGE_PENALTY * np.eye(len(inputs))
+    intercept, *weights = np.linalg.solve(penalised, equations[:, -1]).tolist()
     return LinearFormula(intercept, dict(zip(FEATURES, weights, strict=True)))
