@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybars.sources.scratch import materialize
+
 # No more rows than this are ever broadcast on purpose.
 BROADCAST_ROWS = 100_000
 
@@ -31,12 +33,10 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 def crowded_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
     """The keys with more than ``rows_per_part`` rows, and how many ``parts`` each needs.
 
-    The list is cut at the most crowded ``BROADCAST_ROWS``, which makes it safe to broadcast. Any key
-    beyond these takes the ordinary path.
+    The list is stored, so that the planner knows its true size when it chooses how to join it.
     """
     sizes = rows.groupBy(*keys).count().where(F.col("count") > rows_per_part)
-    largest = sizes.orderBy(F.desc("count"), *keys).limit(BROADCAST_ROWS)
-    return F.broadcast(largest.select(*keys, F.ceil(F.col("count") / rows_per_part).alias("parts")))
+    return materialize(sizes.select(*keys, F.ceil(F.col("count") / rows_per_part).alias("parts")), "crowded-keys")
 
 
 def salted_join(

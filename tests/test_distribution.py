@@ -50,9 +50,10 @@ def test_a_salted_join_spreads_a_crowded_key_and_misses_no_match(spark):
     assert tasks_with_hot_key(joined) > 1
 
 
-def test_keys_beyond_the_broadcast_bound_are_still_joined(spark, monkeypatch):
+def test_every_crowded_key_is_split_however_many_there_are(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 1)
     many = table(spark, [(number % 3, number) for number in range(30)], "key number")
+    assert_rows(skew.crowded_keys(many, ["key"], 2), [(0, 5), (1, 5), (2, 5)])
     assert_rows(skew.salted_join(many, spark.range(3).toDF("key"), ["key"], "number", 2), many)
 
 
