@@ -1,18 +1,20 @@
 """Ranking bars by how unusual they are, to catch feed faults that no fixed rule names.
 
-Every trading bar is described by a few signals that do not depend on the share's size or price.
-The model is a histogram of each signal per industry, and a bar scores the more the emptier its bins
-are (Goldstein and Dengel, "Histogram-based Outlier Score", 2012). It needs no examples of faults.
+Every bar is described by a few signals that do not depend on the share's size or price. The model is
+a histogram of each signal per group of peers, and a bar scores the more the emptier its bins are
+(Goldstein and Dengel, "Histogram-based Outlier Score", 2012). It needs no examples of faults. The peers
+of a trading bar are those of its industry. Halted bars are few and alike, and form one group.
 """
 
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybars.functions.bars import is_trading, symbol_history
+from daybars.functions.bars import is_limit_up, is_trading
 from daybars.functions.values import once_per_row
 from daybars.operators.ordering import number_rows
+from daybars.operators.skew import broadcast_if_small
 from daybars.schemas import BAR_KEY
 from daybars.sources.scratch import materialize
 
@@ -24,6 +26,7 @@ RESOLUTIONS = {
     "close_outside_range": 0.001,
     "limit_width": 0.02,
     "gap_to_limit": 1e-9,
+    "flag_against_close": 0.1,
 }
 
 # Bins reach this far to either side of the middle one, which bounds the model's size.
@@ -34,20 +37,19 @@ MIN_SCORE = log(1000)
 
 
 def unusual_bar_scores(bars: DataFrame, industry: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The trading bars with a ``score`` of ``min_score`` or more, ranked for review from 1.
+    """The bars with a ``score`` of ``min_score`` or more, ranked for review from 1.
 
-    ``main_signal`` names what is oddest about a bar. A ``min_score`` of 0 ranks all trading bars.
+    ``main_signal`` names what is oddest about a bar. A ``min_score`` of 0 ranks all bars.
     """
     peers = industry.groupBy("symbol").agg(F.min("sector").alias("peers"))
-    binned = _binned_signals(bars).join(peers, "symbol", "left").fillna({"peers": ""})
-    binned = materialize(binned, "bar-signals")
-    # Stored, so that the planner knows its true size when it chooses how to join it.
+    group = F.when(F.col("trading"), F.concat_ws(":", F.lit("trading"), "peers")).otherwise("halted")
+    binned = materialize(_binned_signals(bars).join(peers, "symbol", "left").withColumn("peers", group), "bar-signals")
     model = materialize(_fit_histograms(binned), "bar-histograms")
 
     rarities = {name: F.coalesce(F.get(f"{name}_rarity", name), F.lit(0.0)) for name in RESOLUTIONS}
     score = F.sqrt(sum(F.col(name) * F.col(name) for name in rarities))
     rarest = F.greatest(*(F.struct(F.col(name).alias("rarity"), F.lit(name).alias("name")) for name in rarities))
-    scored = binned.join(model, "peers").select(*BAR_KEY, once_per_row(**rarities))
+    scored = binned.join(broadcast_if_small(model, model), "peers").select(*BAR_KEY, once_per_row(**rarities))
     unusual = scored.where(score >= min_score).select(
         *BAR_KEY, score.alias("score"), rarest["name"].alias("main_signal")
     )
@@ -64,6 +66,7 @@ def _binned_signals(bars: DataFrame) -> DataFrame:
         "close_outside_range": _relative_gap(close, F.least(F.greatest(close, low), high)),
         "limit_width": _relative_gap(limit, close - F.col("chg")),
         "gap_to_limit": _relative_gap(limit, high),
+        "flag_against_close": is_limit_up().cast("int") - (close == limit).cast("int"),
     }
 
     def bin_of(name: str) -> Column:
@@ -71,7 +74,7 @@ def _binned_signals(bars: DataFrame) -> DataFrame:
         return F.width_bucket(position, F.lit(0.5 - OUTER_BIN), F.lit(OUTER_BIN - 0.5), 2 * OUTER_BIN - 1)
 
     bins = (bin_of(name).cast("int").alias(name) for name in signals)
-    return bars.where(is_trading()).withColumns(signals).select(*BAR_KEY, *bins)
+    return bars.withColumn("trading", is_trading()).withColumns(signals).select(*BAR_KEY, "trading", *bins)
 
 
 def _relative_gap(value: Column, other: Column) -> Column:
@@ -79,9 +82,9 @@ def _relative_gap(value: Column, other: Column) -> Column:
 
 
 def _spike(value: Column) -> Column:
-    """How far a value lies outside the span of its two neighbouring bars, on a log scale."""
-    level = F.asinh(value)
-    before, after = F.lag(level).over(symbol_history()), F.lead(level).over(symbol_history())
+    """How far a value lies outside the span of its two neighbours of like status, on a log scale."""
+    level, alike = F.asinh(value), Window.partitionBy("symbol", "trading").orderBy("trade_date")
+    before, after = F.lag(level).over(alike), F.lead(level).over(alike)
     return level - F.least(F.greatest(level, F.least(before, after)), F.greatest(before, after))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybars.operators.returns import MIN_OBSERVATIONS, daily_returns
+from daybars.operators.skew import broadcast_if_small
 from daybars.schemas import BAR_KEY
 from daybars.sources.scratch import materialize
 
@@ -22,7 +23,7 @@ STEPS = 1000
 def infer_sectors(bars: DataFrame, industry: DataFrame) -> DataFrame:
     """Per symbol with enough returns, its ``listed_sector`` if it has just one, and a ``predicted_sector``.
 
-    The prediction is null only if no other such symbol has a label.
+    The prediction is null only if no such symbol has a label. If just one has, all get that label.
     """
     labels = industry.groupBy("symbol").agg(
         F.when(F.min("sector") == F.max("sector"), F.min("sector")).alias("listed_sector")
@@ -38,7 +39,7 @@ def infer_sectors(bars: DataFrame, industry: DataFrame) -> DataFrame:
     holders = symbols.where(own_label.isNotNull()).groupBy(own_label.alias("sector")).count()
     choices = holders.agg(F.sort_array(F.collect_list(F.struct("sector", "count")))).scalar()
     of_others = F.filter("choices", lambda label: (label["count"] > 1) | ~own_label.eqNullSafe(label["sector"]))
-    predicted = F.coalesce("nearest", F.get(of_others, 0)["sector"])
+    predicted = F.coalesce("nearest", F.get(of_others, 0)["sector"], own_label)
     return (
         symbols.join(_nearest_centroids(moves), "symbol", "left")
         .withColumn("choices", choices)
@@ -50,13 +51,12 @@ def _nearest_centroids(moves: DataFrame) -> DataFrame:
     """Per symbol, the ``nearest`` industry: that whose other members' summed moves point most its way."""
     own_label = F.col("listed_sector")
     sums = moves.where(own_label.isNotNull()).groupBy(own_label.alias("sector"), "trade_date")
-    # Stored, so that the planner knows its true size when it chooses how to join it.
     centroids = materialize(sums.agg(F.sum("move").alias("centroid")), "sector-centroids")
 
     others = F.col("centroid") - F.when(F.col("sector") == own_label, F.col("move")).otherwise(0.0)
     likeness = F.try_divide(F.sum(F.col("move") * others), F.sqrt(F.sum(others * others)))
     return (
-        moves.join(centroids, "trade_date")
+        moves.join(broadcast_if_small(centroids, centroids), "trade_date")
         .groupBy("symbol", "sector")
         .agg(likeness.alias("likeness"))
         .where(F.col("likeness").isNotNull())

@@ -43,7 +43,7 @@ def membership_history(constituents: DataFrame, catalogue: DataFrame) -> DataFra
         .withColumn("next_date", next_snapshot)
         .join(catalogue, "sector_id")
     )
-    listings = constituents.distinct().join(snapshots, ["sector_id", "snapshot_date"])
+    listings = constituents.distinct().join(broadcast_if_small(snapshots, snapshots), ["sector_id", "snapshot_date"])
 
     member = Window.partitionBy("scheme", "sector", "symbol").orderBy("snapshot_date")
     same_name = F.lag("sec_name").over(member).eqNullSafe(F.col("sec_name"))

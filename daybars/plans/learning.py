@@ -32,7 +32,7 @@ def infer_missing_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return sectors.infer_sectors(market.bars(returns.FIELDS), market.industry)
 
 
-def unusual_bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trading bars that look least like their industry's ordinary ones, ranked for review."""
+def unusual_bar_scores(spark: SparkSession, data_dir: str, min_score: float = anomalies.MIN_SCORE) -> DataFrame:
+    """The bars, trading or halted, that look least like their ordinary peers, ranked for review."""
     market = Market(spark, data_dir)
-    return anomalies.unusual_bar_scores(market.bars(), market.industry)
+    return anomalies.unusual_bar_scores(market.bars(), market.industry, min_score)

@@ -23,4 +23,4 @@ SELECT symbol, if(count(sector) = 1, min(sector), NULL) AS listed_sector
 FROM (SELECT symbol FROM bars WHERE trading AND close_price - chg > 0 GROUP BY symbol HAVING count(*) >= 20)
 LEFT JOIN listed USING (symbol) GROUP BY symbol"""
 
-TRADING_BARS = f"WITH {CURRENT_BARS} SELECT symbol, trade_date FROM bars WHERE trading"""
+ALL_BARS = f"WITH {CURRENT_BARS} SELECT symbol, trade_date FROM bars"

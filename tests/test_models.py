@@ -10,7 +10,7 @@ from daybars import Market
 from daybars.models import anomalies, behavior, next_limit_up, sectors, turnover
 from daybars.plans import learning, learning_sql
 from tests.compare import assert_matches_sql, assert_rows
-from tests.tables import TRADING, frame, member, october, quote
+from tests.tables import SUSPENDED, TRADING, frame, member, october, quote
 
 TRAIN_UNTIL = october(19)
 
@@ -38,10 +38,10 @@ def test_every_row_gets_a_usable_answer(spark, request, tables, query, learnt, c
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
-def test_every_trading_bar_can_be_scored(spark, request, tables):
+def test_every_bar_can_be_scored(spark, request, tables):
     market = Market(spark, request.getfixturevalue(tables))
-    scored = anomalies.unusual_bar_scores(market.bars(), market.industry, min_score=0)
-    assert_matches_sql(scored.select("symbol", "trade_date"), market.data_dir, learning_sql.TRADING_BARS)
+    scored = learning.unusual_bar_scores(spark, market.data_dir, min_score=0)
+    assert_matches_sql(scored.select("symbol", "trade_date"), market.data_dir, learning_sql.ALL_BARS)
     assert scored.where("(score BETWEEN 0 AND 100) IS NOT TRUE").isEmpty()
 
 
@@ -98,6 +98,13 @@ def test_constant_turnover_is_forecast_as_it_is(spark):
     assert_rows(turnover.turnover_forecasts(bars, TRAIN_UNTIL).select("forecast_amt"), [(1e8,), (1e8,)])
 
 
+def test_each_example_moves_the_forecast_further_from_the_last_value(spark):
+    bars = frame(spark, "quotes", [quote(str(number), day, amt=2.0**day) for number in range(31) for day in (18, 19)])
+    examples = turnover.turnover_features(bars)
+    steps = [turnover.fit(examples.where(F.col("symbol") < count)).intercept for count in (0, 1, 29, 30)]
+    assert steps == pytest.approx([np.log(2) * count / (count + turnover.RIDGE_PENALTY) for count in (0, 1, 29, 30)])
+
+
 def test_clusters_are_tight_and_settled(spark, market):
     found = learning.symbol_behavior_clusters(spark, market.data_dir).toPandas()
     features = found[[*behavior.FEATURES]]
@@ -135,6 +142,19 @@ def test_without_shared_dates_a_symbol_gets_another_symbols_label(spark):
     assert_rows(sectors.infer_sectors(frame(spark, "quotes", rows), industry), expected)
 
 
+def test_the_only_label_goes_to_every_symbol(spark):
+    bars = frame(spark, "quotes", [quote(symbol, day) for symbol in "AB" for day in range(20)])
+    found = sectors.infer_sectors(bars, frame(spark, "industry_members", [member("A", "fuels")]))
+    assert_rows(found, [("A", "fuels", "fuels"), ("B", None, "fuels")])
+
+
+def test_a_false_flag_on_a_halted_bar_ranks_first(spark):
+    rows = [quote("A", day, trade_status=SUSPENDED, amt=0.0, limit_flag=int(day == 7)) for day in range(50)]
+    bars = frame(spark, "quotes", rows + [quote("A", day) for day in range(50, 99)])
+    found = anomalies.unusual_bar_scores(bars, frame(spark, "industry_members", []), min_score=1)
+    assert_rows(found.select("trade_date", "main_signal", "review_rank"), [(october(7), "flag_against_close", 1)])
+
+
 def test_planted_faults_that_break_no_rule_rank_near_the_top(spark, market):
     rows = sorted(market.bars().toArrow().to_pylist(), key=lambda row: (row["symbol"], row["trade_date"]))
     numbers = ("amt", "chg", "high_price", "low_price", "close_price", "limit_price")

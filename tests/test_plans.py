@@ -5,7 +5,7 @@ import re
 import pytest
 
 from daybars import Market
-from daybars.plans import history, ingest, limit_history, nightly, quality, reports, requests
+from daybars.plans import history, ingest, learning, limit_history, lists, nightly, quality, reports, requests
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -76,6 +76,14 @@ def test_the_export_reads_the_working_set_twice_and_never_shuffles_it(spark, awk
     assert all(cache and "hashpartitioning(symbol" not in above for above, cache, _ in plans.values())
 
 
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [(lists.membership_history, r"sector_id#\d+, snapshot_date"), (learning.infer_missing_sector, "trade_date")],
+)
+def test_joins_on_a_few_keys_do_not_shuffle_by_them(plan_of, query, key):
+    assert set(re.findall(rf"(\w+Join) \[{key}", plan_of(query))) == {"BroadcastHashJoin"}
+
+
 def test_leaders_are_cut_to_ten_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit.*10, Partial", plan_of(history.sector_turnover_leaders))
 
