@@ -49,11 +49,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def temporary_tables(spark: SparkSession, label: str) -> Iterator[Store]:
-    """Yield a function like ``materialize`` whose tables last only as long as the block.
-
-    Shuffle files go as soon as the step that made them ends, so a long job holds the disk space of
-    its largest step and not that of all steps together.
-    """
+    """Yield a function like ``materialize`` whose tables last only as long as the block."""
     folder = new_folder(spark, label)
     folder.make_folder()
     folder.remove_at_exit()
@@ -63,13 +59,21 @@ def temporary_tables(spark: SparkSession, label: str) -> Iterator[Store]:
         rows.write.parquet(table.path)
         return spark.read.schema(rows.schema).parquet(table.path)
 
+    try:
+        yield store
+    finally:
+        folder.remove_early()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop shuffle files as each step ends, so that a long job needs only its largest step's disk."""
     cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        yield store
+        yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
-        folder.remove_early()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybars.sources.database import BarDatabase
 from daybars.sources.filesystem import Location
-from daybars.sources.scratch import SHUFFLE_CLEANUP_SETTING, new_folder, temporary_tables
+from daybars.sources.scratch import SHUFFLE_CLEANUP_SETTING, new_folder, short_lived_shuffles, temporary_tables
 from daybars.sources.versioned import KeyedTable, SnapshotTable, live_versions
 from tests.compare import assert_rows
 
@@ -63,7 +63,7 @@ def test_live_versions_hold_every_upsert_once_and_stay_few():
 
 def test_temporary_tables_go_with_their_block_and_other_folders_stay(spark, tmp_path):
     cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    with temporary_tables(spark, "trial") as store:
+    with temporary_tables(spark, "trial") as store, short_lived_shuffles(spark):
         [file] = store(spark.range(3, numPartitions=1)).inputFiles()
         assert Location(spark, file).exists()
     assert not Location(spark, file).exists() and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == cleanup
