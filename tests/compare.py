@@ -9,16 +9,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from daybars.schemas import TABLE_COLUMNS
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in TABLE_COLUMNS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(database.sql(sql))
 
 

@@ -4,7 +4,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark import Accumulator
+from pyspark import Accumulator, TaskContext
 from pyspark.sql import SparkSession
 
 from daybars import Market, build_session
@@ -75,6 +75,24 @@ def stop_before_publishing(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], A
     return stop
 
 
+@pytest.fixture
+def dying_once(tmp_path_factory):
+    """Makes the first attempt of every task fail after it has handed on half of its rows."""
+    deaths = tmp_path_factory.mktemp("deaths")
+
+    def pass_through(batches):
+        task = TaskContext.get()
+        for batch in batches:
+            if task.attemptNumber() == 0:
+                yield batch.slice(0, batch.num_rows // 2)
+                (deaths / str(task.taskAttemptId())).touch()
+                raise RuntimeError("task lost")
+            yield batch
+
+    yield lambda rows: rows.mapInArrow(pass_through, rows.schema)
+    assert any(deaths.iterdir())
+
+
 @pytest.fixture
 def text_reads(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Accumulator:
     """Counts how often a job reads a row of a table of files."""

@@ -1,7 +1,5 @@
 """Steps that write or number rows give the same result when their tasks die half-way and run again."""
 
-import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from daybars.operators.ordering import number_rows
@@ -12,24 +10,6 @@ from tests.compare import assert_rows
 from tests.tables import frame, october, quote
 
 
-@pytest.fixture
-def dying_once(tmp_path_factory):
-    """Makes the first attempt of every task fail after it has handed on half of its rows."""
-    deaths = tmp_path_factory.mktemp("deaths")
-
-    def pass_through(batches):
-        task = TaskContext.get()
-        for batch in batches:
-            if task.attemptNumber() == 0:
-                yield batch.slice(0, batch.num_rows // 2)
-                (deaths / str(task.taskAttemptId())).touch()
-                raise RuntimeError("task lost")
-            yield batch
-
-    yield lambda rows: rows.mapInArrow(pass_through, rows.schema)
-    assert any(deaths.iterdir())
-
-
 def test_every_file_is_written_whole_and_once(spark, tmp_path, dying_once):
     shards = spark.range(400).select(
         F.col("id").cast("string").alias("symbol"),
