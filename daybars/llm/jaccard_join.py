@@ -19,7 +19,7 @@ from daybars.llm.shingles import as_lists, bin_marks, shingle_sets
 from daybars.llm.tasks import from_text
 from daybars.operators.components import connected_components
 from daybars.operators.skew import broadcast_if_small
-from daybars.sources.scratch import Store, materialize, temporary_tables
+from daybars.sources.scratch import Store, materialize, short_lived_shuffles, temporary_tables
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -64,7 +64,7 @@ def _classify(docs: DataFrame, width: int, similarity: float, capacity: int) ->
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
     threshold, texts = Fraction(similarity).limit_denominator(10**6), docs.select("doc_id", "text")
-    with temporary_tables(docs.sparkSession, "jaccard") as store:
+    with temporary_tables(docs.sparkSession, "jaccard") as store, short_lived_shuffles(docs.sparkSession):
         rows, seats = _seat_nodes(texts, width, threshold, store)
         sets = store(_sets_of(texts, store(rows.join(seats, "node", "left_semi").select("locator", "node")), width))
         seats = _thin_out(seats, sets, threshold, capacity, store)
@@ -94,7 +94,8 @@ def _seat_nodes(texts: DataFrame, width: int, threshold: Fraction, store: Store)
         folded = with_totals(profiles.drop("marks"), "digest", "node", twin=(F.min, "node"))
         twin = F.when(F.col("n_shingles") > 0, F.col("twin")).otherwise(F.col("node"))
         rows = store(folded.withColumn("twin", twin).drop("digest"))
-        regions = store_briefly(neighbourhoods.around_anchors(profiles.select("node", F.explode("marks").alias("mark"))))
+        marks = profiles.select("node", F.explode("marks").alias("mark"))
+        regions = store_briefly(neighbourhoods.around_anchors(marks))
         seats = regions.join(rows.where("node = twin").withColumnRenamed("n_shingles", "size"), "node")
         return rows, store(_shared(seats))
 

@@ -19,6 +19,7 @@ from daybars.sources.scratch import new_folder
 
 # Working memory is a small multiple of this, or of the longest text: a text is never cut.
 CHUNK_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARCHIVE_NAME = "daybars-tasks.zip"
 
 Batches = Iterator[pa.RecordBatch]
@@ -31,7 +32,7 @@ def whole_text(text: Column | str) -> Column:
 
 def from_text(text: Column | str, compute: Callable[[pa.Array], Any], returns: str) -> Column:
     """A column that ``compute`` makes from chunks of whole texts. No other column leaves the JVM."""
-    _ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -43,7 +44,7 @@ def from_text(text: Column | str, compute: Callable[[pa.Array], Any], returns: s
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this package."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
@@ -54,11 +55,19 @@ def text_chunks(batches: Batches) -> Batches:
 
 
 def _chunks(texts: pa.Array) -> list[slice]:
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
-    cuts = (np.flatnonzero(np.diff(filled)) + 1).tolist()
+    sizes = pc.binary_length(texts).to_numpy()
+    starts_in = (np.cumsum(sizes, dtype=np.int64) - sizes) // CHUNK_BYTES
+    cuts = (np.flatnonzero(np.diff(starts_in)) + 1).tolist()
     return [slice(start, end) for start, end in pairwise([0, *cuts, len(texts)])]
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Get a session ready for these tasks. Unless it says otherwise, batches stay near the size of a chunk."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send the source to the executors, once. A package that came as an archive is there already."""
     package = Path(__file__).parents[1]
