@@ -5,12 +5,11 @@ item occurs, one piece occurs exactly. Pieces are looked up by hash at every pos
 and the stretches around the hits are verified with the bit-parallel edit distance of Myers (1999).
 
 Edits are counted in terms, which makes case, punctuation and spacing free; see ``words.split_terms``.
-The benchmark is sent to the documents in blocks of bounded size, and the documents never move.
+The benchmark is sent to the documents in blocks of bounded size, and no document is shuffled.
 """
 
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from daybars.llm.tasks import from_text, whole_text
 from daybars.llm.words import Words, gram_hashes, split_terms
+from daybars.sources.scratch import materialize
 
 ERROR_RATE = 0.2
 BLOCK_BYTES = 8 * 2**20
@@ -27,41 +27,56 @@ KEY_TERMS = 5
 SIEVE_BITS = 22
 
 
-def benchmark_matches(
-    text: Column | str, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_bytes: int = BLOCK_BYTES
-) -> Column:
-    """The items of ``benchmark`` (``item_id``, ``text``) that a text holds, the closest first.
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """For each row of ``docs``: ``doc_id`` and its ``matches`` in ``benchmark`` (``item_id``, ``text``).
 
-    An item of n terms is held if some stretch of the text is within ``floor(error_rate * n)`` edits of
-    it. Each entry has the least such ``distance``, the ``item_id``, and ``end_term``: how many terms
-    of the text lie before the end of the first stretch at that distance.
+    An item of n terms matches if some stretch of the text is within ``floor(error_rate * n)`` edits of
+    it. A match has the least such ``distance``, the ``item_id``, and ``end_term``: how many terms of
+    the text lie before the end of the first stretch at that distance. The closest match comes first.
 
-    A null or empty text holds nothing. An item without terms is held by nothing, and with an empty
-    benchmark every array is empty. A repeated item is reported once; a null ``item_id`` is reported.
+    A null or empty text matches nothing, nor does an item without terms. Repeated rows and null ids
+    each get a row. A repeated item is reported once, and a null ``item_id`` as null. An empty ``docs``
+    gives no rows, an empty benchmark no matches, and other columns are not read.
     """
-    if not 0 <= error_rate < 1:
-        raise ValueError(f"the error rate must be at least 0 and below 1, not {error_rate}")
-    items = benchmark.select("item_id", whole_text("text").alias("text")).distinct()
-    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-    returns = f"array<struct<distance: int, item_id: {items.dtypes[0][1]}, end_term: long>>"
 
-    def search(block: int) -> Column:
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = PieceIndex(rows["item_id"].to_pylist(), rows["text"].combine_chunks(), error_rate)
-        shared = benchmark.sparkSession.sparkContext.broadcast(index)
-        return from_text(text, lambda texts: shared.value.search(texts), returns)
+    def add(rows: DataFrame, matches: Column) -> DataFrame:
+        return rows.withColumn("matches", F.concat("matches", matches) if "matches" in rows.columns else matches)
 
-    return F.sort_array(reduce(F.concat, map(search, range(blocks))))
+    searched = _block_by_block(docs.select("doc_id", "text"), benchmark, error_rate, block_bytes, add)
+    return searched.select("doc_id", F.sort_array("matches").alias("matches"))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """``doc_id`` and its ``matches`` for every row of ``docs``, repeated rows and null ids included."""
-    return docs.select("doc_id", benchmark_matches("text", benchmark, error_rate).alias("matches"))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows of ``docs`` without a match, with all their columns. Each row is judged by its text alone."""
+    return _block_by_block(docs, benchmark, error_rate, block_bytes, lambda rows, found: rows.where(F.size(found) == 0))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """The rows of ``docs`` that hold no item, with all their columns. Each row is judged by its text alone."""
-    return docs.where(F.size(benchmark_matches("text", benchmark, error_rate)) == 0)
+def _block_by_block(
+    rows: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float,
+    block_bytes: int,
+    apply: Callable[[DataFrame, Column], DataFrame],
+) -> DataFrame:
+    """Apply each block's matches to the rows. These are stored in between, so one block is held at a time."""
+    if not 0 <= error_rate < 1:
+        raise ValueError(f"the error rate must be at least 0 and below 1, not {error_rate}")
+    items = benchmark.select("item_id", whole_text("text").alias("text")).distinct()
+    blocks = (items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // block_bytes + 1
+    returns = f"array<struct<distance: int, item_id: {items.dtypes[0][1]}, end_term: long>>"
+    for block in reversed(range(blocks)):
+        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        index = PieceIndex(table["item_id"].to_pylist(), table["text"].combine_chunks(), error_rate)
+        shared = rows.sparkSession.sparkContext.broadcast(index)
+        rows = apply(rows, from_text("text", lambda texts, shared=shared: shared.value.search(texts), returns))
+        if block:
+            rows = materialize(rows, "searched")
+            shared.destroy()
+    return rows
 
 
 class PieceIndex:

@@ -6,13 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from daybars.llm.decontamination import (
-    PieceIndex,
-    benchmark_matches,
-    closest_occurrence,
-    drop_contaminated,
-    find_contamination,
-)
+from daybars.llm.decontamination import PieceIndex, closest_occurrence, drop_contaminated, find_contamination
 from tests.compare import assert_rows
 from tests.llm.corpus import edited, odd_documents, prose, table, with_clashes, words
 
@@ -52,8 +46,8 @@ def test_edited_items_are_found_and_clean_texts_are_not(spark, block_bytes):
     leaks = [",\n".join(edited(rng, item, number % 6)).upper() for number, item in enumerate(items)]
     halves = [" ".join(item[:12]) for item in items]
     docs = table(spark, enumerate(f"{prose(rng, 50)} {part} {prose(rng, 50)}" for part in leaks + halves))
-    matches = benchmark_matches("text", table(spark, enumerate(map(" ".join, items)), ITEMS), block_bytes=block_bytes)
-    assert_rows(docs.select("doc_id", matches["item_id"]), [(number, [number][: number < 20]) for number in range(40)])
+    found = find_contamination(docs, table(spark, enumerate(map(" ".join, items)), ITEMS), block_bytes=block_bytes)
+    assert_rows(found.select("doc_id", "matches.item_id"), [(number, [number][: number < 20]) for number in range(40)])
 
 
 def test_odd_documents_and_items(spark):
