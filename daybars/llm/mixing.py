@@ -104,7 +104,7 @@ def _quotas(measured: DataFrame, recipe: Recipe) -> DataFrame:
     )
     rank = _rank(F.col("doc.size"), F.col("doc.draw"), recipe).alias("rank")
     ranked = _with_quota(measured, quotas.where("sample_size > 0"))
-    cuts = _last_ranks(ranked.select("doc.source", "size", "documents", "sample_size", rank))
+    cuts = _last_ranks(ranked.select("doc.source", "size", "documents", "source_size", "sample_size", rank))
     cuts = cuts.withColumnRenamed("source", "cut_source")
     return materialize(quotas.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left"), "source-quotas")
 
@@ -115,7 +115,8 @@ def _last_ranks(ranked: DataFrame) -> DataFrame:
     No source is sorted as a whole. A histogram of its n ranks in about √n cells tells the cell in
     which the sample fills up, and only that cell's documents are put in order.
     """
-    cell = F.floor(F.col("rank") / (1 + F.col("rank")) * F.sqrt("documents"))
+    even_odds = F.col("rank") * F.try_divide("sample_size", F.col("source_size") - F.col("sample_size"))
+    cell = F.floor((1 - 1 / (1 + even_odds)) * F.sqrt("documents"))
     placed = ranked.withColumn("cell", F.struct("source", cell.alias("number")))
     histogram = placed.groupBy("cell", "sample_size").agg(F.sum("size").alias("words"), F.max("rank").alias("top"))
     earlier = Window.partitionBy("cell.source").orderBy("cell.number").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,13 +16,14 @@ def test_what_a_full_source_cannot_give_is_shared_again(spark):
     # In code-point order the sources weigh 5, 2, 1, 5 and 2, and share 1,500 words.
     rows = [("B", 100), ("a", 200), ("b", 400), ("é", 0), (None, 300)]
     targets = source_targets(table(spark, rows, "source string, source_size long"), RECIPE)
-    assert_rows(targets.select("source", "target"), [("B", 200.0), ("a", 400.0), ("b", 300.0), ("é", 0.0), (None, 600.0)])
+    assert_rows(targets.select("source", "target"), zip(dict(rows), (200.0, 400.0, 300.0, 0.0, 600.0)))
 
 
 def test_weights_can_be_a_table(spark):
     sizes = table(spark, [("a", 100), ("b", 100), (None, 100)], "source string, source_size long")
     weights = table(spark, [("a", 1.0), (None, 9.0), ("absent", 5.0)], "source string, weight double")
-    assert_rows(source_targets(sizes, Recipe(weights)).select("source", "target"), [("a", 100.0), ("b", 0.0), (None, 200.0)])
+    targets = source_targets(sizes, Recipe(weights))
+    assert_rows(targets.select("source", "target"), [("a", 100.0), ("b", 0.0), (None, 200.0)])
 
 
 def test_the_sample_is_the_best_prefix_of_the_pareto_order(spark, like_a_cluster):
