@@ -31,7 +31,8 @@ WITH RECURSIVE lowered AS (
     SELECT doc_id, other FROM reach JOIN links ON reached = one
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id, class_size
-FROM sets JOIN (SELECT doc_id, min(reached) AS component_id, count(*) AS class_size FROM reach GROUP BY 1) USING (doc_id)
+FROM sets
+JOIN (SELECT doc_id, min(reached) AS component_id, count(*) AS class_size FROM reach GROUP BY 1) USING (doc_id)
 """
 
 ARCHIVED_PAGES = """
@@ -49,7 +50,9 @@ FROM referring
 SECRET_COUNTS = r"""
 SELECT doc_id,
        len(list_filter(
-           regexp_extract_all(text, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)', 2),
+           regexp_extract_all(
+               text, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)', 2
+           ),
            lambda found: len(found) >= 8
        )) AS n_assign,
        len(list_filter(regexp_extract_all(text, 'AKIA[A-Z0-9]+'), lambda found: len(found) >= 16)) AS n_access,

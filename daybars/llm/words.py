@@ -13,7 +13,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # What parts two terms: anything but letters, digits and marks, or a character of a script without spaces.
 TERM_BREAK_PATTERN = r"[^\pL\pN\pM]+|([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
 # The same for ASCII alone, which can be done byte by byte: letters in lower case, and spaces for breaks.
-ASCII_TERMS = np.frombuffer(bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower(), "u1")
+ASCII_TERMS = np.array([ord(sign.lower() if sign.isalnum() else " ") for sign in map(chr, range(128))], np.uint8)
+ASCII_TERMS = np.append(ASCII_TERMS, np.arange(128, 256, dtype=np.uint8))
 
 
 @dataclass(frozen=True)

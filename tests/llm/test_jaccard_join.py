@@ -35,7 +35,7 @@ def components(count: int, links) -> list[int]:
 
 def all_links(sets: list[set], threshold: Fraction) -> list[tuple[int, int]]:
     pairs = combinations(enumerate(sets), 2)
-    return [(i, j) for (i, one), (j, other) in pairs if one and Fraction(len(one & other), len(one | other)) >= threshold]
+    return [(i, j) for (i, one), (j, other) in pairs if one and len(one & other) >= threshold * len(one | other)]
 
 
 def brute_force(rows: list[tuple], width: int, threshold: Fraction) -> list[tuple]:
@@ -102,7 +102,7 @@ def test_spark_divides_a_large_region_level_by_level(spark):
     rng, threshold = random.Random(7), Fraction(19, 20)
     # Intervals of one line: a space in which pivots tell distances well.
     sets = [{*range(start, start + 200)} for start in rng.sample(range(0, 160, 2), 24)]
-    seats = table(spark, [(0, node, 200, 1) for node in range(24)], "region long, node long, size long, centrality long")
+    seats = spark.range(24).selectExpr("0L as region", "id as node", "200L as size", "1L as centrality")
     shingles = table(spark, enumerate(map(sorted, sets)), "node long, shingles array<long>")
     with temporary_tables(spark, "test") as store:
         recording = Mock(wraps=store)

@@ -40,7 +40,7 @@ def test_short_unseen_texts_are_recognised_whatever_their_neighbours(model):
 
 def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark, like_a_cluster, model):
     rng = random.Random(12)
-    hosts = {"a.shop.example": "de", "b.shop.example": "fr", "www.news.co.xx": "de", "big.test": "en", "huge.test": "en"}
+    hosts = {"a.shop.example": "de", "b.shop.example": "fr", "www.news.co.xx": "de", "a.test": "en", "b.test": "en"}
     background = [(0, f"http://{host}/", page(rng, lang, lang)) for host, lang in hosts.items() for _ in range(30)]
     cases = [
         ("https://user@A.shop.example:8080/x", "<p>404</p>", "de"),

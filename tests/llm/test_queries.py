@@ -3,13 +3,11 @@
 import zlib
 from pathlib import Path
 
-import duckdb
 import pandas as pd
-import pyarrow as pa
 import pytest
 
 from daybars.llm import queries, queries_sql
-from tests.compare import assert_rows
+from tests.compare import assert_rows, run_sql
 
 STATED = [
     (queries.exact_copies, queries_sql.EXACT_COPIES),
@@ -20,13 +18,6 @@ STATED = [
 ]
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
-    with duckdb.connect() as database:
-        for name in ("documents", "pages", "benchmark"):
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return pa.table(database.sql(sql))
-
-
 @pytest.mark.parametrize(("query", "sql"), STATED, ids=[query.__name__ for query, _ in STATED])
 def test_a_query_matches_its_sql(spark, sample_dir, query, sql):
     expected = run_sql(sample_dir, sql)
@@ -39,7 +30,8 @@ def test_every_verbatim_benchmark_item_is_found(spark, sample_dir):
 
 
 def test_pages_get_the_language_of_their_path(spark, sample_dir):
-    pages = queries.page_languages(spark, sample_dir).join(queries.read_corpus_table(spark, sample_dir, "pages"), "page_id")
+    found = queries.page_languages(spark, sample_dir)
+    pages = found.join(queries.read_corpus_table(spark, sample_dir, "pages"), "page_id")
     assert all(f"/{row.language}/" in row.url for row in pages.select("language", "url").collect())
 
 

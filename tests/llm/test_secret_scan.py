@@ -82,7 +82,8 @@ def test_odd_documents_are_scanned_to_their_end(spark):
     found = find_secrets(with_clashes(table(spark, rows))).collect()
     spans = [(row.doc_id, span.kind, span.start, span.end) for row in found for span in row.secrets]
     assert len(found) == len(rows)
-    assert_rows(spans, [(1, "assign", 1_000_006, 1_000_038), (1, "hex", 1_000_006, 1_000_038), (2, "assign", 7, 15_007)])
+    at_the_end = 1_000_006, 1_000_038
+    assert_rows(spans, [(1, "assign", *at_the_end), (1, "hex", *at_the_end), (2, "assign", 7, 15_007)])
     assert find_secrets(table(spark, [])).isEmpty()
 
 

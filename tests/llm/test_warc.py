@@ -16,7 +16,7 @@ COLUMNS = ("page_id", "record_type", "refers_to", "payload_bytes", "payload_dige
 
 def ordinary_pages(count: int) -> list[tuple]:
     rng = random.Random(4)
-    return [(number, f"https://example.org/{number}", f"<html><p>{prose(rng, 40)}</p></html>") for number in range(count)]
+    return [(number, f"https://example.org/{number}", f"<p>{prose(rng, 40)}</p>") for number in range(count)]
 
 
 def record(page_id: int | None, html: str | None, refers_to: int | None = None) -> tuple:
@@ -33,14 +33,15 @@ def test_odd_pages_come_back_with_their_revisits(spark, like_a_cluster, monkeypa
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
     cases = [
         *((page_id, large, 103) for page_id in (101, 102, None)),
-        *((page_id, html, None) for page_id, html in [(103, large), (104, small), (105, small), (106, None), (107, "")]),
+        *((page_id, html, None) for page_id, html in [(103, large), (104, small), (105, small), (106, None)]),
+        (107, "", None),
         *((page_id, html, None) for page_id, html in [(108, tricky), (109, "浦" * 10**6), (111, tied), (111, tied)]),
         (110, tied, 111),
         *((page_id, html, None) for page_id, _, html in ordinary_pages(40)),
     ]
     urls = {101: None, 108: f"http://example.org/ä b{tricky}"}
-    pages = table(spark, [(page_id, urls.get(page_id, "http://example.org/"), html) for page_id, html, _ in cases], SCHEMA)
-    write_warc(with_clashes(pages), str(tmp_path))
+    rows = [(page_id, urls.get(page_id, "http://example.org/"), html) for page_id, html, _ in cases]
+    write_warc(with_clashes(table(spark, rows, SCHEMA)), str(tmp_path))
     stored = read_warc(spark, str(tmp_path)).toArrow()
     assert_rows(stored.select(COLUMNS), [record(*case) for case in cases])
     assert "about:blank" in stored["url"].to_pylist()
@@ -78,3 +79,8 @@ def test_a_cut_file_is_an_error(spark, tmp_path):
     (tmp_path / name).write_bytes((tmp_path / name).read_bytes()[:-30])
     with pytest.raises(Exception, match="cut short"):
         read_warc(spark, str(tmp_path)).collect()
+
+
+def test_a_task_that_dies_half_way_leaves_nothing_that_is_read(spark, tmp_path, dying_once):
+    write_warc(dying_once(table(spark, ordinary_pages(60), SCHEMA).coalesce(1)), str(tmp_path))
+    assert_rows(read_warc(spark, str(tmp_path)).select("page_id"), zip(range(60)))
