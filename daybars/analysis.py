@@ -15,6 +15,7 @@ from daybars.plans import (
     lists,
     nightly,
     quality,
+    repair,
     reports,
     requests,
     streams,
@@ -29,6 +30,7 @@ QUERY_MODULES = (
     database_load,
     lists,
     quality,
+    repair,
     requests,
     history,
     limit_history,

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -25,6 +26,7 @@ OPTIONS = {
     },
     "day": {"--day": {"type": parse_day, "default": "", "help": "yyyyMMdd or yyyy-MM-dd; default: today"}},
     "train_until": {"--train-until": {"type": parse_day, "required": True, "help": "last day to learn from"}},
+    "cut_off": {"--cut-off": {"type": datetime.fromisoformat, "required": True, "help": "such as 2020-11-17T16:00Z"}},
     "sector": {"--sector": {"required": True, "help": "a sector's label"}},
     "sectors": {"--sectors": {"nargs": "+", "help": "the industries to show as columns; default: all"}},
     "symbols": {"--symbols": {"nargs": "*", "help": "the symbols to cover; default: all"}},
@@ -39,7 +41,7 @@ OPTIONS = {
         "--jdbc-url": {"help": "default: an in-memory database that ends with the run"},
         "--jdbc-table": {"default": BarDatabase.table, "help": "default: %(default)s"},
         "--jdbc-properties": {"type": Path, "help": "JSON file of connection properties, such as the login"},
-        "--jdbc-text-width": {"type": int, "default": BarDatabase.text_width, "help": "longest text; default: %(default)s"},
+        "--jdbc-text-width": {"type": int, "default": BarDatabase.text_width, "help": "longest text to store"},
     },
 }
 

@@ -89,7 +89,7 @@ class Market:
     def _bucketed_bars(self, table: str) -> DataFrame:
         properties = dict(self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": table}).collect())
         if (source := properties.get(SOURCE_PROPERTY)) != Location(self.spark, self.data_dir).uri():
-            raise ValueError(f"{BARS_TABLE_SETTING} names {table}, which holds the bars of {source}, not {self.data_dir}")
+            raise ValueError(f"{table} in {BARS_TABLE_SETTING} holds the bars of {source}, not of {self.data_dir}")
         return self.spark.table(table)
 
     def _in_window(self, rows: DataFrame) -> DataFrame:

@@ -81,8 +81,8 @@ def sector_totals(sector_bars: DataFrame) -> DataFrame:
     return breadth_by(sector_bars, "sector")
 
 
-def scope_breadth(bars: DataFrame, industry: DataFrame, index: DataFrame) -> DataFrame:
-    """Daily breadth of the working set for all scopes in one pass. A class without shares is 0.
+def scope_breadth(bars: DataFrame, industry: DataFrame, index: DataFrame, *keys: str) -> DataFrame:
+    """Daily breadth of the working set for all scopes, and any ``keys``, in one pass. An empty class is 0.
 
     ``scope_kind`` is ``market``, ``index`` or ``sector``, and only the last has a ``sector``.
     """
@@ -92,7 +92,7 @@ def scope_breadth(bars: DataFrame, industry: DataFrame, index: DataFrame) -> Dat
         .union(admitted.select("symbol", F.lit("market"), no_sector))
         .union(restrict_to_symbols(admitted, index).select("symbol", F.lit("index"), no_sector))
     )
-    return breadth_by(bars.join(scopes, "symbol"), "scope_kind", "sector", "trade_date")
+    return breadth_by(bars.join(scopes, "symbol"), "scope_kind", "sector", "trade_date", *keys)
 
 
 def sector_turnover_share(sector_bars: DataFrame) -> DataFrame:

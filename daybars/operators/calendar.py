@@ -24,6 +24,15 @@ def numbered_market_days(quotes: DataFrame) -> DataFrame:
     return F.broadcast(numbered.withColumns(neighbours).drop("days"))
 
 
+def with_market_day_before(rows: DataFrame, column: str, quotes: DataFrame) -> DataFrame:
+    """Add ``market_day_before``: the last market day before the date in ``column``, or null without one."""
+    day_after = F.date_add("trade_date", 1)
+    following = F.explode(F.sequence(day_after, F.coalesce("next_day", day_after))).alias("following")
+    calendar = numbered_market_days(quotes).select(F.col("trade_date").alias("market_day_before"), following)
+    capped = F.least(F.col(column), quotes.agg(F.max(day_after)).scalar())
+    return rows.withColumn("following", capped).join(F.broadcast(calendar), "following", "left").drop("following")
+
+
 def into_trailing_windows(rows: DataFrame, quotes: DataFrame, days: int) -> DataFrame:
     """Repeat each dated row for every market day ``end_date`` whose last ``days`` calendar days hold it."""
     reach = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))

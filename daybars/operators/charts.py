@@ -45,6 +45,15 @@ def sector_pivot(sector_breadth: DataFrame, sectors: Sequence[str]) -> DataFrame
     return cells.groupBy(*keys).agg(*columns) if columns else cells.select(*keys).distinct()
 
 
+def matrix_cells(matrix: DataFrame) -> DataFrame:
+    """A row for every cell of a ``sector_pivot``, null ones too. Columns go by position, as labels may be any text."""
+    labels = matrix.columns[2:]
+    places = [f"column_{place}" for place in range(len(labels))]
+    by_label = F.map_from_arrays(F.lit(labels), F.array(*places)).cast("map<string, double>")
+    renamed = matrix.toDF("trade_date", "measure", *places)
+    return renamed.select("trade_date", "measure", F.explode(by_label).alias("sector", "value"))
+
+
 def scope_points(scope_breadth: DataFrame) -> DataFrame:
     """The daily ``value`` of each measure for the market, the indices and every industry.
 

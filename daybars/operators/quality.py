@@ -1,11 +1,14 @@
 """Checks on the stored history: what is wrong, changed, missing or silently left out."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybars.conventions import SPECIAL_TREATMENT_MARKER
+from daybars.conventions import INDEX_LABEL, SPECIAL_TREATMENT_MARKER
 from daybars.functions.bars import clean_field, is_limit_up, is_trading, symbol_history
 from daybars.functions.values import non_empty
+from daybars.operators import breadth
 from daybars.operators.calendar import numbered_market_days, within_span
 from daybars.operators.skew import changes
 from daybars.operators.working_set import current_bars, has_ordinary_name
@@ -32,7 +35,7 @@ def audit_bars(bars: DataFrame) -> DataFrame:
 
 def quote_revisions(quotes: DataFrame, deliveries_per_task: int = DELIVERIES_PER_TASK) -> DataFrame:
     """Every delivery that differs from the one before it for the same bar, and in which fields."""
-    deliveries = quotes.select(*BAR_KEY, *DELIVERY_ORDER, _comparable_bar().alias("bar"))
+    deliveries = quotes.select(*BAR_KEY, *DELIVERY_ORDER, comparable_bar().alias("bar"))
     return changes(deliveries, BAR_KEY, DELIVERY_ORDER, "bar", deliveries_per_task).select(
         "quote_id",
         *BAR_KEY,
@@ -44,8 +47,8 @@ def quote_revisions(quotes: DataFrame, deliveries_per_task: int = DELIVERIES_PER
 
 def reconcile_with_feed(quotes: DataFrame, feed: DataFrame) -> DataFrame:
     """The bars, within the dates that the feed covers, on which it and the stored history disagree."""
-    stored = current_bars(within_span(quotes, feed)).select(*BAR_KEY, _comparable_bar().alias("stored"))
-    fed = feed.select(*BAR_KEY, _comparable_bar().alias("fed")).dropDuplicates([*BAR_KEY])
+    stored = current_bars(within_span(quotes, feed)).select(*BAR_KEY, comparable_bar().alias("stored"))
+    fed = feed.select(*BAR_KEY, comparable_bar().alias("fed")).dropDuplicates([*BAR_KEY])
     finding = (
         F.when(F.col("stored").isNull(), "not_stored")
         .when(F.col("fed").isNull(), "not_in_feed")
@@ -87,7 +90,38 @@ def working_set_exclusions(bars: DataFrame, industry: DataFrame) -> DataFrame:
     return dropped.select("symbol", reason.alias("reason"), "bars", "limit_ups", "amt")
 
 
-def _comparable_bar() -> Column:
+def restatements(quotes: DataFrame, industry: DataFrame, index: DataFrame, cut_off: datetime) -> DataFrame:
+    """The daily breadth figures up to ``cut_off`` that later deliveries have changed, as they were and are.
+
+    One aggregate picks both versions of every bar, so the quotes are read and shuffled once.
+    """
+    delivery = F.struct(*DELIVERY_ORDER, *map(clean_field, breadth.FIELDS))
+    both = (
+        quotes.where(F.col("trade_date") <= cut_off.astimezone(UTC).date())
+        .groupBy(*BAR_KEY)
+        .agg(F.max(F.when(F.col("landed_at") <= cut_off, delivery)).alias("published"), F.max(delivery).alias("now"))
+    )
+    bars = both.unpivot([*BAR_KEY], None, "version", "bar").select(*BAR_KEY, "version", "bar.*")
+    keys = ["scope_kind", "sector", "trade_date"]
+    daily = breadth.scope_breadth(bars, industry, index, "version")
+    figures = daily.unpivot([*keys, "version"], [*breadth.MEASURES], "measure", "value")
+
+    def hundredths(version: str) -> Column:
+        return F.sum(F.when(F.col("version") == version, F.rint(F.col("value") * 100)).otherwise(0)).alias(version)
+
+    compared = figures.groupBy(*keys, "measure").agg(hundredths("published"), hundredths("now"))
+    return compared.where("published != now").select(
+        F.concat("scope_kind", F.lit("_breadth")).alias("report"),
+        F.when(F.col("scope_kind") == "index", INDEX_LABEL).otherwise(F.col("sector")).alias("sector"),
+        "trade_date",
+        "measure",
+        (F.col("published") / 100).alias("published_value"),
+        (F.col("now") / 100).alias("current_value"),
+        ((F.col("now") - F.col("published")) / 100).alias("difference"),
+    )
+
+
+def comparable_bar() -> Column:
     """The bar fields as a struct in which non-finite numbers and empty text are null."""
     return F.struct(*map(clean_field, BAR_FIELDS)).withField("trade_status", non_empty(F.col("trade_status")))
 

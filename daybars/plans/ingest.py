@@ -59,7 +59,7 @@ def quote_history(
 
 def stack_shards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every readable line of every CSV file, by column name, with all versions of a bar kept."""
-    files = BarFiles.any_csv(_shards_to_parse(Market(spark, data_dir), folder))
+    files = BarFiles.any_csv(shards_to_parse(Market(spark, data_dir), folder))
     return files.bars("file_name", "line_no", fields=(*BAR_FIELDS, "volume"))
 
 
@@ -67,7 +67,7 @@ def validate_shards(
     spark: SparkSession, data_dir: str, folder: str | None = None, workspace: str | None = None
 ) -> DataFrame:
     """Give every file a verdict, and quarantine what cannot be merged so that it can be fetched again."""
-    files = BarFiles.shards(_shards_to_parse(Market(spark, data_dir), folder))
+    files = BarFiles.shards(shards_to_parse(Market(spark, data_dir), folder))
     files = files.parse_once(partial(materialize, label="line-verdicts"))
     Workspace.open(spark, workspace).quarantine("validate").replace(files.rejects())
     return files.verdicts()
@@ -78,7 +78,7 @@ def merge_shards(
 ) -> DataFrame:
     """Merge overlapping shards into the stored quote table, with one bar per symbol and day."""
     space = Workspace.open(spark, workspace)
-    merge(space, _shards_to_parse(Market(spark, data_dir), folder))
+    merge(space, shards_to_parse(Market(spark, data_dir), folder))
     return space.read_quotes()
 
 
@@ -119,7 +119,7 @@ def upsert_quotes(
     ``outcome`` says whether this run ``inserted``, ``replaced`` or ``kept`` a bar.
     """
     market, space = Market(spark, data_dir), Workspace.open(spark, workspace)
-    files = BarFiles.shards(_shards_to_parse(market, folder))
+    files = BarFiles.shards(shards_to_parse(market, folder))
     table = KeyedTable(
         space.root / "upserted_quotes",
         f"{schema_of(UPSERTED_COLUMNS)}, outcome string, run_no int",
@@ -145,10 +145,12 @@ def upsert_quotes(
     return table.read().select(*UPSERTED_COLUMNS, outcome.alias("outcome"))
 
 
-def refresh_quotes(space: Workspace, market: Market, universe: DataFrame, window: DateWindow, folder: str | None) -> None:
+def refresh_quotes(
+    space: Workspace, market: Market, universe: DataFrame, window: DateWindow, folder: str | None
+) -> None:
     """Download a window for a universe, and merge all of the workspace's shards with the existing files."""
     download(space, market.table("feed_bars"), universe, market.files("shard_files", folder), window)
-    merge(space, _shards_to_parse(market, folder), space.shards.files())
+    merge(space, shards_to_parse(market, folder), space.shards.files())
 
 
 def download(space: Workspace, feed: DataFrame, universe: DataFrame, existing: DataFrame, window: DateWindow) -> None:
@@ -178,7 +180,7 @@ def merge(space: Workspace, *file_sets: DataFrame) -> None:
         )
 
 
-def _shards_to_parse(market: Market, folder: str | None) -> DataFrame:
+def shards_to_parse(market: Market, folder: str | None) -> DataFrame:
     """The files, on all cores. Those of a folder come that way."""
     files = market.files("shard_files", folder)
     return spread(files) if folder is None else files

@@ -1,4 +1,4 @@
-"""The two end-to-end runs, which finish in CSV reports."""
+"""The end-to-end runs, which finish in CSV reports."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from daybars.conventions import INDEX_LABEL
 from daybars.functions.bars import is_limit_up
 from daybars.market import Market
-from daybars.operators import breadth, limits, working_set
+from daybars.operators import breadth, charts, limits, working_set
 from daybars.operators.membership import union_all
 from daybars.period import STUDY_WINDOW, DateWindow
 from daybars.plans import ingest
 from daybars.plans.lists import ListStore
 from daybars.plans.together import run_together
 from daybars.sources.csv_tables import read_csv, write_csv
+from daybars.sources.filesystem import Location
 from daybars.sources.scratch import cached, materialize
 from daybars.sources.versioned import Versions
 from daybars.sources.workspace import Workspace
@@ -51,17 +52,44 @@ def refresh_and_report(
 
     A restart reuses the lists and shards that were finished for this window.
     """
-    market, space = Market(spark, data_dir), Workspace.open(spark, workspace, packed)
-    lists = ListStore(space, edition=window.end.isoformat())
-    lists.initialise(market.table("constituents"), market.table("sector_catalogue"), window.end)
-    ingest.refresh_quotes(space, market, lists.read("universe"), window, folder)
-
+    space = Workspace.open(spark, workspace, packed)
+    lists = _refresh(space, Market(spark, data_dir), window, folder)
     sector_bars = working_set.by_sector(space.read_quotes(window), lists.read("industry"))
     report = breadth.breadth_by(sector_bars, "sector", "trade_date", limit_ups=F.count_if(is_limit_up()))
     reports = {"sector_days": report.orderBy("sector", "trade_date")}
     return publish_reports(reports, space.reports("refresh", window))["sector_days"]
 
 
+def analyze_download(
+    spark: SparkSession,
+    data_dir: str,
+    window: DateWindow = STUDY_WINDOW,
+    folder: str | None = None,
+    workspace: str | None = None,
+    packed: bool = False,
+) -> DataFrame:
+    """Build the lists, download and merge, write twelve reports on that as CSV, and return all their figures.
+
+    Afterwards any report also runs alone on the result: give it the workspace as its ``data_dir``.
+    """
+    space = Workspace.open(spark, workspace, packed)
+    lists = _refresh(space, Market(spark, data_dir), window, folder)
+    bars, industry = space.read_quotes(window).drop("file_name"), lists.read("industry")
+    working = working_set.without_special_treatment(bars, industry)
+    reports = standard_reports(bars, industry, lists.read("index")) | {
+        "sector_turnover_share": breadth.sector_turnover_share(working_set.by_sector(bars, industry)),
+        "sector_limit_up_counts": limits.sector_limit_up_counts(bars, industry),
+        "classify_moves": breadth.classify_moves(working),
+        "broken_limit_ups": limits.broken_limit_ups(working),
+    }
+    matrix = charts.sector_pivot(reports["sector_breadth"], charts.sector_labels(reports["sector_breadth"]))
+    write_reports(reports | {"sector_pivot": matrix}, space.reports("analysis", window))
+
+    figures = {name: _figures(rows) for name, rows in reports.items()} | {"sector_pivot": charts.matrix_cells(matrix)}
+    stacked = union_all(rows.withColumn("report", F.lit(name)) for name, rows in figures.items())
+    return stacked.select("report", "trade_date", "sector", "symbol", "measure", "value")
+
+
 def standard_reports(bars: DataFrame, industry: DataFrame, index: DataFrame) -> dict[str, DataFrame]:
     """The seven reports on one working set, by name, each in the order of its key.
 
@@ -91,9 +119,27 @@ def standard_reports(bars: DataFrame, industry: DataFrame, index: DataFrame) ->
     }
 
 
-def publish_reports(reports: Mapping[str, DataFrame], target: Versions) -> dict[str, DataFrame]:
-    """Write reports as CSV and read them back. Together they replace the earlier set, or none does."""
-    spark = target.location.spark
+def write_reports(reports: Mapping[str, DataFrame], target: Versions) -> Location:
+    """Write reports as CSV, and return their folder. Together they replace the earlier set, or none does."""
     with target.new_version() as folder:
-        run_together(spark, *(partial(write_csv, rows, (folder / name).path) for name, rows in reports.items()))
-    return {name: read_csv(spark, (folder / name).path, rows.schema) for name, rows in reports.items()}
+        run_together(folder.spark, *(partial(write_csv, rows, (folder / name).path) for name, rows in reports.items()))
+    return folder
+
+
+def publish_reports(reports: Mapping[str, DataFrame], target: Versions) -> dict[str, DataFrame]:
+    """Write reports and read them back."""
+    folder = write_reports(reports, target)
+    return {name: read_csv(folder.spark, (folder / name).path, rows.schema) for name, rows in reports.items()}
+
+
+def _refresh(space: Workspace, market: Market, window: DateWindow, folder: str | None) -> ListStore:
+    lists = ListStore(space, edition=window.end.isoformat())
+    lists.initialise(market.table("constituents"), market.table("sector_catalogue"), window.end)
+    ingest.refresh_quotes(space, market, lists.read("universe"), window, folder)
+    return lists
+
+
+def _figures(report: DataFrame) -> DataFrame:
+    """A row for each number of a summary, or for each amount of a list of bars."""
+    keys = [name for name in ("trade_date", "sector", "symbol") if name in report.columns]
+    return report.unpivot(keys, ["amount"] if "symbol" in keys else None, "measure", "value")

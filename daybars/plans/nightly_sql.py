@@ -30,3 +30,37 @@ FROM ({DOWNLOAD_AND_MERGE}) JOIN (SELECT DISTINCT symbol, sector FROM industry)
 WHERE {IN_STUDY_WINDOW} AND trade_status = '交易'
   AND symbol IN (SELECT symbol FROM industry WHERE {ORDINARY_NAME})
 GROUP BY sector, trade_date"""
+
+_SUMMARIES = {
+    "sector_turnover_share": reports_sql.SECTOR_TURNOVER_SHARE,
+    "sector_limit_up_counts": reports_sql.SECTOR_LIMIT_UP_COUNTS,
+    **{name: sql for name, sql in STANDARD_REPORTS.items() if "limit_up" not in name},
+    "sector_pivot": f"""
+        WITH cells AS ({reports_sql.SECTOR_BREADTH})
+        FROM (SELECT DISTINCT trade_date FROM cells) CROSS JOIN (SELECT DISTINCT sector FROM cells)
+        LEFT JOIN cells USING (trade_date, sector)""",
+}
+_BAR_LISTS = {
+    "classify_moves": reports_sql.CLASSIFY_MOVES,
+    "broken_limit_ups": reports_sql.BROKEN_LIMIT_UPS,
+    **{name: sql for name, sql in STANDARD_REPORTS.items() if "limit_up" in name},
+}
+_NUMBERS = "COLUMNS(lambda name: name NOT IN ('trade_date', 'sector'))"
+_FIGURES = " UNION ALL BY NAME ".join(
+    [
+        f"SELECT '{name}' AS report, * FROM ({sql}) UNPIVOT INCLUDE NULLS (value FOR measure IN ({_NUMBERS}))"
+        for name, sql in _SUMMARIES.items()
+    ]
+    + [
+        f"SELECT '{name}' AS report, *, 'amount' AS measure, amount AS value FROM ({sql})"
+        for name, sql in _BAR_LISTS.items()
+    ]
+)
+
+ANALYZE_DOWNLOAD = f"""
+WITH built AS ({MEMBERS_AS_OF}),
+universe_members AS (FROM built WHERE scheme = 'universe'),
+industry_members AS (FROM built WHERE scheme = 'industry'),
+index_members AS (FROM built WHERE scheme = 'index'),
+quotes AS MATERIALIZED (SELECT *, 0 AS quote_id, 0 AS landed_at FROM ({DOWNLOAD_AND_MERGE}))
+SELECT report, trade_date, sector, symbol, measure, value::DOUBLE AS value FROM ({_FIGURES})"""

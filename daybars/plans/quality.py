@@ -1,4 +1,6 @@
-"""Data-quality reports on the stored history. They cover all symbols, special treatment included."""
+"""Data-quality reports on the stored history. All but the restatements include special treatment."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,6 +9,9 @@ from daybars.operators import quality, runs
 from daybars.period import STUDY_WINDOW, DateWindow
 from daybars.schemas import BAR_FIELDS, BAR_KEY
 
+# When the reports on the study window went out.
+STUDY_CUT_OFF = datetime(2020, 11, 17, 16, tzinfo=UTC)
+
 
 def audit_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current bars whose values are missing or contradict each other, with the delivery to blame."""
@@ -41,3 +46,9 @@ def working_set_exclusions(
 def suspension_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each share's periods out of trading, and whether it came back with a limit-up."""
     return runs.suspension_spells(Market(spark, data_dir).bars(["trade_status", "limit_flag"]))
+
+
+def report_restatements(spark: SparkSession, data_dir: str, cut_off: datetime = STUDY_CUT_OFF) -> DataFrame:
+    """The market, index and industry breadth figures that deliveries after ``cut_off`` changed, and by how much."""
+    market = Market(spark, data_dir)
+    return quality.restatements(market.quotes, market.industry, market.index, cut_off)

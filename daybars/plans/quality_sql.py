@@ -1,6 +1,6 @@
 """The data-quality reports in DuckDB SQL."""
 
-from daybars.plans.common_sql import CURRENT_BARS, FIELDS, FINITE_NUMBERS, HISTORY, IN_STUDY_WINDOW
+from daybars.plans.common_sql import AMOUNT, COUNTS, CURRENT_BARS, FIELDS, FINITE_NUMBERS, HISTORY, IN_STUDY_WINDOW
 from daybars.schemas import BAR_FIELDS
 
 _BLANK_STATUS = "nullif(trade_status, '') AS trade_status"
@@ -77,3 +77,31 @@ spells AS (
 )
 SELECT spells.*, b.sealed AS resumed_limit_up
 FROM spells LEFT JOIN bars b ON b.symbol = spells.symbol AND b.trade_date = resumed_on"""
+
+
+def _breadth_figures(landed: str) -> str:
+    return f"""
+WITH quotes AS (FROM all_quotes WHERE trade_date <= DATE '2020-11-17' AND {landed}), {HISTORY},
+scopes (report, sector, symbol) AS (
+    SELECT 'market_breadth', NULL, symbol FROM named
+    UNION SELECT 'index_breadth', '大盘', symbol FROM index_members
+    UNION SELECT 'sector_breadth', sector, symbol FROM listed
+)
+SELECT report, sector, trade_date, unnest(['up', 'down', 'flat', 'amount']) AS measure,
+       unnest([up, down, flat, amount]) AS figure
+FROM (
+    SELECT report, sector, trade_date, {COUNTS}, {AMOUNT} FROM history JOIN scopes USING (symbol)
+    WHERE trading GROUP BY ALL
+)"""
+
+
+REPORT_RESTATEMENTS = f"""
+WITH all_quotes AS (FROM quotes)
+SELECT report, sector, trade_date, measure, sum(published) AS published_value, sum(latest) AS current_value,
+       round(sum(latest) - sum(published), 2) AS difference
+FROM (
+    SELECT *, figure AS published, 0 AS latest
+    FROM ({_breadth_figures("epoch_us(landed_at) <= epoch_us(TIMESTAMP '2020-11-17 16:00:00')")})
+    UNION ALL SELECT *, 0, figure FROM ({_breadth_figures("true")})
+)
+GROUP BY ALL HAVING difference <> 0"""

@@ -66,7 +66,8 @@ class BarFiles:
 
     def rejects(self) -> DataFrame:
         """Each unreadable file and each bad line, with its raw text and the reason."""
-        return self.lines.where(_is_rejected()).select("file_name", "line_no", "raw_text", F.col("status").alias("reason"))
+        reason = F.col("status").alias("reason")
+        return self.lines.where(_is_rejected()).select("file_name", "line_no", "raw_text", reason)
 
     def verdicts(self, by: str = "file_name") -> DataFrame:
         """Per file, ``ok`` or why it is unreadable, and for readable ones their lines counted by status."""

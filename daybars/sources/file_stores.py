@@ -106,7 +106,8 @@ class ShardStore:
         else:
             cores = self.location.spark.sparkContext.defaultParallelism
             entries = entries.join(ranges, [*SHARD_RANGE], "left_semi").repartition(cores)
-        return entries.withColumn("csv_text", F.coalesce("csv_text", _content(self.location, F.col("path")))).drop("path")
+        csv_text = F.coalesce("csv_text", _content(self.location, F.col("path")))
+        return entries.withColumn("csv_text", csv_text).drop("path")
 
     def add(self, shards: DataFrame) -> None:
         """Add the rows of ``render_shards`` whose ranges are new.

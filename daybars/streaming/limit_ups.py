@@ -14,7 +14,9 @@ from daybars.streaming.quotes import CurrentBars
 
 SIGHTING_SCHEMA = "held boolean, first_seen_at timestamp, last_seen_at timestamp, sightings bigint"
 ALERT_SCHEMA = "symbol string, trade_date date, seen_at timestamp, batch_no int"
-MONTH_SCHEMA = "symbol string, month date, last_date date, bars int, leading int, trailing int, longest int, limit_ups int"
+MONTH_SCHEMA = (
+    "symbol string, month date, last_date date, bars int, leading int, trailing int, longest int, limit_ups int"
+)
 STANDING_SCHEMA = "symbol string, last_date date, open_run int, longest_run int, limit_ups int"
 
 

@@ -1,5 +1,6 @@
 """Reports by name: on current dates, on the data's own industries, and on what a download left behind."""
 
+import csv
 from datetime import date
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from daybars.analysis import Analysis
 from daybars.conventions import SCHEMES
 from tests.compare import assert_rows
-from tests.tables import member, october, quote, write_tables
+from tests.tables import member, october, quote, shard, shard_line, write_tables
 
 
 def test_dates_default_to_today_and_columns_to_the_listed_industries(spark, tmp_path):
@@ -35,3 +36,19 @@ def test_reports_run_on_the_quotes_and_lists_that_a_refresh_left(spark, tmp_path
     assert downloaded.run("weekly_bars").first().bars == 2
     with pytest.raises(FileNotFoundError, match="feed_bars"):
         downloaded.run("quote_snapshot")
+
+
+def test_the_matrix_of_a_download_takes_any_labels(spark, tmp_path):
+    labels = ["Tea", "tea", "measure", "a.b `c`", "茶, \"green\""]
+    data_dir = write_tables(
+        tmp_path / "tables",
+        sector_catalogue=[{"sector_id": label, "scheme": "industry", "sector": label} for label in labels],
+        constituents=[{"sector_id": label, "snapshot_date": october(1), **member("A")} for label in labels],
+        feed_bars=[],
+        shard_files=[shard("A_20201020_20201020.csv", shard_line("A", 20))],
+    )
+    figures = Analysis(spark, data_dir, end="20201021").run("analyze_download", workspace=str(tmp_path / "work"))
+    rises = figures.where("report = 'sector_pivot' and measure = 'up'")
+    assert_rows(rises.select("sector", "value"), [(label, 1.0) for label in labels])
+    [written] = tmp_path.glob("work/reports/analysis/*/*/sector_pivot/*.csv")
+    assert next(csv.reader(written.read_text("utf-8").splitlines())) == ["trade_date", "measure", *sorted(labels)]

@@ -95,18 +95,18 @@ def test_a_pivot_cell_is_null_without_trading_and_never_shifts(run):
 
 
 def test_a_series_has_null_for_none_unless_it_is_an_industrys(run):
-    found = run(reports.breadth_series, quote("A", 21), quote("B", 20, chg=-1.0)).where("measure = 'up'").drop("measure")
+    found = run(reports.breadth_series, quote("A", 21), quote("B", 20, chg=-1.0)).where("measure = 'up'")
     expected = [
         ("market", None, ["2020-10-20", "2020-10-21"], [None, 1.0]),
         ("index", None, ["2020-10-20"], [None]),
         ("sector", "metals", ["2020-10-20", "2020-10-21"], [0.0, 1.0]),
         ("sector", "fuels", ["2020-10-21"], [1.0]),
     ]
-    assert_rows(found, expected)
+    assert_rows(found.drop("measure"), expected)
 
 
 def test_a_broken_file_counts_as_a_shard_and_a_bad_name_does_not(run):
-    files = [shard("A_20201001_20201002.csv", header="x"), shard("B_20200230_20201002.csv"), shard("c_20201001_20201002.csv")]
+    files = [shard(f"{stem}_20201002.csv", header="x") for stem in ("A_20201001", "B_20200230", "c_20201001")]
     assert_rows(run(ingest.missing_symbols, shard_files=files, universe_members=map(member, "ABBC")), [("B",), ("C",)])
 
 
@@ -169,7 +169,8 @@ def test_any_other_status_is_a_suspension_and_the_last_one_stays_open(run):
 
 
 def test_request_defaults_follow_the_utc_date_and_fail_with_it(run):
-    rows = [request(1, None, "", "b, A,,b,B"), request(2, "", "20200230", ",,"), request(3, "20201020", "2020-10-20", None)]
+    rows = [request(1, None, "", "b, A,,b,B"), request(2, "", "20200230", ",,")]
+    rows.append(request(3, "20201020", "2020-10-20", None))
     expected = [
         (1, october(32), october(62), True, "20201101-20201201", " A,B,b"),
         (2, None, None, False, None, ""),
@@ -187,7 +188,8 @@ def test_only_a_null_or_empty_watchlist_means_the_universe(run):
 
 
 def test_a_bar_counts_under_the_membership_of_its_own_day(run):
-    rows = [listing("metals", 2, "A"), listing("metals", 4, "A", "ST"), listing("fuels", 3, "A"), listing("fuels", 5, "B")]
+    rows = [listing("metals", 2, "A"), listing("metals", 4, "A", "ST")]
+    rows += [listing("fuels", 3, "A"), listing("fuels", 5, "B")]
     found = run(history.point_in_time_sector_breadth, *(quote("A", day) for day in range(1, 7)), constituents=rows)
     assert_rows(found.select("sector", "trade_date"), zip(["metals"] * 2 + ["fuels"] * 2, map(october, (2, 3, 3, 4))))
 
@@ -212,7 +214,8 @@ def test_the_advance_decline_line_runs_on_over_missing_days(run):
 
 def test_the_oscillator_does_not_decay_over_missing_days(run):
     found = run(history.breadth_oscillator, quote("B", 1), quote("B", 40, chg=-1.0), quote("B", 41, chg=0.0))
-    assert_rows(found.drop("sector", "trade_date"), [(1, 1.0, 1.0, 0.0), (-1, 0.8, 0.9, -0.1), (0, 0.72, 0.855, -0.135)])
+    expected = [(1, 1.0, 1.0, 0.0), (-1, 0.8, 0.9, -0.1), (0, 0.72, 0.855, -0.135)]
+    assert_rows(found.drop("sector", "trade_date"), expected)
 
 
 def test_leaders_tie_by_symbol_and_share_the_turnover_of_all(run):
@@ -240,18 +243,21 @@ def test_a_rung_is_rated_only_by_shares_with_a_later_bar(run):
 
 
 def test_a_faulty_bar_is_both_sealed_and_broken(run):
-    quotes = quote("A", 1, limit_flag=1, high_price=11.0), quote("B", 1, high_price=11.0), quote("B", 2, high_price=10.999)
+    faulty = quote("A", 1, limit_flag=1, high_price=11.0)
+    quotes = faulty, quote("B", 1, high_price=11.0), quote("B", 2, high_price=10.999)
     assert_rows(run(limit_history.daily_limit_sentiment, *quotes), [("metals", october(1), 1, 2, 1 / 3)])
 
 
 def test_a_rolling_window_clips_a_streak_into_a_first_limit_up(run):
-    found = run(limit_history.rolling_limit_up_counts, *limit_ups("A", 1, 2), *(quote("S", day) for day in (30, 31, 32)))
+    later_days = (quote("S", day) for day in (30, 31, 32))
+    found = run(limit_history.rolling_limit_up_counts, *limit_ups("A", 1, 2), *later_days)
     expected = [(1, 1, 1, 0), (2, 2, 0, 2), (30, 2, 0, 2), (31, 1, 1, 0)]
     assert_rows(found, [(october(day), "metals", *counts) for day, *counts in expected])
 
 
 def test_follow_through_skips_halted_bars_and_averages_the_middle_two(run):
-    first = [*limit_ups("A", 1), quote("A", 2, close_price=1.0, trade_status=SUSPENDED), quote("A", 3, close_price=12.0)]
-    second = [quote("B", 1, limit_flag=1, high_price=11.0), *(quote("B", day, close_price=12.0 - day) for day in (2, 3, 4))]
+    events = *limit_ups("A", 1), quote("B", 1, limit_flag=1, high_price=11.0)
+    later = [quote("A", 2, close_price=1.0, trade_status=SUSPENDED), quote("A", 3, close_price=12.0)]
+    later += [quote("B", day, close_price=12.0 - day) for day in (2, 3, 4)]
     expected = [("metals", "limit_up", 1, 2, 1, 1.1, 1.1), ("metals", "limit_up", 3, 1, 0, 0.8, 0.8)]
-    assert_rows(run(limit_history.limit_up_follow_through, *first, *second), expected)
+    assert_rows(run(limit_history.limit_up_follow_through, *events, *later), expected)

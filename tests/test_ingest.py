@@ -107,7 +107,8 @@ def test_a_restart_writes_only_the_shards_that_were_not_finished(spark, feed_dir
 
     # What a run leaves that was stopped in the middle of B's shard.
     stopped = tmp_path / "stopped" / "shards"
-    left = {names[0]: (landing / names[0]).read_text("utf-8"), f"{names[1][:3]}.b.part": f"{SHARD_HEADER}\n2020-10-19,B"}
+    left = {names[0]: (landing / names[0]).read_text("utf-8")}
+    left[f"{names[1][:3]}.b.part"] = f"{SHARD_HEADER}\n2020-10-19,B,1"
     write_files(stopped, [{"file_name": name, "csv_text": text} for name, text in left.items()])
     before = snapshot_of(stopped)
     assert_rows(ingest.download_and_merge(spark, feed_dir, workspace=str(stopped.parent)), first)

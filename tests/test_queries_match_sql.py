@@ -19,6 +19,8 @@ from daybars.plans import (
     nightly_sql,
     quality,
     quality_sql,
+    repair,
+    repair_sql,
     reports,
     reports_sql,
     requests,
@@ -55,6 +57,7 @@ QUERIES = [
     (reports.breadth_series, reports_sql.BREADTH_SERIES),
     (reports.series_markers, reports_sql.SERIES_MARKERS),
     (nightly.export_reports, nightly_sql.EXPORT_REPORTS),
+    (nightly.analyze_download, nightly_sql.ANALYZE_DOWNLOAD),
     (nightly.refresh_and_report, nightly_sql.REFRESH_AND_REPORT),
     (ingest.shard_manifest, ingest_sql.SHARD_MANIFEST),
     (ingest.shard_coverage, ingest_sql.SHARD_COVERAGE),
@@ -77,6 +80,9 @@ QUERIES = [
     (quality.audit_quotes, quality_sql.AUDIT_QUOTES),
     (quality.quote_revisions, quality_sql.QUOTE_REVISIONS),
     (quality.coverage_gaps, quality_sql.COVERAGE_GAPS),
+    (quality.report_restatements, quality_sql.REPORT_RESTATEMENTS),
+    (repair.refetch_plan, repair_sql.REFETCH_PLAN),
+    (repair.repair_history, repair_sql.REPAIR_HISTORY),
     (quality.reconcile_with_feed, quality_sql.RECONCILE_WITH_FEED),
     (quality.working_set_exclusions, quality_sql.WORKING_SET_EXCLUSIONS),
     (quality.suspension_spells, quality_sql.SUSPENSION_SPELLS),
