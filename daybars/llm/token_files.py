@@ -15,14 +15,14 @@ import json
 import os
 import uuid
 from dataclasses import asdict, dataclass
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -35,6 +35,7 @@ MANIFEST = "manifest.json"
 OFFSET_TYPE = np.dtype("<u8")
 DOC_TYPE = np.dtype([("doc_id", "<i8"), ("is_null", "?")])
 TOKENS_PER_BATCH = 2**20
+WRITTEN_COLUMNS = {"name": "string", "documents": "long", "tokens": "long", "first_id": "long", "last_id": "long"}
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
     ``folder`` must not hold a finished corpus. A null or empty text is just the end id. Repeated rows
     are all written, rows with one id in the order of a hash of their text, and null ids come last. An
     empty table gives a manifest without parts. Other columns are not read.
+
+    Texts are shuffled only if the partitions of ``docs`` do not hold separate ranges of ids already.
     """
     spark, target = docs.sparkSession, Location(docs.sparkSession, folder)
     if (target / MANIFEST).exists():
@@ -68,13 +71,19 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
         chunks = text_chunks(batches)
         if (first := next(chunks, None)) is not None:
             name = f"part-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex[:12]}"
-            sizes = _write_part(chain([first], chunks), f"{uri}/{name}", shared_definition.value, token_type, end_id)
-            yield pa.RecordBatch.from_pylist([{"name": name, **sizes}])
+            facts = _write_part(chain([first], chunks), f"{uri}/{name}", shared_definition.value, token_type, end_id)
+            documents, tokens, last_id = facts
+            yield pa.record_batch([[name], [documents], [tokens], first["doc_id"][:1], last_id], [*WRITTEN_COLUMNS])
+
+    def write(texts: DataFrame) -> list[Row]:
+        schema = ", ".join(map(" ".join, WRITTEN_COLUMNS.items()))
+        return map_batches(texts.sortWithinPartitions(*order), write_partition, schema).collect()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    written = sorted(map_batches(ordered, write_partition, "name string, documents long, tokens long").collect())
+    # Spark need not partition a table the same way twice, so the parts themselves are checked as well.
+    written = _by_range(_id_ranges(texts)) and _by_range(write(texts))
+    written = written or sorted(write(texts.repartitionByRange(*order)))
     bases = accumulate((row.tokens for row in written), initial=0)
     parts = [Part(row.name, token_type, row.documents, row.tokens, next(bases)) for row in written]
     (target / MANIFEST).write_bytes(json.dumps([asdict(part) for part in parts], indent=1).encode())
@@ -98,7 +107,21 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     return map_batches(spark.range(0, len(parts), 1, max(len(parts), 1)), read_parts, schema)
 
 
-def _write_part(chunks: Batches, stem: str, definition: str, token_type: str, end_id: int) -> dict[str, int]:
+def _id_ranges(docs: DataFrame) -> list[Row]:
+    last_id = F.when(F.count("doc_id") == F.count("*"), F.max("doc_id")).alias("last_id")
+    return docs.groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("first_id"), last_id).collect()
+
+
+def _by_range(partitions: list[Row]) -> list[Row] | None:
+    """The partitions in the order of their ids, or None if their ranges meet or one has a null id."""
+    if any(partition.last_id is None for partition in partitions):
+        return None
+    ordered = sorted(partitions, key=lambda partition: partition.first_id)
+    return ordered if all(before.last_id < after.first_id for before, after in pairwise(ordered)) else None
+
+
+def _write_part(chunks: Batches, stem: str, definition: str, token_type: str, end_id: int) -> tuple[int, int, pa.Array]:
+    """Write the three files, and return the numbers of documents and tokens, and the last id."""
     system, path = arrow_fs.FileSystem.from_uri(stem)
     encoder, documents, tokens = shared_encoder(definition), 0, 0
     with (
@@ -115,7 +138,7 @@ def _write_part(chunks: Batches, stem: str, definition: str, token_type: str, en
             offset_file.write(ends.astype(OFFSET_TYPE).tobytes())
             doc_file.write(np.rec.fromarrays(doc_ids, dtype=DOC_TYPE).tobytes())
             documents, tokens = documents + chunk.num_rows, int(ends[-1])
-    return {"documents": documents, "tokens": tokens}
+    return documents, tokens, chunk["doc_id"][-1:]
 
 
 def _read_part(uri: str, part: Part, packed: bool) -> Batches:
