@@ -8,6 +8,7 @@ of null and empty texts, null ids and repeated rows; an empty table passes throu
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,11 +59,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     The token files go to ``output``, or else to a new folder under ``spark.checkpoint.dir``.
     """
-    docs, (*preparing, (_, finish)) = read_corpus_table(spark, sf_dir, "documents"), STAGES
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    *preparing, finish = (stage for _, stage in STAGES)
+    if output:
+        finish = partial(finish, output=output)
     with temporary_tables(spark, "pipeline") as store:
-        for _, stage in preparing:
+        for stage in preparing:
             docs = store(stage(spark, docs, sf_dir))
-        return finish(spark, docs, sf_dir, output)
+        return finish(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
