@@ -13,14 +13,19 @@ WINDOW copies AS (PARTITION BY text_sha256)
 JACCARD_COMPONENTS = f"""
 WITH RECURSIVE lowered AS (
     SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(greatest(len(words) - 3, least(len(words), 1))), lambda i: array_to_string(words[i + 1:i + 4], ' ')
-    )) AS shingles
+), placed AS (
+    SELECT doc_id, len(words) AS length, unnest(words) AS word, unnest(range(len(words))) AS place
     FROM (SELECT doc_id, {_WORDS} AS words FROM lowered)
-), uses AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
-), links AS (
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word) OVER in_order, lead(word, 2) OVER in_order, lead(word, 3) OVER in_order
+    ) AS shingle
+    FROM placed
+    WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY row_number() OVER in_order <= greatest(length - 3, 1)
+), uses AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM uses a JOIN uses b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -30,9 +35,9 @@ WITH RECURSIVE lowered AS (
     UNION
     SELECT doc_id, other FROM reach JOIN links ON reached = one
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id, class_size
-FROM sets
-JOIN (SELECT doc_id, min(reached) AS component_id, count(*) AS class_size FROM reach GROUP BY 1) USING (doc_id)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, class_size
+FROM (SELECT doc_id, min(reached) AS component_id, count(*) AS class_size FROM reach GROUP BY doc_id)
+LEFT JOIN (SELECT DISTINCT doc_id, size FROM uses) USING (doc_id)
 """
 
 ARCHIVED_PAGES = """
