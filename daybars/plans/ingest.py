@@ -166,7 +166,9 @@ def download(space: Workspace, feed: DataFrame, universe: DataFrame, existing: D
     if plan.exists():
         universe = universe.join(plan.read(), "symbol", "left_anti")
     plan.upsert(shards.unfetched_ranges(manifest, universe, window))
-    space.shards.add(render_shards(shards.quote_history(space.shards.lacking(plan.read()), feed)))
+    pending = space.shards.lacking(plan.read())
+    if not (space.shards.exists() and pending.isEmpty()):
+        space.shards.add(render_shards(shards.quote_history(pending, feed)))
 
 
 def merge(space: Workspace, *file_sets: DataFrame) -> None:
