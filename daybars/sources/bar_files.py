@@ -7,7 +7,7 @@ resolved to cell positions that travel with its lines. One pass then reads any m
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -162,7 +162,7 @@ def _split_lines(files: DataFrame, has_good_name: Column, required: Sequence[str
         status = status.when(F.get("cells", _position("symbol")) == "", "no_symbol")
     judged = lines.select("*", once_per_row(status=status.otherwise("good")))
     texts = judged.select("*", once_per_row(**{name: _cell(name) for name in formats.FIELD_HEADERS}))
-    values = {name: formats.parse_cell(F.col(name), name) for name in formats.FIELD_HEADERS}
+    values = {name: _value(name) for name in formats.FIELD_HEADERS}
     return texts.withColumns({**values, "raw_text": F.when(_is_rejected(), F.col("line"))})
 
 
@@ -187,11 +187,19 @@ def _with_header(files: DataFrame) -> DataFrame:
     return with_text.withColumn("header", header).select("*", layout)
 
 
+# These expressions are the same for all files, and take hundreds of calls into the JVM to build.
+@cache
+def _value(column: str) -> Column:
+    return formats.parse_cell(F.col(column), column)
+
+
+@cache
 def _position(column: str) -> Column:
     """The index of the first cell that holds a column, or -1."""
     return F.get("positions", [*COLUMN_HEADERS].index(column))
 
 
+@cache
 def _cell(column: str) -> Column:
     text = F.get("cells", _position(column))
     return _plain(text) if COLUMN_TYPES[column] == "string" else text
