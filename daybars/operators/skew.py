@@ -5,7 +5,7 @@ Results never depend on which keys are found crowded: only the layout of the wor
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybars.sources.scratch import materialize
@@ -19,6 +19,21 @@ def broadcast_if_small(rows: DataFrame, no_longer_than: DataFrame) -> DataFrame:
     return F.broadcast(rows) if no_longer_than.count() <= BROADCAST_ROWS else rows
 
 
+def look_up(rows: DataFrame, facts: DataFrame, on: str | Column, count: str) -> DataFrame:
+    """Inner join with stored, narrow ``facts``: one row per key, whose ``count`` says how many rows have it.
+
+    Few facts are all broadcast. Of many, only those with over one ``BROADCAST_ROWS``-th of the counted
+    rows are, of which there cannot be more than ``BROADCAST_ROWS``. Rows with such a key stay where they
+    are, and no key that is shuffled has more than that share.
+    """
+    keys, total = facts.agg(F.count("*"), F.sum(count)).first()
+    if keys <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(facts), on)
+    is_crowded = F.col(count) / total * BROADCAST_ROWS > 1
+    crowded = F.broadcast(facts.where(is_crowded))
+    return rows.join(crowded, on).union(rows.join(crowded, on, "left_anti").join(facts.where(~is_crowded), on))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out over all cores if it has fewer partitions than that. For rows that are costly."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

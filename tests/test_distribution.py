@@ -50,6 +50,17 @@ def test_a_salted_join_spreads_a_crowded_key_and_misses_no_match(spark):
     assert tasks_with_hot_key(joined) > 1
 
 
+@pytest.mark.parametrize("broadcast_rows", [5, 1000])
+def test_a_lookup_leaves_the_rows_of_a_crowded_key_apart(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    rows = spark.range(0, 600, 1, 4).selectExpr("if(id % 3 = 0, 'hot', string(id % 50)) as key", "id")
+    facts = rows.where("key != '7'").groupBy("key").count()
+    found = skew.look_up(rows, facts, "key", "count")
+    assert_rows(found, rows.join(facts, "key"))
+    assert tasks_with_hot_key(found) == 4
+    assert skew.look_up(rows, facts.limit(0), "key", "count").isEmpty()
+
+
 def test_every_crowded_key_is_split_however_many_there_are(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 1)
     many = table(spark, [(number % 3, number) for number in range(30)], "key number")
