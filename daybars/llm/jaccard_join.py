@@ -70,8 +70,10 @@ def _classify(docs: DataFrame, width: int, similarity: float, capacity: int) ->
         seats = _thin_out(seats, sets, threshold, capacity, store)
         links = store(metric_join.spanning_links(seats, sets, threshold, capacity, store))
 
-        components = connected_components(links).toDF("twin", "component")
-        classed = rows.join(components, "twin", "left").withColumn("component", F.coalesce("component", "twin"))
+        # Only twins are linked. Each hands its component on to its copies, of which there may be very many.
+        linked = rows.join(connected_components(links).toDF("node", "root"), "node", "left")
+        of_twin = F.when(F.col("node") == F.col("twin"), F.coalesce("root", "node"))
+        classed = with_totals(linked, "twin", "node", component=(F.min, of_twin)).drop("root")
         first = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "locator")
         classes = with_totals(classed, "component", "node", first=(F.min, first), class_size=(F.sum, F.lit(1)))
         return materialize(classes, "similarity-classes")
@@ -95,7 +97,7 @@ def _seat_nodes(texts: DataFrame, width: int, threshold: Fraction, store: Store)
         twin = F.when(F.col("n_shingles") > 0, F.col("twin")).otherwise(F.col("node"))
         rows = store(folded.withColumn("twin", twin).drop("digest"))
         marks = profiles.select("node", F.explode("marks").alias("mark"))
-        regions = store_briefly(neighbourhoods.around_anchors(marks))
+        regions = store_briefly(neighbourhoods.around_anchors(marks, store_briefly))
         seats = regions.join(rows.where("node = twin").withColumnRenamed("n_shingles", "size"), "node")
         return rows, store(_shared(seats))
 
@@ -112,8 +114,10 @@ def _thin_out(seats: DataFrame, sets: DataFrame, threshold: Fraction, capacity:
     if crowd.isEmpty():
         return seats
     crowd = store(crowd.distinct())
-    marks = store(neighbourhoods.rarest_shingles(sets.join(broadcast_if_small(crowd, crowd), "node"), threshold))
-    reseated = store(_shared(neighbourhoods.around_anchors(marks).join(crowd, "node")))
+    crowded_sets = sets.join(broadcast_if_small(crowd, crowd), "node")
+    with temporary_tables(seats.sparkSession, "marks") as store_briefly:
+        marks = store_briefly(neighbourhoods.rarest_shingles(crowded_sets, threshold, store_briefly))
+        reseated = store(_shared(neighbourhoods.around_anchors(marks, store_briefly).join(crowd, "node")))
     return seats.where(F.col("load") <= capacity).unionByName(reseated)
 
 

@@ -13,21 +13,23 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybars.operators.skew import look_up
+from daybars.sources.scratch import Store
 
-def around_anchors(marks: DataFrame) -> DataFrame:
+
+def around_anchors(marks: DataFrame, store: Store) -> DataFrame:
     """``region``, ``node`` and ``centrality``, such that nodes with a common ``mark`` share a region.
 
     The first node with a mark is its anchor, and all marks of one anchor make one region. Two near
     copies thus meet once, however many marks they share. A node that shares none gets no seat.
     """
     holders = marks.groupBy("mark").agg(F.min("node").alias("region"), F.count("*").alias("holders"))
-    # One row per mark on the right, so adaptive execution can split a mark that a great many nodes hold.
-    shared = marks.join(holders.where("holders > 1"), "mark")
+    shared = look_up(marks, store(holders.where("holders > 1")), "mark", "holders")
     seats = shared.groupBy("region", "node").agg(F.sum("holders").alias("centrality"))
     return seats.withColumn("centrality", F.sum("centrality").over(Window.partitionBy("node")))
 
 
-def rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def rarest_shingles(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     """As ``mark``, one shingle more of each ``node`` than it can lack in a partner, the rarest first.
 
     These marks cost a count of every shingle, but keep apart texts that consist largely of the same
@@ -35,7 +37,8 @@ def rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     size = F.size("shingles").cast("long")
     spare = F.call_function("div", size * (threshold.denominator - threshold.numerator), F.lit(threshold.denominator))
-    uses = sets.select("node", spare.alias("spare"), F.explode("shingles").alias("mark"))
-    counted = uses.join(uses.groupBy("mark").count(), "mark")
-    ranked = counted.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("count", "mark")))
-    return ranked.where("place <= spare + 1 and count > 1").select("node", "mark")
+    uses = sets.select("node", (size - spare).alias("needed"), F.explode("shingles").alias("mark"))
+    shared = look_up(uses, store(uses.groupBy("mark").count().where("count > 1")), "mark", "count")
+    # Places count from the commonest shingle, so those that no other node has need not be there.
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("mark")))
+    return shared.withColumn("place", place).where("place >= needed").select("node", "mark")

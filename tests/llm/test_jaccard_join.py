@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from daybars.llm import metric_join
+from daybars.llm import metric_join, neighbourhoods
 from daybars.llm.jaccard_join import drop_near_copies, similarity_classes
 from daybars.llm.shingles import bin_marks
 from daybars.llm.voronoi import Region, voronoi_cells
@@ -111,6 +111,20 @@ def test_spark_divides_a_large_region_level_by_level(spark):
         assert sum("cells" in call.args[0].columns for call in recording.call_args_list) >= 2
 
 
+def test_linked_sets_share_a_region_when_only_crowded_marks_are_broadcast(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 100)
+    sets, threshold = [{-1, *one} for one in drifting_sets(random.Random(3), 150)], Fraction(4, 5)
+    holders = Counter(shingle for one in sets for shingle in one)
+    rarest = [sorted(one, key=lambda shingle: (holders[shingle], shingle))[: len(one) // 5 + 1] for one in sets]
+    shingles = table(spark, enumerate(map(sorted, sets)), "node long, shingles array<long>")
+    with temporary_tables(spark, "test") as store:
+        marks = store(neighbourhoods.rarest_shingles(shingles, threshold, store))
+        assert_rows(marks, [(node, mark) for node, own in enumerate(rarest) for mark in own if holders[mark] > 1])
+        seats = neighbourhoods.around_anchors(marks, store).collect()
+    regions = [{seat.region for seat in seats if seat.node == node} for node in range(len(sets))]
+    assert all(regions[one] & regions[other] for one, other in all_links(sets, threshold))
+
+
 def test_classes_are_those_of_brute_force(spark):
     rows = crowded_corpus() + odd_documents()
     assert_rows(similarity_classes(with_clashes(table(spark, rows))), brute_force(rows, 5, Fraction(4, 5)))
