@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from daybars.llm.words import WORD_PATTERN
 from daybars.operators.ordering import number_rows
-from daybars.operators.skew import broadcast_if_small
+from daybars.operators.skew import look_up
 from daybars.sources.scratch import materialize
 
 DRAW_BITS = 52
@@ -58,7 +58,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of ``docs``, with all their columns, each as many times as ``plan_mix`` says.
 
     A row needs nothing but its source's quota to tell that, so texts are not shuffled unless there
-    are too many sources to broadcast.
+    are too many sources to broadcast, and even then not those of the large sources.
     """
     planned = _with_quota(docs, _quotas(_measure(docs, recipe), recipe))
     copies = _copies(_size(F.col("doc.text")), _draw(F.col("doc.doc_id"), F.col("doc.text"), recipe), recipe)
@@ -134,7 +134,7 @@ def _last_ranks(ranked: DataFrame) -> DataFrame:
 
 def _with_quota(docs: DataFrame, quotas: DataFrame) -> DataFrame:
     same_source = F.col("doc.source").eqNullSafe(F.col("quota.source"))
-    return docs.alias("doc").join(broadcast_if_small(quotas, quotas).alias("quota"), same_source)
+    return look_up(docs.alias("doc"), quotas.alias("quota"), same_source, "documents")
 
 
 def _copies(size: Column, draw: Column, recipe: Recipe) -> Column:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybars.llm.mixing import Recipe, mix_sources, plan_mix, source_targets
+from daybars.operators import skew
 from tests.compare import assert_rows
 from tests.llm.corpus import odd_documents, table, with_clashes
 
@@ -58,5 +59,16 @@ def test_the_mix_repeats_odd_rows_as_planned_however_they_are_partitioned(spark)
     assert Counter(map(tuple, mixed.select("doc_id", "source").collect())) == planned
 
 
+def test_more_sources_than_can_be_broadcast_give_the_same_mix(spark, like_a_cluster, monkeypatch):
+    sources = [None] * 200 + ["large"] * 200 + [f"small {number % 20}" for number in range(200)]
+    rows = [(number, "w " * (number % 7), source) for number, source in enumerate(sources)]
+    docs = with_clashes(table(spark, rows, SCHEMA))
+    planned = [(row.doc_id, row.source) for row in plan_mix(docs, RECIPE).collect() for _ in range(row.copies)]
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 5)
+    mixed = mix_sources(docs, RECIPE)
+    assert mixed.columns == docs.columns
+    assert_rows(mixed.select("doc_id", "source"), planned)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert plan_mix(table(spark, [], SCHEMA), RECIPE).isEmpty()
