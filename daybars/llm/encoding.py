@@ -3,7 +3,6 @@
 import codecs
 import json
 import string
-from functools import lru_cache
 from itertools import chain, count
 
 import numpy as np
@@ -14,8 +13,8 @@ from tokenizers import Tokenizer
 from daybars.llm.words import from_bytes, hash_strings, offsets_of, text_bytes, translate
 
 # Known pieces are found through a table of this many slots, and forgotten when they fill this many bytes.
-SLOTS = 2**22
-MEMORY_BYTES = 32 * 2**20
+SLOTS = 2**21
+MEMORY_BYTES = 16 * 2**20
 
 # Classes of bytes. A piece may start at a byte whose class, shifted by two bits, the byte before it has.
 SPACE, STOP, VISIBLE, LETTER = 1, 2, 4, 8
@@ -94,12 +93,6 @@ class Encoder:
         self.known_pieces = self.known_ids = pa.array([b""])
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> Encoder:
-    """One encoder for all tasks that a Python worker runs."""
-    return Encoder(definition)
-
-
 def _starts_piece(content: np.ndarray) -> np.ndarray:
     """For each byte but the first, whether no token can span it and the byte before."""
     classes = translate(content, BYTE_CLASSES)

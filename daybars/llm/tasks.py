@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from daybars.llm.worker_memory import enter_stage
 from daybars.sources.scratch import new_folder
 
 # Working memory is a small multiple of this, or of the longest text: a text is never cut.
@@ -37,6 +38,7 @@ def from_text(text: Column | str, compute: Callable[[pa.Array], Any], returns: s
     arrow_type = to_arrow_type(spark_type)
 
     def over_chunks(texts: pa.Array) -> pa.Array:
+        enter_stage()
         return pa.concat_arrays([pa.array(compute(texts[rows]), arrow_type) for rows in _chunks(texts)])
 
     return F.arrow_udf(over_chunks, spark_type)(whole_text(text))
@@ -45,18 +47,23 @@ def from_text(text: Column | str, compute: Callable[[pa.Array], Any], returns: s
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this package."""
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
 
+    def over_batches(batches: Batches) -> Batches:
+        enter_stage()
+        return compute(batches)
 
-def text_chunks(batches: Batches) -> Batches:
-    """The same rows in batches whose ``text`` column holds about ``CHUNK_BYTES``."""
+    return rows.mapInArrow(over_batches, schema)
+
+
+def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Batches:
+    """The same rows in batches whose ``text`` column holds about ``chunk_bytes``."""
     for batch in batches:
-        yield from (batch[rows] for rows in _chunks(batch["text"]) if batch.num_rows)
+        yield from (batch[rows] for rows in _chunks(batch["text"], chunk_bytes) if batch.num_rows)
 
 
-def _chunks(texts: pa.Array) -> list[slice]:
+def _chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     sizes = pc.binary_length(texts).to_numpy()
-    starts_in = (np.cumsum(sizes, dtype=np.int64) - sizes) // CHUNK_BYTES
+    starts_in = (np.cumsum(sizes, dtype=np.int64) - sizes) // chunk_bytes
     cuts = (np.flatnonzero(np.diff(starts_in)) + 1).tolist()
     return [slice(start, end) for start, end in pairwise([0, *cuts, len(texts)])]
 

@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from daybars.llm.encoding import shared_encoder
+from daybars.llm.encoding import Encoder
 from daybars.llm.tasks import Batches, map_batches, text_chunks, whole_text
+from daybars.llm.worker_memory import kept_for_stage, one_heap
 from daybars.sources.filesystem import Location
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -35,6 +36,8 @@ MANIFEST = "manifest.json"
 OFFSET_TYPE = np.dtype("<u8")
 DOC_TYPE = np.dtype([("doc_id", "<i8"), ("is_null", "?")])
 TOKENS_PER_BATCH = 2**20
+# Encoding takes more working memory per byte of text than the other operators, so its chunks are smaller.
+ENCODED_CHUNK_BYTES = 2**20
 WRITTEN_COLUMNS = {"name": "string", "documents": "long", "tokens": "long", "first_id": "long", "last_id": "long"}
 
 
@@ -68,7 +71,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
     uri, shared_definition = target.arrow_uri(), spark.sparkContext.broadcast(definition)
 
     def write_partition(batches: Batches) -> Batches:
-        chunks = text_chunks(batches)
+        chunks = text_chunks(batches, ENCODED_CHUNK_BYTES)
         if (first := next(chunks, None)) is not None:
             name = f"part-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex[:12]}"
             facts = _write_part(chain([first], chunks), f"{uri}/{name}", shared_definition.value, token_type, end_id)
@@ -123,8 +126,9 @@ def _by_range(partitions: list[Row]) -> list[Row] | None:
 def _write_part(chunks: Batches, stem: str, definition: str, token_type: str, end_id: int) -> tuple[int, int, pa.Array]:
     """Write the three files, and return the numbers of documents and tokens, and the last id."""
     system, path = arrow_fs.FileSystem.from_uri(stem)
-    encoder, documents, tokens = shared_encoder(definition), 0, 0
+    encoder, documents, tokens = kept_for_stage(Encoder, definition), 0, 0
     with (
+        one_heap(),
         system.open_output_stream(f"{path}.tokens") as token_file,
         system.open_output_stream(f"{path}.offsets") as offset_file,
         system.open_output_stream(f"{path}.docs") as doc_file,
