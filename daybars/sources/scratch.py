@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from daybars.sources.filesystem import Location
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -49,14 +49,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def temporary_tables(spark: SparkSession, label: str) -> Iterator[Store]:
-    """Yield a function like ``materialize`` whose tables last only as long as the block."""
+    """Yield a function like ``materialize`` whose tables last only as long as the block.
+
+    It takes the rows, and any columns by which to partition their files.
+    """
     folder = new_folder(spark, label)
     folder.make_folder()
     folder.remove_at_exit()
 
-    def store(rows: DataFrame) -> DataFrame:
+    def store(rows: DataFrame, *partition_by: str) -> DataFrame:
         table = folder / uuid.uuid4().hex
-        rows.write.parquet(table.path)
+        rows.write.partitionBy(*partition_by).parquet(table.path)
         return spark.read.schema(rows.schema).parquet(table.path)
 
     try:
@@ -65,6 +68,18 @@ def temporary_tables(spark: SparkSession, label: str) -> Iterator[Store]:
         folder.remove_early()
 
 
+@contextmanager
+def rolling_table(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Like ``temporary_tables``, for the state of a loop: each table goes as soon as the next is written."""
+    with ExitStack() as current:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with current.pop_all():
+                return current.enter_context(temporary_tables(spark, label))(rows)
+
+        yield store
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop shuffle files as each step ends, so that a long job needs only its largest step's disk."""

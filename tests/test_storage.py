@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from daybars.sources.database import BarDatabase
 from daybars.sources.filesystem import Location
-from daybars.sources.scratch import SHUFFLE_CLEANUP_SETTING, new_folder, short_lived_shuffles, temporary_tables
+from daybars.sources.scratch import (
+    SHUFFLE_CLEANUP_SETTING,
+    new_folder,
+    rolling_table,
+    short_lived_shuffles,
+    temporary_tables,
+)
 from daybars.sources.versioned import KeyedTable, SnapshotTable, live_versions
 from tests.compare import assert_rows
 
@@ -71,6 +77,17 @@ def test_temporary_tables_go_with_their_block_and_other_folders_stay(spark, tmp_
     assert tmp_path.exists()
 
 
+def test_a_rolling_table_keeps_only_its_latest_state(spark):
+    files, state = [], spark.range(2, numPartitions=1)
+    with rolling_table(spark, "trial") as store:
+        for _ in range(3):
+            state = store(state.withColumn("id", F.col("id") + 10))
+            files += state.inputFiles()
+        assert_rows(state, [(30,), (31,)])
+        assert [Location(spark, file).exists() for file in files] == [False, False, True]
+    assert not Location(spark, files[-1]).exists()
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder():
     cluster = session_with({"spark.master": "yarn", "spark.checkpoint.dir": "hdfs:///shared/"})
     assert new_folder(cluster, "trial").path.startswith("hdfs:///shared/daybars-trial-")
