@@ -1,6 +1,7 @@
-"""Telling every row about its group, when one group may hold a large part of all rows."""
+"""Totals and first rows of groups, when one group may hold a large part of all rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 # An aggregate that also merges its own partial results, such as sum, min or max, and what it takes.
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
+HEAT_FAN_IN = 16
+
 
 def salt(spark: SparkSession, *columns: Column | str) -> Column:
     """A number that spreads rows with different ``columns`` over all shuffle partitions."""
@@ -29,3 +32,30 @@ def with_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total) -> D
     """Rows with the totals of their group. ``key`` is never null; ``spread_by`` varies within a group."""
     salted = rows.withColumn("salt", salt(rows.sparkSession, spread_by))
     return salted.join(salted_totals(salted, key, **totals), [key, "salt"]).drop("salt")
+
+
+def top_per_group(rows: DataFrame, key: str, order: Sequence[Column | str], spread_by: str, count: int) -> DataFrame:
+    """Each group's first ``count`` rows in ``order``, with their ``rank`` from 1.
+
+    A group is ranked in many heats, whose winners go on to fewer and fewer. After the first heats,
+    no task therefore sees more than ``HEAT_FAN_IN * count`` rows of a group.
+    """
+    stages = [int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))]
+    while stages[-1] > 1:
+        stages.append(ceil(stages[-1] / HEAT_FAN_IN))
+    for heats in stages:
+        heat = Window.partitionBy(key, F.pmod(F.xxhash64(spread_by), F.lit(heats))).orderBy(*order)
+        rows = rows.withColumn("rank", F.row_number().over(heat)).where(F.col("rank") <= count)
+    return rows
+
+
+def least_rows(rows: DataFrame, count: int, key: Column, *tie_breakers: str) -> DataFrame:
+    """The ``count`` rows with the least ``key``, in order, with null keys last. ``rows`` are read twice.
+
+    A plain limit has every task send ``count`` rows to one place. Here the keys are first hashed into
+    buckets. If ``count`` buckets each hold a key up to some bound, no row beyond that bound is needed.
+    """
+    minima = rows.groupBy(F.pmod(F.xxhash64(key), F.lit(2 * count))).agg(F.min(key).alias("least"))
+    bounds = sorted(minima.select("least").dropna().toArrow()["least"].to_pylist())
+    near = rows.where(key <= bounds[count - 1]) if len(bounds) >= count else rows
+    return near.orderBy(key.asc_nulls_last(), *tie_breakers).limit(count)
