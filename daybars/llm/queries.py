@@ -1,14 +1,17 @@
 """Each operator applied, with its production settings, to the whole tables in a folder.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). Queries that write files put them in
-``output`` or, without one, in a new folder under ``spark.checkpoint.dir``.
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
+Queries that write files put them in ``output`` or, without one, in a new folder under ``spark.checkpoint.dir``.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybars.llm import (
+    collocations,
     decontamination,
     exact_dedup,
     jaccard_join,
@@ -16,15 +19,19 @@ from daybars.llm import (
     mixing,
     quality,
     secret_scan,
+    token_counts,
     token_files,
     toxicity,
+    vector_codes,
     warc,
 )
+from daybars.llm.groups import with_totals
 from daybars.llm.labelled import is_held_out, training_labels
 from daybars.llm.language_text import fit_text_model
 from daybars.sources.scratch import new_folder
 
 TRAINING_MIX = mixing.Recipe(weights=(5, 2, 1), volume=1.5, max_copies=2)
+CONTEXT_TOKENS = 2_048
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -121,6 +128,32 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_languages(pages, fit_text_model(docs))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two sides of its weakest cut, and ``n`` all words of the language.
+    """
+    best = collocations.mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+    return best.drop("cut").withColumnsRenamed({"uses": "a", "left_uses": "l", "right_uses": "r", "words": "n"})
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable vector: its four-byte code in hex, its error, that of its label, and a digest of the codebooks."""
+    compressed = vector_codes.compress_vectors(read_corpus_table(spark, data_dir, "embeddings"), keep=["label"])
+    digest = hashlib.sha256(",".join(map(str, compressed.codebooks.flat)).encode()).hexdigest()
+    # As a struct, a null label is a key like any other.
+    labelled = compressed.codes.withColumn("label", F.struct("label"))
+    return with_totals(labelled, "label", "vec_id", label_error=(F.sum, "error")).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def token_lengths(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Per document: its bytes and tokens, and whether it has more tokens than a context of ``CONTEXT_TOKENS``."""
+    counted = token_counts.count_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer_file)
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -89,3 +89,82 @@ SELECT DISTINCT doc_id
 FROM (SELECT doc_id, lower({_SPACED}) AS text FROM documents) docs
 JOIN (SELECT lower({_SPACED}) AS text FROM benchmark) items ON contains(docs.text, items.text)
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT lang, row_number() OVER () AS piece_no, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+        )) AS piece
+        FROM documents
+    )
+), placed AS MATERIALIZED (
+    SELECT lang, piece_no, unnest(words) AS word, unnest(range(len(words))) AS place FROM pieces
+), runs AS (
+    SELECT lang, word AS one, one || ' ' || lead(word) OVER in_order AS two,
+           two || ' ' || lead(word, 2) OVER in_order AS three, three || ' ' || lead(word, 3) OVER in_order AS four
+    FROM placed WINDOW in_order AS (PARTITION BY piece_no ORDER BY place)
+), counts AS MATERIALIZED (
+    SELECT lang, phrase, count(*) AS f, string_split(phrase, ' ') AS words
+    FROM (SELECT lang, unnest([one, two, three, four]) AS phrase FROM runs)
+    WHERE phrase IS NOT NULL GROUP BY lang, phrase HAVING f >= 30
+), inside AS (
+    SELECT lang, array_to_string(words[first:last], ' ') AS phrase, max(f) AS longer
+    FROM counts, range(1, 5) firsts(first), range(1, 5) lasts(last)
+    WHERE first < last AND last <= len(words) AND last - first + 1 < len(words) GROUP BY ALL
+), cuts AS (
+    SELECT lang, phrase, f AS a, k, array_to_string(words[:k], ' ') AS head, array_to_string(words[k + 1:], ' ') AS tail
+    FROM counts LEFT JOIN inside USING (lang, phrase), range(1, 4) places(k)
+    WHERE k < len(words) AND 100 * coalesce(longer, 0) < 80 * f
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, a, heads.f AS l, tails.f AS r, (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM cuts JOIN counts heads ON (heads.lang, heads.phrase) = (cuts.lang, head)
+              JOIN counts tails ON (tails.lang, tails.phrase) = (cuts.lang, tail)
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM placed GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+
+def _nearest_entries(number: int) -> str:
+    return f"""
+nearest{number} AS MATERIALIZED (
+    SELECT vec_id, part, entry, sum((x - y) * (x - y))::BIGINT AS error
+    FROM components JOIN codebooks{number} USING (part, place) GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY error, entry) = 1
+)"""
+
+
+def _moved_entries(number: int) -> str:
+    return f"""{_nearest_entries(number)},
+codebooks{number + 1} AS MATERIALIZED (
+    SELECT part, entry, place, coalesce(mean, y) AS y FROM codebooks{number} LEFT JOIN (
+        SELECT part, entry, place, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM nearest{number} JOIN components USING (vec_id, part) GROUP BY ALL
+    ) USING (part, entry, place)
+)"""
+
+
+EMBEDDING_CODES = f"""
+WITH kept AS (
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), components AS MATERIALIZED (
+    SELECT vec_id, place // width AS part, place, floor(1024 * value::DOUBLE)::BIGINT AS x
+    FROM (
+        SELECT vec_id, len(embedding) // 4 AS width, unnest(embedding) AS value, unnest(range(len(embedding))) AS place
+        FROM kept
+    )
+), codebooks0 AS (
+    SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, x AS y FROM components QUALIFY entry < 256
+), {",".join(map(_moved_entries, range(4)))}, {_nearest_entries(4)}
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(y, ',' ORDER BY part, entry, place)) FROM codebooks4) AS codebooks_sha256
+FROM kept JOIN (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(error)::BIGINT AS error
+    FROM nearest4 GROUP BY vec_id
+) USING (vec_id)
+"""

@@ -15,6 +15,8 @@ STATED = [
     (queries.warc_round_trip, queries_sql.ARCHIVED_PAGES),
     (queries.secret_report, queries_sql.SECRET_COUNTS),
     (queries.source_mix, queries_sql.SOURCE_TARGETS),
+    (queries.phrase_collocations, queries_sql.PHRASE_COLLOCATIONS),
+    (queries.embedding_codes, queries_sql.EMBEDDING_CODES),
 ]
 
 
