@@ -1,11 +1,17 @@
 """Paths on whatever storage the session's Hadoop configuration reaches."""
 
+from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from typing import Any, Self
 
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# A file's name, when it was last written in microseconds since 1970, and its size.
+FileEntry = tuple[str, int, int]
+
 
 @dataclass(frozen=True)
 class Location:
@@ -21,6 +27,10 @@ class Location:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -34,9 +44,13 @@ class Location:
         system.mkdirs(path)
 
     def touch(self) -> None:
-        """Create an empty file; fail if one is there."""
+        """Create a marker, which appears whole or not at all. It holds its name, as Spark skips empty files."""
         system, path = self._resolve()
-        system.create(path, False).close()
+        unfinished = path.suffix(".part")
+        with closing(system.create(unfinished)) as stream:
+            stream.write(self.name.encode())
+        if not system.rename(unfinished, path):
+            raise OSError(f"{self.path} could not be created")
 
     def write_bytes(self, content: bytes) -> None:
         """Create a small file; fail if one is there."""
@@ -44,6 +58,12 @@ class Location:
         with closing(system.create(path, False)) as stream:
             stream.write(content)
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        system, path = self._resolve()
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def remove_at_exit(self) -> None:
         """Have a folder that this application made removed when it ends."""
         system, path = self._resolve()
@@ -55,6 +75,19 @@ class Location:
         if system.cancelDeleteOnExit(path):
             system.delete(path, True)
 
+    def files(self) -> Iterator[FileEntry]:
+        """The files in this folder, fetched from the storage as they are asked for."""
+        system, path = self._resolve()
+        statuses = system.listStatusIterator(path)
+        while statuses.hasNext():
+            if (status := statuses.next()).isFile():
+                yield status.getPath().getName(), status.getModificationTime() * 1000, status.getLen()
+
+    def matches(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern, in order."""
+        system, path = (self / pattern)._resolve()
+        return [status.getPath().getName() for status in system.globStatus(path) or ()]
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
         system, path = (self / pattern)._resolve()
@@ -71,6 +104,14 @@ class Location:
         scheme, _, rest = self.uri().partition(":")
         return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
 
+    def opens_in_arrow(self) -> bool:
+        """Whether PyArrow has a client for this storage. It is taken to have the same ones on all machines."""
+        try:
+            arrow_fs.FileSystem.from_uri(self.arrow_uri())
+        except (pa.ArrowException, OSError):
+            return False
+        return True
+
     def _resolve(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

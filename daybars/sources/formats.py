@@ -38,6 +38,8 @@ CELL_BREAK_PATTERN = r"[,\r\n]"
 # Symbols that can stand in a shard's name as they are, and the longest name that file systems take.
 NAMEABLE_SYMBOL_PATTERN = r"\A[^_/\x00]+\z"
 MAX_NAME_BYTES = 255
+# Symbols that Spark's writer leaves as they are in the name of a folder.
+PLAIN_SYMBOL_PATTERN = r"\A[A-Za-z0-9.-]{1,63}\z"
 SUBFOLDER_DIGITS = 2
 SHARD_NAME_PATTERN = r"\A([^_]+)_([^_]+)_([^_]+)\.csv\z"
 
@@ -71,6 +73,13 @@ def shard_path(symbol: Column, start: Column, end: Column) -> Column:
     return F.concat_ws("/", F.when(~fits, "hashed"), digest.substr(1, SUBFOLDER_DIGITS), stored_name)
 
 
+def shard_folders(symbol: Column, start: Column, end: Column) -> dict[str, Column]:
+    """``shard_path`` for a writer that can only name folders. Any but a plain symbol goes by its digest."""
+    digest = F.sha2(symbol, 256)
+    named_by = F.when(symbol.rlike(PLAIN_SYMBOL_PATTERN), symbol).otherwise(digest)
+    return {"digest": digest.substr(1, SUBFOLDER_DIGITS), "shard": shard_name(named_by, start, end)}
+
+
 def shard_name_parts(file_name: Column) -> tuple[Column, Column, Column]:
     """The symbol and the two dates of a shard name. A date is null where the name is not a good one."""
     symbol, first, second = (F.regexp_extract(file_name, SHARD_NAME_PATTERN, group) for group in (1, 2, 3))
