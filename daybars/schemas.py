@@ -41,6 +41,7 @@ COLUMN_TYPES = {
     "line_no": "int",
     "shard_start": "date",
     "shard_end": "date",
+    "run_no": "int",
     "scheme": "string",
     "sector": "string",
     "sector_id": "string",

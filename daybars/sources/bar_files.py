@@ -23,6 +23,8 @@ from daybars.sources.scratch import Store
 COLUMN_HEADERS = {"symbol": formats.SHARD_SYMBOL_HEADER, **formats.FIELD_HEADERS}
 LINE_FAULTS = ("bad_width", "bad_date", "no_symbol")
 REJECT_SCHEMA = "file_name string, line_no int, raw_text string, reason string"
+FINDING_COLUMNS = ("file_name", "line_no", "status", "raw_text")
+FINDING_SCHEMA = "file_name string, line_no int, status string, raw_text string"
 
 
 @dataclass(frozen=True)
@@ -57,13 +59,21 @@ class BarFiles:
 
         What ``rejects`` and ``verdicts`` need is always kept, and beyond that only ``columns``.
         """
-        kept = dict.fromkeys(("file_name", "line_no", "status", "raw_text", *columns))
+        kept = dict.fromkeys((*FINDING_COLUMNS, *columns))
         return type(self)(store(self.lines.select(*kept)))
 
     def bars(self, *origin: str, fields: Sequence[str] = BAR_FIELDS) -> DataFrame:
         """The good lines as typed bars, after the ``origin`` columns: ``line_no`` or any of the file's."""
         return self.lines.where(F.col("status") == "good").select(*origin, *BAR_KEY, *fields)
 
+    def findings(self, *origin: str) -> DataFrame:
+        """All but the good lines. As ``lines`` they still give the ``rejects``, and every file and its verdict."""
+        return self.lines.where(F.col("status") != "good").select(*FINDING_COLUMNS, *origin)
+
+    def first_rows(self) -> DataFrame:
+        """One row for each file: its header, or the row that stands for it if it cannot be read."""
+        return self.lines.where(F.col("line_no").isNull() | (F.col("line_no") == 1))
+
     def rejects(self) -> DataFrame:
         """Each unreadable file and each bad line, with its raw text and the reason."""
         reason = F.col("status").alias("reason")

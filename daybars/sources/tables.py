@@ -1,5 +1,8 @@
 """The input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -8,6 +11,13 @@ from daybars.schemas import TABLE_COLUMNS, schema_of
 from daybars.sources.filesystem import Location
 
 
+class Announced(NamedTuple):
+    """Input that is not streamed itself: a stream of ``notices``, and how to ``fetch`` the rows for a batch of them."""
+
+    notices: DataFrame
+    fetch: Callable[[DataFrame], DataFrame]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     path = f"{data_dir}/{name}.parquet"

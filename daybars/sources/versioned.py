@@ -1,7 +1,7 @@
 """Stored results that a stopped job cannot damage.
 
 Every write goes to a new folder, which counts only once a marker file stands beside it. Readers
-therefore see the old result or the new one, never a part, and nothing is overwritten or renamed,
+therefore see the old result or the new one, never a part, and no data is overwritten or renamed,
 so the same holds on object stores. One job at a time may write to a location.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from daybars.functions.dates import month_start
 from daybars.sources.filesystem import Location
+from daybars.sources.tables import file_stream
 
 MARKER_SUFFIX = ".done"
 COMPACTION_FAN_IN = 8
@@ -33,6 +34,16 @@ class Versions:
         marker = self.location.last_match(f"*-*{MARKER_SUFFIX}")
         return int(marker.partition("-")[0]) if marker else 0
 
+    def numbers(self) -> list[int]:
+        """The finished versions whose markers are there, in order."""
+        return [int(marker.partition("-")[0]) for marker in self.location.matches(f"*-*{MARKER_SUFFIX}")]
+
+    def commits(self, per_batch: int | None = None) -> DataFrame:
+        """A stream with the ``number`` of each version, as soon as it is finished."""
+        reader = file_stream(self.location.spark, "value string", per_batch)
+        markers = reader.text((self.location / f"*-*{MARKER_SUFFIX}").path)
+        return markers.select(F.substring_index("value", "-", 1).cast("int").alias("number"))
+
     def exists(self) -> bool:
         """Whether any version was finished."""
         return self.latest() > 0
@@ -119,6 +130,10 @@ class KeyedTable(Versions):
         """The rows in one version: those of its upsert, combined with any versions that it absorbed."""
         return self._scan([number])
 
+    def written_since(self, number: int) -> DataFrame:
+        """The rows in the live versions from ``number`` on, uncombined. They hold every upsert since."""
+        return self._scan([live for live in live_versions(self.latest()) if live >= number])
+
     def _scan(self, numbers: list[int], months_of: Iterable[date] | None = None) -> DataFrame:
         spark, paths = self.location.spark, [self.folder(number).path for number in numbers]
         if not (self.by_month and paths):
