@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybars.operators import working_set
+from daybars.operators.skew import spread_by
 from daybars.period import DateWindow
 from daybars.schemas import BAR_FIELDS, BAR_KEY, MEMBER_COLUMNS, TABLE_COLUMNS
-from daybars.sources.file_stores import folder_files
+from daybars.sources.file_stores import FileFolder, ShardStore, open_folder
 from daybars.sources.filesystem import Location
 from daybars.sources.tables import read_table
 from daybars.sources.workspace import Workspace
@@ -35,9 +36,27 @@ class Market:
         """One input table, whole."""
         return self._table(name, window=None)
 
+    def has(self, name: str) -> bool:
+        """Whether ``table`` can give a table."""
+        try:
+            self.table(name)
+        except FileNotFoundError:
+            return False
+        return True
+
     def files(self, table: str, folder: str | None = None) -> DataFrame:
         """CSV files as rows: those of a table of files or, if given, those in ``folder``."""
-        return self.table(table) if folder is None else folder_files(Location(self.spark, folder))
+        return self.table(table) if folder is None else self._folder(folder).files()
+
+    def file_names(self, table: str, folder: str | None = None) -> DataFrame:
+        """``files`` without their text."""
+        return self.table(table).drop("csv_text") if folder is None else self._folder(folder).names()
+
+    def named_files(self, wanted: DataFrame, table: str, folder: str | None = None) -> DataFrame:
+        """The rows of ``wanted`` whose ``file_name`` is among the ``files``, with its text, on all cores."""
+        if folder is None:
+            return spread_by(self.files(table).join(wanted, "file_name"), "file_name")
+        return FileFolder(Location(self.spark, folder)).named(wanted)
 
     @property
     def industry(self) -> DataFrame:
@@ -63,6 +82,8 @@ class Market:
         """The current bars of all symbols. See ``working_set.current_bars``."""
         if stored := self.spark.conf.get(BARS_TABLE_SETTING, None):
             return self._in_window(self._bucketed_bars(stored)).select(*BAR_KEY, *fields)
+        if self._has_stored_bars():
+            return self.quotes.select(*BAR_KEY, *fields)
         return working_set.current_bars(self.quotes, fields, only_when)
 
     def working_set(self, fields: Sequence[str] = BAR_FIELDS, only_when: Column | None = None) -> DataFrame:
@@ -78,7 +99,7 @@ class Market:
             return read_table(self.spark, self.data_dir, name)
         except FileNotFoundError:
             space, (scheme, _, kind) = Workspace.open(self.spark, self.data_dir), name.rpartition("_")
-            if name == "quotes" and space.has_quotes():
+            if name == "quotes" and space.quotes.exists():
                 # A merged bar is its only delivery, so there is nothing for these two columns to tell apart.
                 delivery = {"quote_id": F.lit(0).cast("bigint"), "landed_at": F.timestamp_seconds(F.lit(0))}
                 return space.read_quotes(window).withColumns(delivery).select(*TABLE_COLUMNS[name])
@@ -86,6 +107,14 @@ class Market:
                 return stored.read().select(*MEMBER_COLUMNS)
             raise
 
+    def _folder(self, path: str) -> FileFolder | ShardStore:
+        return open_folder(Location(self.spark, path))
+
+    def _has_stored_bars(self) -> bool:
+        """Whether the quotes are those of a workspace, which are clean and have one row for each bar."""
+        space = Workspace.open(self.spark, self.data_dir)
+        return not (space.root / "quotes.parquet").exists() and space.quotes.exists()
+
     def _bucketed_bars(self, table: str) -> DataFrame:
         properties = dict(self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": table}).collect())
         if (source := properties.get(SOURCE_PROPERTY)) != Location(self.spark, self.data_dir).uri():

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybars.operators.calendar import within_span
+from daybars.operators.sieve import near_ranges
 from daybars.operators.skew import spread_by
 from daybars.operators.working_set import distinct_feed_bars, latest_per_key
 from daybars.period import DateWindow
@@ -42,18 +43,19 @@ def listed_ranges(plan: DataFrame) -> DataFrame:
     return plan.where("in_universe").select("symbol", "fetch_start", "fetch_end").toDF(*SHARD_RANGE)
 
 
-def unfetched_ranges(manifest: DataFrame, universe: DataFrame, window: DateWindow) -> DataFrame:
-    """The listed symbols' planned ranges, except where a shard has exactly that range already."""
-    return listed_ranges(backfill_plan(manifest, universe, window)).join(manifest, [*SHARD_RANGE], "left_anti")
+def download_plan(manifest: DataFrame, universe: DataFrame, window: DateWindow) -> DataFrame:
+    """The listed symbols' planned ranges. One is ``needed`` unless a shard has exactly that range already."""
+    held = manifest.select(*SHARD_RANGE).distinct().withColumn("needed", F.lit(False))
+    return listed_ranges(backfill_plan(manifest, universe, window)).join(held, [*SHARD_RANGE], "left").fillna(True)
 
 
 def quote_history(ranges: DataFrame, feed: DataFrame) -> DataFrame:
     """The feed's bars in each symbol's own range, both ends included.
 
-    A range without bars keeps one row, with a null date.
+    A range without bars keeps one row, with a null date. Little more of the feed is shuffled than is fetched.
     """
     earliest = ranges.agg(F.min("shard_start")).scalar()
-    bars = distinct_feed_bars(feed.where(F.col("trade_date") >= earliest))
+    bars = distinct_feed_bars(near_ranges(feed.where(F.col("trade_date") >= earliest), ranges))
     bars = spread_by(bars, "symbol").withColumnRenamed("symbol", "feed_symbol")
     in_range = F.col("trade_date").between(F.col("shard_start"), F.col("shard_end"))
     fetched = spread_by(ranges, "symbol").join(bars, (F.col("symbol") == F.col("feed_symbol")) & in_range, "left")

@@ -46,3 +46,5 @@ class DateWindow:
 
 # The autumn 2020 period that the named queries describe unless they are given a window.
 STUDY_WINDOW = DateWindow.parse("2020-10-19", "2020-11-17")
+# That period's download, and the one that follows it at the end of November.
+STUDY_DOWNLOADS = (STUDY_WINDOW, DateWindow.parse(end="2020-11-30"))

@@ -3,9 +3,11 @@
 The jobs take their shards from the ``shard_files`` table or, given ``folder``, from a folder of CSV
 files, which may be the ``shards`` of a workspace; neither is ever changed. Results go to ``workspace``.
 Running a job again on the same workspace resumes it, and without one it starts in a new folder.
+A merge reads only the files that the workspace's quote table has not taken in, and rewrites only their months.
 """
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,20 +16,21 @@ from daybars.market import Market
 from daybars.operators import shards
 from daybars.operators.skew import spread
 from daybars.operators.working_set import latest_per_key
-from daybars.period import STUDY_WINDOW, DateWindow
+from daybars.period import STUDY_DOWNLOADS, STUDY_WINDOW, DateWindow
 from daybars.plans.together import run_together
 from daybars.schemas import BAR_FIELDS, BAR_KEY, SHARD_ORDER, SHARD_RANGE, schema_of
 from daybars.sources.bar_files import BarFiles, render_shards
 from daybars.sources.scratch import materialize, temporary_tables
 from daybars.sources.versioned import KeyedTable
 from daybars.sources.workspace import Workspace
+from daybars.streaming.quotes import QuoteRefresh
 
 UPSERTED_COLUMNS = (*BAR_KEY, *BAR_FIELDS, "landed_at")
 
 
 def shard_manifest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The symbol and date range of every well-named shard, from the names alone."""
-    return shards.shard_manifest(Market(spark, data_dir).files("shard_files", folder))
+    return shards.shard_manifest(Market(spark, data_dir).file_names("shard_files", folder))
 
 
 def shard_coverage(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -78,7 +81,7 @@ def merge_shards(
 ) -> DataFrame:
     """Merge overlapping shards into the stored quote table, with one bar per symbol and day."""
     space = Workspace.open(spark, workspace)
-    merge(space, shards_to_parse(Market(spark, data_dir), folder))
+    space.quotes.merge_all(shards_to_parse(Market(spark, data_dir), folder))
     return space.read_quotes()
 
 
@@ -92,9 +95,9 @@ def write_shards(
 ) -> DataFrame:
     """Land a CSV shard for each listed symbol's planned range, and return the bars of this window's shards."""
     market, space = Market(spark, data_dir), Workspace.open(spark, workspace, packed)
-    download(space, market.table("feed_bars"), market.universe, market.files("shard_files", folder), window)
-    bars = BarFiles.shards(space.shards.files(space.download_plan(window).read())).bars("shard_start", "shard_end")
-    return bars.select(*SHARD_RANGE, "trade_date", *BAR_FIELDS)
+    download(space, market.table("feed_bars"), market.universe, window, market.file_names("shard_files", folder))
+    landed = space.shards.files(space.download_plan(window).read().where("needed"))
+    return BarFiles.shards(landed).bars("shard_start", "shard_end").select(*SHARD_RANGE, "trade_date", *BAR_FIELDS)
 
 
 def download_and_merge(
@@ -111,6 +114,29 @@ def download_and_merge(
     return space.read_quotes().drop("file_name")
 
 
+def incremental_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    window: DateWindow | Sequence[DateWindow] = STUDY_DOWNLOADS,
+    folder: str | None = None,
+    workspace: str | None = None,
+    packed: bool = False,
+) -> DataFrame:
+    """The recurring download: land a window's shards, and stream what is new from there into the quote table.
+
+    The workspace's shard store first takes over the existing files, so that it is the one folder from which
+    runs plan and the stream reads. Several windows are run in turn. Each bar comes back with the end of
+    the shard that it is from, and the number of the run that landed that, which is 0 for an existing file.
+    """
+    market, space = Market(spark, data_dir), Workspace.open(spark, workspace, packed)
+    space.shards.adopt(market.files("shard_files", folder))
+    refresh = QuoteRefresh(space.root / "live" / "quote_refresh", space.quotes)
+    for requested in [window] if isinstance(window, DateWindow) else window:
+        download(space, market.table("feed_bars"), market.universe, requested)
+        refresh.catch_up(space.shards.stream())
+    return space.quotes.read().select(*BAR_KEY, *BAR_FIELDS, "shard_end", "run_no")
+
+
 def upsert_quotes(
     spark: SparkSession, data_dir: str, folder: str | None = None, workspace: str | None = None
 ) -> DataFrame:
@@ -148,38 +174,28 @@ def upsert_quotes(
 def refresh_quotes(
     space: Workspace, market: Market, universe: DataFrame, window: DateWindow, folder: str | None
 ) -> None:
-    """Download a window for a universe, and merge all of the workspace's shards with the existing files."""
-    download(space, market.table("feed_bars"), universe, market.files("shard_files", folder), window)
-    merge(space, shards_to_parse(market, folder), space.shards.files())
+    """Download a window for a universe, and bring the quote table up to date with all shards, old and new."""
+    download(space, market.table("feed_bars"), universe, window, market.file_names("shard_files", folder))
+    space.quotes.merge_all(shards_to_parse(market, folder), space.shards.files())
 
 
-def download(space: Workspace, feed: DataFrame, universe: DataFrame, existing: DataFrame, window: DateWindow) -> None:
-    """Land each listed symbol's range, unless an ``existing`` file or an earlier shard has exactly that range.
+def download(space: Workspace, feed: DataFrame, universe: DataFrame, window: DateWindow, *existing: DataFrame) -> None:
+    """Land each listed symbol's range, unless an earlier shard or an ``existing`` file has exactly that range.
 
-    A range depends on the shards that are there, so it would change as soon as its own shard has landed.
-    The plan is therefore stored before anything is fetched. Another run for the same window keeps to
-    it, and plans only for symbols that it lacks.
+    A range depends on the shards that are there, so it would change as soon as its own shard or a later
+    one has landed. The plan is therefore stored before anything is fetched. Another run for the same
+    window keeps to it, and plans only for symbols that it lacks.
     """
-    plan, manifest = space.download_plan(window), shards.shard_manifest(existing).select(*SHARD_RANGE)
-    if space.shards.exists():
-        manifest = manifest.union(space.shards.ranges())
+    plan, run_no = space.download_plan(window), space.begin_run(window)
+    elsewhere = (shards.shard_manifest(files).select(*SHARD_RANGE) for files in existing)
+    manifest = reduce(DataFrame.union, elsewhere, space.shards.ranges())
     if plan.exists():
         universe = universe.join(plan.read(), "symbol", "left_anti")
-    plan.upsert(shards.unfetched_ranges(manifest, universe, window))
-    pending = space.shards.lacking(plan.read())
+    if not (plan.exists() and universe.isEmpty()):
+        plan.upsert(shards.download_plan(manifest, universe, window))
+    pending = space.shards.lacking(plan.read().where("needed"))
     if not (space.shards.exists() and pending.isEmpty()):
-        space.shards.add(render_shards(shards.quote_history(pending, feed)))
-
-
-def merge(space: Workspace, *file_sets: DataFrame) -> None:
-    """Replace the workspace's quote table with the merged shards, and quarantine what was left out."""
-    with temporary_tables(space.root.spark, "merge") as store:
-        parsed = BarFiles.shards(*file_sets).parse_once(store, *BAR_KEY, *BAR_FIELDS, *SHARD_ORDER)
-        run_together(
-            space.root.spark,
-            lambda: space.replace_quotes(shards.latest_lines(parsed.bars(*SHARD_ORDER))),
-            lambda: space.quarantine("merge").replace(parsed.rejects()),
-        )
+        space.shards.add(render_shards(shards.quote_history(pending, feed)), run_no)
 
 
 def shards_to_parse(market: Market, folder: str | None) -> DataFrame:

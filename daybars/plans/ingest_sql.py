@@ -128,13 +128,36 @@ QUALIFY row_number() OVER (
 
 MERGE_SHARDS = f"WITH {_SHARD_LINES} SELECT symbol, trade_date, {FIELDS}, file_name FROM shard_lines {_WINS}"
 
+_FILE_NAME = "symbol || strftime(shard_start, '_%Y%m%d') || strftime(shard_end, '_%Y%m%d.csv') AS file_name"
+
 DOWNLOAD_AND_MERGE = f"""
 WITH {_SHARD_LINES},
+landed AS (SELECT *, {_FILE_NAME} FROM ({WRITE_SHARDS}))
+SELECT symbol, trade_date, {FIELDS} FROM (FROM shard_lines UNION ALL BY NAME FROM landed) {_WINS}"""
+
+
+def _shards_after(run_no: int, start: str, end: str) -> str:
+    return f"""
+shards{run_no} AS (
+    FROM shards{run_no - 1}
+    UNION ALL SELECT *, {run_no} FROM (
+        SELECT symbol, least(max(held.shard_end), DATE '{start}') AS shard_start,
+               greatest(max(held.shard_end), DATE '{end}') AS shard_end
+        FROM universe_members LEFT JOIN shards{run_no - 1} held USING (symbol) GROUP BY symbol
+    ) ANTI JOIN shards{run_no - 1} USING (symbol, shard_start, shard_end)
+)"""
+
+
+INCREMENTAL_REFRESH = f"""
+WITH {_SHARD_LINES},
+shards0 AS (SELECT symbol, shard_start, shard_end, 0 AS run_no FROM ({SHARD_MANIFEST})),
+{_shards_after(1, "2020-10-19", "2020-11-17")}, {_shards_after(2, "2020-10-31", "2020-11-30")},
 landed AS (
-    SELECT *, symbol || strftime(shard_start, '_%Y%m%d') || strftime(shard_end, '_%Y%m%d.csv') AS file_name
-    FROM ({WRITE_SHARDS})
+    SELECT * REPLACE ({FINITE_NUMBERS}, nullif(trade_status, '') AS trade_status), {_FILE_NAME}
+    FROM shards2 JOIN feed_bars USING (symbol) WHERE run_no > 0 AND trade_date BETWEEN shard_start AND shard_end
 )
-SELECT symbol, trade_date, {FIELDS} FROM (FROM shard_lines UNION ALL BY NAME FROM landed) {_WINS}"""
+SELECT symbol, trade_date, {FIELDS}, shard_end, coalesce(run_no, 0) AS run_no
+FROM (FROM shard_lines UNION ALL BY NAME FROM landed) {_WINS}"""
 
 UPSERT_QUOTES = f"""
 WITH {CURRENT_BARS}, {_SHARD_LINES},

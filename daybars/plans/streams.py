@@ -7,7 +7,7 @@ Running one again on the same ``workspace`` reads only the input files that have
 from pyspark.sql import DataFrame, SparkSession
 
 from daybars.market import Market
-from daybars.sources.file_stores import FileFolder
+from daybars.sources.file_stores import ShardStore, open_folder
 from daybars.sources.filesystem import Location
 from daybars.sources.tables import stream_table
 from daybars.sources.workspace import Workspace
@@ -24,11 +24,16 @@ def stream_shard_ingest(
     files_per_batch: int | None = None,
     folder: str | None = None,
 ) -> DataFrame:
-    """The merged quote table, kept up to date as shards land in their table or in ``folder``."""
+    """The merged quote table, kept up to date as shards land in their table or in ``folder``.
+
+    The folder is a flat one or the ``shards`` of a workspace. There, ``files_per_batch`` counts downloads.
+    """
     if folder is None:
         files = stream_table(spark, data_dir, "shard_files", files_per_batch)
+    elif isinstance(source := open_folder(Location(spark, folder)), ShardStore):
+        files = source.stream(files_per_batch)
     else:
-        files = FileFolder(Location(spark, folder)).stream(_home(spark, workspace, "shard_arrivals"), files_per_batch)
+        files = source.stream(_home(spark, workspace, "shard_arrivals"), files_per_batch)
     return MergedShards(_home(spark, workspace, "merged_shards")).catch_up(files)
 
 

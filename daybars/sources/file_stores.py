@@ -1,32 +1,34 @@
 """Where bar files are kept: in somebody's flat folder, or in the store that downloads fill.
 
-Both present their files as rows with ``file_name``, ``landed_at`` and ``csv_text``. Names are listed and
-contents are read in tasks, and a file is opened only if its ``csv_text`` is used.
+Both present their files as rows with ``file_name``, ``landed_at`` and ``csv_text``, all at once or as a
+stream. Contents are read in tasks, and a file is opened only if its ``csv_text`` is used.
 """
 
-import re
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybars.operators.skew import spread
-from daybars.schemas import SHARD_RANGE, schema_of
+from daybars.functions.values import once_per_row
+from daybars.operators.skew import spread, spread_by
+from daybars.schemas import FILE_COLUMNS, SHARD_RANGE, schema_of
+from daybars.sources import file_access, formats
+from daybars.sources.bar_files import with_shard_range
 from daybars.sources.filesystem import Location
-from daybars.sources.formats import shard_path
-from daybars.sources.scratch import materialize
-from daybars.sources.tables import file_stream, missing_input
+from daybars.sources.scratch import temporary_tables
+from daybars.sources.tables import Announced, file_stream, missing_input
 from daybars.sources.versioned import KeyedTable
 
-LISTING_SCHEMA = schema_of(("file_name", "landed_at"))
-MANIFEST_SCHEMA = f"{schema_of((*SHARD_RANGE, 'file_name', 'csv_text', 'landed_at'))}, path string"
+LISTING_SCHEMA = f"{schema_of(('file_name', 'landed_at'))}, size long"
+SHARD_COLUMNS = (*SHARD_RANGE, "file_name", "csv_text", "landed_at", "run_no")
+MANIFEST_SCHEMA = f"{schema_of(SHARD_COLUMNS)}, path string, commit_no int"
 
 # Unfinished writes, and the checksums and markers that Hadoop leaves. Any other name is a file like all others.
-SIDE_FILE_PATTERN = r"\..*\.(part|crc)|_SUCCESS|.*\._COPYING_"
+SIDE_FILE_PATTERN = r"\A(\..*\.(part|crc)|_SUCCESS|.*\._COPYING_)\z"
+# Text that names a file in a folder, and cannot lead out of it.
+FILE_NAME_PATTERN = r"\A[^/\x00]+\z"
 
 FILES_PER_TASK = 1_000
 
@@ -37,19 +39,30 @@ class FileFolder:
 
     location: Location
 
+    def names(self) -> DataFrame:
+        """``files`` without their text."""
+        return self._listing().drop("size")
+
     def files(self) -> DataFrame:
         """The files that are there now."""
-        names = materialize(self._listing(), "file-names")
-        tasks = max(names.count() // FILES_PER_TASK, self.location.spark.sparkContext.defaultParallelism)
-        return names.repartition(tasks).withColumn("csv_text", _content(self.location, F.col("file_name")))
-
-    def stream(self, log: Location, files_per_batch: int | None = None) -> DataFrame:
+        return self._with_text(self._listing())
+
+    def named(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose ``file_name`` is here, with its ``csv_text``. Tasks open just those; nothing is listed."""
+        self._require_folder()
+        if not self.location.opens_in_arrow():
+            return file_access.with_scanned_text(wanted.join(self._listing(), "file_name"), self.location)
+        name = F.col("file_name")
+        is_name = name.rlike(FILE_NAME_PATTERN) & (F.octet_length(name) <= formats.MAX_NAME_BYTES)
+        csv_text = file_access.file_text(self.location, name, may_be_absent=True)
+        tried = spread_by(wanted.where(is_name), "file_name").select("*", once_per_row(csv_text=csv_text))
+        return tried.where(F.col("csv_text").isNotNull())
+
+    def stream(self, log: Location, files_per_batch: int | None = None) -> Announced:
         """Each file that is there now, once. A stream that keeps running gets more through ``note_arrivals``."""
         self.note_arrivals(log, files_per_batch)
-        spark = self.location.spark
-        names = file_stream(spark, LISTING_SCHEMA, files_per_batch and 1).parquet(log.path)
-        spread_out = names.repartition(spark.sparkContext.defaultParallelism)
-        return spread_out.withColumn("csv_text", _content(self.location, F.col("file_name")))
+        names = file_stream(self.location.spark, LISTING_SCHEMA, files_per_batch and 1).parquet(log.path)
+        return Announced(names, self._with_text)
 
     def note_arrivals(self, log: Location, files_per_batch: int | None = None) -> None:
         """Add the names that are new to the Parquet table ``log``. Writers must rename files into place."""
@@ -59,19 +72,18 @@ class FileFolder:
         arrivals.write.option("maxRecordsPerFile", files_per_batch or 0).parquet(log.path, mode="append")
 
     def _listing(self) -> DataFrame:
-        if not self.location.exists():
-            raise missing_input(self.location.path)
-        uri = self.location.arrow_uri()
+        self._require_folder()
+        return file_access.list_files(self.location).where(~F.col("file_name").rlike(SIDE_FILE_PATTERN))
 
-        def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, folder = arrow_fs.FileSystem.from_uri(uri)
-            entries = system.get_file_info(arrow_fs.FileSelector(folder))
-            files = [file for file in entries if file.is_file and not re.fullmatch(SIDE_FILE_PATTERN, file.base_name)]
-            names = pa.array((file.base_name for file in files), pa.string())
-            times = pa.array((file.mtime for file in files), pa.timestamp("us", "UTC"))
-            yield from pa.table({"file_name": names, "landed_at": times}).to_batches(FILES_PER_TASK)
+    def _with_text(self, listed: DataFrame) -> DataFrame:
+        if not self.location.opens_in_arrow():
+            return file_access.with_scanned_text(listed, self.location).select(*FILE_COLUMNS)
+        csv_text = file_access.file_text(self.location, F.col("file_name"))
+        return _dealt_out(listed).withColumn("csv_text", csv_text).select(*FILE_COLUMNS)
 
-        return self.location.spark.range(1, numPartitions=1).mapInArrow(list_folder, LISTING_SCHEMA)
+    def _require_folder(self) -> None:
+        if not self.location.exists():
+            raise missing_input(self.location.path)
 
 
 @dataclass(frozen=True)
@@ -80,91 +92,102 @@ class ShardStore:
 
     A shard lies at ``formats.shard_path``, which spreads the files over many subfolders. With ``packed``,
     new shards are kept in the manifest itself, for storage on which small files are dear. A shard counts
-    once the manifest has it, and is never changed after that.
+    once a commit of the manifest has it, and is never changed after that.
     """
 
     location: Location
     packed: bool = False
 
     def exists(self) -> bool:
-        """Whether a download has finished here."""
+        """Whether anything was committed here."""
         return self._manifest().exists()
 
+    def was_begun(self) -> bool:
+        """Whether this is a store, even if its first download has not finished."""
+        return self._manifest().location.is_folder()
+
+    def names(self) -> DataFrame:
+        """``files`` without their text."""
+        return self._manifest().read().select(*SHARD_COLUMNS).drop("csv_text")
+
     def ranges(self) -> DataFrame:
         """The symbol and date range of every shard."""
-        return self._manifest().read().select(*SHARD_RANGE)
+        return self.names().where(F.col("shard_end").isNotNull()).select(*SHARD_RANGE)
 
     def lacking(self, ranges: DataFrame) -> DataFrame:
         """The rows whose symbol and range no shard has."""
         return ranges.join(self.ranges(), [*SHARD_RANGE], "left_anti") if self.exists() else ranges
 
     def files(self, ranges: DataFrame | None = None) -> DataFrame:
-        """All shards, or those of these ``ranges``, each with its own symbol and range."""
+        """All shards, or those of these ``ranges``, each with its symbol, its range and the run that landed it."""
         entries = self._manifest().read()
         if ranges is None:
-            entries = spread(entries)
-        else:
-            cores = self.location.spark.sparkContext.defaultParallelism
-            entries = entries.join(ranges, [*SHARD_RANGE], "left_semi").repartition(cores)
-        csv_text = F.coalesce("csv_text", _content(self.location, F.col("path")))
-        return entries.withColumn("csv_text", csv_text).drop("path")
+            return self._with_text(spread(entries))
+        cores = self.location.spark.sparkContext.defaultParallelism
+        return self._with_text(entries.join(ranges, [*SHARD_RANGE], "left_semi").repartition(cores))
 
-    def add(self, shards: DataFrame) -> None:
+    def stream(self, commits_per_batch: int | None = None) -> Announced:
+        """Each shard once, as soon as it is committed. The stream follows the manifest's markers."""
+        return Announced(self._manifest().commits(commits_per_batch), self._files_of)
+
+    def add(self, shards: DataFrame, run_no: int = 1) -> None:
         """Add the rows of ``render_shards`` whose ranges are new.
 
-        A file gets its name by a rename after its last byte. A repeated task or a restarted job
-        therefore keeps the files that it finds, and only enters them in the manifest.
+        A repeated task or a restarted job keeps the finished files that it finds, and only enters them in
+        the manifest. On storage that PyArrow cannot open, Spark writes each shard into a folder of that
+        name. Tasks could not open such a file again, so the manifest keeps its text as well.
         """
-        new, nothing = self.lacking(shards), F.lit(None).cast("string")
+        self._manifest().location.make_folder()
+        new = self.lacking(shards).withColumns({"landed_at": F.current_timestamp(), "run_no": F.lit(run_no)})
+        own_range = [*map(F.col, SHARD_RANGE)]
         if self.packed:
-            entries = new.withColumn("path", nothing)
+            self._commit(new)
+        elif self.location.opens_in_arrow():
+            self._commit(file_access.write_files(new.withColumn("path", formats.shard_path(*own_range)), self.location))
         else:
-            placed = new.withColumn("path", shard_path(*map(F.col, SHARD_RANGE)))
-            entries = _write_files(placed, self.location).withColumn("csv_text", nothing)
-        self._manifest().upsert(entries.withColumn("landed_at", F.current_timestamp()))
+            with temporary_tables(self.location.spark, "new-shards") as store:
+                new, landing = store(new), self.location / f"run-{run_no}-{uuid.uuid4().hex[:12]}"
+                file_access.write_into_folders(new, landing, **formats.shard_folders(*own_range))
+                self._commit(new)
+
+    def adopt(self, files: DataFrame) -> None:
+        """Take over those files from elsewhere whose names are new, good or not, packed and as run 0."""
+        new = with_shard_range(files).withColumn("run_no", F.lit(0)).select(*SHARD_COLUMNS)
+        if self.exists():
+            # A download's own shard has a range even where the same name from elsewhere would not be a good one.
+            name = F.struct("file_name", "shard_end")
+            new = new.join(self.names().select(name.alias("known")), name == F.col("known"), "left_anti")
+        if not (self.exists() and new.isEmpty()):
+            self._commit(new)
+
+    def _commit(self, entries: DataFrame) -> None:
+        manifest = self._manifest()
+        absent = {name: F.lit(None).cast("string") for name in ("csv_text", "path") if name not in entries.columns}
+        manifest.upsert(entries.withColumns(absent | {"commit_no": F.lit(manifest.latest() + 1)}))
+
+    def _files_of(self, commits: DataFrame) -> DataFrame:
+        """The shards of some commits, and of those just before them whose markers have been retired."""
+        manifest, announced = self._manifest(), {number for (number,) in commits.collect()}
+        spans = {last: range(before + 1, last + 1) for before, last in pairwise([0, *manifest.numbers()])}
+        numbers = sorted(number for last in announced for number in spans.get(last, [last]))
+        entries = manifest.written_since(min(numbers, default=0)).where(F.col("commit_no").isin(numbers))
+        return self._with_text(_dealt_out(entries))
+
+    def _with_text(self, entries: DataFrame) -> DataFrame:
+        csv_text = F.coalesce("csv_text", file_access.file_text(self.location, F.col("path")))
+        return entries.withColumn("csv_text", csv_text).select(*SHARD_COLUMNS)
 
     def _manifest(self) -> KeyedTable:
         return KeyedTable(self.location / "manifest", MANIFEST_SCHEMA, sort_by="symbol")
 
 
-def folder_files(location: Location) -> DataFrame:
-    """The files in a folder, be it a flat one or a shard store."""
+def open_folder(location: Location) -> FileFolder | ShardStore:
+    """A folder as what it is: a shard store or a flat one."""
     store = ShardStore(location)
-    return store.files() if store.exists() else FileFolder(location).files()
-
-
-def _content(location: Location, path: Column) -> Column:
-    """The text of the file at each relative path, and null for a null path."""
-    uri = location.arrow_uri()
-
-    def read(paths: pa.Array) -> pa.Array:
-        system, folder = arrow_fs.FileSystem.from_uri(uri)
-
-        def read_file(name: str) -> bytes:
-            with system.open_input_stream(f"{folder}/{name}", compression=None) as stream:
-                return stream.read()
-
-        return pa.array([name and read_file(name) for name in paths.to_pylist()], pa.binary())
-
-    return F.arrow_udf(read, "binary")(path).cast("string")
-
-
-def _write_files(files: DataFrame, location: Location) -> DataFrame:
-    """The rows without their ``csv_text``, which is written to ``path`` as they are computed."""
-    uri = location.arrow_uri()
+    return store if store.was_begun() else FileFolder(location)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = arrow_fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for path, csv_text in zip(batch["path"].to_pylist(), batch["csv_text"], strict=True):
-                target = f"{root}/{path}"
-                if system.get_file_info(target).type == arrow_fs.FileType.NotFound:
-                    folder = target.rpartition("/")[0]
-                    system.create_dir(folder)
-                    unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
-                    with system.open_output_stream(unfinished) as stream:
-                        stream.write(csv_text.as_buffer())
-                    system.move(unfinished, target)
-            yield batch.drop_columns("csv_text")
 
-    return files.mapInArrow(write, files.drop("csv_text").schema)
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """Spread files over all cores, and many over more tasks: a row that only names one does not show its cost."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(files.count() // FILES_PER_TASK, cores))

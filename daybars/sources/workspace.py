@@ -5,14 +5,13 @@ from typing import Self
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from daybars.functions.dates import month_start
 from daybars.period import DateWindow
 from daybars.schemas import BAR_FIELDS, BAR_KEY, SHARD_RANGE, schema_of
-from daybars.sources.bar_files import REJECT_SCHEMA
+from daybars.sources.bar_files import FINDING_SCHEMA, REJECT_SCHEMA
 from daybars.sources.file_stores import ShardStore
 from daybars.sources.filesystem import Location
+from daybars.sources.quote_table import QuoteTable
 from daybars.sources.scratch import new_folder
 from daybars.sources.versioned import KeyedTable, SnapshotTable, Versions
 
@@ -37,9 +36,31 @@ class Workspace:
         """The shards that downloads have landed."""
         return ShardStore(self.root / "shards", self.packed)
 
+    @property
+    def quotes(self) -> QuoteTable:
+        """The quote table that merges and repairs keep, and that reports read."""
+        return QuoteTable(self.root / "quotes")
+
     def download_plan(self, window: DateWindow) -> KeyedTable:
-        """The shard that the download of one window has set out to fetch for each symbol."""
-        return KeyedTable(self.root / "plans" / _label(window), schema_of(SHARD_RANGE), sort_by="symbol")
+        """Each symbol's range in the download of one window, and whether a shard for it was ``needed``."""
+        schema = f"{schema_of(SHARD_RANGE)}, needed boolean"
+        return KeyedTable(self.root / "plans" / _label(window), schema, sort_by="symbol")
+
+    def begin_run(self, window: DateWindow) -> int:
+        """The number, from 1, of the download of a window. It gets the next when it is first asked for."""
+        runs, label = self.root / "runs", _label(window)
+        if not runs.matches(f"*-{label}.run"):
+            (runs / f"{len(runs.matches('*.run')) + 1:06d}-{label}.run").touch()
+        return int(runs.last_match(f"*-{label}.run").partition("-")[0])
+
+    def load_groups(self, load_id: str) -> SnapshotTable:
+        """The group to which a database load has assigned each symbol."""
+        return SnapshotTable(self.root / "loads" / load_id / "groups", "symbol string, group_no int")
+
+    def load_findings(self, load_id: str) -> SnapshotTable:
+        """What a database load has found in each symbol's file, apart from the good lines."""
+        schema = f"{FINDING_SCHEMA}, symbol string, group_no int"
+        return SnapshotTable(self.root / "loads" / load_id / "findings", schema)
 
     def quarantine(self, job: str) -> SnapshotTable:
         """The files and lines that the last run of a job set aside."""
@@ -59,26 +80,9 @@ class Workspace:
         """A job's CSV reports for one window."""
         return Versions(self.root / "reports" / job / _label(window))
 
-    def replace_quotes(self, bars: DataFrame) -> None:
-        """Store the merged quote table, partitioned by month and sorted by date."""
-        dated = bars.select(*MERGED_COLUMNS, month_start(F.col("trade_date")).alias("month"))
-        # Sorting splits a large month or day between tasks, and keeps each task from writing to every month.
-        self._quotes().replace(dated.orderBy("month", "trade_date", "symbol"))
-
-    def has_quotes(self) -> bool:
-        """Whether a merge has finished here."""
-        return self._quotes().exists()
-
     def read_quotes(self, window: DateWindow | None = None) -> DataFrame:
-        """The merged quote table, or its bars in ``window``, for which other months are not read."""
-        bars = self._quotes().read()
-        if window:
-            in_months = F.col("month").between(window.start.replace(day=1), window.end)
-            bars = bars.where(in_months & window.holds(F.col("trade_date")))
-        return bars.drop("month")
-
-    def _quotes(self) -> SnapshotTable:
-        return SnapshotTable(self.root / "quotes", f"{schema_of(MERGED_COLUMNS)}, month date", ("month",))
+        """The bars of the quote table, or those in ``window``, each with the name of the shard that it is from."""
+        return self.quotes.read(window).select(*MERGED_COLUMNS)
 
 
 def _label(window: DateWindow) -> str:

@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybars.operators.working_set import latest_per_key
 from daybars.sources.filesystem import Location
+from daybars.sources.tables import Announced
 from daybars.sources.versioned import KeyedTable
 
 
 class LiveTable(ABC):
     """A result that is kept up to date in ``location``, together with the stream's progress."""
 
-    # The input columns that ``update`` uses. The stream reads no others.
+    # The input columns that ``update`` uses. A stream of a table reads no others.
     reads: tuple[str, ...]
 
     def __init__(self, location: Location) -> None:
@@ -29,21 +30,21 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, source: DataFrame | Announced, interval: str | None = None) -> StreamingQuery:
         """Follow ``source`` every ``interval``, such as "1 minute", or else until nothing is left."""
         progress = self.location / "progress"
         if self.location.last_match("*") and not progress.exists():
             raise ValueError(f"{self.location.path} holds data but no progress; start in an empty folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        stream, fetch = source if isinstance(source, Announced) else (source.select(*self.reads), lambda batch: batch)
         return (
-            source.select(*self.reads)
-            .writeStream.foreachBatch(lambda batch, batch_id: self.update(batch, batch_id + 1))
+            stream.writeStream.foreachBatch(lambda batch, batch_id: self.update(fetch(batch), batch_id + 1))
             .option("checkpointLocation", progress.path)
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, source: DataFrame) -> DataFrame:
+    def catch_up(self, source: DataFrame | Announced) -> DataFrame:
         """Take in whatever has landed since the last run, and return the result."""
         self.start(source).awaitTermination()
         return self.read()

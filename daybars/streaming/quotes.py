@@ -8,9 +8,10 @@ from daybars.operators.shards import latest_lines
 from daybars.operators.skew import spread
 from daybars.operators.working_set import latest_per_key
 from daybars.plans.together import run_together
-from daybars.schemas import BAR_FIELDS, BAR_KEY, DELIVERY_ORDER, SHARD_ORDER, schema_of
+from daybars.schemas import BAR_FIELDS, BAR_KEY, DELIVERY_ORDER, FILE_COLUMNS, SHARD_ORDER, schema_of
 from daybars.sources.bar_files import REJECT_SCHEMA, BarFiles
 from daybars.sources.filesystem import Location
+from daybars.sources.quote_table import QuoteTable
 from daybars.sources.scratch import temporary_tables
 from daybars.sources.versioned import KeyedTable
 from daybars.streaming.live_table import LiveTable, dates_of
@@ -77,3 +78,23 @@ class MergedShards(LiveTable):
     def rejects(self) -> DataFrame:
         """Every file and line that was set aside, with the reason."""
         return self._rejects.read()
+
+
+class QuoteRefresh(LiveTable):
+    """Keeps the quote table that reports read up to date. ``location`` holds only the stream's progress.
+
+    The table's own ledger tells which shards it has. A replayed batch is therefore harmless, and so are
+    merges and repairs between two runs of the stream.
+    """
+
+    reads = FILE_COLUMNS
+
+    def __init__(self, location: Location, quotes: QuoteTable) -> None:
+        super().__init__(location)
+        self._quotes = quotes
+
+    def update(self, batch: DataFrame, number: int) -> None:
+        self._quotes.merge_new(batch)
+
+    def read(self) -> DataFrame:
+        return self._quotes.read()

@@ -92,7 +92,7 @@ def test_a_merge_takes_the_last_line_of_the_latest_shard_and_quarantines_the_res
         ("notes.txt", None, "hello\n", "bad_name"),
         ("_notes", None, "hello\n", "bad_name"),
     ]
-    assert_rows(Workspace.open(spark, workspace).quarantine("merge").read(), expected)
+    assert_rows(Workspace.open(spark, workspace).quotes.rejects(), expected)
 
 
 def test_a_restart_writes_only_the_shards_that_were_not_finished(spark, feed_dir, tmp_path):

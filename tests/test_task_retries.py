@@ -19,7 +19,7 @@ def test_every_file_is_written_whole_and_once(spark, tmp_path, dying_once):
     )
     store = ShardStore(Location(spark, str(tmp_path)))
     store.add(dying_once(shards))
-    assert_rows(store.files().drop("landed_at"), shards)
+    assert_rows(store.files().drop("landed_at", "run_no"), shards)
 
 
 def test_every_bar_reaches_the_database_once(spark, dying_once):
