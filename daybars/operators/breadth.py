@@ -81,18 +81,28 @@ def sector_totals(sector_bars: DataFrame) -> DataFrame:
     return breadth_by(sector_bars, "sector")
 
 
-def scope_breadth(bars: DataFrame, industry: DataFrame, index: DataFrame, *keys: str) -> DataFrame:
-    """Daily breadth of the working set for all scopes, and any ``keys``, in one pass. An empty class is 0.
+def symbol_scopes(industry: DataFrame, index: DataFrame) -> DataFrame:
+    """A row for each symbol of the working set and each scope in which it counts.
 
     ``scope_kind`` is ``market``, ``index`` or ``sector``, and only the last has a ``sector``.
     """
     admitted, no_sector = admitted_symbols(industry), F.lit(None)
-    scopes = (
+    return (
         admitted.select("symbol", F.lit("sector").alias("scope_kind"), F.explode("sectors").alias("sector"))
         .union(admitted.select("symbol", F.lit("market"), no_sector))
         .union(restrict_to_symbols(admitted, index).select("symbol", F.lit("index"), no_sector))
     )
-    return breadth_by(bars.join(scopes, "symbol"), "scope_kind", "sector", "trade_date", *keys)
+
+
+def scope_breadth(bars: DataFrame, industry: DataFrame, index: DataFrame, *keys: str) -> DataFrame:
+    """Daily breadth for all ``symbol_scopes``, and any ``keys``, in one pass. An empty class is 0."""
+    return breadth_by(bars.join(symbol_scopes(industry, index), "symbol"), "scope_kind", "sector", "trade_date", *keys)
+
+
+def as_reports(scoped: DataFrame) -> DataFrame:
+    """Name each row's ``report`` after its scope, and give it the ``sector`` that it has there."""
+    sector = F.when(F.col("scope_kind") == "index", INDEX_LABEL).otherwise(F.col("sector"))
+    return scoped.withColumns({"report": F.concat("scope_kind", F.lit("_breadth")), "sector": sector})
 
 
 def sector_turnover_share(sector_bars: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybars.conventions import INDEX_LABEL, SPECIAL_TREATMENT_MARKER
+from daybars.conventions import SPECIAL_TREATMENT_MARKER
 from daybars.functions.bars import clean_field, is_limit_up, is_trading, symbol_history
 from daybars.functions.values import non_empty
 from daybars.operators import breadth
@@ -110,9 +110,9 @@ def restatements(quotes: DataFrame, industry: DataFrame, index: DataFrame, cut_o
         return F.sum(F.when(F.col("version") == version, F.rint(F.col("value") * 100)).otherwise(0)).alias(version)
 
     compared = figures.groupBy(*keys, "measure").agg(hundredths("published"), hundredths("now"))
-    return compared.where("published != now").select(
-        F.concat("scope_kind", F.lit("_breadth")).alias("report"),
-        F.when(F.col("scope_kind") == "index", INDEX_LABEL).otherwise(F.col("sector")).alias("sector"),
+    return breadth.as_reports(compared.where("published != now")).select(
+        "report",
+        "sector",
         "trade_date",
         "measure",
         (F.col("published") / 100).alias("published_value"),

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from daybars.market import Market
-from daybars.operators import quality, runs
+from daybars.operators import quality, report_changes, runs
 from daybars.period import STUDY_WINDOW, DateWindow
 from daybars.schemas import BAR_FIELDS, BAR_KEY
 
@@ -52,3 +52,9 @@ def report_restatements(spark: SparkSession, data_dir: str, cut_off: datetime =
     """The market, index and industry breadth figures that deliveries after ``cut_off`` changed, and by how much."""
     market = Market(spark, data_dir)
     return quality.restatements(market.quotes, market.industry, market.index, cut_off)
+
+
+def restatement_causes(spark: SparkSession, data_dir: str, cut_off: datetime = STUDY_CUT_OFF) -> DataFrame:
+    """For each restated breadth figure, the deliveries after ``cut_off`` that moved it, and by how much each did."""
+    market = Market(spark, data_dir)
+    return report_changes.restatement_causes(market.quotes, market.industry, market.index, cut_off)

@@ -1,6 +1,15 @@
 """The data-quality reports in DuckDB SQL."""
 
-from daybars.plans.common_sql import AMOUNT, COUNTS, CURRENT_BARS, FIELDS, FINITE_NUMBERS, HISTORY, IN_STUDY_WINDOW
+from daybars.plans.common_sql import (
+    AMOUNT,
+    CENTS,
+    COUNTS,
+    CURRENT_BARS,
+    FIELDS,
+    FINITE_NUMBERS,
+    HISTORY,
+    IN_STUDY_WINDOW,
+)
 from daybars.schemas import BAR_FIELDS
 
 _BLANK_STATUS = "nullif(trade_status, '') AS trade_status"
@@ -78,15 +87,18 @@ spells AS (
 SELECT spells.*, b.sealed AS resumed_limit_up
 FROM spells LEFT JOIN bars b ON b.symbol = spells.symbol AND b.trade_date = resumed_on"""
 
-
-def _breadth_figures(landed: str) -> str:
-    return f"""
-WITH quotes AS (FROM all_quotes WHERE trade_date <= DATE '2020-11-17' AND {landed}), {HISTORY},
+_SCOPES = """
 scopes (report, sector, symbol) AS (
     SELECT 'market_breadth', NULL, symbol FROM named
     UNION SELECT 'index_breadth', '大盘', symbol FROM index_members
     UNION SELECT 'sector_breadth', sector, symbol FROM listed
-)
+)"""
+_ON_TIME = "epoch_us(landed_at) <= epoch_us(TIMESTAMP '2020-11-17 16:00:00')"
+
+
+def _breadth_figures(landed: str) -> str:
+    return f"""
+WITH quotes AS (FROM all_quotes WHERE trade_date <= DATE '2020-11-17' AND {landed}), {HISTORY}, {_SCOPES}
 SELECT report, sector, trade_date, unnest(['up', 'down', 'flat', 'amount']) AS measure,
        unnest([up, down, flat, amount]) AS figure
 FROM (
@@ -101,7 +113,24 @@ SELECT report, sector, trade_date, measure, sum(published) AS published_value, s
        round(sum(latest) - sum(published), 2) AS difference
 FROM (
     SELECT *, figure AS published, 0 AS latest
-    FROM ({_breadth_figures("epoch_us(landed_at) <= epoch_us(TIMESTAMP '2020-11-17 16:00:00')")})
+    FROM ({_breadth_figures(_ON_TIME)})
     UNION ALL SELECT *, 0, figure FROM ({_breadth_figures("true")})
 )
 GROUP BY ALL HAVING difference <> 0"""
+
+RESTATEMENT_CAUSES = f"""
+WITH restated AS ({REPORT_RESTATEMENTS}), {HISTORY}, {_SCOPES},
+parts AS (
+    SELECT symbol, trade_date, quote_id, landed_at, trade_status, unnest(['up', 'down', 'flat', 'amount']) AS measure,
+           unnest([(chg > 0)::INT * 100, (chg < 0)::INT * 100, (chg = 0)::INT * 100, {CENTS}]) AS cents
+    FROM deliveries SEMI JOIN named USING (symbol)
+),
+steps AS (
+    SELECT *, lag(quote_id) OVER in_order AS previous_quote_id, part - lag(part, 1, 0) OVER in_order AS step
+    FROM (SELECT *, coalesce(if(trade_status = '交易', cents, 0), 0) AS part FROM parts)
+    WINDOW in_order AS (PARTITION BY symbol, trade_date, measure ORDER BY landed_at, quote_id)
+)
+SELECT report, scopes.sector, trade_date, measure, quote_id, symbol, landed_at, previous_quote_id,
+       step / 100 AS contribution, difference
+FROM steps JOIN scopes USING (symbol) JOIN restated USING (report, trade_date, measure)
+WHERE scopes.sector IS NOT DISTINCT FROM restated.sector AND step <> 0 AND NOT {_ON_TIME}"""

@@ -1,10 +1,22 @@
-"""Finding the parts of the history that need another download, and mending them."""
+"""Finding the parts of the history that need another download, mending them, and showing what that changed.
+
+The history is the ``quotes`` table. With ``merged``, or if there is no such table, it is the one that
+downloads have left in the workspace. Either way the mended bars go into the workspace's quote table, so
+every report on the workspace sees them.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from daybars.conventions import SCHEMES
 from daybars.market import Market
-from daybars.operators import repairs
-from daybars.plans import ingest, quality
+from daybars.operators import quality, repairs, report_changes, shards
+from daybars.plans import ingest
+from daybars.plans.lists import ListStore
 from daybars.plans.together import run_together
 from daybars.schemas import BAR_FIELDS, BAR_KEY, schema_of
 from daybars.sources.bar_files import BarFiles
@@ -16,44 +28,95 @@ SCHEMAS = {
     "start": BAR_SCHEMA,
     "plan": "symbol string, fetch_start date, fetch_end date, bad_shards long, missing_days long, disagreements long",
     "repaired": f"{BAR_SCHEMA}, outcome string, replaced struct<{schema_of(BAR_FIELDS)}>",
+    "report_changes": report_changes.CHANGE_SCHEMA,
 }
 
 
 def refetch_plan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The ranges to download again: for damaged shards, missing days and bars that the feed disagrees with."""
     market = Market(spark, data_dir)
-    damaged = BarFiles.shards(ingest.shards_to_parse(market, folder)).rejects().select("file_name").distinct()
-    return repairs.refetch_plan(
-        ingest.shard_manifest(spark, data_dir, folder).join(damaged, "file_name"),
-        quality.coverage_gaps(spark, data_dir),
-        quality.reconcile_with_feed(spark, data_dir),
-        market.quotes,
-    )
+    rejects = BarFiles.shards(ingest.shards_to_parse(market, folder)).rejects()
+    return _plan(market.quotes, market.table("feed_bars"), rejects)
 
 
 def repair_history(
-    spark: SparkSession, data_dir: str, folder: str | None = None, workspace: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, workspace: str | None = None, merged: bool = False
 ) -> DataFrame:
     """Fetch the ranges of ``refetch_plan`` and store the mended history, with an outcome for each bar.
 
     The starting table and the plan are stored first, and a run that was stopped resumes from them.
     After a finished run, the next one starts from the tables as they are then.
     """
+    with _repair(Market(spark, data_dir), Workspace.open(spark, workspace), folder, merged) as repaired:
+        return repaired.drop("replaced")
+
+
+def repaired_history_reports(
+    spark: SparkSession, data_dir: str, folder: str | None = None, workspace: str | None = None, merged: bool = False
+) -> DataFrame:
+    """Repair the history, and show which streaks and daily breadth figures that created, ended or changed.
+
+    The new figures are those of the workspace's quote table, and the old ones those of the same table
+    with the repair undone. The comparison is stored as a part of the repair, so no stop can lose it.
+    """
     market, space = Market(spark, data_dir), Workspace.open(spark, workspace)
-    start, plan, repaired = (_table(space, name) for name in SCHEMAS)
-    finished = repaired.latest()
-    run_together(
-        spark,
-        lambda: start.latest() > finished or start.replace(market.bars()),
-        lambda: plan.latest() > finished or plan.replace(refetch_plan(spark, data_dir, folder)),
-    )
-    repaired.replace(repairs.repair(start.read(), plan.read(), market.table("feed_bars")))
-    return repaired.read().drop("replaced")
+    with _repair(market, space, folder, merged) as repaired:
+        stored = Market(spark, space.root.path)
+        lists = market if market.has("industry_members") else stored
+        mended = repaired.where(F.col("outcome").isin("inserted", "corrected")).select(*BAR_KEY)
+        undone = stored.bars().join(mended, [*BAR_KEY], "left_anti").unionByName(_replaced(repaired))
+        differences = report_changes.changed_reports(undone, stored.bars(), mended, lists.industry, lists.index)
+        _table(space, "report_changes").replace(differences)
+    return _table(space, "report_changes").read()
 
 
 def replaced_bars(spark: SparkSession, workspace: str) -> DataFrame:
     """The bars that the last repair corrected, as they were before."""
-    repaired = _table(Workspace.open(spark, workspace), "repaired").read()
+    return _replaced(_table(Workspace.open(spark, workspace), "repaired").read())
+
+
+@contextmanager
+def _repair(market: Market, space: Workspace, folder: str | None, merged: bool) -> Iterator[DataFrame]:
+    """Mend the quote table and yield every bar's outcome. The run is finished only when the block ends."""
+    spark, feed, merged = market.spark, market.table("feed_bars"), merged or not market.has("quotes")
+    history = Market(spark, space.root.path) if merged else market
+    start, plan, results = (_table(space, name) for name in ("start", "plan", "repaired"))
+
+    def planned() -> DataFrame:
+        if merged:
+            # The merges have recorded which shards are damaged, so none is read again.
+            return _plan(history.quotes, feed, space.quotes.rejects())
+        return refetch_plan(spark, market.data_dir, folder)
+
+    finished = results.latest()
+    last_fed_day, *_ = run_together(
+        spark,
+        lambda: feed.agg(F.max("trade_date")).first()[0],
+        lambda: start.latest() > finished or start.replace(history.bars()),
+        lambda: plan.latest() > finished or plan.replace(planned()),
+        *(partial(_copy_list, market, space, scheme) for scheme in SCHEMES),
+    )
+    with results.new_version() as version:
+        repairs.repair(start.read(), plan.read(), feed).write.parquet(version.path)
+        repaired = spark.read.schema(results.schema).parquet(version.path)
+        was_fetched = F.col("outcome").isin("inserted", "corrected", "confirmed")
+        space.quotes.repair(repaired.where(was_fetched) if merged else repaired, last_fed_day)
+        yield repaired
+
+
+def _plan(quotes: DataFrame, feed: DataFrame, rejects: DataFrame) -> DataFrame:
+    damaged = shards.shard_manifest(rejects.select("file_name").distinct())
+    gaps, disagreements = quality.coverage_gaps(quotes), quality.reconcile_with_feed(quotes, feed)
+    return repairs.refetch_plan(damaged, gaps, disagreements, quotes)
+
+
+def _copy_list(market: Market, space: Workspace, scheme: str) -> None:
+    """Give the workspace a list that it lacks, so that reports can run on it alone."""
+    if market.has(f"{scheme}_members") and not space.list_for(scheme, window=None).exists():
+        ListStore(space).store(scheme, market.table(f"{scheme}_members"))
+
+
+def _replaced(repaired: DataFrame) -> DataFrame:
     return repaired.where("outcome = 'corrected'").select(*BAR_KEY, "replaced.*")
 
 

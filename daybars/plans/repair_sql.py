@@ -1,7 +1,8 @@
 """The repair jobs in DuckDB SQL."""
 
-from daybars.plans.common_sql import CURRENT_BARS, FIELDS, FINITE_NUMBERS
+from daybars.plans.common_sql import AMOUNT, COUNTS, COUNTS_OR_NULL, CURRENT_BARS, FIELDS, FINITE_NUMBERS, HISTORY
 from daybars.plans.ingest_sql import SHARD_MANIFEST, VALIDATE_SHARDS
+from daybars.plans.limit_history_sql import LIMIT_UP_STREAKS
 from daybars.plans.quality_sql import COVERAGE_GAPS, RECONCILE_WITH_FEED
 
 REFETCH_PLAN = f"""
@@ -40,3 +41,26 @@ SELECT symbol, trade_date, unnest(if(planned AND fed IS NOT NULL, fed, held)),
        CASE WHEN NOT planned THEN 'untouched' WHEN fed IS NULL THEN 'unconfirmed' WHEN held IS NULL THEN 'inserted'
             WHEN fed IS DISTINCT FROM held THEN 'corrected' ELSE 'confirmed' END AS outcome
 FROM versions WHERE planned OR held IS NOT NULL"""
+
+_HISTORY_REPORTS = f"""
+WITH {HISTORY}, traded AS (FROM history WHERE trading)
+SELECT 'limit_up_streaks' AS report, * RENAME (first_date AS trade_date) FROM ({LIMIT_UP_STREAKS})
+UNION ALL BY NAME SELECT 'market_breadth' AS report, trade_date, {COUNTS_OR_NULL}, {AMOUNT} FROM traded GROUP BY ALL
+UNION ALL BY NAME SELECT 'index_breadth' AS report, '大盘' AS sector, trade_date, {COUNTS_OR_NULL}, {AMOUNT}
+    FROM traded SEMI JOIN index_members USING (symbol) GROUP BY ALL
+UNION ALL BY NAME SELECT 'sector_breadth' AS report, sector, trade_date, {COUNTS}, {AMOUNT}
+    FROM traded JOIN listed USING (symbol) GROUP BY ALL"""
+
+_COMPARED = ("up", "down", "flat", "amount", "last_date", "bars", "amt", "ended_by")
+
+REPAIRED_HISTORY_REPORTS = f"""
+WITH mended AS MATERIALIZED (SELECT *, 0 AS quote_id, 0 AS landed_at FROM ({REPAIR_HISTORY}))
+SELECT coalesce(a.report, b.report) AS report, coalesce(a.sector, b.sector) AS sector,
+       coalesce(a.symbol, b.symbol) AS symbol, coalesce(a.trade_date, b.trade_date) AS trade_date,
+       CASE WHEN a.report IS NULL THEN 'created' WHEN b.report IS NULL THEN 'ended' ELSE 'changed' END AS change,
+       {", ".join(f"a.{name} AS old_{name}, b.{name} AS new_{name}" for name in _COMPARED)}
+FROM ({_HISTORY_REPORTS}) a FULL JOIN (WITH quotes AS (FROM mended) FROM ({_HISTORY_REPORTS})) b
+  ON a.report = b.report AND a.trade_date = b.trade_date
+ AND a.sector IS NOT DISTINCT FROM b.sector AND a.symbol IS NOT DISTINCT FROM b.symbol
+WHERE {" OR ".join(f"a.{name} IS DISTINCT FROM b.{name}" for name in _COMPARED if name != "amt")}
+   OR (a.amt <> b.amt AND abs(a.amt - b.amt) > 1e-9 * least(abs(a.amt), abs(b.amt)))"""

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybars import Market
-from daybars.operators import breadth, ordering, quality, skew, watchlists
+from daybars.operators import breadth, ordering, quality, report_changes, shards, sieve, skew, watchlists
 from daybars.operators.components import connected_components
 from daybars.plans import quality_sql, reports, reports_sql, requests_sql
+from daybars.plans.quality import STUDY_CUT_OFF
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.tables import at, frame, october, quote
 
@@ -112,3 +113,27 @@ def test_components_follow_long_chains_and_stars(spark):
     found = connected_components(table(spark, [*chain, *star, *star[:5], (7, 7), (2, 1)], "a b"))
     groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
     assert_rows(groups, [([*range(100, 250)],), ([*range(500, 700), 999],), ([7],), ([1, 2],)])
+
+
+@pytest.mark.parametrize(("word_bits", "passing"), [(sieve.WORD_BITS, range(500, 520)), (0, range(500, 100_001))])
+def test_a_plan_for_few_symbols_lets_little_of_the_feed_reach_a_shuffle(spark, monkeypatch, capsys, word_bits, passing):
+    monkeypatch.setattr(sieve, "WORD_BITS", word_bits)
+    feed = frame(spark, "feed_bars", [quote("", day) for day in range(1, 11)])
+    feed = feed.withColumn("symbol", F.explode(F.sequence(F.lit(1), F.lit(10_000)).cast("array<string>")))
+    planned = [(str(number), october(1), october(5)) for number in range(1, 10_000, 100)]
+    ranges = table(spark, planned, "symbol shard_start shard_end")
+    assert sieve.near_ranges(feed, ranges).count() in passing
+
+    fetched = shards.quote_history(ranges, feed)
+    fetched.explain()
+    below_last_shuffle = capsys.readouterr().out.partition("trade_status")[2].rpartition("trade_status")[0]
+    assert "LeftSemi" in below_last_shuffle.rpartition("Exchange hashpartitioning(symbol")[2]
+    expected = [(symbol, october(day)) for symbol, *_ in planned for day in range(1, 6)]
+    assert_rows(fetched.select("symbol", "trade_date"), expected)
+
+
+def test_causes_are_the_same_when_crowded_bars_and_symbols_are_split(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 20)
+    market = Market(spark, awkward_dir)
+    causes = report_changes.restatement_causes(market.quotes, market.industry, market.index, STUDY_CUT_OFF, 2)
+    assert_matches_sql(causes, awkward_dir, quality_sql.RESTATEMENT_CAUSES)

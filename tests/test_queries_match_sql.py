@@ -69,6 +69,7 @@ QUERIES = [
     (ingest.merge_shards, ingest_sql.MERGE_SHARDS),
     (ingest.write_shards, ingest_sql.WRITE_SHARDS),
     (ingest.download_and_merge, ingest_sql.DOWNLOAD_AND_MERGE),
+    (ingest.incremental_refresh, ingest_sql.INCREMENTAL_REFRESH),
     (ingest.upsert_quotes, ingest_sql.UPSERT_QUOTES),
     (database_load.scan_symbol_files, database_load_sql.SYMBOL_FILE_BARS),
     (database_load.append_symbol_files_to_database, database_load_sql.SYMBOL_FILE_BARS),
@@ -81,8 +82,10 @@ QUERIES = [
     (quality.quote_revisions, quality_sql.QUOTE_REVISIONS),
     (quality.coverage_gaps, quality_sql.COVERAGE_GAPS),
     (quality.report_restatements, quality_sql.REPORT_RESTATEMENTS),
+    (quality.restatement_causes, quality_sql.RESTATEMENT_CAUSES),
     (repair.refetch_plan, repair_sql.REFETCH_PLAN),
     (repair.repair_history, repair_sql.REPAIR_HISTORY),
+    (repair.repaired_history_reports, repair_sql.REPAIRED_HISTORY_REPORTS),
     (quality.reconcile_with_feed, quality_sql.RECONCILE_WITH_FEED),
     (quality.working_set_exclusions, quality_sql.WORKING_SET_EXCLUSIONS),
     (quality.suspension_spells, quality_sql.SUSPENSION_SPELLS),

@@ -2,8 +2,10 @@
 
 import pytest
 
-from daybars.plans import quality, repair
-from tests.compare import assert_rows
+from daybars import DateWindow
+from daybars.plans import ingest, quality, repair, reports
+from daybars.sources.workspace import Workspace
+from tests.compare import assert_rows, rows_of
 from tests.tables import at, member, october, quote, shard, shard_line, write_tables
 
 
@@ -55,3 +57,87 @@ def test_only_late_deliveries_that_change_a_figure_restate_it(spark, tmp_path):
     # The swap on the 2nd cancels out, except in the index, which holds B alone.
     expected += [(*scopes[2], october(2), "up", 0.0, 1.0, 1.0), (*scopes[2], october(2), "down", 1.0, 0.0, -1.0)]
     assert {*quality.report_restatements(spark, data_dir, cut_off=at(0)).collect()} == {*expected}
+
+
+def test_every_late_step_of_a_restated_figure_is_a_cause_even_if_superseded(spark, tmp_path):
+    def delivery(symbol, quote_id, hours, **fields):
+        return quote(symbol, 1, quote_id=quote_id, landed_at=at(hours), **fields)
+
+    quotes = [
+        delivery("A", 9, -1, amt=9e8),
+        delivery("A", 8, 0),
+        delivery("A", 1, 1),
+        delivery("A", 2, 1, amt=3e8, chg=-1.0),
+        delivery("A", 3, 2, amt=1.5e8),
+        delivery("B", 4, 1, amt=float("nan"), chg=0.0),
+        delivery("S", 5, 1),
+    ]
+    industry = [member("A"), member("B"), member("S", name="*ST")]
+    data_dir = write_tables(tmp_path, quotes=quotes, industry_members=industry, index_members=[])
+    causes = quality.restatement_causes(spark, data_dir, cut_off=at(0)).where("report = 'market_breadth'")
+    # A fell and rose again, which restates neither count.
+    expected = [("amount", 2, 1, 2.0, 0.5), ("amount", 3, 2, -1.5, 0.5), ("flat", 4, None, 1.0, 1.0)]
+    assert_rows(causes.select("measure", "quote_id", "previous_quote_id", "contribution", "difference"), expected)
+
+
+@pytest.fixture
+def false_streak_dir(tmp_path):
+    """A's missing 22nd joins two limit-ups into a streak. B's streak really began a day earlier, and C's is longer."""
+
+    def bars(symbol, flags):
+        return [quote(symbol, day, limit_flag=int(flag)) for day, flag in enumerate(flags, 21) if flag != " "]
+
+    return write_tables(
+        tmp_path / "tables",
+        quotes=[*bars("A", "1 1"), *bars("B", "011"), *bars("C", "110")],
+        feed_bars=[*bars("A", "1 1"), quote("A", 22, chg=-0.1), *bars("B", "111"), *bars("C", "111")],
+        shard_files=[],
+        industry_members=map(member, "ABC"),
+        index_members=[member("A")],
+    )
+
+
+def test_a_repair_shows_what_it_changed_whatever_the_stops(spark, false_streak_dir, tmp_path, stop_before_publishing):
+    work = str(tmp_path / "work")
+    for commit in ("work/quotes", "repair/report_changes", "repair/repaired"):
+        with stop_before_publishing(commit):
+            repair.repaired_history_reports(spark, false_streak_dir, workspace=work)
+    changes = repair.repaired_history_reports(spark, false_streak_dir, workspace=work)
+    expected = [
+        ("limit_up_streaks", "A", october(21), "ended", None, None, 2, None),
+        ("limit_up_streaks", "B", october(22), "ended", None, None, 2, None),
+        ("limit_up_streaks", "B", october(21), "created", None, None, None, 3),
+        ("limit_up_streaks", "C", october(21), "changed", None, None, 2, 3),
+        ("market_breadth", None, october(22), "changed", None, 1, None, None),
+        ("sector_breadth", None, october(22), "changed", 0, 1, None, None),
+        ("index_breadth", None, october(22), "created", None, 1, None, None),
+    ]
+    shown = "report", "symbol", "trade_date", "change", "old_down", "new_down", "old_bars", "new_bars"
+    assert_rows(changes.select(*shown), expected)
+
+    assert_rows(reports.market_breadth(spark, work).where("down = 1"), [(october(22), 2, 1, None, 3.0)])
+    assert reports.trading_dates(spark, work).count() == 3
+    assert quality.coverage_gaps(spark, work).isEmpty()
+
+
+def test_repaired_bars_outlast_older_shards_and_give_way_to_a_later_download(spark, tmp_path):
+    work = str(tmp_path / "work")
+
+    def tables(name, close, *files):
+        feed = [quote("A", 20), quote("A", 35, close_price=close), quote("A", 40)]
+        return write_tables(tmp_path / name, universe_members=[member("A")], feed_bars=feed, shard_files=files)
+
+    def download(data_dir, last_day):
+        merged = ingest.download_and_merge(spark, data_dir, DateWindow(october(19), october(last_day)), workspace=work)
+        return rows_of(merged.where(f"trade_date = '{october(35)}'").select("close_price"))
+
+    assert download(tables("faulty", 1.0), 48) == [(1.0,)]
+    outcomes = repair.repair_history(spark, tables("corrected", 2.0), workspace=work)
+    assert_rows(outcomes.select("outcome"), zip(["untouched", "corrected", "untouched"]))
+    versions = Workspace.open(spark, work).quotes.contents().months.values()
+    assert [int(version[:10]) for version in versions] == [1, 2]
+
+    stale = shard("Z_20201001_20201117.csv", shard_line("A", 35, close=1.0))
+    assert download(tables("with a stale file", 2.0, stale), 48) == [(2.0,)]
+    assert download(tables("without it again", 2.0), 48) == [(2.0,)]
+    assert download(tables("later", 3.0), 49) == [(3.0,)]
