@@ -5,27 +5,21 @@ may occur twice. In the second pass, only rows that the filter holds are shuffle
 full SHA-256; all others are known to be unique and go straight to the result.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybars.llm.groups import with_totals
+from daybars.llm.repeat_filter import MAX_FILTER_WORDS, RepeatFilter
 from daybars.sources.scratch import materialize
 
 # Any run of ASCII white space other than a single space, which needs no replacing.
 UNEVEN_SPACE_PATTERN = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
-# The filter is blocked: a hash sets one bit in each of the four 16-bit lanes of one 64-bit word.
-# It is built with a word for every row, of which only those that show a repeat are kept.
-LANES = 4
-MAX_FILTER_WORDS = 2**22
-
 
 def mark_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Texts are equal if they are identical once each run of ASCII white space is one space, and of
+    Texts of any length are equal if they are identical once each run of ASCII white space is one space. Of
     equal texts the smallest ``doc_id`` is kept. A null text is an empty one. Repeated rows all count
     in ``group_size`` and share one verdict. A null id is kept only if its group has no other. An
     empty table gives no rows, and columns other than ``doc_id`` and ``text`` are not read.
@@ -48,30 +42,5 @@ def mark_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> Da
 
 def probe_repeats(digests: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
     """Add ``maybe_repeated``, which holds for every row whose ``text_sha256`` repeats and for few others."""
-    word = _hex_digits(LANES, 15) % (digests.count() + 1)
-    lane_bits = (F.lit(16 * lane) + _hex_digits(lane, 1).cast("int") for lane in range(LANES))
-    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), bit) for bit in lane_bits))
-
-    repeated = _bits_set_twice(digests.select(word.alias("word"), bits.alias("bits")))
-    folded = repeated.groupBy((F.col("word") % max_filter_words).alias("word")).agg(F.bit_or("twice").alias("twice"))
-    bloom_filter = F.broadcast(materialize(folded, "bloom-filter"))
-    probed = digests.join(bloom_filter, word % max_filter_words == F.col("word"), "left")
-    return probed.withColumn("maybe_repeated", F.col("twice").bitwiseAND(bits).eqNullSafe(bits)).drop("word", "twice")
-
-
-def _bits_set_twice(entries: DataFrame) -> DataFrame:
-    """Per filter word, the bits that several rows set, from aggregates that tasks can merge.
-
-    A bit that is in the OR but not in the XOR was set an even number of times. If one setting for
-    each bit, and a second for those, does not account for all rows, some bit was set three times or
-    more. There is no telling which, so then all bits of the word count.
-    """
-    seen = F.bit_or("bits")
-    even = seen.bitwiseXOR(F.bit_xor("bits"))
-    accounted_for = F.bit_count(seen) + F.bit_count(even) == LANES * F.count("*")
-    words = entries.groupBy("word").agg(F.when(accounted_for, even).otherwise(seen).alias("twice"))
-    return words.where(F.bit_count("twice") >= LANES)
-
-
-def _hex_digits(skip: int, length: int) -> Column:
-    return F.conv(F.substring("text_sha256", skip + 1, length), 16, 10).cast("long")
+    fingerprint = F.xxhash64("text_sha256")
+    return RepeatFilter.of(digests, fingerprint, max_filter_words).probe(digests, fingerprint)
