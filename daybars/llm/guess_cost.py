@@ -9,8 +9,9 @@ binary logarithm of the guesses, and the work is linear in the length of the val
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import date
+from functools import cache
 from itertools import chain
 from math import comb, inf, log2
 from typing import NamedTuple
@@ -54,9 +55,11 @@ DATE_PATTERNS = tuple(
 YEAR_PATTERN = re.compile(r"(?=(?:19|20)\d\d)", re.ASCII)
 LIKELY_YEARS = 100
 
-# No word, walk or repeated unit is longer than this; a longer walk counts as several.
+# A walk or a sequence that is longer than this counts as several.
 LONGEST_PATTERN = 24
-REPEAT_PATTERN = re.compile(rf"(.{{1,{LONGEST_PATTERN}}}?)\1+", re.DOTALL)
+# Repeats of units up to this length are found by trying each length, and longer ones by what recurs.
+SHORT_UNIT = 16
+REPEAT_PATTERN = re.compile(rf"(.{{1,{SHORT_UNIT}}}?)\1+", re.DOTALL)
 # The price of one more segment: the attacker must also guess its kind.
 SEGMENT_BITS = 2.0
 
@@ -71,12 +74,13 @@ class Segment(NamedTuple):
 
 
 class Guesser:
-    """An attacker who knows ``COMMON_PASSWORDS`` and a list of ``words``, the most frequent first."""
+    """An attacker who knows ``COMMON_PASSWORDS``, and ``words``: the most frequent first, or each with its bits."""
 
-    def __init__(self, words: Iterable[str] = ()) -> None:
-        self.ranks: dict[str, int] = {}
-        for rank, word in chain(enumerate(COMMON_PASSWORDS, 1), enumerate(words, 1)):
-            self.ranks[word] = min(rank, self.ranks.get(word, rank))
+    def __init__(self, words: Iterable[str] | Mapping[str, float] = ()) -> None:
+        self.costs = dict(words) if isinstance(words, Mapping) else _by_rank(words)
+        for word, bits in _by_rank(COMMON_PASSWORDS).items():
+            self.costs[word] = min(bits, self.costs.get(word, bits))
+        self._beginnings = {word[:length] for word in self.costs for length in range(2, len(word) + 1)}
 
     def bits(self, value: str) -> float:
         """The cost of the cheapest split, which is 0 for the empty value."""
@@ -109,17 +113,30 @@ class Guesser:
         return chain(self._words(value), self._repeats(value), _dates(value), _walks(value), _sequences(value))
 
     def _words(self, value: str) -> Iterator[Segment]:
-        for start in range(len(value)):
-            for end in range(start + 2, min(start + LONGEST_PATTERN, len(value)) + 1):
-                lower = value[start:end].lower()
-                for spelling, disguise_bits in ((lower, 0), (lower[::-1], 1), (lower.translate(LOOKALIKES), 2)):
-                    if rank := self.ranks.get(spelling):
-                        yield Segment("word", start, end, log2(rank) + disguise_bits + _case_bits(value[start:end]))
+        size = len(value)
+        for (disguise_bits, is_reversed), spelling in spellings(value).items():
+            for start in range(size - 1):
+                end = start + 2
+                while end <= size and (word := spelling[start:end]) in self._beginnings:
+                    if word in self.costs:
+                        span = (size - end, size - start) if is_reversed else (start, end)
+                        yield Segment("word", *span, self.costs[word] + disguise_bits + _case_bits(value[slice(*span)]))
+                    end += 1
 
     def _repeats(self, value: str) -> Iterator[Segment]:
-        for run in REPEAT_PATTERN.finditer(value):
-            unit_bits = self.bits(run[1]) - SEGMENT_BITS
-            yield Segment("repeat", *run.span(), unit_bits + log2(len(run[0]) / len(run[1])))
+        unit_bits = cache(self.bits)
+        short = ((*run.span(), len(run[1])) for run in REPEAT_PATTERN.finditer(value))
+        for start, end, period in chain(short, _long_repeats(value)):
+            once = unit_bits(value[start : start + period]) - SEGMENT_BITS
+            yield Segment("repeat", start, end, once + log2((end - start) / period))
+
+
+def spellings(value: str) -> dict[tuple[int, bool], str]:
+    """The forms of a value in which words are sought, by their extra bits and whether they are reversed."""
+    # Only the dotted capital I has a lower case of another length.
+    lower = value.replace("İ", "I").lower()
+    forms, plain = {(0, False): lower, (1, True): lower[::-1]}, lower.translate(LOOKALIKES)
+    return forms if plain == lower else forms | {(2, False): plain}
 
 
 def brute_force_bits(value: str) -> float:
@@ -129,6 +146,23 @@ def brute_force_bits(value: str) -> float:
     return log2(size + OTHER_ALPHABET_SIZE * bool(used.difference(*ALPHABETS)) or 1)
 
 
+def _by_rank(words: Iterable[str]) -> dict[str, float]:
+    return {word: log2(rank) for rank, word in enumerate(dict.fromkeys(words), 1)}
+
+
+def _long_repeats(value: str) -> Iterator[tuple[int, int, int]]:
+    """The start, end and period of repeats. Where a stretch recurs, the distance back is tried as a period."""
+    last_seen, tried_up_to = {}, defaultdict(int)
+    for place in range(len(value) - SHORT_UNIT):
+        stretch = value[place : place + SHORT_UNIT]
+        start, last_seen[stretch] = last_seen.get(stretch, place), place
+        if (period := place - start) > SHORT_UNIT and tried_up_to[period] <= place:
+            differing = (end for end in range(place, len(value)) if value[end] != value[end - period])
+            tried_up_to[period] = next(differing, len(value))
+            if (times := (tried_up_to[period] - start) // period) > 1:
+                yield start, start + times * period, period
+
+
 def _case_bits(word: str) -> float:
     capitals = sum(map(str.isupper, word))
     return 1.0 if word.isupper() or word.istitle() else log2(comb(len(word), capitals))

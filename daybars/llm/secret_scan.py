@@ -2,24 +2,27 @@
 
 Three fixed shapes are always reported. Beyond those, whatever stands where a credential would is priced
 by ``guess_cost``. A value that takes many guesses is somebody's secret; a cheap one, such as
-``changeme`` or the next word of a sentence, is not. The corpus itself tells which words are cheap.
+``changeme`` or the next word of a sentence, is not. The corpus itself tells which words are cheap,
+but only by what it says outside such values, so that no secret becomes a word by leaking often.
 """
 
 import re
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from daybars.llm.guess_cost import LONGEST_PATTERN, Guesser
-from daybars.llm.tasks import Batches, from_text, map_batches, text_chunks, whole_text
-from daybars.llm.words import split_terms
+from daybars.llm.corpus_words import count_words, word_places, words_at
+from daybars.llm.guess_cost import Guesser, spellings
+from daybars.llm.tasks import Batches, from_text, map_batches, whole_text
+from daybars.sources.scratch import materialize, short_lived_shuffles, temporary_tables
 
 MIN_GUESS_BITS = 30.0
-DICTIONARY_WORDS = 50_000
+SPANS_TYPE = "array<struct<kind: string, start: long, end: long, guess_bits: double>>"
 
 # The fixed shapes: a pattern whose last group is the secret, and the least length of that.
 SHAPES = {
@@ -39,6 +42,7 @@ CONTEXTS = (
     r"://[^\s/:@]+:([^\s/@]+)@",
     r"(?i:authorization: *(?:bearer|basic) +)([A-Za-z0-9+/_.=~-]+)",
 )
+ALL_PATTERNS = (*(pattern for pattern, _ in SHAPES.values()), *CONTEXTS)
 
 
 def secret_spans(text: Column | str, words: Sequence[str] = (), min_guess_bits: float = MIN_GUESS_BITS) -> Column:
@@ -50,52 +54,63 @@ def secret_spans(text: Column | str, words: Sequence[str] = (), min_guess_bits:
     that an attacker tries first. A null or empty text has no spans.
     """
     guesser = Guesser(words)
-    any_sign = "|".join([*(pattern for pattern, _ in SHAPES.values()), *CONTEXTS])
 
     def scan(texts: pa.Array) -> list[list[tuple]]:
-        # One pass of an automaton clears most texts; it sees white space as the exact patterns do.
-        suspect = pc.match_substring_regex(texts, any_sign.replace(r"\s", r"\s\v"))
-        spans = [[] for _ in range(len(texts))]
-        for row in np.flatnonzero(suspect).tolist():
-            spans[row] = scan_text(texts[row].as_py(), guesser, min_guess_bits)
-        return spans
+        suspects = pc.if_else(_is_suspect(texts), texts, None).to_pylist()
+        return [scan_text(suspect, guesser, min_guess_bits) if suspect else [] for suspect in suspects]
 
-    return from_text(text, scan, "array<struct<kind: string, start: long, end: long, guess_bits: double>>")
+    return from_text(text, scan, SPANS_TYPE)
 
 
-def find_secrets(
-    docs: DataFrame, min_guess_bits: float = MIN_GUESS_BITS, dictionary_words: int = DICTIONARY_WORDS
-) -> DataFrame:
-    """``doc_id`` and its ``secrets`` for every row of ``docs``, repeated rows and null ids included.
+def find_secrets(docs: DataFrame, min_guess_bits: float = MIN_GUESS_BITS) -> DataFrame:
+    """``doc_id`` and its ``secrets`` (see ``secret_spans``) for every row of ``docs``, null ids included.
 
-    The attacker knows the ``dictionary_words`` most frequent words of the whole corpus. An empty
-    table gives no rows, and columns other than ``doc_id`` and ``text`` are not read.
+    The attacker knows every word that two different texts of the corpus use. Repeated rows therefore
+    each get a row and change no result. Texts and values of any length are scanned and priced whole.
+    An empty table gives no rows, and columns other than ``doc_id`` and ``text`` are not read.
     """
-    words = frequent_words(docs, dictionary_words)
-    return docs.select("doc_id", secret_spans("text", words, min_guess_bits).alias("secrets"))
+    texts = docs.select("doc_id", whole_text("text").alias("text"))
+    spans_type = to_arrow_type(DataType.fromDDL(SPANS_TYPE))
 
+    def places_in_values(suspects: pa.Array) -> list[list[str]]:
+        values = ([text[slice(*span)] for span in _credential_spans(text)] for text in suspects.to_pylist())
+        return [word_places(form for value in own for form in spellings(value).values()) for own in values]
 
-def frequent_words(docs: DataFrame, limit: int) -> list[str]:
-    """The words of letters that most documents use, ties in alphabetical order.
+    def scan(batches: Batches) -> Batches:
+        for batch in batches:
+            rows = zip(batch["text"].to_pylist(), (Guesser(dict(words.as_py() or ())) for words in batch["words"]))
+            secrets = pa.array((scan_text(*row, min_guess_bits) for row in rows), spans_type)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "secrets": secrets})
+
+    with temporary_tables(docs.sparkSession, "secrets") as store, short_lived_shuffles(docs.sparkSession):
+        suspect_text = F.when(from_text("text", _is_suspect, "boolean"), F.col("text"))
+        sorted_out = store(texts.withColumns({"text": suspect_text, "row_no": F.monotonically_increasing_id()}))
+        suspects, clean = (sorted_out.where(f"text is {state}") for state in ("not null", "null"))
+        letters = F.explode(from_text("text", places_in_values, "array<string>")).alias("letters")
+        known = words_at(store(suspects.select("row_no", letters)), count_words(texts, without_values, store), store)
+        schema = f"doc_id {texts.dtypes[0][1]}, secrets {SPANS_TYPE}"
+        scanned = map_batches(suspects.join(known, "row_no", "left"), scan, schema)
+        return materialize(scanned.union(clean.select("doc_id", F.array().cast(SPANS_TYPE))), "secrets")
 
-    A word of a single document is left out: it might be the very secret that is looked for.
-    """
 
-    def count(batches: Batches) -> Batches:
-        for chunk in text_chunks(batches):
-            terms = split_terms(chunk["text"]).distinct()
-            words = terms.vocabulary.cast(pa.string())
-            uses = np.bincount(terms.codes, minlength=len(words))
-            yield pa.record_batch({"word": words, "uses": uses}).filter(pc.utf8_is_alpha(words))
+def without_values(texts: pa.Array) -> pa.Array:
+    """The texts with a space in place of everything that has a secret's shape or stands in a credential's place."""
 
-    counted = map_batches(docs.select(whole_text("text").alias("text")), count, "word string, uses long")
-    totals = counted.where(F.length("word") <= LONGEST_PATTERN).groupBy("word").agg(F.sum("uses").alias("uses"))
-    return totals.where("uses > 1").orderBy(F.desc("uses"), "word").limit(limit).toArrow()["word"].to_pylist()
+    def blank(text: str) -> str:
+        pieces, reached = [], 0
+        for start, end in sorted(span for pattern in ALL_PATTERNS for span in _values(pattern, text)):
+            pieces.append(text[reached:start])
+            reached = max(reached, end)
+        return " ".join([*pieces, text[reached:]])
+
+    is_suspect = _is_suspect(texts)
+    blanked = pa.array(map(blank, texts.filter(is_suspect).to_pylist()), texts.type)
+    return pc.replace_with_mask(texts, is_suspect, blanked)
 
 
 def scan_text(text: str, guesser: Guesser, min_guess_bits: float = MIN_GUESS_BITS) -> list[tuple]:
     """The spans of one text; see ``secret_spans``."""
-    costs = {span: guesser.bits(text[slice(*span)]) for context in CONTEXTS for span in _values(context, text)}
+    costs = {span: guesser.bits(text[slice(*span)]) for span in _credential_spans(text)}
     spans = [
         (kind, start, end, costs.get((start, end)))
         for kind, (pattern, min_length) in SHAPES.items()
@@ -108,5 +123,14 @@ def scan_text(text: str, guesser: Guesser, min_guess_bits: float = MIN_GUESS_BIT
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
+def _is_suspect(texts: pa.Array) -> pa.Array:
+    """One pass of an automaton clears most texts. It sees white space as the exact patterns do."""
+    return pc.match_substring_regex(texts, "|".join(ALL_PATTERNS).replace(r"\s", r"\s\v"))
+
+
+def _credential_spans(text: str) -> set[tuple[int, int]]:
+    return {span for context in CONTEXTS for span in _values(context, text)}
+
+
 def _values(pattern: str, text: str) -> list[tuple[int, int]]:
     return [found.span(found.lastindex) for found in re.finditer(pattern, text, re.ASCII)]

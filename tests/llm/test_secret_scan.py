@@ -1,14 +1,19 @@
 """Every key and password in this file is made up for the tests."""
 
+import hashlib
 import re
 from functools import cache
+from math import log2
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from daybars.llm import queries
+from daybars.llm.corpus_words import count_words
 from daybars.llm.guess_cost import SEGMENT_BITS, Guesser, brute_force_bits
-from daybars.llm.secret_scan import find_secrets, frequent_words, scan_text
+from daybars.llm.secret_scan import find_secrets, scan_text, secret_spans, without_values
+from daybars.sources.scratch import temporary_tables
 from tests.compare import assert_rows
 from tests.llm.corpus import odd_documents, table, with_clashes
 
@@ -33,6 +38,7 @@ def plain_shapes(text: str) -> list[tuple]:
         ("HorseBattery1987", ["word", "word", "date"]),
         ("yrettab24.12.1999", ["word", "date"]),
         ("kq7kq7kq7kq7", ["repeat"]),
+        ("vT8#qLz!4Rw-Xk2$Pm9&Jh5^Bn7*Dc3" * 3, ["repeat"]),
         ("zxcvfdsa", ["keyboard"]),
         ("lmnopq", ["sequence"]),
         ("horseX9#vQ", ["word", "brute_force"]),
@@ -69,7 +75,7 @@ def test_hard_values_are_added_and_cheap_ones_are_not(spark):
     secret = "vT8#qLz!4Rw"
     hard = ["😀 pwd = {}", "My passphrase is {}.", "db://me:{}@host/x", "run --password {} now", '"pass": "{}"']
     cheap = ["pwd = changeme", "The password is required.", "pwd: xxxxxxxxxxxxxxxx", f"no context {secret}"]
-    corpus_word = ["the password is zquorvblexing", "zquorvblexing again"]
+    corpus_word = ["the password is zquorvblexing", "zquorvblexing again", "more zquorvblexing"]
     docs = table(spark, enumerate([text.format(secret) for text in hard] + cheap + corpus_word))
     found = find_secrets(docs).selectExpr("doc_id", "inline(secrets)").drop("guess_bits")
     starts = (text.index("{}") for text in hard)
@@ -87,6 +93,35 @@ def test_odd_documents_are_scanned_to_their_end(spark):
     assert find_secrets(table(spark, [])).isEmpty()
 
 
-def test_frequent_words_count_documents(spark):
-    docs = table(spark, enumerate(["b b b b only 12", "A, c b 12", "a c", "C d", "d", None]))
-    assert frequent_words(docs, 3) == ["c", "a", "b"]
+def test_words_count_different_texts_and_never_a_value(spark):
+    texts = ["bb bb bb only 12", "Aa, cc bb 12", "aa cc", "Cc dd", "dd", "dd", "pwd=only, cc", "pwd=only", None]
+    with temporary_tables(spark, "words") as store:
+        words = count_words(table(spark, enumerate(texts)).fillna(""), without_values, store)
+        assert_rows(words, [("aa", 2), ("bb", 2), ("cc", 4), ("dd", 2), ("pwd", 2)])
+
+
+def test_neither_copies_nor_further_leaks_hide_a_secret(spark):
+    leak = "postgres://app:QhZrTvKxWmNbLpYd@db/x"
+    docs = table(spark, enumerate([leak, leak, f"{leak} in another text", f"{leak} and in a third"]))
+    found = find_secrets(docs)
+    assert_rows(found, docs.select("doc_id", secret_spans("text")))
+    assert_rows(found.selectExpr("inline(secrets)").drop("guess_bits"), [("credential", 15, 31)] * 4)
+
+
+def test_prices_equal_those_with_the_whole_dictionary_at_hand(spark, like_a_cluster):
+    words = ["ox", "elk", "heron", "heronry", "käfer", "pneumonoultramicroscopicsilicovolcanoconiosis"]
+    values = ["OxElk", "h3r0nry!", "noreh-7-KÄFER", f"{words[-1]}x", "heroXelkheron"]
+    texts = [" ".join(words), ", ".join(words), "elk heron", *(f"pwd={value}" for value in values)]
+    uses = dict.fromkeys(words, 2) | {"elk": 3, "heron": 3, "pwd": 5}
+    guesser = Guesser({word: log2(sum(uses.values()) / count) for word, count in uses.items()})
+    found = find_secrets(table(spark, enumerate(texts)), min_guess_bits=0).selectExpr("doc_id", "inline(secrets)")
+    assert_rows(found.select("doc_id", "guess_bits"), enumerate(map(guesser.bits, values), 3))
+
+
+def test_the_report_lists_all_spans_and_digests_the_fixed_shapes(spark, tmp_path):
+    texts = [f"😀 token={'0123456789abcdef' * 2} AKIA{'AB12' * 4} pwd: vT8#qLz!4Rw", None]
+    table(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    base = "assign:8:40,hex:8:40,access:41:61"
+    digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in (base, "")]
+    expected = [(0, 1, 1, 1, digests[0], f"{base},credential:67:78"), (1, 0, 0, 0, digests[1], "")]
+    assert_rows(queries.secret_report(spark, str(tmp_path)), expected)
