@@ -6,6 +6,9 @@ How far markup can be trusted is measured on the crawl, per declared language. T
 comes from the other pages of its host, smoothed towards the other hosts of its domain, those towards the
 other domains of its suffix, and those towards the crawl as a whole and the suffix's country. A long text
 outweighs all of that, and a page with hardly any text gets the language that its surroundings suggest.
+
+One more class stands for all languages that the text model does not know. Text that none of the known
+ones explains supports it, and so does markup or a country suffix that points to another language.
 """
 
 from dataclasses import dataclass
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybars.llm.groups import salt, salted_totals
-from daybars.llm.language_text import TextModel, visible_text
+from daybars.llm.language_text import UNKNOWN, TextModel
 from daybars.llm.tasks import Batches, map_batches, text_chunks, whole_text
 from daybars.sources.scratch import materialize
 
@@ -57,6 +60,7 @@ COUNTRY_SUFFIXES = {
     "vi": "vn",
     "zh": "cn hk tw",
 }
+SUFFIX_LANGUAGES = {suffix: language for language, suffixes in COUNTRY_SUFFIXES.items() for suffix in suffixes.split()}
 
 HOST_PATTERN = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:\s]*[^/?#:\s.])"
 # A domain is one label and its suffix, which has two labels in such cases as co.uk and com.br.
@@ -70,16 +74,19 @@ DECLARATION_PATTERNS = (
 def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     """For each row of ``pages`` (``page_id``, ``url``, ``html``): its id and the ``RESULT_COLUMNS``.
 
-    ``language`` is the most probable of the model's languages, the first in alphabetical order on a
-    tie, and ``confidence`` its posterior. Both are null if the model knows none. ``text_language`` is
-    what the whole visible text alone says, and null without letters, as for null or empty html. A
-    declaration that is missing or names an unknown language is no evidence. Pages whose url is null or
-    has no host get the empty host, and inform each other. Repeated rows and null ids each get a row,
-    an empty table gives none, and other columns are not read.
+    ``language`` is the most probable of the model's classes, the first of them on a tie, and
+    ``confidence`` its posterior. Both are null if the model knows no language. Where the unknown class
+    wins, it goes by the language that the markup or else the suffix names, if that is not a known one,
+    and otherwise by ``und``. ``text_language`` is what the whole visible text alone says, however long,
+    and null without letters, as for null or empty html. A page without any evidence of its own gets the
+    most common language around it, with that share as its confidence.
+
+    Pages whose url is null or has no host get the empty host, and inform each other. Repeated rows and
+    null ids each get a row, an empty table gives none, and other columns are not read.
     """
-    id_column, places = f"page_id {pages.select('page_id').dtypes[0][1]}", range(len(model.languages))
+    id_column, places = f"page_id {pages.select('page_id').dtypes[0][1]}", range(len(model.classes))
     evidence = materialize(_gather_evidence(pages, model, id_column), "language-evidence")
-    fusion = Fusion(model.languages, _votes_by_declaration(evidence, model.languages))
+    fusion = Fusion(model.classes, _votes_by_declaration(evidence, model.classes))
     counted = evidence
     for level in LEVELS if places else ():
         totals = salted_totals(evidence, level, **{f"n{place}": (F.sum, F.get("votes", place)) for place in places})
@@ -92,33 +99,40 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
 class Fusion:
     """``declarations[d, l]`` counts the pages that declare ``d`` and read as ``l``; the last row declares none."""
 
-    languages: tuple[str, ...]
+    classes: tuple[str, ...]
     declarations: np.ndarray
 
     def decide(self, pages: pa.RecordBatch) -> pa.RecordBatch:
         """The result for pages with their own evidence and the votes at each of their ``LEVELS``."""
-        names, blank = pa.array(self.languages, pa.string()), pa.nulls(pages.num_rows, pa.string())
+        names, blank = pa.array(self.classes, pa.string()), pa.nulls(pages.num_rows, pa.string())
         verdicts = {"text_language": blank, "language": blank, "confidence": blank.cast(pa.float64())}
-        if self.languages:
-            from_text = self._matrix(pages, "log_likelihoods")
-            posterior = _softmax(from_text + np.log(self._markup_likelihoods(pages) * self._address_priors(pages)))
+        if self.classes:
+            declared, from_text = pages["declared"], self._matrix(pages, "log_likelihoods")
+            country = pa.array(SUFFIX_LANGUAGES.values()).take(pc.index_in(pages["suffix"], pa.array(SUFFIX_LANGUAGES)))
+            posterior = _softmax(from_text + np.log(self._markup(declared) * self._address_priors(pages, country)))
+            best = names.take(posterior.argmax(axis=1))
+            other = pc.coalesce(*(pc.if_else(pc.is_in(named, names), blank, named) for named in (declared, country)))
             verdicts = {
                 "text_language": names.take(pa.array(from_text.argmax(axis=1), mask=~from_text.any(axis=1))),
-                "language": names.take(posterior.argmax(axis=1)),
+                "language": pc.if_else(pc.equal(best, UNKNOWN), pc.coalesce(other, best), best),
                 "confidence": posterior.max(axis=1),
             }
         return pa.record_batch({name: pages[name] for name in ("page_id", "host", "declared")} | verdicts)
 
-    def _markup_likelihoods(self, pages: pa.RecordBatch) -> np.ndarray:
-        size = len(self.languages)
+    def _class_of(self, languages: pa.Array) -> np.ndarray:
+        """The place of each language among the classes, and for null the place after the last."""
+        places = pc.index_in(languages, pa.array(self.classes)).fill_null(self.classes.index(UNKNOWN))
+        return np.where(languages.is_null(), len(self.classes), places)
+
+    def _markup(self, declared: pa.Array) -> np.ndarray:
+        size = len(self.classes)
         assumed = MARKUP_TRUST * np.eye(size) + (1 - MARKUP_TRUST) / size
-        likelihoods = np.vstack([_smooth(self.declarations[:-1].T, assumed).T, np.ones(size)])
-        return likelihoods[pc.index_in(pages["declared"], pa.array(self.languages)).fill_null(size)]
+        return np.vstack([_smooth(self.declarations[:-1].T, assumed).T, np.ones(size)])[self._class_of(declared)]
 
-    def _address_priors(self, pages: pa.RecordBatch) -> np.ndarray:
-        overall = _smooth(self.declarations.sum(axis=0, keepdims=True), 1 / len(self.languages))
-        own_suffixes = (pa.array(COUNTRY_SUFFIXES.get(name, "").split(), pa.string()) for name in self.languages)
-        country = COUNTRY_TRUST * np.column_stack([pc.is_in(pages["suffix"], own) for own in own_suffixes])
+    def _address_priors(self, pages: pa.RecordBatch, country_languages: pa.Array) -> np.ndarray:
+        size = len(self.classes)
+        overall = _smooth(self.declarations.sum(axis=0, keepdims=True), 1 / size)
+        country = COUNTRY_TRUST * np.eye(size + 1, size)[self._class_of(country_languages)]
         prior = country + (1 - country.sum(axis=1, keepdims=True)) * overall
         # Each level counts only the pages outside the next, so that none is heard twice or about itself.
         votes = [self._matrix(pages, name) for name in (*(f"{level}_votes" for level in LEVELS), "votes")]
@@ -127,7 +141,7 @@ class Fusion:
         return prior
 
     def _matrix(self, pages: pa.RecordBatch, column: str) -> np.ndarray:
-        return pages[column].flatten().to_numpy().reshape(pages.num_rows, len(self.languages))
+        return pages[column].flatten().to_numpy().reshape(pages.num_rows, len(self.classes))
 
 
 def _gather_evidence(pages: DataFrame, model: TextModel, id_column: str) -> DataFrame:
@@ -136,7 +150,7 @@ def _gather_evidence(pages: DataFrame, model: TextModel, id_column: str) -> Data
 
     def read(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
-            scores = shared.value.log_likelihoods(visible_text(chunk["text"]))
+            scores = shared.value.page_log_likelihoods(chunk["text"])
             codes = (pc.struct_field(pc.extract_regex(chunk["text"], pattern), 0) for pattern in DECLARATION_PATTERNS)
             matrices = {"log_likelihoods": scores, "votes": _softmax(scores) * scores.any(axis=1, keepdims=True)}
             yield pa.record_batch(
@@ -156,12 +170,13 @@ def _gather_evidence(pages: DataFrame, model: TextModel, id_column: str) -> Data
     return evidence.withColumns({"suffix": last_labels(1), "domain": last_labels(2), "salt": spread})
 
 
-def _votes_by_declaration(evidence: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
-    declared = F.when(F.col("declared").isin(*languages), F.col("declared")).alias("declared")
-    cells = evidence.select(declared, F.posexplode("votes")).groupBy("declared", "pos").sum("col")
-    counts = np.zeros((len(languages) + 1, len(languages)))
+def _votes_by_declaration(evidence: DataFrame, classes: tuple[str, ...]) -> np.ndarray:
+    declared = F.col("declared")
+    declared_class = F.when(declared.isin(*classes), declared).when(declared.isNotNull(), UNKNOWN).alias("declared")
+    cells = evidence.select(declared_class, F.posexplode("votes")).groupBy("declared", "pos").sum("col")
+    counts = np.zeros((len(classes) + 1, len(classes)))
     for name, place, votes in cells.collect():
-        counts[languages.index(name) if name else -1, place] = votes
+        counts[classes.index(name) if name else -1, place] = votes
     return counts
 
 

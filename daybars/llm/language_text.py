@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybars.llm.tasks import Batches, map_batches, text_chunks, whole_text
-from daybars.llm.words import segment_sums, text_bytes, translate
+from daybars.llm.words import offsets_of, segment_sums, text_bytes, translate
 
 GRAM_BYTES = (3, 4)
 BUCKET_BITS = 16
@@ -19,11 +19,20 @@ MAX_LANGUAGES = 256
 # The share of each language's distribution that is taken from all languages together.
 SMOOTHING = 0.05
 
-# Markup whose content is not the page's own prose, and then any other tag.
-HIDDEN_ELEMENTS = ("script", "style", "template", "noscript", "nav", "footer", "aside")
-MARKUP_PATTERN = "(?is)" + "|".join(
-    [r"<!--.*?(?:-->|\z)", *(rf"<{name}[\s>].*?(?:</{name}\s*>|\z)" for name in HIDDEN_ELEMENTS), "<[a-z!/?][^<>]*>"]
+# Stands for every language that the model has no texts of. This share of its n-grams is like those of the
+# known languages taken together, and the rest may be anything.
+UNKNOWN = "und"
+FAMILIAR_SHARE = 0.2
+
+# What a browser does not show, what it shows beside the page's own prose, and any tag.
+HIDDEN_ELEMENTS = ("script", "style", "template", "noscript")
+HIDDEN_PATTERN = "(?is)" + "|".join(
+    [r"<!--.*?(?:-->|\z)", *(rf"<{name}[\s>].*?(?:</{name}\s*>|\z)" for name in HIDDEN_ELEMENTS)]
 )
+SIDE_PATTERN = "(?is)" + "|".join(rf"<{name}[\s>].*?</{name}\s*>" for name in ("nav", "footer", "aside"))
+TAG_PATTERN = "(?is)<[a-z!/?][^<>]*>"
+# Menus and footers are often in the language of the site rather than the page.
+SIDE_WEIGHT = 0.1
 
 # ASCII characters other than letters all count as a space.
 BLANK = ord(" ")
@@ -32,17 +41,27 @@ LETTERS = np.array([byte if byte >= 0x80 or chr(byte).isalpha() else BLANK for b
 
 @dataclass(frozen=True)
 class TextModel:
-    """Per language, the log-probability of each n-gram bucket."""
+    """For each of the ``classes``, the log-probability of each n-gram bucket."""
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
 
+    @property
+    def classes(self) -> tuple[str, ...]:
+        """The known ``languages`` and, if there are any, ``UNKNOWN``."""
+        return (*self.languages, UNKNOWN) if self.languages else ()
+
+    def page_log_likelihoods(self, pages: pa.Array) -> np.ndarray:
+        """``log_likelihoods`` of all that HTML pages show, with menus, footers and sidebars at ``SIDE_WEIGHT``."""
+        parts, weights, offsets = visible_parts(pages)
+        return np.add.reduceat(self.log_likelihoods(parts) * weights[:, None], offsets[:-1])
+
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Per text and language; all 0 for a text without letters.
+        """Per text and class; all 0 for a text without letters.
 
         Every byte is in several n-grams, so the sums are divided by that number.
         """
-        totals = np.zeros((len(self.languages), len(texts)))
+        totals = np.zeros((len(self.classes), len(texts)))
         for buckets, offsets in _grams(texts):
             for total, table in zip(totals, self.log_probabilities, strict=True):
                 total += segment_sums(table.take(buckets), offsets)
@@ -52,9 +71,10 @@ class TextModel:
 def fit_text_model(docs: DataFrame) -> TextModel:
     """Count the n-grams of every whole ``text`` under its ``lang``, repeated rows each time.
 
-    Rows with a null or empty ``lang`` are passed over; without any other, the model knows no language.
+    Rows whose ``lang`` is null, empty or ``UNKNOWN`` are passed over; without others, the model knows no language.
     """
-    rows = docs.select(F.lower("lang").alias("lang"), whole_text("text").alias("text")).where("lang != ''")
+    rows = docs.select(F.lower("lang").alias("lang"), whole_text("text").alias("text"))
+    rows = rows.where(~F.col("lang").isin("", UNKNOWN))
     languages = sorted(row.lang for row in rows.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -74,13 +94,22 @@ def fit_text_model(docs: DataFrame) -> TextModel:
     counts.flat[cells["cell"].to_numpy()] = cells["uses"].to_numpy()
     own = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     pooled = (own.sum(axis=0) + 2.0**-BUCKET_BITS) / (len(languages) + 1)
-    return TextModel(tuple(languages), np.log((1 - SMOOTHING) * own + SMOOTHING * pooled))
+    background = [FAMILIAR_SHARE * pooled + (1 - FAMILIAR_SHARE) * 2.0**-BUCKET_BITS] if languages else []
+    return TextModel(tuple(languages), np.log(np.vstack([(1 - SMOOTHING) * own + SMOOTHING * pooled, *background])))
 
 
-def visible_text(pages: pa.Array) -> pa.Array:
-    """The prose of HTML pages, without code, navigation or tags, and with character references resolved."""
-    stripped = pc.replace_substring_regex(pages, MARKUP_PATTERN, " ").to_numpy(zero_copy_only=False)
-    return pa.array(map(_unescape, stripped), pa.string())
+def visible_parts(pages: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The texts that HTML pages show, their weights, and the offsets at which each page's texts start.
+
+    A page's own prose alternates with what stands beside it. A menu that is never closed counts as prose.
+    """
+    shown = pc.replace_substring_regex(pages, rf"{HIDDEN_PATTERN}|\x01", " ")
+    parts = pc.split_pattern(pc.replace_substring_regex(shown, SIDE_PATTERN, "\x01\\0\x01"), "\x01")
+    counts = parts.value_lengths().to_numpy()
+    offsets = offsets_of(counts)
+    is_side = (np.arange(offsets[-1]) - np.repeat(offsets[:-1], counts)) % 2
+    stripped = pc.replace_substring_regex(parts.flatten(), TAG_PATTERN, " ").to_numpy(zero_copy_only=False)
+    return pa.array(map(_unescape, stripped), pa.string()), np.where(is_side, SIDE_WEIGHT, 1.0), offsets
 
 
 def _unescape(text: str) -> str:

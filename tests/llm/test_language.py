@@ -1,11 +1,13 @@
+import math
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from daybars.llm.language import identify_languages
-from daybars.llm.language_text import TextModel, fit_text_model, visible_text
+from daybars.llm.language import COUNTRY_TRUST, MARKUP_TRUST, PRIOR_PAGES, identify_languages
+from daybars.llm.language_text import SIDE_WEIGHT, TextModel, fit_text_model, visible_parts
+from tests.compare import assert_rows
 from tests.llm.corpus import SYLLABLES, odd_documents, prose, table, with_clashes
 
 PAGES = "page_id long, url string, html string"
@@ -25,7 +27,76 @@ def page(rng: random.Random, lang: str, declared: str | None = None, length: int
 
 def test_only_prose_is_visible():
     html = '<style>p{}</style><SCRIPT>a="</p>"</script><nav>menu</nav><!-- <b>x --><p>caf&eacute; 1 < 2<br>&#252;'
-    assert visible_text(pa.array([html, "<script>never closed"])).to_pylist()[0].split() == ["café", "1", "<", "2", "ü"]
+    parts, weights, _ = visible_parts(pa.array([html, "<script>never closed", "<nav>never\x01closed"]))
+    shown = [(" ".join(part.split()), weight) for part, weight in zip(parts.to_pylist(), weights) if part.strip()]
+    assert shown == [("menu", SIDE_WEIGHT), ("café 1 < 2 ü", 1), ("never closed", 1)]
+
+
+def test_text_beside_the_prose_counts_but_counts_less(model):
+    german, menu = prose(random.Random(1), 40, "de"), prose(random.Random(2), 80)
+    pages = [f"<div><nav><a>Home</a></div>{german}", f"<aside>{german}</aside>", f"<nav>{menu}</nav>{german}"]
+    assert [model.classes[best] for best in model.page_log_likelihoods(pa.array(pages)).argmax(axis=1)] == ["de"] * 3
+
+
+def test_a_language_without_training_texts_is_not_taken_for_a_known_one(spark, model):
+    russian, chinese = "Сегодня в городе была хорошая погода. " * 3, "今天的天气很好，我们一起去公园散步。" * 3
+    cases = [
+        ("http://a.ru/", f"<html lang=ru>{russian}", "ru"),
+        ("http://b.cn/", chinese, "zh"),
+        ("http://c.de/", f"<html lang=en>{russian}", "und"),
+        ("http://d.ru/", page(random.Random(3), "fr", declared="ru"), "fr"),
+        ("http://e.test/", "<html lang=ja>", "ja"),
+    ]
+    found = identify_languages(table(spark, [(number, *case[:2]) for number, case in enumerate(cases)], PAGES), model)
+    assert_rows(found.select("page_id", "language"), enumerate(language for *_, language in cases))
+
+
+def test_posteriors_equal_those_of_plain_loops(spark, model):
+    rng, classes = random.Random(14), model.classes
+    pages = [
+        (rng.choice(["fr", "ru", "test"]), *rng.choices("ab", k=2), number, rng.choice([None, "de", "en", "zz"]), text)
+        for number, text in enumerate(prose(rng, rng.randrange(2), rng.choice([*SYLLABLES])) for _ in range(60))
+    ]
+
+    def shares(values):
+        return [value / sum(values) for value in values]
+
+    def smoothed(counts, prior):
+        return shares([count + PRIOR_PAGES * share for count, share in zip(counts, prior)])
+
+    def class_of(language):
+        return language if language in (None, *classes) else "und"
+
+    def votes_of(chosen):
+        return [sum(shares(likelihoods[other])[place] for other in chosen if other[5]) for place in range(4)]
+
+    likelihoods = {own: [*map(math.exp, model.log_likelihoods(pa.array([own[5]]))[0])] for own in pages}
+    declaring = {name: votes_of([other for other in pages if class_of(other[4]) == name]) for name in classes}
+    expected = []
+    for own in pages:
+        prior = smoothed(votes_of(pages), [1 / 4] * 4)
+        if own[0] != "test":
+            prior = [COUNTRY_TRUST * ((name == class_of(own[0])) - odds) + odds for name, odds in zip(classes, prior)]
+        for level in (1, 2, 3):
+            around = [other for other in pages if other[:level] == own[:level] and other[level] != own[level]]
+            prior = smoothed(votes_of(around), prior)
+        for place, truth in enumerate(classes if own[4] else ()):
+            assumed = [MARKUP_TRUST * (name == truth) + (1 - MARKUP_TRUST) / 4 for name in classes]
+            measured = smoothed([declaring[name][place] for name in classes], assumed)
+            prior[place] *= measured[classes.index(class_of(own[4]))]
+        expected.append(max(shares([odds * likelihood for odds, likelihood in zip(prior, likelihoods[own])])))
+
+    rows = [
+        (number, f"//{host}.{domain}.{suffix}", f"<html lang='{declared or ''}'>{text}")
+        for suffix, domain, host, number, declared, text in pages
+    ]
+    found = identify_languages(table(spark, rows, PAGES), model).orderBy("page_id").collect()
+    assert [row.confidence for row in found] == pytest.approx(expected, rel=1e-6)
+
+
+def test_without_any_evidence_the_first_language_wins_the_tie(spark, model):
+    found = identify_languages(table(spark, [(1, None, None)], PAGES), model)
+    assert_rows(found.select("text_language", "language", "confidence"), [(None, "de", 0.25)])
 
 
 def test_short_unseen_texts_are_recognised_whatever_their_neighbours(model):
@@ -34,7 +105,7 @@ def test_short_unseen_texts_are_recognised_whatever_their_neighbours(model):
     texts = [prose(rng, 4, lang) for lang in truth] + ["", "12 ?!"]
     scores = model.log_likelihoods(pa.array(texts))
     assert model.languages == ("de", "en", "fr") and not scores[-2:].any()
-    assert np.mean(np.array(model.languages)[scores[:-2].argmax(axis=1)] == truth) > 0.97
+    assert np.mean(np.array(model.classes)[scores[:-2].argmax(axis=1)] == truth) > 0.97
     assert np.allclose(scores, np.vstack([model.log_likelihoods(pa.array([text])) for text in texts]))
 
 
