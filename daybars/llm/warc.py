@@ -35,8 +35,8 @@ RECORD_SCHEMA = (
 )
 
 DICTIONARY_BYTES = 64 * 2**10
-# The dictionary learns from at most this much of a sampled page. Pages are always archived whole.
-SAMPLE_BYTES = 8 * 2**10
+# The trainer refuses fewer examples than this, so those of a tiny archive are shown to it several times.
+MIN_EXAMPLES = 16
 ROWS_AT_A_TIME = 256
 
 
@@ -45,6 +45,7 @@ def write_warc(
     folder: str,
     min_revisit_bytes: int = 1_000,
     dictionary_records: int = 1_000,
+    sample_bytes: int = 16 * 2**20,
     level: int = 3,
     captured_at: datetime | None = None,
 ) -> list[str]:
@@ -52,9 +53,12 @@ def write_warc(
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the largest ``page_id`` is a response
     and the others revisit it. Rows that tie for that id are all responses; a null id counts as the
-    smallest. The dictionary is trained on at most ``dictionary_records`` records. Null html is an
-    empty payload, a missing url is ``about:blank``, and what a URI cannot hold is percent-encoded.
-    An empty table gives an archive without files. Other columns are not read.
+    smallest. Every file has the dictionary, which is trained on whole records: on at most
+    ``dictionary_records``, with ``sample_bytes`` in all. A page of any length is archived whole.
+
+    Null html is an empty payload, a missing url is ``about:blank``, and what a URI cannot hold is
+    percent-encoded. A repeated row is the same record again, under the same record id. An empty table
+    gives an archive without files. Other columns are not read.
     """
     spark, target = pages.sparkSession, Location(pages.sparkSession, folder)
     if (target / MANIFEST).exists():
@@ -63,7 +67,7 @@ def write_warc(
     uri, date = target.arrow_uri(), f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     captures = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload)
-    dictionary = _train_dictionary(captures, dictionary_records, date)
+    dictionary = _train_dictionary(captures, dictionary_records, sample_bytes, date)
 
     def write_partition(batches: Batches) -> Batches:
         if (first := next(batches, None)) is not None:
@@ -105,16 +109,22 @@ def _with_originals(captures: DataFrame, min_bytes: int, store: Store) -> DataFr
     return joined.select("page_id", "url", "payload", original.alias("original"))
 
 
-def _train_dictionary(captures: DataFrame, records: int, date: str) -> bytes:
-    draw = F.xxhash64("page_id", "url")
-    thinned = captures.where(F.pmod(draw, F.lit(max(captures.count() // records, 1))) == 0)
-    sample = thinned.withColumn("payload", F.substring("payload", 1, SAMPLE_BYTES)).orderBy(draw).limit(records)
-    examples = [warc_records.page_record(row.asDict(), date) for row in sample.collect()]
-    try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, examples, k=1024, d=8).as_bytes()
-    except zstandard.ZstdError:
-        # A handful of records is too little to train on. The format allows files without a dictionary.
-        return b""
+def _train_dictionary(captures: DataFrame, records: int, budget: int, date: str) -> bytes:
+    drawn = captures.withColumn("draw", F.xxhash64("page_id", "url"))
+    thinned = drawn.where(F.pmod("draw", F.lit(max(captures.count() // records, 1))) == 0).dropDuplicates(["draw"])
+    with temporary_tables(captures.sparkSession, "dictionary") as store:
+        sample, chosen = store(thinned), []
+        sizes = sample.select("draw", F.length("payload") + F.coalesce(F.octet_length("url"), F.lit(0)))
+        for draw, size in sizes.orderBy("draw").take(records):
+            if size <= budget:
+                chosen.append(draw)
+                budget -= size
+        wanted = captures.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
+        pages = sample.join(F.broadcast(wanted), "draw").toArrow().sort_by("draw").to_pylist()
+    # With the record of an empty page, the headers are learnt even if no page fits.
+    examples = [warc_records.page_record(page, date) for page in [*pages, {"page_id": 0, "url": "", "payload": b""}]]
+    examples *= MIN_EXAMPLES // len(examples) + 1
+    return zstandard.train_dictionary(DICTIONARY_BYTES, examples, k=1024, d=8).as_bytes()
 
 
 def _write_file(batches: Batches, uri: str, name: str, dictionary: bytes, level: int, date: str) -> int:

@@ -24,8 +24,8 @@ ORIGINAL_PAGE_FIELD = "WARC-Refers-To-Page-ID"
 
 
 def dictionary_frame(dictionary: bytes) -> bytes:
-    """The frame that leads a file. Without a dictionary there is none."""
-    return FRAME_HEADER.pack(DICTIONARY_MAGIC, len(dictionary)) + dictionary if dictionary else b""
+    """The frame that leads a file."""
+    return FRAME_HEADER.pack(DICTIONARY_MAGIC, len(dictionary)) + dictionary
 
 
 def read_dictionary(file: BinaryIO) -> bytes:

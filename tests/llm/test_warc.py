@@ -65,11 +65,26 @@ def test_a_file_is_a_dictionary_frame_and_then_one_frame_per_record(spark, tmp_p
     assert compressed_bytes < 0.7 * sum(len(zstandard.compress(one)) for one in records)
 
 
-def test_too_few_records_for_a_dictionary_and_none_at_all(spark, tmp_path):
+def dictionary_of(file) -> bytes:
+    magic, size = struct.unpack_from("<II", file.read_bytes())
+    assert magic == 0x184D2A5D
+    return file.read_bytes()[8 : 8 + size]
+
+
+def test_the_dictionary_learns_from_the_ends_of_pages_that_fit_the_sample(spark, tmp_path):
+    rng, footer = random.Random(1), "<footer>All pages of this made-up site end with the very same words.</footer>"
+    pages = table(spark, [(number, None, prose(rng, 1500) + footer) for number in range(4)], SCHEMA).coalesce(1)
+    for sample_bytes, is_learnt in ((10**6, True), (10_000, False)):
+        (name,) = write_warc(pages, str(tmp_path / str(sample_bytes)), sample_bytes=sample_bytes)
+        assert (footer.encode() in dictionary_of(tmp_path / str(sample_bytes) / name)) == is_learnt
+
+
+def test_one_record_gets_a_dictionary_too_and_none_gets_no_file(spark, tmp_path):
     for count in (0, 1):
         folder = str(tmp_path / str(count))
-        assert len(write_warc(table(spark, ordinary_pages(count), SCHEMA), folder)) == count
-        assert read_warc(spark, folder).count() == count
+        names = write_warc(table(spark, ordinary_pages(count), SCHEMA), folder)
+        assert len(names) == count and read_warc(spark, folder).count() == count
+    assert zstandard.ZstdCompressionDict(dictionary_of(tmp_path / "1" / names[0])).dict_id()
     with pytest.raises(FileExistsError):
         write_warc(table(spark, [], SCHEMA), folder)
 
