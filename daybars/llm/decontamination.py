@@ -3,13 +3,16 @@
 An item that may have k edits is cut into k + 1 pieces. No k edits can touch them all, so wherever the
 item occurs, one piece occurs exactly. Pieces are looked up by hash at every position of every text,
 and the stretches around the hits are verified with the bit-parallel edit distance of Myers (1999).
+Any k + 1 pieces that do not overlap will do, so those of an item avoid wording that many items share.
 
 Edits are counted in terms, which makes case, punctuation and spacing free; see ``words.split_terms``.
-The benchmark is sent to the documents in blocks of bounded size, and no document is shuffled.
+The benchmark is sent to the documents in blocks of bounded size. Between blocks only matches are stored.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +21,16 @@ from pyspark.sql import functions as F
 
 from daybars.llm.tasks import from_text, whole_text
 from daybars.llm.words import Words, gram_hashes, split_terms
-from daybars.sources.scratch import materialize
+from daybars.operators.skew import broadcast_if_small
+from daybars.sources.scratch import materialize, temporary_tables
 
 ERROR_RATE = 0.2
 BLOCK_BYTES = 8 * 2**20
 # A longer piece is looked up by this many of its terms, which finds every place that all of it would.
 KEY_TERMS = 5
 SIEVE_BITS = 22
+# A run of terms that occurs more often than this in a block would send too many items to be verified.
+COMMON_USES = 16
 
 
 def find_contamination(
@@ -36,15 +42,15 @@ def find_contamination(
     it. A match has the least such ``distance``, the ``item_id``, and ``end_term``: how many terms of
     the text lie before the end of the first stretch at that distance. The closest match comes first.
 
-    A null or empty text matches nothing, nor does an item without terms. Repeated rows and null ids
-    each get a row. A repeated item is reported once, and a null ``item_id`` as null. An empty ``docs``
-    gives no rows, an empty benchmark no matches, and other columns are not read.
+    A text of any length is searched whole. A null or empty one matches nothing, nor does an item without
+    terms. Repeated rows and null ids each get a row. A repeated item is reported once, and a null ``item_id``
+    as null. An empty ``docs`` gives no rows, an empty benchmark no matches, and other columns are not read.
     """
-
-    def add(rows: DataFrame, matches: Column) -> DataFrame:
-        return rows.withColumn("matches", F.concat("matches", matches) if "matches" in rows.columns else matches)
-
-    searched = _block_by_block(docs.select("doc_id", "text"), benchmark, error_rate, block_bytes, add)
+    earlier, matches = _search(docs, benchmark, error_rate, block_bytes)
+    searched = docs.select("doc_id", _digest("text").alias("digest"), matches.alias("matches"))
+    if earlier is not None:
+        both = F.flatten(F.array_compact(F.array("matches", "earlier")))
+        searched = searched.join(earlier, "digest", "left").withColumn("matches", both)
     return searched.select("doc_id", F.sort_array("matches").alias("matches"))
 
 
@@ -52,31 +58,42 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows of ``docs`` without a match, with all their columns. Each row is judged by its text alone."""
-    return _block_by_block(docs, benchmark, error_rate, block_bytes, lambda rows, found: rows.where(F.size(found) == 0))
+    earlier, matches = _search(docs, benchmark, error_rate, block_bytes)
+    if earlier is not None:
+        found = broadcast_if_small(earlier.select("digest"), earlier).alias("found")
+        docs = docs.alias("doc").join(found, _digest("doc.text") == F.col("found.digest"), "left_anti")
+    return docs.where(F.size(matches) == 0)
 
 
-def _block_by_block(
-    rows: DataFrame,
-    benchmark: DataFrame,
-    error_rate: float,
-    block_bytes: int,
-    apply: Callable[[DataFrame, Column], DataFrame],
-) -> DataFrame:
-    """Apply each block's matches to the rows. These are stored in between, so one block is held at a time."""
+def _search(
+    docs: DataFrame, benchmark: DataFrame, error_rate: float, block_bytes: int
+) -> tuple[DataFrame | None, Column]:
+    """The ``earlier`` blocks' matches by the ``digest`` of the text, if there are such blocks, and the last one's.
+
+    Each earlier block is searched and let go before the next is built, so one is held at a time.
+    """
     if not 0 <= error_rate < 1:
         raise ValueError(f"the error rate must be at least 0 and below 1, not {error_rate}")
     items = benchmark.select("item_id", whole_text("text").alias("text")).distinct()
     blocks = (items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // block_bytes + 1
-    returns = f"array<struct<distance: int, item_id: {items.dtypes[0][1]}, end_term: long>>"
-    for block in reversed(range(blocks)):
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = PieceIndex(table["item_id"].to_pylist(), table["text"].combine_chunks(), error_rate)
-        shared = rows.sparkSession.sparkContext.broadcast(index)
-        rows = apply(rows, from_text("text", lambda texts, shared=shared: shared.value.search(texts), returns))
-        if block:
-            rows = materialize(rows, "searched")
-            shared.destroy()
-    return rows
+    returns, found = f"array<struct<distance: int, item_id: {items.dtypes[0][1]}, end_term: long>>", []
+    with temporary_tables(docs.sparkSession, "block-matches") as store:
+        for block in reversed(range(blocks)):
+            table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+            index = PieceIndex(table["item_id"].to_pylist(), table["text"].combine_chunks(), error_rate)
+            shared = docs.sparkSession.sparkContext.broadcast(index)
+            matches = from_text("text", lambda texts, shared=shared: shared.value.search(texts), returns)
+            if block:
+                found.append(store(docs.select(_digest("text"), F.explode(matches)).toDF("digest", "match").distinct()))
+                shared.destroy()
+        if not found:
+            return None, matches
+        by_text = reduce(DataFrame.union, found).groupBy("digest").agg(F.collect_list("match").alias("earlier"))
+        return materialize(by_text, "matches"), matches
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(text, 256))
 
 
 class PieceIndex:
@@ -86,12 +103,12 @@ class PieceIndex:
         terms = split_terms(texts)
         self.item_ids, self.terms, self.offsets = item_ids, terms.hashes(), terms.offsets
         self.budgets = (terms.counts * error_rate + 1e-9).astype(np.int64)
+        is_common = {width: _is_common(gram_hashes(self.terms, width)) for width in range(1, KEY_TERMS + 1)}
         pieces = defaultdict(list)
         for item in np.flatnonzero(terms.counts).tolist():
-            length, parts = int(terms.counts[item]), int(self.budgets[item]) + 1
-            for part in range(parts):
-                start, end = length * part // parts, length * (part + 1) // parts
-                pieces[min(end - start, KEY_TERMS)].append((item, start))
+            first, end = self.offsets[item : item + 2].tolist()
+            for start, width in _choose_pieces(first, end, int(self.budgets[item]) + 1, is_common):
+                pieces[width].append((item, start - first))
 
         self.tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self.sieve = np.zeros(2**SIEVE_BITS, bool)
@@ -110,9 +127,12 @@ class PieceIndex:
             own_terms, budget = hashes[terms.offsets[doc] : terms.offsets[doc + 1]], int(self.budgets[item])
             verified = []
             for first, last in _stretches(starts, len(pattern), budget):
-                distance, end = closest_occurrence(pattern, own_terms[first:last].tolist())
-                verified.append((distance, first + end))
-            distance, end = min(verified)
+                stretch = own_terms[first:last].tolist()
+                # Each term that the stretch lacks altogether takes an edit.
+                if len(set(pattern).difference(stretch)) <= budget:
+                    distance, end = closest_occurrence(pattern, stretch)
+                    verified.append((distance, first + end))
+            distance, end = min(verified, default=(budget + 1, 0))
             if distance <= budget:
                 matches[doc].append((distance, self.item_ids[item], end))
         return matches
@@ -156,6 +176,31 @@ def closest_occurrence(pattern: Sequence[Hashable], text: Iterable[Hashable]) ->
     return best
 
 
+def _choose_pieces(first: int, end: int, count: int, is_common: dict[int, bytes]) -> list[tuple[int, int]]:
+    """The start and width of ``count`` pieces between two places.
+
+    They come from an even cut unless one of those is common. Then they are the widest of which there are
+    enough without a common one. An item that has hardly anything of its own keeps the even cut.
+    """
+    cuts = [first + (end - first) * part // count for part in range(count + 1)]
+    even = [(start, min(following - start, KEY_TERMS)) for start, following in pairwise(cuts)]
+    if not any(is_common[width][start] for start, width in even):
+        return even
+    for width in range(KEY_TERMS, 0, -1):
+        starts = []
+        for start in range(first, end - width + 1):
+            if not is_common[width][start] and (not starts or start >= starts[-1] + width):
+                starts.append(start)
+        if len(starts) >= count:
+            return [(start, width) for start in starts[-count:]]
+    return even
+
+
+def _is_common(grams: np.ndarray) -> bytes:
+    _, numbers, uses = np.unique(grams, return_inverse=True, return_counts=True)
+    return (uses > COMMON_USES)[numbers].tobytes()
+
+
 def _stretches(starts: Iterable[int], length: int, budget: int) -> Iterator[tuple[int, int]]:
     """The parts of a text that an item can cover from these starts, merged so that none is read twice."""
     ordered = sorted(starts)

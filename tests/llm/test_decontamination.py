@@ -1,12 +1,16 @@
 import random
 from collections.abc import Sequence
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
+from daybars.llm import decontamination
 from daybars.llm.decontamination import PieceIndex, closest_occurrence, drop_contaminated, find_contamination
+from daybars.llm.words import split_terms
 from tests.compare import assert_rows
 from tests.llm.corpus import edited, odd_documents, prose, table, with_clashes, words
 
@@ -29,10 +33,12 @@ def test_the_bit_parallel_distance_is_that_of_the_full_table(pattern, text):
     assert closest_occurrence(pattern, text) == by_table(pattern, text)
 
 
+@pytest.mark.parametrize("common_uses", [decontamination.COMMON_USES, 2])
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text("abc", max_size=14)), st.lists(st.text("abc", max_size=60)), st.sampled_from([0, 0.2, 0.5]))
-def test_the_pieces_miss_no_occurrence_within_the_budget(items, texts, rate):
-    index = PieceIndex([*range(len(items))], pa.array(map(" ".join, items), pa.string()), rate)
+def test_the_pieces_miss_no_occurrence_within_the_budget(common_uses, items, texts, rate):
+    with patch.object(decontamination, "COMMON_USES", common_uses):
+        index = PieceIndex([*range(len(items))], pa.array(map(" ".join, items), pa.string()), rate)
     for text, found in zip(texts, index.search(pa.array(map(" ".join, texts), pa.string())), strict=True):
         closest = [(*by_table(item, text), number) for number, item in enumerate(items) if item]
         within = [(distance, number, end) for distance, end, number in closest if distance <= rate * len(items[number])]
@@ -50,14 +56,31 @@ def test_edited_items_are_found_and_clean_texts_are_not(spark, block_bytes):
     assert_rows(found.select("doc_id", "matches.item_id"), [(number, [number][: number < 20]) for number in range(40)])
 
 
-def test_odd_documents_and_items(spark):
-    rows = odd_documents()
+def test_wording_that_all_items_share_brings_hardly_any_to_be_verified():
+    rng, opening = random.Random(6), "Which of the following is"
+    items = [f"{opening} {' '.join(words(rng, rng.randint(8, 30)))}" for _ in range(5_000)]
+    texts = pa.array([*(f"{prose(rng, 100)} {opening} {prose(rng, 100)}" for _ in range(40)), items[7]])
+    index, terms = PieceIndex([*range(len(items))], pa.array(items), 0.2), split_terms(texts)
+    assert len(index._hits(terms, terms.hashes())) < 10 * len(texts)
+    assert [[item for _, item, _ in found] for found in index.search(texts)] == [[]] * 40 + [[7]]
+
+
+@pytest.mark.parametrize("block_bytes", [10**6, 60])
+def test_odd_documents_and_items_and_no_text_is_stored(spark, monkeypatch, block_bytes):
+    rows, write = odd_documents(), DataFrameWriter.parquet
+
+    def write_without_texts(writer, path):
+        assert "string" not in writer._df.schema.simpleString()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_without_texts)
     ending, repeated = rows[5][1][-40:].partition(" ")[2], rows[7][1]
     docs = with_clashes(table(spark, rows))
     benchmark = with_clashes(table(spark, [(1, ending), (1, ending), (2, None), (3, " ?! "), (None, repeated)], ITEMS))
-    found = find_contamination(docs, benchmark).where("size(matches) > 0").selectExpr("doc_id", "matches.item_id")
-    assert_rows(found, [(9005, [1]), (9007, [None]), (9007, [None]), (None, [None])])
-    kept = drop_contaminated(docs, benchmark)
+    found = find_contamination(docs, benchmark, block_bytes=block_bytes).where("size(matches) > 0")
+    expected = [(9005, [1]), (9007, [None]), (9007, [None]), (None, [None])]
+    assert_rows(found.select("doc_id", "matches.item_id"), expected)
+    kept = drop_contaminated(docs, benchmark, block_bytes=block_bytes)
     assert kept.columns == docs.columns and kept.count() == len(rows) - 4
 
 
