@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybars.llm.groups import least_rows
 from daybars.llm.tasks import whole_text
 
 FOLDS = 5
@@ -26,6 +27,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     """
     known = labels.groupBy("doc_id").agg(F.avg(F.col("label").cast("double")).alias("label")).dropna()
     present = known.join(docs.select("doc_id").distinct(), "doc_id")
-    picked = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    picked = least_rows(present, max_rows, F.xxhash64("doc_id"), "doc_id")
     texts = docs.select("doc_id", whole_text("text").alias("text")).join(F.broadcast(picked), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))

@@ -44,7 +44,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled_rows: int = MAX
     """Learn from ``labels`` (``doc_id``, and ``label`` 1 for good), using at most ``max_labelled_rows`` of them.
 
     Only their ``FEATURES`` are collected. See ``labelled_sample`` for nulls and repeats. Without any
-    labelled document, the model scores everything 0.5.
+    labelled document, the model scores everything 0.5. Other columns are not read.
     """
     features = from_text("text", lambda texts: list(text_features(texts)), "array<double>").alias("features")
     sample = labelled_sample(docs, labels, max_labelled_rows).select("doc_id", "label", features)

@@ -10,22 +10,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybars.llm.additive_model import logistic
 from daybars.llm.label_model import PRIOR_BALANCE, LabelModel, fit_label_model
 from daybars.llm.labelled import labelled_sample
-from daybars.llm.shingles import shingle_sets
+from daybars.llm.shingles import as_lists, shingle_sets
 from daybars.llm.tasks import from_text
 from daybars.llm.voters import SIDES, Voters, mine_cues
 from daybars.llm.words import offsets_of, segment_sums, split_terms
 from daybars.sources.scratch import temporary_tables
 
 MAX_LABELLED_ROWS = 20_000
-MAX_CUES = 20_000
 THRESHOLD = 0.5
 
+# Two texts are copies if they have this share of their least shingles in common.
+SKETCH_SHINGLES = 64
+COPY_SHARE = 0.7
+
 TERM_BUCKETS = 2**18
 VOTE_PENALTY = 0.1
 TERM_PENALTY = 1.0
@@ -53,18 +56,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled_rows: int = MA
     Votes are counted over all rows. ``max_labelled_rows`` bounds two samples: that of true labels, from
     which cues are mined and which anchors the label model, and that of posterior labels, on which the
     classifier is fitted. See ``labelled_sample`` for nulls and repeats. Without labels, the fixed
-    voters work alone, and without documents the model finds nothing toxic.
+    voters work alone, and without documents the model finds nothing toxic. Other columns are not read.
     """
     with temporary_tables(docs.sparkSession, "toxicity") as store:
-        sample = store(_one_per_family(labelled_sample(docs, labels, max_labelled_rows)))
-        mined, toxic_share = mine_cues(sample, MAX_CUES), sample.agg(F.avg("label")).first()[0] or 0.0
+        texts = store(labelled_sample(docs, labels, max_labelled_rows).withColumn("label", F.round("label")))
+        weighed = store(copy_weights(texts))
+        sample = texts.join(F.broadcast(weighed), ["doc_id", "label"])
+        toxic_share = weighed.selectExpr("sum(weight * label) / sum(weight)").first()[0] or 0.0
+        mined = mine_cues(sample)
         voters = Voters.graded(mined, toxic_share)
-        votes = _votes(docs, voters, np.nan)
+        votes = _votes(docs.select("text", F.lit(1.0).alias("weight")), voters, np.nan)
         for label in (0.0, 1.0):
             unbiased = Voters.graded(mined, toxic_share, left_out=label)
             votes = votes.union(_votes(sample.where(F.col("label") == label), unbiased, label))
         # The number of voters bounds the number of patterns.
-        patterns = votes.groupBy("votes", "label").count().toArrow()
+        patterns = votes.groupBy("votes", "label").sum("weight").toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     packed, known, counts = (column.to_numpy() for column in patterns.columns)
     label_model = fit_label_model(_unpack(packed), counts, known, np.array([*SIDES.values()]))
@@ -79,19 +85,29 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     return from_text(text, model.probabilities, "double")
 
 
-def _one_per_family(sample: DataFrame) -> DataFrame:
-    """Thin out texts with the same least shingle. Otherwise every rare word of a much-copied text is a cue."""
+def copy_weights(sample: DataFrame) -> DataFrame:
+    """``doc_id``, ``label`` and a ``weight`` for every row of a labelled sample: 1, or a share of that for a copy.
+
+    Otherwise every rare word of a much-copied text would be a cue. Of the texts with one least shingle,
+    those count as copies that are verified against the first of them.
+    """
 
-    def least_shingles(texts: pa.Array) -> list[bytes]:
-        return [shingles[:1].tobytes() for shingles in shingle_sets(texts, 3)]
+    def sketches(texts: pa.Array) -> pa.ListArray:
+        return as_lists([shingles[:SKETCH_SHINGLES] for shingles in shingle_sets(texts, 3)])
 
-    families = sample.groupBy(from_text("text", least_shingles, "binary"), F.round("label").alias("label"))
-    return families.agg(F.min("text").alias("text")).select("text", "label")
+    sketched = sample.select("doc_id", "label", from_text("text", sketches, "array<long>").alias("sketch"))
+    first = F.min_by("sketch", "doc_id").over(Window.partitionBy("label", F.get("sketch", 0)))
+    is_copy = F.size(F.array_intersect("sketch", "first")) >= COPY_SHARE * F.greatest(F.size("sketch"), F.size("first"))
+    original = F.xxhash64(F.when(is_copy, F.col("first")).otherwise(F.col("sketch")))
+    copies = F.count("*").over(Window.partitionBy("label", original))
+    # Binary fractions add up exactly, in any order.
+    weight = (F.ceil(2**20 / copies) / 2**20).alias("weight")
+    return sketched.withColumn("first", first).select("doc_id", "label", weight)
 
 
 def _votes(docs: DataFrame, voters: Voters, label: float) -> DataFrame:
     packed = from_text("text", lambda texts: _pack(voters.vote(texts, split_terms(texts).distinct())), "long")
-    return docs.select(packed.alias("votes"), F.lit(label).alias("label"))
+    return docs.select(packed.alias("votes"), F.lit(label).alias("label"), "weight")
 
 
 def _training_rows(docs: DataFrame, voters: Voters, max_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

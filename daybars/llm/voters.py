@@ -84,23 +84,24 @@ class Voters:
         return np.column_stack([votes[name] for name in SIDES]).astype(np.int8)
 
 
-def mine_cues(sample: DataFrame, limit: int) -> pa.Table:
-    """The ``limit`` most telling ``cue`` entries in ``text`` and ``label``, with their ``toxic`` and all ``texts``."""
+def mine_cues(sample: DataFrame) -> pa.Table:
+    """Every telling ``cue`` in ``text`` and ``label``, with the ``weight`` of its ``toxic`` and all ``texts``."""
 
     def count(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
-            terms, labels = split_terms(chunk["text"]).distinct(), chunk["label"].to_numpy()
+            terms = split_terms(chunk["text"]).distinct()
+            labels, weights = chunk["label"].to_numpy(), chunk["weight"].to_numpy()
             for cues in map(pc.dictionary_encode, _cues(terms.vocabulary)):
                 used = Words(cues.dictionary, cues.indices.to_numpy()[terms.codes], terms.offsets).distinct()
-                toxic = np.bincount(used.codes, labels[used.owners], len(used.vocabulary)).astype(float)
-                texts = np.bincount(used.codes, minlength=len(used.vocabulary))
+                toxic = np.bincount(used.codes, (labels * weights)[used.owners], len(used.vocabulary)).astype(float)
+                texts = np.bincount(used.codes, weights[used.owners], len(used.vocabulary)).astype(float)
                 yield pa.record_batch({"cue": used.vocabulary, "toxic": toxic, "texts": texts})
 
-    counted = map_batches(sample.select("text", "label"), count, "cue string, toxic double, texts long")
+    counted = map_batches(sample.select("text", "label", "weight"), count, "cue string, toxic double, texts double")
     totals = counted.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
     share = F.try_divide("toxic", "texts")
     telling = totals.where((F.col("toxic") >= MIN_SUPPORT) & (share >= GRADES["weak"]))
-    return telling.orderBy((F.col("toxic") * share).desc(), "cue").limit(limit).toArrow()
+    return telling.toArrow()
 
 
 def _cues(terms: pa.Array) -> list[pa.Array]:

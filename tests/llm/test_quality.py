@@ -1,3 +1,4 @@
+import math
 import random
 
 import numpy as np
@@ -64,6 +65,19 @@ def test_junk_that_the_model_never_saw_goes_and_prose_stays(spark):
     assert all(0 <= score <= 1 for _, score in scores) and dict(scores)[9001] == dict(scores)[9002]
 
 
+def test_scores_equal_those_of_plain_loops(spark):
+    rng = random.Random(7)
+    texts = [(prose if number % 2 else junk)(rng, rng.randint(0, 60)) for number in range(200)]
+    model = fit_additive_model(text_features(pa.array(texts)), np.array([rng.random() < 0.5 for _ in texts], float))
+    assert any(len(term.features) == 2 and term.table.any() for term in model.terms)
+    for text, score in table(spark, enumerate(texts)).select("text", quality_score("text", model)).collect():
+        [features], log_odds = text_features(pa.array([text])), model.intercept
+        for term in model.terms:
+            bins = (sum(edge < features[axis] for edge in edges) for axis, edges in zip(term.features, term.edges))
+            log_odds += term.table[tuple(bins)]
+        assert score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_without_labels_everything_stays(spark):
     model = fit_quality(table(spark, []), table(spark, [], LABELS))
     assert keep_good(table(spark, [(1, None), (2, "text")]), model).count() == 2

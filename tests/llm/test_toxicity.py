@@ -1,13 +1,16 @@
 """The insults in this file are made up for the tests, and aimed at nobody."""
 
+import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from daybars.llm.label_model import fit_label_model
-from daybars.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_score
+from daybars.llm.toxicity import TERM_BUCKETS, THRESHOLD, ToxicityModel, copy_weights, fit_toxicity, toxicity_score
 from daybars.llm.voters import SIDES, Voters
 from daybars.llm.words import split_terms
 from tests.llm.corpus import odd_documents, table, with_clashes, words
@@ -60,6 +63,27 @@ def test_texts_without_labels_are_judged_right_in_any_language(spark):
     assert {doc_id for doc_id, score in scores if score >= THRESHOLD} == {*range(0, 1200, 8), 1600}
 
 
+def test_a_shared_footer_costs_no_label_and_copies_share_one_weight(spark):
+    rng = random.Random(3)
+    footer, copied = " ".join(words(rng, 100)), " ".join(words(rng, 200))
+    texts = [f"{' '.join(words(rng, 120))} {footer}" for _ in range(50)] + [f"{copied} {end}" for end in "aabc"] + [""]
+    weighed = copy_weights(table(spark, enumerate(texts)).selectExpr("*", "1d as label")).orderBy("doc_id")
+    assert [row.weight for row in weighed.collect()] == [1] * 50 + [0.25] * 4 + [1]
+
+
+def test_scores_equal_those_of_plain_loops(spark):
+    rng, voters = np.random.default_rng(0), Voters(pa.array(["1gru"]), np.array([3]))
+    model = ToxicityModel(voters, None, rng.normal(size=len(SIDES) + 1), rng.normal(size=TERM_BUCKETS))
+    docs = table(spark, [*corpus(40, ["en", "de"]), (40, None)])
+    for text, score in docs.select("text", toxicity_score("text", model)).collect():
+        alone, terms = pa.array([text or ""]), {*re.findall(r"\w+", (text or "").lower())}
+        votes = [1, *voters.vote(alone, split_terms(alone).distinct())[0]]
+        log_odds = sum(weight * vote for weight, vote in zip(model.vote_weights, votes, strict=True))
+        for term in terms:
+            log_odds += model.term_weights[xxhash.xxh3_64_intdigest(term.encode()) % TERM_BUCKETS] / len(terms) ** 0.5
+        assert score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_the_fixed_voters_suffice_without_labels(spark):
     docs = table(spark, corpus(400, ["en"]))
     toxic = docs.where(toxicity_score("text", fit_toxicity(docs, table(spark, [], LABELS))) >= THRESHOLD)
