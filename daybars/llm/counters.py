@@ -6,28 +6,47 @@ up by the keys' own bytes. Unpacked, counters are an Arrow table with these colu
 
     key         bytes that end with ``KEY_END`` and hold no other
     uses        the count
-    bucket      a hash of the key
+    bucket      a hash of the key, of ``bucket_bits`` bits
     last_step   a small number that belongs to the key
+
+A task deals its counters into a fixed number of ranges of buckets, so that its rows stay full however
+many buckets there are. Where a range holds several, further shuffles narrow it down, as in a radix sort.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from daybars.llm.tasks import Batches
+from daybars.llm.tasks import Batches, map_batches
 from daybars.llm.words import from_bytes, text_bytes
 
-PACKED_SCHEMA = "bucket int, keys binary, uses binary, last_steps binary"
+# ``bucket`` is the first of a row's range, and ``offsets`` says how far beyond that each counter's own lies.
+PACKED_SCHEMA = "bucket int, keys binary, uses binary, offsets binary, last_steps binary"
 # No UTF-8 text has this byte.
 KEY_END = b"\xff"
 
+RANGE_BITS = 10
 COUNTERS_PER_ROW = 256
 COUNTERS_IN_MEMORY = 2**18
 
 
-def combined(parts: Iterable[pa.Table]) -> Batches:
+def counted(rows: DataFrame, count: Callable[[Batches], Iterable[pa.Table]], bucket_bits: int) -> DataFrame:
+    """The counters that ``count`` makes of each partition, in packed rows that each hold one bucket."""
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2**RANGE_BITS + 1
+    for open_bits in range(bucket_bits, 0, -RANGE_BITS):
+        if open_bits < bucket_bits:
+            rows = rows.repartition("bucket", F.pmod(F.xxhash64("keys"), F.lit(salts))).sortWithinPartitions("bucket")
+            count = partial(map, _unpack)
+        range_size = 2 ** max(open_bits - RANGE_BITS, 0)
+        rows = map_batches(rows, partial(_count_and_pack, count, range_size), PACKED_SCHEMA)
+    return rows
+
+
+def combined(parts: Iterable[pa.Table], range_size: int = 1) -> Batches:
     """A task's counters, packed. Keys that recur are held back, so that a common one leaves the task once."""
     held, size = [], 0
     for part in parts:
@@ -37,14 +56,14 @@ def combined(parts: Iterable[pa.Table]) -> Batches:
             sums = _add_up(held)
             uses = sums["uses"].to_numpy()
             stays = uses > np.sort(uses)[-COUNTERS_IN_MEMORY // 8 :][0]
-            yield pack(sums.filter(~stays))
+            yield pack(sums.filter(~stays), range_size)
             held, size = [sums.filter(stays)], np.count_nonzero(stays)
     if size:
-        yield pack(_add_up(held))
+        yield pack(_add_up(held), range_size)
 
 
 def by_bucket(packed: DataFrame) -> DataFrame:
-    """Packed rows, arranged for ``totals``."""
+    """Packed rows that each hold one bucket, arranged for ``totals``."""
     return packed.repartition("bucket").sortWithinPartitions("bucket")
 
 
@@ -63,26 +82,34 @@ def totals(batches: Batches) -> Iterator[pa.Table]:
         yield _add_up(held)
 
 
-def pack(counters: pa.Table) -> pa.RecordBatch:
+def pack(counters: pa.Table, range_size: int = 1) -> pa.RecordBatch:
     """Counters as rows of ``PACKED_SCHEMA``."""
     ordered = counters.sort_by("bucket")
     buckets, uses, last_steps = (ordered[name].to_numpy() for name in ("bucket", "uses", "last_step"))
-    opens_row = np.diff(buckets, prepend=-1) != 0
+    offsets = buckets % range_size
+    opens_row = np.diff(buckets - offsets, prepend=-1) != 0
     opens_row[::COUNTERS_PER_ROW] = True
     cuts = np.append(np.flatnonzero(opens_row), len(buckets))
-    content, offsets = text_bytes(ordered["key"].combine_chunks())
-    columns = {"keys": (content, offsets[cuts]), "uses": (uses, cuts * uses.itemsize), "last_steps": (last_steps, cuts)}
-    packed = {name: from_bytes(*column).cast(pa.binary()) for name, column in columns.items()}
-    return pa.record_batch({"bucket": buckets[opens_row]} | packed)
+    content, key_offsets = text_bytes(ordered["key"].combine_chunks())
+    numbers = {"uses": uses, "offsets": offsets, "last_steps": last_steps}
+    return pa.record_batch(
+        {"bucket": (buckets - offsets)[opens_row], "keys": from_bytes(content, key_offsets[cuts]).cast(pa.binary())}
+        | {name: from_bytes(array, cuts * array.itemsize).cast(pa.binary()) for name, array in numbers.items()}
+    )
+
+
+def _count_and_pack(count: Callable[[Batches], Iterable[pa.Table]], range_size: int, batches: Batches) -> Batches:
+    return combined(count(batches), range_size)
 
 
 def _unpack(rows: pa.RecordBatch) -> pa.Table:
-    (keys, _), (uses, _), (last_steps, offsets) = (text_bytes(rows[name]) for name in ("keys", "uses", "last_steps"))
+    keys, (last_steps, cuts) = text_bytes(rows["keys"])[0], text_bytes(rows["last_steps"])
+    offsets = text_bytes(rows["offsets"])[0].view(np.int32)
     return pa.table(
         {
             "key": from_bytes(keys, np.append(0, np.flatnonzero(keys == KEY_END[0]) + 1)),
-            "uses": uses.view(np.int64),
-            "bucket": np.repeat(rows["bucket"].to_numpy(), np.diff(offsets)),
+            "uses": text_bytes(rows["uses"])[0].view(np.int64),
+            "bucket": np.repeat(rows["bucket"].to_numpy(), np.diff(cuts)) + offsets,
             "last_step": last_steps,
         }
     )

@@ -29,7 +29,7 @@ UNKNOWN_LANGUAGE = "und"
 MAX_SCHEDULE_BITS = 26
 
 # The counters of one bucket are in memory together, so there is a bucket for this much of the corpus.
-TEXT_BYTES_PER_BUCKET = 2**20
+TEXT_BYTES_PER_BUCKET = 2**21
 # A scan goes over each chunk many times, and is much faster if that stays in the processor's cache.
 SCANNED_CHUNK_BYTES = 2**18
 
@@ -56,12 +56,12 @@ def frequent_phrases(
         short_lived_shuffles(spark),
     ):
         dealt, size = _deal(docs, shards, store)
-        buckets = size // TEXT_BYTES_PER_BUCKET + 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        bucket_bits = max((size // TEXT_BYTES_PER_BUCKET).bit_length(), counters.RANGE_BITS)
         bits = min((size // (2 * min_count) + 2**10).bit_length(), max_schedule_bits)
         schedule, step, running, finished = Schedule.for_words(shards, max_words, bits), 0, [], []
         while step <= schedule.last_step:
             shared = spark.sparkContext.broadcast(schedule)
-            seen = _scan(dealt.where(F.col("shard") == step % shards), shared, step, buckets)
+            seen = _scan(dealt.where(F.col("shard") == step % shards), shared, step, bucket_bits)
             counted = advance(_add_up(reduce(DataFrame.union, running, seen), step, min_count))
             shared.destroy()
 
@@ -81,12 +81,12 @@ def _deal(docs: DataFrame, shards: int, store: Store) -> tuple[DataFrame, int]:
     return store(dealt.sortWithinPartitions("shard", "lang"), "shard"), size.get["bytes"] or 0
 
 
-def _scan(shard: DataFrame, schedule: Broadcast, step: int, buckets: int) -> DataFrame:
-    def count(batches: Batches) -> Batches:
-        active = schedule.value.active_phrases
-        return counters.combined(seen for chunk in _by_language(batches) for seen in active(*chunk, step, buckets))
+def _scan(shard: DataFrame, schedule: Broadcast, step: int, bucket_bits: int) -> DataFrame:
+    def count(batches: Batches) -> Iterator[pa.Table]:
+        for lang, texts in _by_language(batches):
+            yield from schedule.value.active_phrases(lang, texts, step, bucket_bits)
 
-    return map_batches(shard.select("lang", "text"), count, counters.PACKED_SCHEMA)
+    return counters.counted(shard.select("lang", "text"), count, bucket_bits)
 
 
 def _add_up(packed: DataFrame, step: int, min_count: int) -> DataFrame:

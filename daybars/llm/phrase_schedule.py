@@ -59,7 +59,7 @@ class Schedule:
             return self
         return replace(self, reached=np.where(fresh, np.uint8(step), self.reached), last_step=step + self.shards - 1)
 
-    def active_phrases(self, lang: str, texts: pa.Array, step: int, buckets: int) -> Iterator[pa.Table]:
+    def active_phrases(self, lang: str, texts: pa.Array, step: int, bucket_bits: int) -> Iterator[pa.Table]:
         """Counters for the occurrences in the texts of all phrases that are active in ``step``.
 
         The empty phrase occurs before every word, and is counted along with the words.
@@ -67,7 +67,7 @@ class Schedule:
 
         def counters(keys: pa.Array, hashes: np.ndarray, first_steps: np.ndarray, uses: int = 1) -> pa.Table:
             columns = {"key": keys, "uses": np.full(len(keys), uses, np.int64)}
-            bucket = ((hashes >> 32) * buckets >> 32).astype(np.int32)
+            bucket = (hashes >> (64 - bucket_bits)).astype(np.int32)
             return pa.table(columns | {"bucket": bucket, "last_step": first_steps + (self.shards - 1)})
 
         words = SplitTexts(lang, texts)

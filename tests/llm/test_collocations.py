@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from daybars.llm import collocations, counters
+from daybars.llm import collocations, counters, phrase_counts
 from daybars.llm.collocations import mine_collocations
 from daybars.llm.groups import least_rows, top_per_group
 from daybars.llm.phrase_counts import frequent_phrases
@@ -86,7 +86,7 @@ def test_a_phrase_is_counted_for_one_cycle_from_when_both_its_parts_were_frequen
 def test_packed_counters_add_up_in_little_memory_and_a_common_key_leaves_a_task_once(monkeypatch):
     monkeypatch.setattr(counters, "COUNTERS_IN_MEMORY", 200)
     texts, schedule = [prose(random.Random(seed), 100) + " the" * 50 for seed in range(40)], Schedule.for_words(1, 1, 4)
-    parts = [part for text in texts for part in schedule.active_phrases("en", pa.array([text]), 0, buckets=30)]
+    parts = [part for text in texts for part in schedule.active_phrases("en", pa.array([text]), 0, bucket_bits=5)]
     packed = pa.Table.from_batches(counters.combined(parts)).sort_by("bucket")
     assert sum(keys.split(counters.KEY_END).count(b"the\nen") for keys in packed["keys"].to_pylist()) == 1
     totals = [*counters.totals(iter(packed.to_batches(10)))]
@@ -103,6 +103,14 @@ def test_counts_are_exact_whatever_the_shards_and_however_full_the_schedule(spar
     assert_rows(frequent_phrases(table(spark, rows, SCHEMA), 4, max_words, shards, bits), expected)
 
 
+def test_counts_are_exact_when_buckets_take_several_shuffles_to_reach(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(counters, "RANGE_BITS", 3)
+    monkeypatch.setattr(phrase_counts, "TEXT_BYTES_PER_BUCKET", 200)
+    rows = corpus(4)
+    expected = [(*key, uses) for key, uses in all_counts(rows, 2).items() if uses >= 4]
+    assert_rows(frequent_phrases(table(spark, rows, SCHEMA), 4, 2, shards=2), expected)
+
+
 def test_collocations_of_odd_rows_equal_brute_force(spark, like_a_cluster, dying_once, monkeypatch):
     monkeypatch.setattr("daybars.operators.skew.BROADCAST_ROWS", 50)
     rows = [*corpus(0), *(("xx", text) for _, text in odd_documents()), *[("en", "so so so so so. ｚ q, 😀 r")] * 40]
