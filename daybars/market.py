@@ -112,8 +112,8 @@ class Market:
 
     def _has_stored_bars(self) -> bool:
         """Whether the quotes are those of a workspace, which are clean and have one row for each bar."""
-        space = Workspace.open(self.spark, self.data_dir)
-        return not (space.root / "quotes.parquet").exists() and space.quotes.exists()
+        has_table = Location(self.spark, f"{self.data_dir}/quotes.parquet").exists()
+        return not has_table and Workspace.open(self.spark, self.data_dir).quotes.exists()
 
     def _bucketed_bars(self, table: str) -> DataFrame:
         properties = dict(self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": table}).collect())

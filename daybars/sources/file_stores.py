@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybars.functions.values import once_per_row
-from daybars.operators.skew import spread, spread_by
+from daybars.operators.skew import spread_by
 from daybars.schemas import FILE_COLUMNS, SHARD_RANGE, schema_of
 from daybars.sources import file_access, formats
 from daybars.sources.bar_files import with_shard_range
@@ -121,10 +121,8 @@ class ShardStore:
     def files(self, ranges: DataFrame | None = None) -> DataFrame:
         """All shards, or those of these ``ranges``, each with its symbol, its range and the run that landed it."""
         entries = self._manifest().read()
-        if ranges is None:
-            return self._with_text(spread(entries))
-        cores = self.location.spark.sparkContext.defaultParallelism
-        return self._with_text(entries.join(ranges, [*SHARD_RANGE], "left_semi").repartition(cores))
+        wanted = entries if ranges is None else entries.join(ranges, [*SHARD_RANGE], "left_semi")
+        return self._with_text(_dealt_out(wanted))
 
     def stream(self, commits_per_batch: int | None = None) -> Announced:
         """Each shard once, as soon as it is committed. The stream follows the manifest's markers."""
