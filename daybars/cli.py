@@ -33,7 +33,7 @@ OPTIONS = {
     "folder": {"--folder": {"help": "read CSV files from this folder instead of their table"}},
     "workspace": {"--workspace": {"required": True, "help": "where results are stored and resumed from"}},
     "packed": {"--packed": {"action": "store_true", "help": "pack new shards into Parquet"}},
-    "merged": {"--merged": {"action": "store_true", "help": "report on the workspace's merged quotes"}},
+    "merged": {"--merged": {"action": "store_true", "help": "work on the workspace's merged quotes"}},
     "files_per_batch": {"--files-per-batch": {"type": int, "help": "input files per micro-batch"}},
     "group_size": {"--group-size": {"type": int, "help": "symbols per group"}},
     "min_score": {"--min-score": {"type": float, "help": "least score to report; 0 ranks all bars"}},
