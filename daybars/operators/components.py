@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybars.sources.scratch import materialize
+from daybars.sources.scratch import materialize, rolling_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,10 +16,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     renamings = []
     edges = edges.toDF("node", "neighbour")
-    while not renamings or not edges.isEmpty():
-        names = materialize(_first_neighbours(edges, shuffle=len(renamings)), "node-names")
-        renamings.append(names)
-        edges = materialize(_contract(edges, names), "edges")
+    with rolling_table(edges.sparkSession, "edges") as advance:
+        while not renamings or not edges.isEmpty():
+            names = materialize(_first_neighbours(edges, shuffle=len(renamings)), "node-names")
+            renamings.append(names)
+            edges = advance(_contract(edges, names))
 
     roots = renamings.pop()
     for names in reversed(renamings):
