@@ -36,7 +36,7 @@ def similarity_classes(
     Repeated rows link like any copies, whereas a common id alone links nothing. An empty table gives
     no rows, and columns other than ``doc_id`` and ``text`` are not read.
 
-    ``capacity`` bounds what one task holds of a region. It has no effect on the result.
+    A text of any length counts whole. ``capacity`` bounds what one task holds of a region. It changes no result.
     """
     classes = _classify(docs, width, threshold, capacity)
     return classes.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "class_size")

@@ -3,7 +3,7 @@
 A source whose target is 1.4 times its size gives one copy of each document for certain. For the
 other 0.4, its documents are ranked by random odds divided by their inclusion odds, and taken in that
 order until the sample has its fixed size. That size is counted in words, as the targets are, so a
-source misses its target by at most half a document.
+source misses its target by at most half a document, where rows that tie count as one.
 """
 
 from collections.abc import Sequence
@@ -43,10 +43,11 @@ class Recipe:
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``.
 
-    Sizes are in words. A null or empty text has size 0 and is sampled like a text of one word. Null
-    is a source like any other. Draws depend only on the seed, the id (which may be null) and the
-    text, so reruns agree, and repeated rows tie and are taken or left together. An empty table gives
-    no rows, and columns other than ``doc_id``, ``text`` and ``source`` are not read.
+    Sizes are the words of the whole text, however long. A null or empty text has size 0 and is sampled
+    like a text of one word. Null is a source like any other. Draws depend only on the seed, the id
+    (which may be null) and the text, so reruns agree. Repeated rows tie and are taken or left together,
+    so many of them can carry a source past its target. An empty table gives no rows, and columns other
+    than ``doc_id``, ``text`` and ``source`` are not read.
     """
     measured = _measure(docs, recipe)
     planned = _with_quota(measured, _quotas(measured, recipe))

@@ -53,7 +53,7 @@ class Part:
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None = None, end_id: int = 0) -> list[Part]:
-    """Encode each ``text``, append ``end_id``, and write the ids in ascending ``doc_id`` order.
+    """Encode each whole ``text``, however long, append ``end_id``, and write the ids in ascending ``doc_id`` order.
 
     ``tokenizer_file`` defaults to ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``; executors do not need it.
     ``folder`` must not hold a finished corpus. A null or empty text is just the end id. Repeated rows
