@@ -1,8 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All
-but the last return documents with their columns unchanged. The operators' docstrings say what becomes
-of null and empty texts, null ids and repeated rows; an empty table passes through every stage.
+but the last return documents with their columns unchanged. Every stage reads whole texts, takes a null
+text for an empty one and a null id like any other, and lets an empty table pass.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 """
@@ -20,28 +20,43 @@ from daybars.sources.scratch import temporary_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on ``labels``, takes for junk."""
+    """Drop the documents that a classifier, trained on ``labels``, takes for junk.
+
+    The text alone decides, an empty one too, so repeated rows stay or go together. Without labels all stay.
+    """
     labels = training_labels(read_corpus_table(spark, sf_dir, "labels"), "quality")
     return quality.keep_good(docs, quality.fit_quality(docs, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that a five-word shingle similarity of 0.8 or more connects."""
+    """Keep one document of each group that a five-word shingle similarity of 0.8 or more connects.
+
+    The smallest id stays, and of repeated rows one. Texts without words are like no other, and all stay.
+    """
     return jaccard_join.drop_near_copies(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``, exactly or with a few edits."""
+    """Drop the documents that hold an item of ``benchmark``, exactly or with a few edits.
+
+    An empty text stays, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source meets its target. Copies keep their id."""
+    """Leave out or repeat documents so that each source meets its target. Copies keep their id.
+
+    Null is a source of its own. An empty text has no size, and repeated rows are taken or left together.
+    """
     return mixing.mix_sources(docs, TRAINING_MIX)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write the token files, and return each document's place, length and checksum as read from them."""
+    """Write the token files, and return each document's place, length and checksum as read from them.
+
+    Every row is written, repeated ones too, and null ids last. An empty text is just the end id.
+    """
     return tokenize_and_verify(docs, output)
 
 
