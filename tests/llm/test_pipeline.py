@@ -44,6 +44,12 @@ def test_each_stage_takes_effect(spark, write, tmp_path):
     assert all(docs.columns == results[0].columns for docs in results[:-1])
     assert texts.keys() - good.keys() == {*range(200, 260)}
     assert (good - distinct).keys() & texts.keys() == {300, 301}
+    before, passed, left = (Counter(map(tuple, docs.select("doc_id", "text").collect())) for docs in results[:3])
+    assert all(passed[row] in (0, copies) for row, copies in before.items())
+    assert passed[9001, None] == passed[9002, ""] == passed[None, None]
+    assert all(left[row] == copies for row, copies in passed.items() if not (row[1] or "").strip())
+    repeated = odd_documents()[7]
+    assert (passed[repeated], left[repeated], left[None, repeated[1]]) == (2, 1, 0)
     assert (distinct - clean).keys() == {400}
     assert mixed.keys() <= clean.keys() and max(mixed[number] for number in texts) == 2
     assert written == mixed
