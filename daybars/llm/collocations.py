@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybars.llm.groups import top_per_group
 from daybars.llm.phrase_counts import frequent_phrases
+from daybars.operators.ordering import number_rows
 from daybars.operators.skew import look_up
 from daybars.sources.scratch import materialize
 
@@ -29,13 +29,20 @@ def mine_collocations(
     frequent = frequent_phrases(docs, min_count, max_words)
     candidates = frequent.where(F.col("phrase").contains(" "))
     scored = _with_weakest_cut(_not_absorbed(candidates, absorbing_percent), frequent)
-    best = top_per_group(scored, "lang", [F.desc("score"), F.desc("uses"), "phrase"], "phrase", per_language)
-    totals = frequent.where(F.col("phrase") == "").select("lang", F.col("uses").alias("words"))
-    return best.join(totals, "lang").select(
-        "lang", F.col("rank").cast("long"), "phrase", "uses", "cut", "left_uses", "right_uses", "words", "score"
+    ranked = _ranked(scored, frequent.where(F.col("phrase") == "").select("lang", F.col("uses").alias("words")))
+    return ranked.where(F.col("rank") <= per_language).select(
+        "lang", "rank", "phrase", "uses", "cut", "left_uses", "right_uses", "words", "score"
     )
 
 
+def _ranked(scored: DataFrame, languages: DataFrame) -> DataFrame:
+    """Phrases with their ``rank`` and their language's columns. The sort is across the cluster, never in one task."""
+    numbered = number_rows(scored.orderBy("lang", F.desc("score"), F.desc("uses"), "phrase"))
+    spans = numbered.groupBy("lang").agg(F.min("row_no").alias("first_row"), F.count("*").alias("phrases"))
+    placed = look_up(numbered, materialize(spans.join(languages, "lang"), "languages"), "lang", "phrases")
+    return placed.withColumn("rank", F.col("row_no") - F.col("first_row") + 1)
+
+
 def _not_absorbed(candidates: DataFrame, percent: int) -> DataFrame:
     """A phrase inside a much longer one is also inside one that is a word longer, and at least as frequent."""
     shorter = F.array(_first_words(_length() - 1), _last_words(_length() - 1))

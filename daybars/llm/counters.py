@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ KEY_END = b"\xff"
 
 RANGE_BITS = 10
 COUNTERS_PER_ROW = 256
-COUNTERS_IN_MEMORY = 2**18
+# A task adds up its counters whenever this many bytes of new ones have gathered.
+BYTES_IN_MEMORY = 10 * 2**20
 
 
 def counted(rows: DataFrame, count: Callable[[Batches], Iterable[pa.Table]], bucket_bits: int) -> DataFrame:
@@ -48,17 +50,16 @@ def counted(rows: DataFrame, count: Callable[[Batches], Iterable[pa.Table]], buc
 
 def combined(parts: Iterable[pa.Table], range_size: int = 1) -> Batches:
     """A task's counters, packed. Keys that recur are held back, so that a common one leaves the task once."""
-    held, size = [], 0
+    held, added = [], 0
     for part in parts:
         held.append(part)
-        size += len(part)
-        if size >= COUNTERS_IN_MEMORY:
+        added += part.nbytes
+        if added >= BYTES_IN_MEMORY:
             sums = _add_up(held)
-            uses = sums["uses"].to_numpy()
-            stays = uses > np.sort(uses)[-COUNTERS_IN_MEMORY // 8 :][0]
+            stays = _most_used(sums, BYTES_IN_MEMORY // 16)
             yield pack(sums.filter(~stays), range_size)
-            held, size = [sums.filter(stays)], np.count_nonzero(stays)
-    if size:
+            held, added = [sums.filter(stays)], 0
+    if held:
         yield pack(_add_up(held), range_size)
 
 
@@ -72,8 +73,8 @@ def totals(batches: Batches) -> Iterator[pa.Table]:
     held, added = [], 0
     for batch in batches:
         held.append(_unpack(batch))
-        added += len(held[-1])
-        if added >= COUNTERS_IN_MEMORY:
+        added += held[-1].nbytes
+        if added >= BYTES_IN_MEMORY:
             sums = _add_up(held)
             is_open = sums["bucket"].to_numpy() == batch["bucket"][-1].as_py()
             yield sums.filter(~is_open)
@@ -102,6 +103,16 @@ def _count_and_pack(count: Callable[[Batches], Iterable[pa.Table]], range_size:
     return combined(count(batches), range_size)
 
 
+def _most_used(counters: pa.Table, key_bytes: int) -> np.ndarray:
+    """Marks the counters above 1, from the highest down, for as long as their keys fit into ``key_bytes``."""
+    uses, sizes = counters["uses"].to_numpy(), pc.binary_length(counters["key"]).to_numpy()
+    recurring = np.flatnonzero(uses > 1)
+    ranked = recurring[np.argsort(-uses[recurring], kind="stable")]
+    marks = np.zeros(len(uses), bool)
+    marks[ranked] = np.cumsum(sizes[ranked]) <= key_bytes
+    return marks
+
+
 def _unpack(rows: pa.RecordBatch) -> pa.Table:
     keys, (last_steps, cuts) = text_bytes(rows["keys"])[0], text_bytes(rows["last_steps"])
     offsets = text_bytes(rows["offsets"])[0].view(np.int32)

@@ -8,11 +8,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from daybars.llm import collocations, counters, phrase_counts
 from daybars.llm.collocations import mine_collocations
-from daybars.llm.groups import least_rows, top_per_group
 from daybars.llm.phrase_counts import frequent_phrases
 from daybars.llm.phrase_schedule import Schedule, slots_of
 from tests.compare import assert_rows
@@ -84,7 +82,7 @@ def test_a_phrase_is_counted_for_one_cycle_from_when_both_its_parts_were_frequen
 
 
 def test_packed_counters_add_up_in_little_memory_and_a_common_key_leaves_a_task_once(monkeypatch):
-    monkeypatch.setattr(counters, "COUNTERS_IN_MEMORY", 200)
+    monkeypatch.setattr(counters, "BYTES_IN_MEMORY", 6_000)
     texts, schedule = [prose(random.Random(seed), 100) + " the" * 50 for seed in range(40)], Schedule.for_words(1, 1, 4)
     parts = [part for text in texts for part in schedule.active_phrases("en", pa.array([text]), 0, bucket_bits=5)]
     packed = pa.Table.from_batches(counters.combined(parts)).sort_by("bucket")
@@ -131,13 +129,3 @@ def test_scores_are_exact_beyond_64_bits_and_absorption_starts_at_its_percentage
 @pytest.mark.parametrize("rows", [[], [(None, None), ("en", ""), ("en", " . ")]])
 def test_without_words_there_are_no_collocations(spark, rows):
     assert mine_collocations(table(spark, rows, SCHEMA)).isEmpty()
-
-
-def test_first_rows_equal_those_of_a_plain_sort(spark):
-    rows = spark.range(3000).selectExpr("id % 7 > 0 as key", "nullif(id % 101, 0) as x", "id")
-    ordered = sorted(rows.collect(), key=lambda row: (row.x is None, row.x, row.id))
-    for count in (1, 40, 200):
-        assert least_rows(rows, count, F.col("x"), "id").collect() == ordered[:count]
-    groups = ([row for row in ordered if row.key == key] for key in (False, True))
-    best = [(*row, rank) for group in groups for rank, row in enumerate(group[:9], 1)]
-    assert_rows(top_per_group(rows, "key", [F.asc_nulls_last("x"), "id"], "id", 9), best)
