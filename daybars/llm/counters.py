@@ -41,8 +41,9 @@ def counted(rows: DataFrame, count: Callable[[Batches], Iterable[pa.Table]], buc
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2**RANGE_BITS + 1
     for open_bits in range(bucket_bits, 0, -RANGE_BITS):
         if open_bits < bucket_bits:
-            rows = rows.repartition("bucket", F.pmod(F.xxhash64("keys"), F.lit(salts))).sortWithinPartitions("bucket")
-            count = partial(map, _unpack)
+            # A repeated task may pack its counters differently, so the salt must not depend on a row's content.
+            salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+            rows, count = salted.repartition("bucket", "salt").sortWithinPartitions("bucket"), partial(map, _unpack)
         range_size = 2 ** max(open_bits - RANGE_BITS, 0)
         rows = map_batches(rows, partial(_count_and_pack, count, range_size), PACKED_SCHEMA)
     return rows
