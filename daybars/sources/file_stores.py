@@ -31,6 +31,8 @@ SIDE_FILE_PATTERN = r"\A(\..*\.(part|crc)|_SUCCESS|.*\._COPYING_)\z"
 FILE_NAME_PATTERN = r"\A[^/\x00]+\z"
 
 FILES_PER_TASK = 1_000
+# Made before the first shard is written, so that a stream which starts early knows a store from a flat folder.
+BEGUN_FOLDER = "manifest/_begun"
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ class ShardStore:
 
     def was_begun(self) -> bool:
         """Whether this is a store, even if its first download has not finished."""
-        return self._manifest().location.is_folder()
+        return (self.location / BEGUN_FOLDER).exists() or self.exists()
 
     def names(self) -> DataFrame:
         """``files`` without their text."""
@@ -135,7 +137,7 @@ class ShardStore:
         the manifest. On storage that PyArrow cannot open, Spark writes each shard into a folder of that
         name. Tasks could not open such a file again, so the manifest keeps its text as well.
         """
-        self._manifest().location.make_folder()
+        (self.location / BEGUN_FOLDER).make_folder()
         new = self.lacking(shards).withColumns({"landed_at": F.current_timestamp(), "run_no": F.lit(run_no)})
         own_range = [*map(F.col, SHARD_RANGE)]
         if self.packed:
