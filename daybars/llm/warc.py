@@ -35,7 +35,7 @@ RECORD_SCHEMA = (
 )
 
 DICTIONARY_BYTES = 64 * 2**10
-# The trainer refuses fewer examples than this, so those of a tiny archive are shown to it several times.
+# The trainer refuses fewer examples than this, so records of empty pages make up for those that are lacking.
 MIN_EXAMPLES = 16
 ROWS_AT_A_TIME = 256
 
@@ -121,9 +121,8 @@ def _train_dictionary(captures: DataFrame, records: int, budget: int, date: str)
                 budget -= size
         wanted = captures.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
         pages = sample.join(F.broadcast(wanted), "draw").toArrow().sort_by("draw").to_pylist()
-    # With the record of an empty page, the headers are learnt even if no page fits.
-    examples = [warc_records.page_record(page, date) for page in [*pages, {"page_id": 0, "url": "", "payload": b""}]]
-    examples *= MIN_EXAMPLES // len(examples) + 1
+    pages += [{"page_id": number, "url": "", "payload": b""} for number in range(len(pages), MIN_EXAMPLES)]
+    examples = [warc_records.page_record(page, date) for page in pages]
     return zstandard.train_dictionary(DICTIONARY_BYTES, examples, k=1024, d=8).as_bytes()
 
 
