@@ -27,6 +27,8 @@ from daybars.sources.scratch import materialize, short_lived_shuffles, temporary
 BLOCK_POINTS = 128
 # The Hilbert key of a part has about this many bits, and at least one for each component.
 KEY_BITS = 128
+# Below this, the sums of a task's components cannot pass 64 bits.
+MAX_COMPONENT = 2**36
 BLOCK_SCHEMA = "part int, row_nos binary, points binary, low binary, high binary, sums binary"
 
 
@@ -67,7 +69,8 @@ def compress_vectors(
     A row is dropped if its vector is null or has a null or non-finite component. The others, empty ones
     too, are padded with zeros to the longest and to a multiple of ``parts``. Repeated rows each count and
     get a row. Null ids are the largest, and equal ids go by their vectors. An empty table gives no rows
-    and empty codebooks. Other columns are not read. Distances that would pass 64 bits are a ``ValueError``.
+    and empty codebooks. Other columns are not read. Nothing overflows unnoticed: a scaled component beyond
+    ``MAX_COMPONENT``, or an ``error`` beyond 64 bits, fails the job.
     """
     if not 1 <= entries <= 256:
         raise ValueError(f"a code has one byte per part, so there cannot be {entries} entries")
@@ -83,7 +86,7 @@ def compress_vectors(
         rows = store(integers)
         layout = Layout.of(rows, parts)
         first = least_rows(rows.select("vec_id", "components"), entries, F.col("vec_id"), "components").toArrow()
-        codebooks = layout.cut(first["components"].combine_chunks())
+        codebooks = layout.cut(first["components"].combine_chunks()).astype(layout.entry_type)
         blocks = store(_hilbert_blocks(rows, layout, block_points))
         for _ in range(iterations):
             codebooks = _move_entries(blocks, layout, codebooks)
@@ -104,8 +107,8 @@ class Layout:
     def of(cls, rows: DataFrame, parts: int) -> Self:
         extremes = F.max(F.size("components")), F.min(F.array_min("components")), F.max(F.array_max("components"))
         length, low, high = (value or 0 for value in rows.agg(*extremes).first())
-        if length * (2 * max(-low, high)) ** 2 >= 2**63:
-            raise ValueError(f"components from {low} to {high} are too large for exact distances; lower the scale")
+        if max(-low, high) > MAX_COMPONENT:
+            raise ValueError(f"components from {low} to {high} are too large for exact sums; lower the scale")
         return cls(parts, max(ceil(length / parts), 1), min(low, 0), max(high, 0))
 
     @property
@@ -113,6 +116,11 @@ class Layout:
         """The narrowest type that holds every component."""
         return np.min_scalar_type(min(self.low, -self.high - 1))
 
+    @property
+    def entry_type(self) -> type:
+        """The type of codebooks, and so of distances: Python's own integers if those could pass 64 bits."""
+        return np.int64 if self.width * (2 * max(-self.low, self.high)) ** 2 < 2**63 else object
+
     def cut(self, vectors: pa.ListArray) -> np.ndarray:
         """The padded vectors, by part, then vector, then component."""
         padded = np.zeros((len(vectors), self.parts * self.width), np.int64)
@@ -184,7 +192,7 @@ def _encode(blocks: DataFrame, layout: Layout, codebooks: np.ndarray) -> DataFra
                     "row_no": text_bytes(batch["row_nos"])[0].view(np.int64),
                     "part": np.repeat(batch["part"].to_numpy(), [*map(len, chosen)]),
                     "entry": np.concatenate(chosen),
-                    "error": np.concatenate(errors),
+                    "error": np.concatenate(errors).astype(np.int64),
                 }
             )
 

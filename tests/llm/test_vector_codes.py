@@ -105,6 +105,14 @@ def test_without_usable_vectors_there_are_no_codes(spark, rows):
     assert compressed.codes.isEmpty() and compressed.codebooks.size == 0
 
 
-def test_components_too_large_for_exact_distances_are_refused(spark):
+def test_distances_beyond_64_bits_are_compared_exactly(spark):
+    rows = [*random_vectors(30, 8), (30, [2.0**25] * 8), (31, [-(2.0**24)] * 8)]
+    compressed = compress_vectors(table(spark, rows, SCHEMA), entries=10)
+    codes, codebooks = brute_force(rows, entries=10)
+    assert_rows(compressed.codes, codes)
+    assert compressed.codebooks.tolist() == codebooks
+
+
+def test_components_too_large_for_exact_sums_are_refused(spark):
     with pytest.raises(ValueError, match="lower the scale"):
         compress_vectors(table(spark, [(1, [1e30] * 4)], SCHEMA))
