@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybars.llm.additive_model import logistic
@@ -20,7 +20,7 @@ from daybars.llm.shingles import as_lists, shingle_sets
 from daybars.llm.tasks import from_text
 from daybars.llm.voters import SIDES, Voters, mine_cues
 from daybars.llm.words import offsets_of, segment_sums, split_terms
-from daybars.sources.scratch import temporary_tables
+from daybars.sources.scratch import materialize, temporary_tables
 
 MAX_LABELLED_ROWS = 20_000
 THRESHOLD = 0.5
@@ -96,13 +96,15 @@ def copy_weights(sample: DataFrame) -> DataFrame:
         return as_lists([shingles[:SKETCH_SHINGLES] for shingles in shingle_sets(texts, 3)])
 
     sketched = sample.select("doc_id", "label", from_text("text", sketches, "array<long>").alias("sketch"))
-    first = F.min_by("sketch", "doc_id").over(Window.partitionBy("label", F.get("sketch", 0)))
+    sketched = materialize(sketched, "sketches").withColumn("family", F.xxhash64("label", F.get("sketch", 0)))
+    families = sketched.groupBy("family").agg(F.min_by("sketch", "doc_id").alias("first"), F.count("*").alias("size"))
     is_copy = F.size(F.array_intersect("sketch", "first")) >= COPY_SHARE * F.greatest(F.size("sketch"), F.size("first"))
-    original = F.xxhash64(F.when(is_copy, F.col("first")).otherwise(F.col("sketch")))
-    copies = F.count("*").over(Window.partitionBy("label", original))
+    original = F.xxhash64("label", F.when(is_copy, F.col("first")).otherwise(F.col("sketch")))
+    # The sample's bound holds for both broadcasts.
+    traced = sketched.join(F.broadcast(families.where("size > 1")), "family", "left").withColumn("original", original)
     # Binary fractions add up exactly, in any order.
-    weight = (F.ceil(2**20 / copies) / 2**20).alias("weight")
-    return sketched.withColumn("first", first).select("doc_id", "label", weight)
+    weights = traced.groupBy("original").agg((F.ceil(2**20 / F.count("*")) / 2**20).alias("weight"))
+    return traced.join(F.broadcast(weights), "original").select("doc_id", "label", "weight")
 
 
 def _votes(docs: DataFrame, voters: Voters, label: float) -> DataFrame:
