@@ -25,6 +25,7 @@ OPTIONS = {
         "--end": {"help": "yyyyMMdd or yyyy-MM-dd; default: today"},
     },
     "day": {"--day": {"type": parse_day, "default": "", "help": "yyyyMMdd or yyyy-MM-dd; default: today"}},
+    "since": {"--since": {"type": parse_day, "help": "report on the days after this one; default: the start"}},
     "train_until": {"--train-until": {"type": parse_day, "required": True, "help": "last day to learn from"}},
     "cut_off": {"--cut-off": {"type": datetime.fromisoformat, "required": True, "help": "such as 2020-11-17T16:00Z"}},
     "sector": {"--sector": {"required": True, "help": "a sector's label"}},

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybars.functions.bars import is_broken_limit_up, is_limit_up, symbol_history
+from daybars.functions.dates import month_start
 from daybars.operators.working_set import by_non_st_sector, non_st_members, scale_turnover
 from daybars.schemas import BAR_FIELDS, BAR_KEY
 
@@ -55,6 +56,17 @@ def limit_ups_with_streak_flag(bars: DataFrame) -> DataFrame:
     return bars.withColumn("in_streak", before | after).where(is_limit_up())
 
 
+def limit_up_outline(bars: DataFrame) -> DataFrame:
+    """The few bars that give the same limit-ups and streaks as all do, in any window.
+
+    They are the limit-ups, the bar after each, and each symbol's first of a month, which may follow one
+    too. A month's outline thus needs no other month.
+    """
+    month = Window.partitionBy("symbol", month_start(F.col("trade_date"))).orderBy("trade_date")
+    is_needed = is_limit_up() | F.lag(is_limit_up(), 1, True).over(month)
+    return bars.withColumn("is_needed", is_needed).where("is_needed").select(*BAR_KEY, *BAR_FIELDS)
+
+
 def count_limit_ups(limit_ups: DataFrame, *keys: str) -> DataFrame:
     """The three limit-up counts per key, from limit-ups marked ``is_only`` and ``in_streak``."""
     return limit_ups.groupBy(*keys).agg(

@@ -1,6 +1,7 @@
 """The end-to-end runs, which finish in CSV reports."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,13 @@ from daybars.functions.bars import is_limit_up
 from daybars.market import Market
 from daybars.operators import breadth, charts, limits, working_set
 from daybars.operators.membership import union_all
-from daybars.period import STUDY_WINDOW, DateWindow
+from daybars.period import STUDY_DOWNLOADS, STUDY_WINDOW, DateWindow
 from daybars.plans import ingest
 from daybars.plans.lists import ListStore
 from daybars.plans.together import run_together
 from daybars.sources.csv_tables import read_csv, write_csv
 from daybars.sources.filesystem import Location
+from daybars.sources.monthly_view import stamp_of
 from daybars.sources.scratch import cached, materialize
 from daybars.sources.versioned import Versions
 from daybars.sources.workspace import Workspace
@@ -35,9 +37,32 @@ def export_reports(
     """
     market, space = Market(spark, data_dir, window), Workspace.open(spark, workspace)
     reports = standard_reports(space.read_quotes(window) if merged else market.bars(), market.industry, market.index)
-    written = publish_reports(reports, space.reports("export", window))
-    stacked = union_all(rows.withColumn("report", F.lit(name)) for name, rows in written.items())
-    return stacked.select("report", "trade_date", "sector", "symbol", *breadth.MEASURES)
+    return _main_columns(publish_reports(reports, space.reports("export", window)))
+
+
+def incremental_reports(
+    spark: SparkSession,
+    data_dir: str,
+    window: DateWindow | Sequence[DateWindow] = STUDY_DOWNLOADS,
+    since: date | None = None,
+    folder: str | None = None,
+    workspace: str | None = None,
+    packed: bool = False,
+) -> DataFrame:
+    """The recurring run: download a window, and write the seven reports at the cost of the months that changed.
+
+    Several windows are run in turn. The reports cover the days after ``since``, by default the first
+    window's start, up to the run's end. The last run's come back as those of ``export_reports`` do.
+    """
+    market, space = Market(spark, data_dir), Workspace.open(spark, workspace, packed)
+    if not (windows := [window] if isinstance(window, DateWindow) else window):
+        raise ValueError("at least one window is required")
+    for requested in windows:
+        period = DateWindow(since or windows[0].start, requested.end)
+        ingest.incremental_refresh(spark, data_dir, requested, folder, space.root.path, packed)
+        reports = summarised_reports(space, market.industry, market.index, period)
+        written = publish_reports(reports, space.reports("incremental", period))
+    return _main_columns(written)
 
 
 def refresh_and_report(
@@ -102,21 +127,25 @@ def standard_reports(bars: DataFrame, industry: DataFrame, index: DataFrame) ->
             lambda: materialize(breadth.scope_breadth(working, industry, index), "daily-breadth"),
             lambda: materialize(limits.limit_ups_with_streak_flag(working).hint("rebalance"), "limit-ups"),
         )
+    return _seven_reports(daily, limit_ups, industry)
 
-    def days_of(scope_kind: str) -> DataFrame:
-        return daily.where(F.col("scope_kind") == scope_kind).drop("scope_kind")
 
-    labelled = days_of("index").select("trade_date", F.lit(INDEX_LABEL).alias("sector"), *breadth.MEASURES)
-    in_streaks, listing_key = limit_ups.where("in_streak"), ("symbol", "trade_date", "sector")
-    return {
-        "market_breadth": breadth.blank_zero_counts(days_of("market").drop("sector")).orderBy("trade_date"),
-        "index_breadth": breadth.blank_zero_counts(labelled).orderBy("trade_date"),
-        "sector_breadth": days_of("sector").orderBy("sector", "trade_date"),
-        "sector_totals": days_of("sector").groupBy("sector").agg(*breadth.summed_measures()).orderBy("sector"),
-        "limit_up_stocks": limits.limit_up_stocks(limit_ups, industry).orderBy(*listing_key),
-        "first_limit_ups": limits.first_limit_ups(limit_ups, industry).orderBy(*listing_key),
-        "consecutive_limit_ups": limits.limit_up_stocks(in_streaks, industry).orderBy(*listing_key),
-    }
+def summarised_reports(
+    space: Workspace, industry: DataFrame, index: DataFrame, window: DateWindow
+) -> dict[str, DataFrame]:
+    """The ``standard_reports`` on a workspace's quote table, from summaries that it keeps by month.
+
+    Bars are read only for the months that a merge or repair has rewritten since the last call. If the
+    lists have changed in a way that breadth can see, that is computed anew for all months.
+    """
+    breadth_of = partial(breadth.scope_breadth, industry=industry, index=index)
+    run_together(
+        space.root.spark,
+        lambda: space.daily_breadth.refresh(space.quotes, breadth_of, stamp_of(breadth.symbol_scopes(industry, index))),
+        lambda: space.limit_up_outline.refresh(space.quotes, limits.limit_up_outline),
+    )
+    limit_ups = materialize(limits.limit_ups_with_streak_flag(space.limit_up_outline.read(window)), "limit-ups")
+    return _seven_reports(space.daily_breadth.read(window), limit_ups, industry)
 
 
 def write_reports(reports: Mapping[str, DataFrame], target: Versions) -> Location:
@@ -139,6 +168,28 @@ def _refresh(space: Workspace, market: Market, window: DateWindow, folder: str |
     return lists
 
 
+def _seven_reports(daily: DataFrame, limit_ups: DataFrame, industry: DataFrame) -> dict[str, DataFrame]:
+    def days_of(scope_kind: str) -> DataFrame:
+        return daily.where(F.col("scope_kind") == scope_kind).drop("scope_kind")
+
+    labelled = days_of("index").select("trade_date", F.lit(INDEX_LABEL).alias("sector"), *breadth.MEASURES)
+    in_streaks, listing_key = limit_ups.where("in_streak"), ("symbol", "trade_date", "sector")
+    return {
+        "market_breadth": breadth.blank_zero_counts(days_of("market").drop("sector")).orderBy("trade_date"),
+        "index_breadth": breadth.blank_zero_counts(labelled).orderBy("trade_date"),
+        "sector_breadth": days_of("sector").orderBy("sector", "trade_date"),
+        "sector_totals": days_of("sector").groupBy("sector").agg(*breadth.summed_measures()).orderBy("sector"),
+        "limit_up_stocks": limits.limit_up_stocks(limit_ups, industry).orderBy(*listing_key),
+        "first_limit_ups": limits.first_limit_ups(limit_ups, industry).orderBy(*listing_key),
+        "consecutive_limit_ups": limits.limit_up_stocks(in_streaks, industry).orderBy(*listing_key),
+    }
+
+
+def _main_columns(reports: Mapping[str, DataFrame]) -> DataFrame:
+    stacked = union_all(rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
+    return stacked.select("report", "trade_date", "sector", "symbol", *breadth.MEASURES)
+
+
 def _figures(report: DataFrame) -> DataFrame:
     """A row for each number of a summary, or for each amount of a list of bars."""
     keys = [name for name in ("trade_date", "sector", "symbol") if name in report.columns]

@@ -2,7 +2,7 @@
 
 from daybars.plans import reports_sql
 from daybars.plans.common_sql import AMOUNT, COUNTS, IN_STUDY_WINDOW, ORDINARY_NAME
-from daybars.plans.ingest_sql import DOWNLOAD_AND_MERGE
+from daybars.plans.ingest_sql import DOWNLOAD_AND_MERGE, INCREMENTAL_REFRESH
 from daybars.plans.lists_sql import MEMBERS_AS_OF
 
 STANDARD_REPORTS = {
@@ -21,6 +21,12 @@ _STACKED = " UNION ALL BY NAME ".join(
 
 EXPORT_REPORTS = f"SELECT report, trade_date, sector, symbol, up, down, flat, amount FROM ({_STACKED})"
 
+_IN_BOTH_DOWNLOADS = "trade_date > DATE '2020-10-19' AND trade_date <= DATE '2020-11-30'"
+
+INCREMENTAL_REPORTS = f"""
+WITH quotes AS MATERIALIZED (SELECT *, 0 AS quote_id, 0 AS landed_at FROM ({INCREMENTAL_REFRESH}))
+{EXPORT_REPORTS.replace(IN_STUDY_WINDOW, _IN_BOTH_DOWNLOADS)}"""
+
 REFRESH_AND_REPORT = f"""
 WITH built AS ({MEMBERS_AS_OF}),
 universe_members AS (SELECT * FROM built WHERE scheme = 'universe'),

@@ -55,9 +55,13 @@ class QuoteTable(Versions):
         """The ``STORED_COLUMNS`` of all bars, or of those in ``window``, for which no other month is opened."""
         contents = self._read_contents()
         if window is None:
-            return self._bars(contents, contents.months)
-        first, last = window.start.replace(day=1).isoformat(), window.end.isoformat()
-        return in_window(self._bars(contents, (month for month in contents.months if first <= month <= last)), window)
+            return self.read_months(contents, contents.months)
+        return in_window(self.read_months(contents, months_in(window, contents.months)), window)
+
+    def read_months(self, contents: Contents, months: Iterable[str]) -> DataFrame:
+        """The bars of whole months, given by their first days, as they were when the table had these ``contents``."""
+        folders = (f"{contents.months[month]}/bars/month={month}" for month in months)
+        return self._scan(schema_of(STORED_COLUMNS), folders)
 
     def rejects(self) -> DataFrame:
         """Every file and line that the merges have set aside, with the reason."""
@@ -136,11 +140,7 @@ class QuoteTable(Versions):
         """The stored bars of the months in which any of ``bars`` lies. The calendar bounds what is collected."""
         months = bars.select(iso_date(month_start(F.col("trade_date")))).distinct()
         touched = {month for (month,) in months.collect()} if contents.months else set()
-        return self._bars(contents, touched & contents.months.keys())
-
-    def _bars(self, contents: Contents, months: Iterable[str]) -> DataFrame:
-        folders = (f"{contents.months[month]}/bars/month={month}" for month in months)
-        return self._scan(schema_of(STORED_COLUMNS), folders)
+        return self.read_months(contents, touched & contents.months.keys())
 
     def _ledger(self, contents: Contents) -> DataFrame:
         return self._scan(LEDGER_SCHEMA, (f"{version}/ledger" for version in contents.ledgers))
@@ -152,6 +152,12 @@ class QuoteTable(Versions):
         return self.location.spark.read.schema(schema).parquet(*((self.location / name).path for name in folders))
 
 
+def months_in(window: DateWindow, months: Iterable[str]) -> list[str]:
+    """Of months, given by their first days, those that a window reaches into."""
+    first, last = window.start.replace(day=1).isoformat(), window.end.isoformat()
+    return [month for month in months if first <= month <= last]
+
+
 def _unseen(files: DataFrame, taken: DataFrame) -> DataFrame | None:
     """The files that were not taken in, or None if there are none.
 

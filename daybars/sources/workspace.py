@@ -11,6 +11,7 @@ from daybars.schemas import BAR_FIELDS, BAR_KEY, SHARD_RANGE, schema_of
 from daybars.sources.bar_files import FINDING_SCHEMA, REJECT_SCHEMA
 from daybars.sources.file_stores import ShardStore
 from daybars.sources.filesystem import Location
+from daybars.sources.monthly_view import MonthlyView
 from daybars.sources.quote_table import QuoteTable
 from daybars.sources.scratch import new_folder
 from daybars.sources.versioned import KeyedTable, SnapshotTable, Versions
@@ -41,6 +42,17 @@ class Workspace:
         """The quote table that merges and repairs keep, and that reports read."""
         return QuoteTable(self.root / "quotes")
 
+    @property
+    def daily_breadth(self) -> MonthlyView:
+        """The quote table's breadth per day, for the market, the indices and each industry."""
+        schema = "scope_kind string, sector string, trade_date date, up bigint, down bigint, flat bigint, amount double"
+        return MonthlyView(self.root / "summaries" / "daily_breadth", schema)
+
+    @property
+    def limit_up_outline(self) -> MonthlyView:
+        """The quote table's limit-ups, and the bars that part their streaks."""
+        return MonthlyView(self.root / "summaries" / "limit_up_outline", schema_of((*BAR_KEY, *BAR_FIELDS)))
+
     def download_plan(self, window: DateWindow) -> KeyedTable:
         """Each symbol's range in the download of one window, and whether a shard for it was ``needed``."""
         schema = f"{schema_of(SHARD_RANGE)}, needed boolean"

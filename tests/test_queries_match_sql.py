@@ -57,6 +57,7 @@ QUERIES = [
     (reports.breadth_series, reports_sql.BREADTH_SERIES),
     (reports.series_markers, reports_sql.SERIES_MARKERS),
     (nightly.export_reports, nightly_sql.EXPORT_REPORTS),
+    (nightly.incremental_reports, nightly_sql.INCREMENTAL_REPORTS),
     (nightly.analyze_download, nightly_sql.ANALYZE_DOWNLOAD),
     (nightly.refresh_and_report, nightly_sql.REFRESH_AND_REPORT),
     (ingest.shard_manifest, ingest_sql.SHARD_MANIFEST),
