@@ -8,12 +8,12 @@ Each part holds a range of documents in three little-endian arrays:
 
 ``manifest.json`` lists the parts in order, each with its ``base``: the number of ids in all parts
 before it. Every attempt of a task writes under a name of its own, and the manifest, written last,
-names only finished attempts. A lost executor or a stopped job therefore never shows in the result.
+names only finished attempts. A lost executor or a stopped job therefore never shows in the result,
+and a write that finishes removes what its other attempts left.
 """
 
 import json
 import os
-import uuid
 from dataclasses import asdict, dataclass
 from itertools import accumulate, chain, pairwise
 from pathlib import Path
@@ -21,12 +21,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from daybars.llm.encoding import Encoder
+from daybars.llm.part_files import PartFiles
 from daybars.llm.tasks import Batches, map_batches, text_chunks, whole_text
 from daybars.llm.worker_memory import kept_for_stage, one_heap
 from daybars.sources.filesystem import Location
@@ -69,11 +69,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
     token_type = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else "<u4"
     target.make_folder()
     uri, shared_definition = target.arrow_uri(), spark.sparkContext.broadcast(definition)
+    files = PartFiles(uri)
 
     def write_partition(batches: Batches) -> Batches:
         chunks = text_chunks(batches, ENCODED_CHUNK_BYTES)
         if (first := next(chunks, None)) is not None:
-            name = f"part-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex[:12]}"
+            name = files.new_stem()
             facts = _write_part(chain([first], chunks), f"{uri}/{name}", shared_definition.value, token_type, end_id)
             documents, tokens, last_id = facts
             yield pa.record_batch([[name], [documents], [tokens], first["doc_id"][:1], last_id], [*WRITTEN_COLUMNS])
@@ -86,7 +87,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     # Spark need not partition a table the same way twice, so the parts themselves are checked as well.
     written = _by_range(_id_ranges(texts)) and _by_range(write(texts))
-    written = written or sorted(write(texts.repartitionByRange(*order)))
+    if not written:
+        files.keep_only(())
+        written = sorted(write(texts.repartitionByRange(*order)))
+    files.keep_only(row.name for row in written)
     bases = accumulate((row.tokens for row in written), initial=0)
     parts = [Part(row.name, token_type, row.documents, row.tokens, next(bases)) for row in written]
     (target / MANIFEST).write_bytes(json.dumps([asdict(part) for part in parts], indent=1).encode())

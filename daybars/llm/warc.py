@@ -4,18 +4,17 @@ Every record is a frame of its own, so it can be read without those before it. S
 badly by themselves; a dictionary trained on the records makes up for that, and each file carries it
 in a leading skippable frame. Each task attempt writes a file under a new name, and the manifest lists
 only finished ones, each with its number of pages, so a lost executor leaves nothing that a reader sees.
+A write that finishes removes the files of its other attempts.
 """
 
 import io
 import json
-import uuid
 from datetime import UTC, datetime
 from itertools import chain
 
 import pyarrow as pa
 import zstandard
 from pyarrow import fs as arrow_fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from daybars.llm import warc_records
 from daybars.llm.groups import salt, salted_totals
+from daybars.llm.part_files import PartFiles
 from daybars.llm.tasks import CHUNK_BYTES, Batches, map_batches
 from daybars.operators.skew import broadcast_if_small
 from daybars.sources.filesystem import Location
@@ -57,8 +57,9 @@ def write_warc(
     ``dictionary_records``, with ``sample_bytes`` in all. A page of any length is archived whole.
 
     Null html is an empty payload, a missing url is ``about:blank``, and what a URI cannot hold is
-    percent-encoded. A repeated row is the same record again, under the same record id. An empty table
-    gives an archive without files. Other columns are not read.
+    percent-encoded. Every record has an id of its own, also that of a repeated row. Revisits of such a row
+    name it by address, date and page id, but not by one of its record ids. An empty table gives an archive
+    without files. Other columns are not read.
     """
     spark, target = pages.sparkSession, Location(pages.sparkSession, folder)
     if (target / MANIFEST).exists():
@@ -67,17 +68,18 @@ def write_warc(
     uri, date = target.arrow_uri(), f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     captures = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload)
-    dictionary = _train_dictionary(captures, dictionary_records, sample_bytes, date)
+    dictionary, parts = _train_dictionary(captures, dictionary_records, sample_bytes, date), PartFiles(uri)
 
     def write_partition(batches: Batches) -> Batches:
         if (first := next(batches, None)) is not None:
-            name = f"part-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex[:12]}.warc.zst"
+            name = f"{parts.new_stem()}.warc.zst"
             count = _write_file(chain([first], batches), uri, name, dictionary, level, date)
             yield pa.record_batch({"name": [name], "pages": [count]})
 
     with temporary_tables(spark, "warc") as store:
         marked = _with_originals(captures, min_revisit_bytes, store)
         files = dict(sorted(map_batches(marked, write_partition, "name string, pages long").collect()))
+    parts.keep_only(files)
     (target / MANIFEST).write_bytes(json.dumps(files, indent=1).encode())
     return [*files]
 
@@ -99,14 +101,20 @@ def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> D
 
 
 def _with_originals(captures: DataFrame, min_bytes: int, store: Store) -> DataFrame:
-    """Add ``original``: the id and url of the response that a page revisits, or null."""
+    """Add ``original``, the response that a page revisits or null, and whether its own record id ``is_cited``.
+
+    An original has its id and url, and ``is_cited`` unless it is a repeated row.
+    """
     keyed = captures.withColumns({"digest": F.sha2("payload", 256), "salt": salt(captures.sparkSession, "page_id")})
-    large = keyed.where(F.length("payload") >= min_bytes)
-    totals = salted_totals(large, "digest", original=(F.max, F.struct("page_id", "url")), pages=(F.sum, F.lit(1)))
-    repeated = store(totals.where("pages > 1").drop("pages"))
+    large = keyed.where(F.length("payload") >= min_bytes).withColumn("row", F.monotonically_increasing_id())
+    first, last = (F.struct("page_id", "url", (sign * F.col("row")).alias("row")) for sign in (-1, 1))
+    totals = salted_totals(large, "digest", first=(F.max, first), last=(F.max, last), pages=(F.sum, F.lit(1)))
+    response = F.struct("last.page_id", "last.url", (F.col("last.row") == -F.col("first.row")).alias("is_cited"))
+    repeated = store(totals.where("pages > 1").select("digest", "salt", response.alias("original")))
     joined = keyed.join(broadcast_if_small(repeated, repeated), ["digest", "salt"], "left")
     original = F.when(~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.col("original"))
-    return joined.select("page_id", "url", "payload", original.alias("original"))
+    is_cited = F.col("original").eqNullSafe(F.struct("page_id", "url", F.lit(True).alias("is_cited")))
+    return joined.select("page_id", "url", "payload", original.alias("original"), is_cited.alias("is_cited"))
 
 
 def _train_dictionary(captures: DataFrame, records: int, budget: int, date: str) -> bytes:
@@ -122,7 +130,7 @@ def _train_dictionary(captures: DataFrame, records: int, budget: int, date: str)
         wanted = captures.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
         pages = sample.join(F.broadcast(wanted), "draw").toArrow().sort_by("draw").to_pylist()
     pages += [{"page_id": number, "url": "", "payload": b""} for number in range(len(pages), MIN_EXAMPLES)]
-    examples = [warc_records.page_record(page, date) for page in pages]
+    examples = [warc_records.page_record(page, date, "sample", number) for number, page in enumerate(pages)]
     return zstandard.train_dictionary(DICTIONARY_BYTES, examples, k=1024, d=8).as_bytes()
 
 
@@ -136,8 +144,8 @@ def _write_file(batches: Batches, uri: str, name: str, dictionary: bytes, level:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
                 for page in batch.slice(start, ROWS_AT_A_TIME).to_pylist():
-                    file.write(compressor.compress(warc_records.page_record(page, date)))
-            pages += batch.num_rows
+                    file.write(compressor.compress(warc_records.page_record(page, date, name, pages)))
+                    pages += 1
     return pages
 
 

@@ -49,13 +49,21 @@ def info_record(file_name: str, date: str) -> bytes:
     return _record(fields, _field_lines({"software": "daybars", "format": "WARC File Format 1.1"}))
 
 
-def page_record(page: Mapping[str, Any], date: str) -> bytes:
-    """A response, or for a page with an ``original`` a revisit, which holds the HTTP headers alone."""
+def page_record(page: Mapping[str, Any], date: str, file_name: str, number: int) -> bytes:
+    """A response, or for a page with an ``original`` a revisit, which holds the HTTP headers alone.
+
+    A record's id follows from its place in its file. That of one that ``is_cited`` follows from the page
+    instead, so that revisits in other files know it.
+    """
     payload, original = page["payload"], page.get("original")
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+    def cited_id(response: Mapping[str, Any]) -> str | None:
+        return _record_id(response["page_id"], response["url"], digest, date) if response.get("is_cited") else None
+
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page["page_id"], page["url"], digest, date),
+        "WARC-Record-ID": cited_id(page) or _record_id(file_name, number),
         "WARC-Date": date,
         "WARC-Target-URI": _target(page["url"]),
         "WARC-Payload-Digest": f"sha1:{digest}",
@@ -65,7 +73,7 @@ def page_record(page: Mapping[str, Any], date: str) -> bytes:
     if original:
         fields |= {
             "WARC-Profile": REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original["page_id"], original["url"], digest, date),
+            "WARC-Refers-To": cited_id(original),
             "WARC-Refers-To-Target-URI": _target(original["url"]),
             "WARC-Refers-To-Date": date,
             ORIGINAL_PAGE_FIELD: original["page_id"],

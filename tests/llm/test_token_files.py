@@ -69,6 +69,7 @@ def test_texts_are_shuffled_only_if_id_ranges_meet(spark, tmp_path, monkeypatch,
     with patch.object(type(docs), shuffle.__name__, autospec=True, side_effect=shuffle) as spy:
         stored = tokenize_and_verify(docs, str(tmp_path)).orderBy("start").collect()
     assert spy.call_count == shuffles
+    assert sum(path.stat().st_size for path in tmp_path.glob("*.tokens")) == 2 * 24
     assert [row[:2] for row in stored] == [*zip(sorted(row.doc_id for row in docs.collect()), range(0, 24, 2))]
 
 

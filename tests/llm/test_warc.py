@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 import struct
 
 import pytest
@@ -96,6 +97,26 @@ def test_a_cut_file_is_an_error(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
-def test_a_task_that_dies_half_way_leaves_nothing_that_is_read(spark, tmp_path, dying_once):
-    write_warc(dying_once(table(spark, ordinary_pages(60), SCHEMA).coalesce(1)), str(tmp_path))
+def test_a_task_that_dies_half_way_leaves_nothing_behind(spark, tmp_path, dying_once):
+    names = write_warc(dying_once(table(spark, ordinary_pages(60), SCHEMA).coalesce(1)), str(tmp_path))
     assert_rows(read_warc(spark, str(tmp_path)).select("page_id"), zip(range(60)))
+    assert [path.name for path in tmp_path.glob("part-*")] == names
+
+
+def headers_in(file) -> list[dict[str, str]]:
+    dictionary = dictionary_of(file)
+    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
+    text = decompressor.stream_reader(file.read_bytes()[8 + len(dictionary) :], read_across_frames=True).read().decode()
+    return [dict(re.findall(r"WARC-([\w-]+): (.*)\r", one)) for one in text.split("WARC/1.1\r\n")[1:]]
+
+
+def test_record_ids_differ_for_repeated_rows_and_lead_from_revisits_to_their_response(spark, tmp_path):
+    once, twice = "o" * 1000, "t" * 1000
+    pages = [(1, once), (1, once), (2, once), (3, twice), (4, twice), (4, twice), (5, "small"), (5, "small")]
+    names = write_warc(table(spark, [(key, None, html) for key, html in pages], SCHEMA).repartition(3), str(tmp_path))
+    records = [fields for name in names for fields in headers_in(tmp_path / name)]
+    page_of = {fields["Record-ID"]: fields.get("Page-ID") for fields in records}
+    assert len(page_of) == len(pages) + len(names)
+    revisits = [fields for fields in records if fields["Type"] == "revisit"]
+    cited = [(one["Page-ID"], one["Refers-To-Page-ID"], page_of.get(one.get("Refers-To"))) for one in revisits]
+    assert sorted(cited) == [("1", "2", "2"), ("1", "2", "2"), ("3", "4", None)]
