@@ -23,6 +23,7 @@ from daybars.llm.words import offsets_of, segment_sums, split_terms
 from daybars.sources.scratch import materialize, temporary_tables
 
 MAX_LABELLED_ROWS = 20_000
+MAX_SAMPLE_TERMS = 2**24
 THRESHOLD = 0.5
 
 # Two texts are copies if they have this share of their least shingles in common.
@@ -50,13 +51,21 @@ class ToxicityModel:
         return logistic(_with_intercept(votes) @ self.vote_weights + _term_sums(self.term_weights, buckets, offsets))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled_rows: int = MAX_LABELLED_ROWS) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_labelled_rows: int = MAX_LABELLED_ROWS,
+    max_sample_terms: int = MAX_SAMPLE_TERMS,
+) -> ToxicityModel:
     """Learn from ``docs`` and any ``labels`` (``doc_id``, and ``label`` 1 for toxic) that there are.
 
     Votes are counted over all rows. ``max_labelled_rows`` bounds two samples: that of true labels, from
     which cues are mined and which anchors the label model, and that of posterior labels, on which the
-    classifier is fitted. See ``labelled_sample`` for nulls and repeats. Without labels, the fixed
-    voters work alone, and without documents the model finds nothing toxic. Other columns are not read.
+    classifier is fitted. That fit runs in one process, so however long the texts are, its sample takes
+    only as many whole ones as have ``max_sample_terms`` terms together, each counted once per text.
+
+    See ``labelled_sample`` for nulls and repeats. Without labels, the fixed voters work alone, and without
+    documents the model finds nothing toxic. Other columns are not read.
     """
     with temporary_tables(docs.sparkSession, "toxicity") as store:
         texts = store(labelled_sample(docs, labels, max_labelled_rows).withColumn("label", F.round("label")))
@@ -75,7 +84,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled_rows: int = MA
     packed, known, counts = (column.to_numpy() for column in patterns.columns)
     label_model = fit_label_model(_unpack(packed), counts, known, np.array([*SIDES.values()]))
 
-    votes, buckets, offsets = _training_rows(docs, voters, max_labelled_rows)
+    votes, buckets, offsets = training_sample(docs, voters, max_labelled_rows, max_sample_terms)
     weights = _fit_linear(_with_intercept(votes), buckets, offsets, label_model.posterior(votes))
     return ToxicityModel(voters, label_model, *weights)
 
@@ -107,12 +116,11 @@ def copy_weights(sample: DataFrame) -> DataFrame:
     return traced.join(F.broadcast(weights), "original").select("doc_id", "label", "weight")
 
 
-def _votes(docs: DataFrame, voters: Voters, label: float) -> DataFrame:
-    packed = from_text("text", lambda texts: _pack(voters.vote(texts, split_terms(texts).distinct())), "long")
-    return docs.select(packed.alias("votes"), F.lit(label).alias("label"), "weight")
-
+def training_sample(
+    docs: DataFrame, voters: Voters, max_rows: int, max_terms: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The votes, term buckets and their offsets for texts drawn by a hash of their id, until either bound is met."""
 
-def _training_rows(docs: DataFrame, voters: Voters, max_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     def describe(texts: pa.Array) -> pa.StructArray:
         votes, buckets, offsets = _features(texts, voters)
         lists = pa.ListArray.from_arrays(offsets.astype(np.int32), buckets)
@@ -120,11 +128,22 @@ def _training_rows(docs: DataFrame, voters: Voters, max_rows: int) -> tuple[np.n
 
     sample = labelled_sample(docs, docs.select("doc_id", F.lit(0).alias("label")), max_rows)
     features = from_text("text", describe, "struct<votes: long, buckets: array<int>>").alias("features")
-    rows = sample.select("doc_id", features).select("doc_id", "features.*").toArrow().sort_by("doc_id")
+    with temporary_tables(docs.sparkSession, "features") as store:
+        described = store(sample.select(F.xxhash64("doc_id").alias("draw"), features).select("draw", "features.*"))
+        described = described.where(F.size("buckets") <= max_terms)
+        sizes = described.select("draw", F.size("buckets").alias("terms")).toArrow().sort_by("draw")
+        beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["terms"].to_numpy(), dtype=np.int64) > max_terms]
+        fitting = described.where(F.col("draw") < int(beyond[0])) if len(beyond) else described
+        rows = fitting.toArrow().sort_by("draw")
     buckets = rows["buckets"].combine_chunks()
     return _unpack(rows["votes"].to_numpy()), buckets.flatten().to_numpy(), offsets_of(buckets.value_lengths())
 
 
+def _votes(docs: DataFrame, voters: Voters, label: float) -> DataFrame:
+    packed = from_text("text", lambda texts: _pack(voters.vote(texts, split_terms(texts).distinct())), "long")
+    return docs.select(packed.alias("votes"), F.lit(label).alias("label"), "weight")
+
+
 def _features(texts: pa.Array, voters: Voters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The votes, the hash buckets of all distinct terms, and the offsets at which each text's buckets start."""
     terms = split_terms(texts).distinct()

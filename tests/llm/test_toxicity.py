@@ -10,7 +10,15 @@ import pytest
 import xxhash
 
 from daybars.llm.label_model import fit_label_model
-from daybars.llm.toxicity import TERM_BUCKETS, THRESHOLD, ToxicityModel, copy_weights, fit_toxicity, toxicity_score
+from daybars.llm.toxicity import (
+    TERM_BUCKETS,
+    THRESHOLD,
+    ToxicityModel,
+    copy_weights,
+    fit_toxicity,
+    toxicity_score,
+    training_sample,
+)
 from daybars.llm.voters import SIDES, Voters
 from daybars.llm.words import split_terms
 from tests.llm.corpus import odd_documents, table, with_clashes, words
@@ -71,6 +79,14 @@ def test_a_shared_footer_costs_no_label_and_copies_share_one_weight(spark):
     assert [row.weight for row in weighed.collect()] == [1] * 50 + [0.25] * 4 + [1]
 
 
+@pytest.mark.parametrize(("max_terms", "sizes"), [(10**6, [10] * 20 + [5_000]), (75, [10] * 7)])
+def test_the_training_sample_holds_whole_texts_within_its_bound(spark, max_terms, sizes):
+    texts = [" ".join(f"term{number}" for number in range(size)) for size in [5_000] + [10] * 20]
+    voters = Voters(pa.array([], pa.string()), np.zeros(0, int))
+    votes, _, offsets = training_sample(table(spark, enumerate(texts)), voters, 100, max_terms)
+    assert sorted(np.diff(offsets)) == sizes and len(votes) == len(sizes)
+
+
 def test_scores_equal_those_of_plain_loops(spark):
     rng, voters = np.random.default_rng(0), Voters(pa.array(["1gru"]), np.array([3]))
     model = ToxicityModel(voters, None, rng.normal(size=len(SIDES) + 1), rng.normal(size=TERM_BUCKETS))
