@@ -3,14 +3,15 @@
 Documents with equal sets are folded into one node. ``neighbourhoods`` seats the nodes in regions,
 ``metric_join`` finds the links within them, and the links' connected components are the classes.
 Texts are read twice, so that shingles are only ever stored and moved for documents with a neighbour.
-Shingles are compared by 64-bit hashes.
+A set moves once for each of its seats, so overlapping regions are merged first, and only what one
+task cannot hold is cut again. Shingles are compared by 64-bit hashes.
 """
 
 from fractions import Fraction
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybars.llm import metric_join, neighbourhoods
@@ -67,7 +68,7 @@ def _classify(docs: DataFrame, width: int, similarity: float, capacity: int) ->
     with temporary_tables(docs.sparkSession, "jaccard") as store, short_lived_shuffles(docs.sparkSession):
         rows, seats = _seat_nodes(texts, width, threshold, store)
         sets = store(_sets_of(texts, store(rows.join(seats, "node", "left_semi").select("locator", "node")), width))
-        seats = _thin_out(seats, sets, threshold, capacity, store)
+        seats = _thin_out(store(_merge_overlapping(seats)), sets, threshold, capacity, store)
         links = store(metric_join.spanning_links(seats, sets, threshold, capacity, store))
 
         # Only twins are linked. Each hands its component on to its copies, of which there may be very many.
@@ -108,6 +109,14 @@ def _sets_of(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return found.dropDuplicates(["node"]).select("node", shingles.alias("shingles"))
 
 
+def _merge_overlapping(seats: DataFrame) -> DataFrame:
+    """Move each region, whole, to the fullest one that shares a member with it. Seats that then coincide are one."""
+    fullest = F.max(F.struct("load", "region")).over(Window.partitionBy("node"))
+    hosted = with_totals(seats.withColumn("fullest", fullest), "region", "node", host=(F.max, "fullest"))
+    moved = hosted.withColumn("region", F.col("host.region")).select(*metric_join.SEAT)
+    return metric_join.with_loads(moved.distinct())
+
+
 def _thin_out(seats: DataFrame, sets: DataFrame, threshold: Fraction, capacity: int, store: Store) -> DataFrame:
     """Seat the members of overfull regions anew, by their rarest shingles."""
     crowd = seats.where(F.col("load") > capacity).select("node", "size")

@@ -28,7 +28,7 @@ from daybars.sources.scratch import Store
 
 # What one task takes of a region: shingles, where each member counts for ``MEMBER_LOAD`` more.
 CAPACITY = 2_000_000
-MEMBER_LOAD = 2_000
+MEMBER_LOAD = 100
 SEAT = ("region", "node", "size", "centrality")
 
 

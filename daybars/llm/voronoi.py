@@ -11,6 +11,8 @@ PIVOTS = 8
 WORTHWHILE = 0.6
 # Widens every window by more than the rounding error of a distance. Links are decided in integers.
 SLACK = 1e-9
+# Parity bits for each shingle in which two linked sets of average size may differ.
+BITS_PER_DIFFERENCE = 6
 
 
 class Region:
@@ -49,17 +51,29 @@ class Region:
             self._scan(rest, distances)
 
     def _scan(self, members: np.ndarray, to_pivots: np.ndarray) -> None:
-        """Compare what is not connected yet and that neither a pivot nor the sizes rule out."""
-        for place, member in enumerate(members[:-1], 1):
-            later = members[place:]
-            at_best = np.minimum(self.shared_sizes[later], self.shared_sizes[member])
-            is_open = (
-                (self.labels[later] != self.labels[member])
-                & (np.abs(to_pivots[place:] - to_pivots[place - 1]) <= self.radius).all(axis=1)
-                & self._reaches(at_best, self.sizes[later] + self.sizes[member] - at_best)
-            )
-            if is_open.any():
-                self._measure(member, later[is_open])
+        """Compare what is not connected yet and that neither parities, sizes nor a pivot rule out."""
+        parities, sizes, shared = self._parities(members), self.sizes[members], self.shared_sizes[members]
+        for place, member in enumerate(members[:-1]):
+            later = slice(place + 1, None)
+            flipped = np.bitwise_count(parities[:, later] ^ parities[:, place, None]).sum(axis=0, dtype=np.int64)
+            apart = np.maximum(flipped, np.abs(shared[later] - shared[place]))
+            at_best = (shared[later] + shared[place] - apart) // 2
+            near = later.start + np.flatnonzero(self._reaches(at_best, sizes[later] + sizes[place] - at_best))
+            near = near[self.labels[members[near]] != self.labels[member]]
+            near = near[(np.abs(to_pivots[near] - to_pivots[place]) <= self.radius).all(axis=1)]
+            if len(near):
+                self._measure(member, members[near])
+
+    def _parities(self, members: np.ndarray) -> np.ndarray:
+        """A column of 64-bit words per member, in which each of its shared shingles flips one bit.
+
+        What two sets have in common cancels out, so they differ in at least as many shingles as bits
+        (Sandes, Teodoro and Melo, "Bitmap Filter", 2020). A common template thus costs nothing.
+        """
+        differences = 2 * self.radius / (2 - self.radius) * self.sizes[members].mean()
+        bits = 64 * (int(differences * BITS_PER_DIFFERENCE) // 64 + 1)
+        flips = (np.bincount(self.shared[member] % bits, minlength=bits) % 2 for member in members.tolist())
+        return np.column_stack([np.packbits(odd).view(np.uint64) for odd in flips])
 
     def _measure(self, one: int, others: np.ndarray) -> np.ndarray:
         """The distances from one member to others. Those that are near enough get connected with it."""

@@ -71,6 +71,29 @@ def crowded_corpus() -> list[tuple]:
     return [*zip(rng.sample(range(1000), len(texts)), map(" ".join, texts), strict=True)]
 
 
+def templated_corpus(count: int) -> list[tuple]:
+    """One text of 150 words, of which nine are drawn from six each: all are alike, and few alike enough."""
+    rng = random.Random(8)
+    template, texts = words(rng, 150), []
+    for _ in range(count):
+        template[8::16] = [f"slot{slot}value{rng.randrange(6)}" for slot in range(9)]
+        texts.append(" ".join(template))
+    return [*enumerate(texts)]
+
+
+@pytest.fixture
+def moved_sets(monkeypatch) -> list[int]:
+    """For each join, how many shingle sets are sent to the tasks that compare them."""
+    counts, map_batches = [], metric_join.map_batches
+
+    def counting(rows, *arguments):
+        counts.append(rows.count())
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(metric_join, "map_batches", counting)
+    return counts
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.integers(), st.integers(1, 300), THRESHOLDS)
 def test_sets_at_the_threshold_share_a_mark(seed, common, threshold):
@@ -106,7 +129,8 @@ def test_spark_divides_a_large_region_level_by_level(spark):
     shingles = table(spark, enumerate(map(sorted, sets)), "node long, shingles array<long>")
     with temporary_tables(spark, "test") as store:
         recording = Mock(wraps=store)
-        links = metric_join.spanning_links(metric_join.with_loads(seats), shingles, threshold, 14_000, recording)
+        six_members = 6 * (200 + metric_join.MEMBER_LOAD)
+        links = metric_join.spanning_links(metric_join.with_loads(seats), shingles, threshold, six_members, recording)
         assert components(24, links.collect()) == components(24, all_links(sets, threshold))
         assert sum("cells" in call.args[0].columns for call in recording.call_args_list) >= 2
 
@@ -132,10 +156,30 @@ def test_classes_are_those_of_brute_force(spark):
 
 def test_tiny_tasks_and_no_broadcasts_change_nothing(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
-    classes = similarity_classes(table(spark, crowded_corpus()), width=4, threshold=0.85, capacity=25_000)
+    twelve_members = 12 * (80 + metric_join.MEMBER_LOAD)
+    classes = similarity_classes(table(spark, crowded_corpus()), width=4, threshold=0.85, capacity=twelve_members)
     assert_rows(classes, brute_force(crowded_corpus(), 4, Fraction(17, 20)))
 
 
+@pytest.mark.parametrize("members_per_task", [1_000, 200])
+def test_templated_texts_are_joined_exactly_and_move_once_if_a_task_holds_them(spark, moved_sets, members_per_task):
+    rows, capacity = templated_corpus(500), members_per_task * (150 + metric_join.MEMBER_LOAD)
+    expected = brute_force(rows, 5, Fraction(4, 5))
+    assert_rows(similarity_classes(table(spark, rows), capacity=capacity), expected)
+    assert any(class_size > 1 for *_, class_size in expected)
+    assert (moved_sets == [len(rows)]) == (members_per_task >= len(rows))
+
+
+def test_thousands_of_templated_texts_still_move_once(spark, moved_sets):
+    rows = templated_corpus(8_000)
+    slots = np.array([[int(word[-1]) for word in text.split()[8::16]] for _, text in rows], np.int8)
+    # Each differing slot spoils four of the 147 shingles, so two still link and three do not.
+    links = [(i, j) for i, own in enumerate(slots) for j in np.flatnonzero((slots[:i] != own).sum(axis=1) <= 2)]
+    classes = similarity_classes(table(spark, rows), width=4, threshold=0.85)
+    assert_rows(classes.select("doc_id", "component_id"), [*enumerate(components(len(rows), links))])
+    assert moved_sets == [len(rows)]
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = with_clashes(table(spark, odd_documents()))
     kept = drop_near_copies(docs)
