@@ -177,7 +177,7 @@ def test_thousands_of_templated_texts_still_move_once(spark, moved_sets):
     links = [(i, j) for i, own in enumerate(slots) for j in np.flatnonzero((slots[:i] != own).sum(axis=1) <= 2)]
     classes = similarity_classes(table(spark, rows), width=4, threshold=0.85)
     assert_rows(classes.select("doc_id", "component_id"), [*enumerate(components(len(rows), links))])
-    assert moved_sets == [len(rows)]
+    assert moved_sets == [len({text for _, text in rows})]
 
 
 def test_one_row_of_each_class_stays(spark):
