@@ -52,17 +52,34 @@ SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response',
 FROM referring
 """
 
-SECRET_COUNTS = r"""
-SELECT doc_id,
-       len(list_filter(
-           regexp_extract_all(
-               text, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)', 2
-           ),
-           lambda found: len(found) >= 8
-       )) AS n_assign,
-       len(list_filter(regexp_extract_all(text, 'AKIA[A-Z0-9]+'), lambda found: len(found) >= 16)) AS n_access,
-       len(list_filter(regexp_extract_all(text, '[0-9a-f]+'), lambda found: len(found) >= 32)) AS n_hex
-FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+# Both cases are spelt out, since DuckDB's (?i) also takes the long s and the Kelvin sign for letters.
+_SECRET_NAMES = "".join(
+    f"[{sign}{sign.upper()}]" if sign.isalpha() else sign for sign in "password|passwd|secret|token|api_?key"
+)
+
+# A match ends after all matches of its kind up to it, and the gaps before them.
+SECRET_COUNTS = f"""
+WITH shapes(kind_no, kind, pattern, min_length) AS (
+    VALUES (0, 'assign', '(?:{_SECRET_NAMES})["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 8),
+           (1, 'access', '(AKIA[A-Z0-9]+)', 16),
+           (2, 'hex', '([0-9a-f]+)', 32)
+), texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS text FROM documents
+), matches AS (
+    SELECT row_no, kind_no, kind, min_length, generate_subscripts(wholes, 1) AS match_no, unnest(wholes) AS whole,
+           unnest(regexp_extract_all(text, pattern, 1)) AS value,
+           unnest(regexp_split_to_array(text, pattern)[:len(wholes)]) AS gap
+    FROM (SELECT *, regexp_extract_all(text, pattern) AS wholes FROM texts, shapes)
+), spans AS (
+    SELECT row_no, kind_no, kind,
+           sum(len(gap) + len(whole)) OVER (PARTITION BY row_no, kind_no ORDER BY match_no) AS stop,
+           stop - len(whole) AS start
+    FROM matches QUALIFY len(value) >= min_length
+)
+SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign, count(*) FILTER (kind = 'access') AS n_access,
+       count(*) FILTER (kind = 'hex') AS n_hex,
+       sha256(coalesce(string_agg(kind || ':' || start || ':' || stop, ',' ORDER BY start, kind_no), '')) AS base_sha256
+FROM texts LEFT JOIN spans USING (row_no) GROUP BY row_no, doc_id
 """
 
 # Sources fill up in the order of size per weight. The true level is the highest that any such prefix leaves.

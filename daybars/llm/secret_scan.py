@@ -45,24 +45,27 @@ CONTEXTS = (
 ALL_PATTERNS = (*(pattern for pattern, _ in SHAPES.values()), *CONTEXTS)
 
 
-def secret_spans(text: Column | str, words: Sequence[str] = (), min_guess_bits: float = MIN_GUESS_BITS) -> Column:
+def secret_spans(
+    text: Column | str, words: Sequence[str] = (), min_guess_bits: float = MIN_GUESS_BITS, with_names: bool = False
+) -> Column:
     """The secrets in a whole text: ``kind``, ``start``, ``end`` and ``guess_bits``, by start and then kind.
 
     Offsets count code points from 0, and the end is exclusive. A span covers the value without its
-    name. Spans of different kinds may overlap, but a ``credential`` is added only where no shape covers
-    just the same stretch. ``guess_bits`` is null outside a credential's context. ``words`` are those
-    that an attacker tries first. A null or empty text has no spans.
+    name, but ``with_names`` an ``assign`` span is the whole match, from the name to the value's end.
+    Spans of different kinds may overlap, but a ``credential`` is added only where no shape has just the
+    same value. ``guess_bits`` prices the value alone, and is null outside a credential's context.
+    ``words`` are those that an attacker tries first. A null or empty text has no spans.
     """
     guesser = Guesser(words)
 
     def scan(texts: pa.Array) -> list[list[tuple]]:
         suspects = pc.if_else(_is_suspect(texts), texts, None).to_pylist()
-        return [scan_text(suspect, guesser, min_guess_bits) if suspect else [] for suspect in suspects]
+        return [scan_text(suspect, guesser, min_guess_bits, with_names) if suspect else [] for suspect in suspects]
 
     return from_text(text, scan, SPANS_TYPE)
 
 
-def find_secrets(docs: DataFrame, min_guess_bits: float = MIN_GUESS_BITS) -> DataFrame:
+def find_secrets(docs: DataFrame, min_guess_bits: float = MIN_GUESS_BITS, with_names: bool = False) -> DataFrame:
     """``doc_id`` and its ``secrets`` (see ``secret_spans``) for every row of ``docs``, null ids included.
 
     The attacker knows every word that two different texts of the corpus use. Repeated rows therefore
@@ -79,7 +82,7 @@ def find_secrets(docs: DataFrame, min_guess_bits: float = MIN_GUESS_BITS) -> Dat
     def scan(batches: Batches) -> Batches:
         for batch in batches:
             rows = zip(batch["text"].to_pylist(), (Guesser(dict(words.as_py() or ())) for words in batch["words"]))
-            secrets = pa.array((scan_text(*row, min_guess_bits) for row in rows), spans_type)
+            secrets = pa.array((scan_text(*row, min_guess_bits, with_names) for row in rows), spans_type)
             yield pa.record_batch({"doc_id": batch["doc_id"], "secrets": secrets})
 
     with temporary_tables(docs.sparkSession, "secrets") as store, short_lived_shuffles(docs.sparkSession):
@@ -108,16 +111,18 @@ def without_values(texts: pa.Array) -> pa.Array:
     return pc.replace_with_mask(texts, is_suspect, blanked)
 
 
-def scan_text(text: str, guesser: Guesser, min_guess_bits: float = MIN_GUESS_BITS) -> list[tuple]:
+def scan_text(
+    text: str, guesser: Guesser, min_guess_bits: float = MIN_GUESS_BITS, with_names: bool = False
+) -> list[tuple]:
     """The spans of one text; see ``secret_spans``."""
     costs = {span: guesser.bits(text[slice(*span)]) for span in _credential_spans(text)}
-    spans = [
-        (kind, start, end, costs.get((start, end)))
-        for kind, (pattern, min_length) in SHAPES.items()
-        for start, end in _values(pattern, text)
-        if end - start >= min_length
-    ]
-    covered = {(start, end) for _, start, end, _ in spans}
+    spans, covered = [], set()
+    for kind, (pattern, min_length) in SHAPES.items():
+        for found in re.finditer(pattern, text, re.ASCII):
+            start, end = value = found.span(found.lastindex)
+            if end - start >= min_length:
+                spans.append((kind, found.start() if with_names else start, end, costs.get(value)))
+                covered.add(value)
     hard_to_guess = (span for span, bits in costs.items() if bits >= min_guess_bits and span not in covered)
     spans += [("credential", *span, costs[span]) for span in hard_to_guess]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))

@@ -9,12 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from daybars.llm import queries
+from daybars.llm import queries, queries_sql
 from daybars.llm.corpus_words import count_words
 from daybars.llm.guess_cost import SEGMENT_BITS, Guesser, brute_force_bits
 from daybars.llm.secret_scan import find_secrets, scan_text, secret_spans, without_values
 from daybars.sources.scratch import temporary_tables
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import odd_documents, table, with_clashes
 
 GUESSER = Guesser(["horse", "battery"])
@@ -121,7 +121,40 @@ def test_prices_equal_those_with_the_whole_dictionary_at_hand(spark, like_a_clus
 def test_the_report_lists_all_spans_and_digests_the_fixed_shapes(spark, tmp_path):
     texts = [f"😀 token={'0123456789abcdef' * 2} AKIA{'AB12' * 4} pwd: vT8#qLz!4Rw", None]
     table(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
-    base = "assign:8:40,hex:8:40,access:41:61"
+    base = "assign:2:40,hex:8:40,access:41:61"
     digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in (base, "")]
     expected = [(0, 1, 1, 1, digests[0], f"{base},credential:67:78"), (1, 0, 0, 0, digests[1], "")]
     assert_rows(queries.secret_report(spark, str(tmp_path)), expected)
+
+
+def test_the_report_places_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = [
+        ("password=abcdefgh", (1, 0, 0), "assign:0:17"),
+        ("password=abcdefg", (0, 0, 0), ""),
+        ('é😀 {"Api_Key" : "abcdefgh"}, myTOKEN:12345678', (2, 0, 0), "assign:5:25,assign:31:45"),
+        (f"secret = AKIA{'AB12' * 3}", (1, 1, 0), "assign:0:25,access:9:25"),
+        (f"{'0' * 31}apikey=abcdefgh", (1, 0, 1), "hex:0:32,assign:31:46"),
+        ("ſecret=abcdefgh", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    table(spark, enumerate(text for text, _, _ in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (number, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for number, (_, counts, listed) in enumerate(cases)
+    ]
+    report = queries.secret_report(spark, str(tmp_path))
+    assert_rows(report, expected)
+    assert_matches_sql(report.drop("spans"), str(tmp_path), queries_sql.SECRET_COUNTS)
+
+
+def test_names_move_the_start_of_assignments_and_change_no_price(spark):
+    docs = table(spark, enumerate(["token = 'vT8qLz4RwXk2'", "pwd=token=vT8qLz4RwXk2"]))
+    bits = Guesser().bits
+    expected = [
+        (0, 0, "assign", 0, 21, bits("vT8qLz4RwXk2")),
+        (1, 0, "assign", 4, 22, None),
+        (1, 1, "credential", 4, 22, bits("token=vT8qLz4RwXk2")),
+    ]
+    found = find_secrets(docs, with_names=True)
+    assert_rows(found.selectExpr("doc_id", "posexplode(secrets)").select("doc_id", "pos", "col.*"), expected)
+    assert_rows(found, docs.select("doc_id", secret_spans("text", with_names=True)))
