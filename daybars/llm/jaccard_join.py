@@ -74,7 +74,7 @@ def _classify(docs: DataFrame, width: int, similarity: float, capacity: int) ->
         # Only twins are linked. Each hands its component on to its copies, of which there may be very many.
         linked = rows.join(connected_components(links).toDF("node", "root"), "node", "left")
         of_twin = F.when(F.col("node") == F.col("twin"), F.coalesce("root", "node"))
-        classed = with_totals(linked, "twin", "node", component=(F.min, of_twin)).drop("root")
+        classed = store(with_totals(linked, "twin", "node", component=(F.min, of_twin)).drop("root"))
         first = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "locator")
         classes = with_totals(classed, "component", "node", first=(F.min, first), class_size=(F.sum, F.lit(1)))
         return materialize(classes, "similarity-classes")

@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from daybars.llm.encoding import Encoder
 from daybars.llm.part_files import PartFiles
 from daybars.llm.tasks import Batches, map_batches, text_chunks, whole_text
-from daybars.llm.worker_memory import kept_for_stage, one_heap
+from daybars.llm.worker_memory import kept_for_stage, one_heap, return_free_memory
 from daybars.sources.filesystem import Location
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -67,6 +67,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
         raise FileExistsError(f"{folder} already holds token files")
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
     token_type = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else "<u4"
+    # Otherwise this process would stay as large as that tokenizer made it, for the rest of the session.
+    return_free_memory()
     target.make_folder()
     uri, shared_definition = target.arrow_uri(), spark.sparkContext.broadcast(definition)
     files = PartFiles(uri)

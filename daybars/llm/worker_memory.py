@@ -21,7 +21,7 @@ def enter_stage() -> dict:
     stage = task.stageId() if task else None
     if stage not in _kept_by_stage:
         _kept_by_stage.clear()
-        _return_free_memory()
+        return_free_memory()
     return _kept_by_stage.setdefault(stage, {})
 
 
@@ -30,7 +30,7 @@ def kept_for_stage(build: Callable[..., Built], *arguments: Hashable) -> Built:
     kept, key = enter_stage(), (build, *arguments)
     if key not in kept:
         kept[key] = build(*arguments)
-        _return_free_memory()
+        return_free_memory()
     return kept[key]
 
 
@@ -45,7 +45,8 @@ def one_heap() -> Iterator[None]:
         pa.set_memory_pool(own_pool)
 
 
-def _return_free_memory() -> None:
+def return_free_memory() -> None:
+    """Give the system back the memory that this process has freed but still holds."""
     pa.default_memory_pool().release_unused()
     # Only the GNU C library needs to be asked, and only it has the function.
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):

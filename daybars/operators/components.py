@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybars.sources.scratch import materialize, rolling_table
+from daybars.sources.scratch import materialize, rolling_table, temporary_tables
+
+# A star fuses whole in two passes with one order, whereas each pass with a new order only halves it.
+PASSES_PER_ORDER = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,20 +16,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes with one name fuse. Each such pass shrinks the graph by a constant factor on average, so
     the number of passes is logarithmic even for a long chain (Lacki, Mirrokni and Wlodarczyk,
     "Connected Components at Scale via Local Contractions", 2018). No neighbourhood is ever collected.
+
+    Names are then traced back one stored step at a time, and the result is stored too. No plan, here
+    or in the caller, therefore grows with the number of passes.
     """
-    renamings = []
+    spark, renamings = edges.sparkSession, []
     edges = edges.toDF("node", "neighbour")
-    with rolling_table(edges.sparkSession, "edges") as advance:
+    with temporary_tables(spark, "node-names") as store, rolling_table(spark, "graph") as advance:
         while not renamings or not edges.isEmpty():
-            names = materialize(_first_neighbours(edges, shuffle=len(renamings)), "node-names")
+            names = store(_first_neighbours(edges, shuffle=len(renamings) // PASSES_PER_ORDER))
             renamings.append(names)
             edges = advance(_contract(edges, names))
 
-    roots = renamings.pop()
-    for names in reversed(renamings):
-        later = roots.toDF("name", "root")
-        roots = names.join(later, "name", "left").select("node", F.coalesce("root", "name").alias("name"))
-    return roots.toDF("node", "component")
+        roots = renamings.pop()
+        for names in reversed(renamings):
+            later = advance(roots).toDF("name", "root")
+            roots = names.join(later, "name", "left").select("node", F.coalesce("root", "name").alias("name"))
+        return materialize(roots.toDF("node", "component"), "components")
 
 
 def _first_neighbours(edges: DataFrame, shuffle: int) -> DataFrame:

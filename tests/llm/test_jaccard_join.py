@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from daybars.llm import metric_join, neighbourhoods
 from daybars.llm.jaccard_join import drop_near_copies, similarity_classes
@@ -94,6 +95,19 @@ def moved_sets(monkeypatch) -> list[int]:
     return counts
 
 
+@pytest.fixture
+def tables_read(monkeypatch) -> list[int]:
+    """For each table that is written, how many stored tables its plan reads."""
+    counts, parquet = [], DataFrameWriter.parquet
+
+    def counting(writer, path):
+        counts.append(len({file.rpartition("/")[0] for file in writer._df.inputFiles()}))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return counts
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.integers(), st.integers(1, 300), THRESHOLDS)
 def test_sets_at_the_threshold_share_a_mark(seed, common, threshold):
@@ -180,6 +194,14 @@ def test_thousands_of_templated_texts_still_move_once(spark, moved_sets):
     assert moved_sets == [len({text for _, text in rows})]
 
 
+def test_no_plan_grows_with_the_length_of_a_chain_of_links(spark, tables_read):
+    # Windows over one run of made-up words. Each is close enough to the next, and to no later one.
+    rows = [(start, " ".join(f"word{start + place}" for place in range(16))) for start in range(150)]
+    classes = similarity_classes(table(spark, rows))
+    assert_rows(classes, [(start, 12, 0, 150) for start in range(150)])
+    assert max(tables_read) == 2
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = with_clashes(table(spark, odd_documents()))
     kept = drop_near_copies(docs)

@@ -41,6 +41,12 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(encoder, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
+def test_the_memory_taken_to_size_the_vocabulary_is_given_back(spark, tmp_path):
+    with patch.object(token_files, "return_free_memory") as give_back:
+        write_token_files(table(spark, [(1, "one text")]), str(tmp_path))
+    give_back.assert_called_once()
+
+
 def test_the_files_hold_all_ids_in_order(spark, like_a_cluster, tokenizer, tmp_path):
     rng = random.Random(3)
     rows = [(number, prose(rng, rng.randrange(80))) for number in rng.sample(range(500), 200)]

@@ -3,13 +3,14 @@
 from itertools import pairwise
 from random import Random
 from statistics import median
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from daybars import Market
-from daybars.operators import breadth, ordering, quality, report_changes, shards, sieve, skew, watchlists
+from daybars.operators import breadth, components, ordering, quality, report_changes, shards, sieve, skew, watchlists
 from daybars.operators.components import connected_components
 from daybars.plans import quality_sql, reports, reports_sql, requests_sql
 from daybars.plans.quality import STUDY_CUT_OFF
@@ -115,6 +116,15 @@ def test_components_follow_long_chains_and_stars(spark):
     assert_rows(groups, [([*range(100, 250)],), ([*range(500, 700), 999],), ([7],), ([1, 2],)])
 
 
+def test_stars_of_any_size_fuse_in_two_passes(spark):
+    stars = table(spark, [(leaf % 10, leaf) for leaf in range(10, 3_000)], "a b")
+    with patch.object(components, "_contract", wraps=components._contract) as contract:
+        found = connected_components(stars)
+    assert contract.call_count == 2
+    groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
+    assert_rows(groups, [([*range(hub, 3_000, 10)],) for hub in range(10)])
+
+
 @pytest.mark.parametrize(("word_bits", "passing"), [(sieve.WORD_BITS, range(500, 520)), (0, range(500, 100_001))])
 def test_a_plan_for_few_symbols_lets_little_of_the_feed_reach_a_shuffle(spark, monkeypatch, capsys, word_bits, passing):
     monkeypatch.setattr(sieve, "WORD_BITS", word_bits)
